@@ -1,0 +1,48 @@
+"""Finding the keys that hold a large share of a table, in one pass and in bounded memory."""
+
+from collections.abc import Iterator
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tasteloom.sources.storage import materialize
+
+COUNTERS = 4000
+
+
+def heavy_hitters(rows: DataFrame, key: str, counters: int = COUNTERS) -> DataFrame:
+    """Estimate (key, estimated_rows, share) for the frequent non-null values of a column.
+
+    Each task keeps a Misra-Gries summary, so it sends at most `counters` rows however many
+    distinct keys there are. Among N rows, an estimate is never too high and at most
+    N / counters too low, and a key that is missing has at most that many rows.
+    """
+    keys = rows.select(key).dropna()
+    schema = f"{key} {keys.schema[key].dataType.simpleString()}, estimated_rows BIGINT"
+    summaries = keys.mapInArrow(partial(_summarize, key=key, counters=counters), schema)
+    merged = materialize(summaries.groupBy(key).agg(F.sum("estimated_rows").alias("estimated_rows")))
+    all_rows = merged.where(F.col(key).isNull()).select("estimated_rows").scalar()
+    return merged.dropna().withColumn("share", F.col("estimated_rows") / all_rows)
+
+
+def _summarize(
+    batches: Iterator[pa.RecordBatch], key: str, counters: int
+) -> Iterator[pa.RecordBatch]:
+    """A task's counters, and its exact number of rows under the null key."""
+    names = [key, "estimated_rows"]
+    summary, seen = [], 0
+    for batch in batches:
+        seen += batch.num_rows
+        fresh = pa.record_batch(batch[key].value_counts().flatten(), names=names)
+        groups = pa.Table.from_batches([*summary, fresh]).group_by(key, use_threads=False)
+        values, counts = groups.aggregate([("estimated_rows", "sum")]).columns
+        counts = counts.to_numpy()
+        if len(counts) > counters:
+            counts = counts - np.partition(counts, -counters - 1)[-counters - 1]
+        summary = pa.table([values, counts], names=names).filter(counts > 0).to_batches()
+    if seen:
+        yield from summary
+        yield pa.record_batch([pa.nulls(1, values.type), [seen]], names=names)
