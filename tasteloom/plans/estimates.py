@@ -8,7 +8,7 @@ from tasteloom.operators import neighbours, ranking_quality, sketches, top_lists
 from tasteloom.operators.catalogue import with_titles
 from tasteloom.operators.recommend import LIST_LENGTH, rated_pairs
 from tasteloom.plans.evaluation import score_rated_pairs
-from tasteloom.plans.recommendations import read_offer
+from tasteloom.plans.inputs import read_offer
 from tasteloom.sources.models import load_model
 from tasteloom.sources.tables import read_table
 

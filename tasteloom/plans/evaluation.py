@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tasteloom.operators import errors, ranking_quality, score_matrix, scoring
-from tasteloom.plans.preparation import read_triples
+from tasteloom.plans.inputs import read_triples
 from tasteloom.sources.models import load_model
 from tasteloom.sources.tables import read_table
 

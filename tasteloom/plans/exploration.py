@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tasteloom.operators import catalogue, exploration, quality
 from tasteloom.sources.storage import output_folder
-from tasteloom.sources.stored import publish
+from tasteloom.sources.stored import publish_all
 from tasteloom.sources.tables import read_table, table_path
 
 INPUT_TABLES = ("ratings", "movies", "movie_links", "movie_tags")
@@ -15,15 +15,8 @@ def exploration_report(
 ) -> DataFrame:
     """Answer the standard questions about the data in one row, and store the longer answers."""
     ratings, movies = read_table(spark, data_dir, "ratings"), read_table(spark, data_dir, "movies")
-    return store_exploration(ratings, movies, output_folder(spark, output_dir))
-
-
-def store_exploration(ratings: DataFrame, movies: DataFrame, folder: str) -> DataFrame:
-    """Store each answer of the exploration as a table in `folder`, and return the summary."""
-    summary, details = exploration.explore(ratings, movies)
-    for name, rows in details.items():
-        publish(rows, f"{folder}/{name}")
-    return publish(summary, f"{folder}/summary")
+    answers = exploration.explore(ratings, movies)
+    return publish_all(answers, output_folder(spark, output_dir))["summary"]
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,15 +12,10 @@ from tasteloom.operators.als import open_trainer
 from tasteloom.operators.als.trainer import require_sweeps
 from tasteloom.operators.matrix import CONFIDENCE_PER_STAR, PAIR
 from tasteloom.operators.score_matrix import percentile_ranks
+from tasteloom.plans.inputs import read_cells
 from tasteloom.sources.csv_files import RATINGS_CSV, read_csv
 from tasteloom.sources.models import load_model, model_store
 from tasteloom.sources.storage import materialize
-from tasteloom.sources.tables import read_table
-
-
-def read_cells(spark: SparkSession, data_dir: str, alpha: float = CONFIDENCE_PER_STAR) -> DataFrame:
-    """The ratings as cells of the implicit-feedback matrix."""
-    return implicit.feedback_cells(read_table(spark, data_dir, "ratings"), alpha)
 
 
 def implicit_start_factors(

@@ -3,16 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tasteloom.operators import favourites, matrix, splits
+from tasteloom.plans.inputs import read_triples
 from tasteloom.sources.storage import output_folder
 from tasteloom.sources.stored import StoredTable
 from tasteloom.sources.tables import read_table
 
 
-def read_triples(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ratings that have both ids and a rating."""
-    return matrix.usable_ratings(read_table(spark, data_dir, "ratings"))
-
-
 def split_ratings(
     spark: SparkSession,
     data_dir: str,

@@ -9,21 +9,13 @@ from tasteloom.operators.exploration import rows_per_id
 from tasteloom.operators.favourites import askers, from_new_users, match_favourites
 from tasteloom.operators.matrix import feedback_rows
 from tasteloom.operators.recommend import LIST_LENGTH, NEW_USER_LIST_LENGTH
-from tasteloom.plans.preparation import read_triples
+from tasteloom.plans.inputs import read_offer, read_triples
 from tasteloom.sources.models import load_model, model_store
 from tasteloom.sources.storage import output_folder
 from tasteloom.sources.stored import publish
 from tasteloom.sources.tables import read_table
 
 
-def read_offer(
-    spark: SparkSession, data_dir: str, model_dir: str | None
-) -> tuple[DataFrame, FactorModel]:
-    """The catalogue, and the stored model narrowed to the movies in it."""
-    movies = read_table(spark, data_dir, "movies")
-    return movies, recommend.within_catalogue(load_model(spark, model_dir or data_dir), movies)
-
-
 def match_favourite_titles(spark: SparkSession, data_dir: str, *, literal: bool = False) -> DataFrame:
     """Resolve the title fragments of every request to catalogue movies.
 

@@ -1,8 +1,10 @@
 """The Spark session and the settings that the library reads from it."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 BROADCAST_LIMIT_SETTING = "spark.tasteloom.broadcastBytes"
@@ -34,6 +36,14 @@ def task_count(spark: SparkSession) -> int:
     return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
 
 
+def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:
+    """Run independent Spark actions side by side, so that small ones do not idle the cluster."""
+    in_session = inheritable_thread_target(spark)
+    with ThreadPoolExecutor(len(actions)) as pool:
+        futures = [pool.submit(in_session(action)) for action in actions]
+    return [future.result() for future in futures]
+
+
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply, for the length of a block, those of `settings` that the user has not chosen."""

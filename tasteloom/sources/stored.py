@@ -8,13 +8,15 @@ write to a table.
 import json
 import re
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tasteloom.session import concurrently
 from tasteloom.sources.storage import Files
 
 MARKER = "_COMMITTED"
@@ -128,3 +130,10 @@ class StoredTable:
 def publish(rows: DataFrame, folder: str) -> DataFrame:
     """Store a result in place of the previous run's, and return it as stored."""
     return StoredTable(rows.sparkSession, folder).replace(rows)
+
+
+def publish_all(results: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
+    """Publish several results at once, each under its name in `folder`."""
+    spark = next(iter(results.values())).sparkSession
+    writes = (partial(publish, rows, f"{folder}/{name}") for name, rows in results.items())
+    return dict(zip(results, concurrently(spark, *writes)))

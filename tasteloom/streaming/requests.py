@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tasteloom.operators import recommend
-from tasteloom.plans.recommendations import read_offer
+from tasteloom.plans.inputs import read_offer
 from tasteloom.sources.storage import materialize, output_folder
 from tasteloom.sources.stored import StoredTable
 from tasteloom.sources.tables import stream_table
