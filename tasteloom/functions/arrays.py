@@ -1,4 +1,4 @@
-"""Conversions between Arrow list columns and NumPy arrays."""
+"""Conversions between Arrow columns and NumPy arrays."""
 
 import numpy as np
 import pyarrow as pa
@@ -15,11 +15,13 @@ def as_vectors(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
 
 
-def list_lengths(lists: pa.ListArray) -> np.ndarray:
-    """The length of each list, 0 for a null one."""
-    return lists.value_lengths().fill_null(0).to_numpy()
+def as_byte_strings(array: np.ndarray, cuts: np.ndarray) -> pa.BinaryArray:
+    """The bytes of the rows between each two consecutive cuts, without copying them."""
+    offsets = (cuts * array[:1].nbytes).astype(np.int32)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(array.ravel())]
+    return pa.Array.from_buffers(pa.binary(), len(cuts) - 1, buffers)
 
 
 def list_owners(lists: pa.ListArray) -> np.ndarray:
     """For each element of the flattened lists, the row that it came from."""
-    return np.repeat(np.arange(len(lists)), list_lengths(lists))
+    return np.repeat(np.arange(len(lists)), lists.value_lengths().fill_null(0).to_numpy())

@@ -2,14 +2,18 @@
 
 A cell with weight w and target t, whose other side has the vector y, adds
 w * (x . y)^2 - 2 * t * (x . y) to the loss of the vector x. That is ordinary least squares
-on the design row sqrt(w) * y with the right-hand side t / sqrt(w).
+on the design row sqrt(w) * y with the right-hand side t / sqrt(w). Throughout, a row or a
+matrix carries its right-hand sides as its last columns.
 """
 
 from collections.abc import Iterator
 
 import numpy as np
 
+# Stacks of about these sizes stay in the processor's cache.
 CELLS_PER_STACK = 4096
+SYSTEMS_PER_STACK = 384
+
 PADDING_RATIO = 1.25
 
 
@@ -29,38 +33,55 @@ def stacks(starts: np.ndarray, sizes: np.ndarray) -> Iterator[tuple[np.ndarray,
             yield runs, np.where(offsets < sizes[runs, None], starts[runs, None] + offsets, -1)
 
 
-def solve_designs(designs: np.ndarray, sides: np.ndarray, ridges: np.ndarray) -> np.ndarray:
-    """Solve a stack of ridge regressions from their design rows and right-hand sides.
+def normal_systems(rows: np.ndarray, rank: int) -> np.ndarray:
+    """The [Gram matrix | moments] of each set of design rows in a stack."""
+    return rows[..., :rank].transpose(0, 2, 1) @ rows
 
-    Most users have fewer ratings than the model has factors. For them the dual system, which
-    has one equation per rating, gives the same vector for much less work.
-    """
-    transposed = designs.transpose(0, 2, 1)
-    if designs.shape[1] < designs.shape[2]:
-        return (transposed @ _ridge_solve(designs @ transposed, sides[..., None], ridges))[..., 0]
-    return _ridge_solve(transposed @ designs, transposed @ sides[..., None], ridges)[..., 0]
 
+def solve_systems(systems: np.ndarray, ridges: np.ndarray) -> np.ndarray:
+    """Solve a stack of symmetric systems for their first right-hand side, each with its ridge.
 
-def packed_layout(rank: int, sides: int) -> tuple[np.ndarray, np.ndarray]:
-    """The entries of [Gram matrix | moments] worth storing: those on or above the diagonal."""
-    return np.triu_indices(rank, m=rank + sides)
+    The elimination handles all systems at once, one row at a time. For matrices this small
+    that is two to ten times faster than `np.linalg.solve`, and the ridge makes pivoting needless.
+    """
+    size = systems.shape[1]
+    work = systems[..., : size + 1].transpose(1, 2, 0).copy()
+    pivots = np.empty((size, len(systems)))
+    for row in range(size):
+        work[row, row:] -= np.einsum("is,ijs->js", work[:row, row] / pivots[:row], work[:row, row:])
+        pivots[row] = work[row, row] + ridges
+    solution = work[:, size]
+    for row in reversed(range(size)):
+        known = np.einsum("is,is->s", work[row, row + 1 : size], solution[row + 1 :])
+        solution[row] = (solution[row] - known) / pivots[row]
+    return solution.T
+
+
+def solve_few_rows(rows: np.ndarray, ridges: np.ndarray) -> np.ndarray:
+    """Solve ridge regressions that have fewer rows than unknowns, as those of most users do.
+
+    The dual system has one equation per row and gives the same vector for much less work.
+    """
+    designs, sides = rows[..., :-1], rows[..., -1:]
+    duals = np.concatenate([np.einsum("sik,sjk->sij", designs, designs), sides], axis=2)
+    return np.einsum("si,sik->sk", solve_systems(duals, ridges), designs)
 
 
-def unpack(sums: np.ndarray, rank: int, sides: int) -> tuple[np.ndarray, np.ndarray]:
-    """Rebuild the Gram matrices and the moments from their packed entries."""
-    rows, columns = packed_layout(rank, sides)
-    source = np.zeros((rank, rank + sides), dtype=np.intp)
-    source[rows, columns] = np.arange(len(rows))
-    square = np.maximum(source[:, :rank], source[:, :rank].T)
-    return sums.take(square, axis=1), sums.take(source[:, rank:], axis=1)
+def packed_layout(rank: int, sides: int) -> np.ndarray:
+    """Which entries of a system are worth storing: those on or above the diagonal."""
+    return np.arange(rank + sides) >= np.arange(rank)[:, None]
 
 
-def solve_grams(grams: np.ndarray, moments: np.ndarray, ridges: np.ndarray) -> np.ndarray:
-    """Solve a stack of ridge regressions from their Gram matrices, which are overwritten."""
-    return _ridge_solve(grams, moments[..., None], ridges)[..., 0]
+def pack(systems: np.ndarray) -> np.ndarray:
+    """One row per system, with the entries that `packed_layout` marks."""
+    count, rank, width = systems.shape
+    kept = np.flatnonzero(packed_layout(rank, width - rank))
+    return systems.reshape(count, -1).take(kept, axis=1)
 
 
-def _ridge_solve(matrices: np.ndarray, sides: np.ndarray, ridges: np.ndarray) -> np.ndarray:
-    diagonal = np.arange(matrices.shape[1])
-    matrices[:, diagonal, diagonal] += ridges[:, None]
-    return np.linalg.solve(matrices, sides)
+def unpack(packed: np.ndarray, rank: int, sides: int) -> np.ndarray:
+    """Rebuild whole systems from their packed entries."""
+    layout = packed_layout(rank, sides)
+    source = np.where(layout, layout.cumsum().reshape(layout.shape) - 1, 0)
+    source[:, :rank] = np.maximum(source[:, :rank], source[:, :rank].T)
+    return packed.take(source, axis=1)

@@ -7,6 +7,7 @@ import numpy as np
 
 # A chunk of this many scores stays in the processor's cache while it is searched.
 SCORES_PER_CHUNK = 2**17
+LANES_PER_PLACE = 24
 
 ScoreChunks = Iterable[tuple[int, np.ndarray]]
 
@@ -40,9 +41,9 @@ class Picks(NamedTuple):
 
 def score_chunks(left: np.ndarray, right: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     """Yield (first row, scores) pieces of `left @ right.T`. Each overwrites the one before."""
-    step = max(8, SCORES_PER_CHUNK // len(right))
+    step = 8 * max(1, SCORES_PER_CHUNK // (8 * len(right)))
     transposed = np.ascontiguousarray(right.T)
-    buffer = np.empty((step, len(right)))
+    buffer = np.empty((min(step, len(left)), len(right)))
     for start in range(0, len(left), step):
         piece = left[start : start + step]
         yield start, np.matmul(piece, transposed, out=buffer[: len(piece)])
@@ -64,7 +65,7 @@ def best_entries(
     for start, scores in chunks:
         inside = slice(*banned_rows.searchsorted((start, start + len(scores))))
         scores[banned_rows[inside] - start, banned_columns[inside]] = -np.inf
-        flat = np.flatnonzero(_contenders(scores, count, slack))
+        flat = _contenders(scores, count, slack)
         rows, columns = np.divmod(flat, scores.shape[1])
         found.append(Picks(rows + start, columns, scores.take(flat)))
     picks = Picks.joined(found)
@@ -72,17 +73,23 @@ def best_entries(
 
 
 def _contenders(scores: np.ndarray, count: int, slack: float) -> np.ndarray:
-    """Mark a few entries per row among which its best `count` must lie.
+    """The flat indices of a few entries per row, among which its best `count` must lie.
 
-    Each row is cut into stretches. If `count` of them reach some score, nothing below that
-    score can win, and of the entries equal to it only the first `count` can.
+    Columns are dealt into lanes. If `count` lanes of a row reach some score, nothing below it
+    can win, so only those lanes are searched.
     """
-    width = scores.shape[1]
-    stretches = np.arange(0, width, max(1, width // (3 * count)))
-    peaks = np.sort(np.maximum.reduceat(scores, stretches, axis=1), axis=1)
-    floor = peaks[:, [-min(count, width)]]
-    marked = scores >= floor - slack
-    if np.count_nonzero(marked) > 8 * count * len(scores):
+    height, width = scores.shape
+    lanes = min(width, LANES_PER_PLACE * count)
+    depth, rest = divmod(width, lanes)
+    peaks = scores[:, : depth * lanes].reshape(height, depth, lanes).max(axis=1)
+    np.maximum(peaks[:, :rest], scores[:, depth * lanes :], out=peaks[:, :rest])
+    floor = np.sort(peaks, axis=1)[:, -min(count, lanes), None]
+    rows, lane = np.divmod(np.flatnonzero(peaks >= floor - slack), lanes)
+    if len(rows) > 2 * count * height:
+        # Ties abound, as for an all-zero vector. Of those at the floor only the first can win.
         tied = scores == floor
-        marked &= ~tied | (tied.cumsum(axis=1, dtype=np.int32) <= count)
-    return marked
+        is_late = tied & (tied.cumsum(axis=1, dtype=np.int32) > count)
+        return np.flatnonzero((scores >= floor - slack) & ~is_late)
+    columns = lane[:, None] + np.arange(0, width, lanes)
+    flat = rows[:, None] * width + columns
+    return flat[(columns < width) & (scores.take(flat, mode="clip") >= floor[rows] - slack)]

@@ -1,11 +1,14 @@
 """The factor model that every trainer produces and every scoring job takes."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tasteloom.sources.storage import materialize
+from tasteloom.session import concurrently
+from tasteloom.sources.storage import spool
 
 
 @dataclass(frozen=True)
@@ -13,15 +16,21 @@ class FactorModel:
     """One vector of `rank` numbers per user and per movie; their dot product is the score.
 
     `users` has the columns (user_id, features) and `movies` has (movie_id, features).
+    A freshly trained model also tells how much data lies behind each vector.
     """
 
     users: DataFrame
     movies: DataFrame
     rank: int
 
+    def map(self, change: Callable[[DataFrame], DataFrame]) -> "FactorModel":
+        """The model with the same change made to both tables."""
+        return FactorModel(change(self.users), change(self.movies), self.rank)
+
     def materialized(self) -> "FactorModel":
         """The same model, computed once and cut loose from the work that made it."""
-        return FactorModel(materialize(self.users), materialize(self.movies), self.rank)
+        sides = (partial(spool, side) for side in (self.users, self.movies))
+        return FactorModel(*concurrently(self.users.sparkSession, *sides), self.rank)
 
 
 def stack_sides(users: DataFrame, movies: DataFrame) -> DataFrame:

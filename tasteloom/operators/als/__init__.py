@@ -1,7 +1,8 @@
 """Alternating least squares over a table of cells, shared by both kinds of feedback.
 
-A cell is a row (user_id, movie_id, weight, target), one per pair. A sweep replaces every
-user's vector by the exact minimiser given the movies, and then every movie's given the users.
+A cell is a row (user_id, movie_id, weight, target). Cells of one pair add up, and a hot user
+must come with only one per movie. A sweep replaces every user's vector by the exact minimiser
+given the movies, and then every movie's given the users.
 
 `pyspark.ml.recommendation.ALS` cannot do these jobs: it takes only 32-bit ids, cannot start
 from stored vectors or report between sweeps, always scales the penalty by rating counts, and
@@ -16,19 +17,21 @@ from pyspark.sql import DataFrame
 from tasteloom.operators.als.by_broadcast import BroadcastTrainer, most_movies
 from tasteloom.operators.als.by_join import JoinTrainer
 from tasteloom.operators.als.trainer import Trainer
+from tasteloom.sources.storage import materialize
 
 
 @contextmanager
-def open_trainer(cells: DataFrame, rank: int) -> Iterator[Trainer]:
+def open_trainer(
+    cells: DataFrame, rank: int, held_out: DataFrame | None = None
+) -> Iterator[Trainer]:
     """A trainer for models of up to `rank` factors, which holds the cells until the block ends.
 
     It broadcasts the movie vectors if the movies are counted to be few enough, and joins them
-    otherwise. Both ways give the same model.
+    otherwise. Both ways give the same model. `held_out` has (user_id, movie_id, rating) rows
+    that are never trained on, but that fits can be tested on.
     """
-    most = most_movies(cells.sparkSession, [rank])
-    # One id beyond the bound is enough to tell that the movies are too many.
-    movie_ids = cells.select("movie_id").distinct().limit(most + 1).toArrow()["movie_id"]
-    is_small = 0 < len(movie_ids) <= most
-    trainer = BroadcastTrainer(cells, movie_ids.to_numpy()) if is_small else JoinTrainer(cells)
-    with closing(trainer):
+    movie_ids = materialize(cells.select("movie_id").distinct())
+    are_few = 0 < movie_ids.count() <= most_movies(cells.sparkSession, [rank])
+    kind = BroadcastTrainer if are_few else JoinTrainer
+    with closing(kind(cells, movie_ids, held_out)) as trainer:
         yield trainer

@@ -26,9 +26,8 @@ from pyspark.sql import functions as F
 from tasteloom.functions.arrays import as_vectors
 from tasteloom.model import FactorModel
 from tasteloom.operators.als import stages
+from tasteloom.operators.als.blocks import user_blocks
 from tasteloom.operators.als.trainer import Fit, HeldOutError, Objective, ScoreSums, Trainer
-from tasteloom.operators.errors import rating_moments
-from tasteloom.operators.matrix import sparse_rows
 from tasteloom.operators.tiles import Vectors
 from tasteloom.session import broadcast_limit
 
@@ -56,28 +55,21 @@ class MatrixFit(Fit):
 
 
 class BroadcastTrainer(Trainer):
-    """Every sweep reads the same cached rows, which Spark rebuilds if an executor is lost."""
-
-    def __init__(self, cells: DataFrame, movie_ids: np.ndarray):
-        self._spark = spark = cells.sparkSession
-        self._ids = np.sort(movie_ids)
-        positions = np.arange(len(self._ids), dtype=np.int32)
-        numbered = spark.createDataFrame(pa.table({"movie_id": self._ids, "position": positions}))
-        self._positions = F.broadcast(numbered)
-        self._rows = sparse_rows(self._by_position(cells)).persist()
-
-        flat = self._rows.select("user_id", F.inline("cells"))
-        self.cells = flat.join(self._positions, "position").select(*cells.columns)
-        self.user_ids = self._rows.select("user_id")
-        self.movie_ids = numbered.select("movie_id")
-
-        per_movie = flat.groupBy("position").agg(
-            F.count("*").alias("cells"), F.sum("weight").alias("weight")
-        )
-        totals = per_movie.toArrow().sort_by("position")
-        self._movie_weights = totals["weight"].to_numpy()
-        cores = spark.sparkContext.defaultParallelism
-        self._tasks = max(cores, math.ceil(totals["cells"].to_numpy().sum() / CELLS_PER_TASK))
+    """Every sweep reads the same cached blocks, which Spark rebuilds if an executor is lost."""
+
+    def __init__(self, cells: DataFrame, movie_ids: DataFrame, held_out: DataFrame | None):
+        super().__init__(cells, movie_ids)
+        self._spark = cells.sparkSession
+        self._ids = np.sort(movie_ids.toArrow()["movie_id"])
+        self._blocks = user_blocks(cells, held_out, self._ids).persist()
+
+        per_movie = self._blocks.select("cell_count", F.posexplode("movie_weights")).groupBy("pos")
+        _, cell_counts, weights = per_movie.sum("cell_count", "col").toArrow().sort_by("pos")
+        self._movie_weights = weights.to_numpy()
+        cores = self._spark.sparkContext.defaultParallelism
+        tasks = max(cores, math.ceil(cell_counts[0].as_py() / CELLS_PER_TASK))
+        self._test_input = self._blocks.select("users", "cells", "held_out").coalesce(tasks)
+        self._input = self._test_input.drop("held_out")
         shards = min(cores, len(self._ids))
         self._shard_bounds = np.arange(shards + 1) * len(self._ids) // shards
 
@@ -102,9 +94,7 @@ class BroadcastTrainer(Trainer):
         contribute = partial(stages.contribute, movies=movies, **layout)
         solve = partial(stages.solve_movies, weights=self._movie_weights, **layout)
         solved = (
-            self._rows.select("cells")
-            .coalesce(self._tasks)
-            .mapInArrow(contribute, stages.CONTRIBUTION_SCHEMA)
+            self._input.mapInArrow(contribute, stages.CONTRIBUTION_SCHEMA)
             .repartitionById(len(self._shard_bounds) - 1, "shard")
             .mapInArrow(solve, stages.SOLUTION_SCHEMA)
             .toArrow()
@@ -118,25 +108,25 @@ class BroadcastTrainer(Trainer):
 
     def model(self, fit: MatrixFit) -> FactorModel:
         earlier = self._spark.sparkContext.broadcast(fit.earlier_movies)
-        users = self._rows.coalesce(self._tasks).mapInArrow(
-            partial(stages.user_vectors, objective=fit.objective, movies=earlier),
-            "user_id BIGINT, features ARRAY<DOUBLE>",
+        solve = partial(stages.user_vectors, objective=fit.objective, movies=earlier)
+        users = self._input.mapInArrow(solve, stages.USER_SCHEMA)
+        movies = pa.table(
+            [self._ids, self._movie_weights, as_vectors(fit.movies)],
+            names=["movie_id", "weight", "features"],
         )
-        movies = pa.table({"movie_id": self._ids, "features": as_vectors(fit.movies)})
         return FactorModel(users, self._spark.createDataFrame(movies), fit.objective.rank)
 
     def score_sums(self, fit: MatrixFit) -> ScoreSums:
         return fit.sums
 
-    def held_out_errors(self, fits: Sequence[MatrixFit], triples: DataFrame) -> list[HeldOutError]:
-        held_out = sparse_rows(self._by_position(rating_moments(triples)), "held_out")
-        rows = self._rows.join(held_out, "user_id", "left").coalesce(self._tasks)
+    def held_out_errors(self, fits: Sequence[MatrixFit]) -> list[HeldOutError]:
         waiting, errors = iter(fits), []
         for objectives in self.groups([fit.objective for fit in fits]):
             vectors = [(fit.earlier_movies, fit.movies) for fit in islice(waiting, len(objectives))]
             movies = self._spark.sparkContext.broadcast(vectors)
             measure = partial(stages.held_out_errors, objectives=objectives, movies=movies)
-            totals = rows.mapInArrow(measure, stages.ERROR_SCHEMA).groupBy("model").agg(
+            per_block = self._test_input.mapInArrow(measure, stages.ERROR_SCHEMA)
+            totals = per_block.groupBy("model").agg(
                 F.sum("scored_rows"), F.sqrt(F.try_divide(F.sum("error"), F.sum("scored_rows")))
             )
             found = {number: HeldOutError(*error) for number, *error in totals.collect()}
@@ -145,11 +135,7 @@ class BroadcastTrainer(Trainer):
         return errors
 
     def close(self) -> None:
-        self._rows.unpersist()
-
-    def _by_position(self, cells: DataFrame) -> DataFrame:
-        """Name each cell's movie by its position; cells of other movies drop out."""
-        return cells.join(self._positions, "movie_id").drop("movie_id")
+        self._blocks.unpersist()
 
     def _fit_together(self, objectives: Sequence[Objective]) -> bool:
         ranks = [objective.rank for objective in objectives]

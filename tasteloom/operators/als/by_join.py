@@ -11,7 +11,7 @@ from tasteloom.operators.als.least_squares import score_sums, solve_movies, solv
 from tasteloom.operators.als.trainer import Fit, HeldOutError, Objective, ScoreSums, Trainer
 from tasteloom.operators.errors import rmse
 from tasteloom.operators.scoring import score_rows
-from tasteloom.sources.storage import materialize
+from tasteloom.sources.storage import spool
 
 
 @dataclass(frozen=True)
@@ -23,26 +23,25 @@ class TableFit(Fit):
 class JoinTrainer(Trainer):
     """Checkpoints each half of a sweep, so that lineage does not grow with the sweeps."""
 
-    def __init__(self, cells: DataFrame):
-        self.cells = cells.persist()
-        self.user_ids = cells.select("user_id").distinct()
-        self.movie_ids = cells.select("movie_id").distinct()
+    def __init__(self, cells: DataFrame, movie_ids: DataFrame, held_out: DataFrame | None):
+        super().__init__(cells.persist(), movie_ids)
+        self._held_out = held_out
 
     def groups(self, objectives: Sequence[Objective]) -> list[list[Objective]]:
         return [[objective] for objective in objectives]
 
     def begin(self, objectives: Sequence[Objective], movies: DataFrame) -> list[TableFit]:
-        start = materialize(movies)
+        start = spool(movies)
         return [
-            TableFit(objective, start.withColumn("features", F.slice("features", 1, objective.rank)))
-            for objective in objectives
+            TableFit(goal, start.withColumn("features", F.slice("features", 1, goal.rank)))
+            for goal in objectives
         ]
 
     def sweep(self, fits: Sequence[TableFit]) -> list[TableFit]:
         swept = []
         for fit in fits:
-            users = materialize(solve_users(self.cells, fit.movies, fit.objective).drop("weight"))
-            movies = materialize(solve_movies(self.cells, users, fit.objective).drop("weight"))
+            users = spool(solve_users(self.cells, fit.movies, fit.objective))
+            movies = spool(solve_movies(self.cells, users, fit.objective))
             swept.append(TableFit(fit.objective, movies, users))
         return swept
 
@@ -52,8 +51,8 @@ class JoinTrainer(Trainer):
     def score_sums(self, fit: TableFit) -> ScoreSums:
         return score_sums(self.cells, self.model(fit))
 
-    def held_out_errors(self, fits: Sequence[TableFit], triples: DataFrame) -> list[HeldOutError]:
-        results = (rmse(score_rows(triples, self.model(fit))).first() for fit in fits)
+    def held_out_errors(self, fits: Sequence[TableFit]) -> list[HeldOutError]:
+        results = (rmse(score_rows(self._held_out, self.model(fit))).first() for fit in fits)
         return [HeldOutError(result.scored_rows, result.rmse) for result in results]
 
     def close(self) -> None:

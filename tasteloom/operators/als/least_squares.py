@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tasteloom.functions.arrays import as_matrix, as_vectors
-from tasteloom.functions.normal_equations import packed_layout, solve_grams, unpack
+from tasteloom.functions.normal_equations import packed_layout, solve_systems, unpack
 from tasteloom.functions.vectors import zero_vector
 from tasteloom.model import FactorModel
 from tasteloom.operators.als.trainer import Objective, ScoreSums
@@ -28,6 +28,7 @@ def stored_or_zero(ids: DataFrame, stored: DataFrame, rank: int) -> DataFrame:
 
 def solve_users(cells: DataFrame, movies: DataFrame, objective: Objective) -> DataFrame:
     """The best (user_id, weight, features) for each user with cells among the given movies."""
+    movies = movies.select("movie_id", "features")
     if fits_broadcast(movies):
         # Most users have few cells, which are far cheaper to shuffle than their sums.
         rows = cells.repartition("user_id").join(F.broadcast(movies), "movie_id")
@@ -38,7 +39,8 @@ def solve_users(cells: DataFrame, movies: DataFrame, objective: Objective) -> Da
 
 def solve_movies(cells: DataFrame, users: DataFrame, objective: Objective) -> DataFrame:
     """The best (movie_id, weight, features) for each movie with cells among the given users."""
-    return _solve(lookup(cells, users, "user_id"), "movie_id", users, objective)
+    rows = lookup(cells, users.select("user_id", "features"), "user_id")
+    return _solve(rows, "movie_id", users, objective)
 
 
 def _solve(rows: DataFrame, key: str, fixed: DataFrame, objective: Objective) -> DataFrame:
@@ -50,22 +52,25 @@ def normal_sums(rows: DataFrame, key: str, rank: int) -> DataFrame:
     """Sum rows of (key, weight, target, features) to each key's weight and packed equations."""
     terms = (
         f"sum(features[{i}] * {'target' if j == rank else f'features[{j}] * weight'})"
-        for i, j in zip(*packed_layout(rank, sides=1))
+        for i, j in np.argwhere(packed_layout(rank, sides=1))
     )
     return rows.groupBy(key).agg(
         F.sum("weight").alias("weight"), F.expr(f"array({', '.join(terms)})").alias("sums")
     )
 
 
-def solve_sums(sums: DataFrame, objective: Objective, all_pairs: np.ndarray | float = 0.0) -> DataFrame:
+def solve_sums(
+    sums: DataFrame, objective: Objective, all_pairs: np.ndarray | float = 0.0
+) -> DataFrame:
     """Replace the column `sums` by the solution `features`; `all_pairs` joins each Gram matrix."""
-    width = len(packed_layout(objective.rank, sides=1)[0])
+    rank = objective.rank
+    width = np.count_nonzero(packed_layout(rank, sides=1))
 
     def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            grams, moments = unpack(as_matrix(batch["sums"], width), objective.rank, sides=1)
-            ridges = objective.ridges(batch["weight"].to_numpy())
-            vectors = solve_grams(grams + all_pairs, moments[..., 0], ridges)
+            systems = unpack(as_matrix(batch["sums"], width), rank, sides=1)
+            systems[..., :rank] += all_pairs
+            vectors = solve_systems(systems, objective.ridges(batch["weight"].to_numpy()))
             yield batch.drop_columns("sums").append_column("features", as_vectors(vectors))
 
     features = F.lit(None).cast("array<double>")

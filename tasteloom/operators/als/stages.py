@@ -2,32 +2,30 @@
 
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
-from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 
-from tasteloom.functions.arrays import as_vectors, list_lengths, list_owners
+from tasteloom.functions.arrays import as_byte_strings, as_vectors
 from tasteloom.functions.normal_equations import (
+    SYSTEMS_PER_STACK,
+    normal_systems,
+    pack,
     packed_layout,
-    solve_designs,
-    solve_grams,
+    solve_systems,
     stacks,
     unpack,
 )
+from tasteloom.operators.als.blocks import read_blocks, widen
 from tasteloom.operators.als.trainer import Objective
 
-CELLS_PER_BLOCK = 500_000
-
-# A movie with up to this many cells in a block sends them as they are; its sums would be larger.
-FEW_CELLS = 8
-
 # What a contribution holds: design rows, their packed sums, or the Gram matrix of the users.
 ROWS, SUMS, USER_GRAM = "rows", "sums", "user_gram"
 
-CONTRIBUTION_SCHEMA = "shard INT, model BIGINT, kind STRING, positions BINARY, numbers BINARY"
+CONTRIBUTION_SCHEMA = "shard INT, model BIGINT, kind STRING, movies BINARY, numbers BINARY"
 SOLUTION_SCHEMA = "shard BIGINT, model BIGINT, vectors BINARY, user_gram BINARY, score_sums BINARY"
+USER_SCHEMA = "user_id BIGINT, weight DOUBLE, features ARRAY<DOUBLE>"
 ERROR_SCHEMA = "model BIGINT, scored_rows BIGINT, error DOUBLE"
 
 Batches = Iterable[pa.RecordBatch]
@@ -36,23 +34,29 @@ Batches = Iterable[pa.RecordBatch]
 def contribute(
     batches: Batches, objectives: Sequence[Objective], movies: Broadcast, bounds: np.ndarray
 ) -> Iterator[pa.RecordBatch]:
-    """Solve a task's users for each model, and address their part of the equations to the shards."""
+    """Solve a task's users for each model, and send the shards their part of the equations."""
+    # Movies take rows of `sums` in the order in which they first need one; the rest stay untouched.
+    slots = np.full(bounds[-1], -1)
     sums = [np.zeros((bounds[-1], _sum_count(objective))) for objective in objectives]
     user_grams = [np.zeros((objective.rank, objective.rank)) for objective in objectives]
-    summed = np.zeros(bounds[-1], dtype=bool)
-    for block in _blocks(batches):
-        sparse_cells, busy_stacks = block.by_movie
+    for block in read_blocks(batches):
+        single_cells, busy_stacks = block.by_movie
+        for stack in busy_stacks:
+            newcomers = stack.owners[slots[stack.owners] < 0]
+            slots[newcomers] = slots.max() + 1 + np.arange(len(newcomers))
         for model, objective in enumerate(objectives):
             users = block.solve_users(movies.value[model], objective)
             if objective.implicit:
                 user_grams[model] += users.T @ users
-            for positions, cells in busy_stacks:
-                sums[model][positions] += _packed_sums(block.design(cells, users, objective), objective)
-                summed[positions] = True
-            rows = block.design(sparse_cells, users, objective)
-            yield _addressed(model, ROWS, block.movie[sparse_cells], rows, bounds)
+            rank, widened = objective.rank, widen(users, _side_count(objective))
+            for stack in busy_stacks:
+                systems = normal_systems(stack.design_rows(widened, rank), rank)
+                sums[model][slots[stack.owners]] += pack(systems)
+            rows = single_cells.design_rows(widened, rank)
+            yield _addressed(model, ROWS, single_cells.owners, rows, bounds)
+    summed = np.flatnonzero(slots >= 0)
     for model, objective in enumerate(objectives):
-        yield _addressed(model, SUMS, np.flatnonzero(summed), sums[model][summed], bounds)
+        yield _addressed(model, SUMS, summed, sums[model][slots[summed]], bounds)
         if objective.implicit:
             copies = np.tile(user_grams[model].ravel(), (len(bounds) - 1, 1))
             yield _addressed(model, USER_GRAM, bounds[:-1], copies, bounds)
@@ -65,10 +69,10 @@ def solve_movies(
     shards: dict[tuple[int, int], _MovieShard] = {}
     for batch in batches:
         arrived = defaultdict(list)
-        for shard, model, kind, positions, numbers in zip(*batch.columns):
-            positions = np.frombuffer(positions.as_buffer(), dtype=np.int64)
-            numbers = np.frombuffer(numbers.as_buffer()).reshape(len(positions), -1)
-            arrived[shard.as_py(), model.as_py(), kind.as_py()].append((positions, numbers))
+        for shard, model, kind, movies, numbers in zip(*batch.columns):
+            movies = np.frombuffer(movies.as_buffer(), dtype=np.int64)
+            numbers = np.frombuffer(numbers.as_buffer()).reshape(len(movies), -1)
+            arrived[shard.as_py(), model.as_py(), kind.as_py()].append((movies, numbers))
         for (shard, model, kind), parts in arrived.items():
             if (shard, model) not in shards:
                 own_weights = weights[bounds[shard] : bounds[shard + 1]]
@@ -79,94 +83,38 @@ def solve_movies(
         yield pa.record_batch({"shard": [shard], "model": [model], **solution})
 
 
-def user_vectors(batches: Batches, objective: Objective, movies: Broadcast) -> Iterator[pa.RecordBatch]:
-    """The vector of each user, given the movie vectors."""
-    for block in _blocks(batches):
+def user_vectors(
+    batches: Batches, objective: Objective, movies: Broadcast
+) -> Iterator[pa.RecordBatch]:
+    """The total weight and the vector of each user, given the movie vectors."""
+    for block in read_blocks(batches):
         features = as_vectors(block.solve_users(movies.value, objective))
-        yield pa.record_batch({"user_id": block.rows["user_id"], "features": features})
+        yield pa.record_batch(
+            {"user_id": block.users["id"], "weight": block.user_weights, "features": features}
+        )
 
 
 def held_out_errors(
     batches: Batches, objectives: Sequence[Objective], movies: Broadcast
 ) -> Iterator[pa.RecordBatch]:
-    """The squared error of each model on the `held_out` cells that come with each user."""
-    for block in _blocks(batches):
-        owners = list_owners(block.rows["held_out"])
-        positions, counts, means, scatter = _fields(
-            block.rows["held_out"], "position", "rating_rows", "mean_rating", "scatter"
-        )
+    """The squared error of each model on the held-out ratings of each block."""
+    for block in read_blocks(batches):
+        tests, counts = block.held_out, block.held_out["rating_rows"]
+        owners = np.repeat(np.arange(len(block.users)), block.users["held_out"])
         for model, (earlier, latest) in enumerate(movies.value):
             users = block.solve_users(earlier, objectives[model])
-            scores = np.einsum("ij,ij->i", users[owners], latest[positions])
-            error = scatter.sum() + counts @ (means - scores) ** 2
-            yield pa.record_batch({"model": [model], "scored_rows": [counts.sum()], "error": [error]})
-
-
-class _UserBlock:
-    """The cells of some whole users, arranged once for all the models that share the pass."""
-
-    def __init__(self, rows: pa.RecordBatch):
-        self.rows = rows
-        self.movie, weights, targets = _fields(rows["cells"], "position", "weight", "target")
-        self._user = list_owners(rows["cells"])
-        sizes = list_lengths(rows["cells"])
-        starts = sizes.cumsum() - sizes
-        self._user_weights = np.add.reduceat(weights, starts)
-        # One more cell, of no weight, is what the padding of a stack points at.
-        self._root = np.sqrt(np.append(weights, 0.0))
-        inverse = np.divide(1.0, self._root, out=np.zeros_like(self._root), where=self._root > 0)
-        self._sides = np.append(targets, 0.0) * inverse, inverse
-        self._user_stacks = [
-            (users, self.movie[cells], self._root[cells, None], self._sides[0][cells])
-            for users, cells in stacks(starts, sizes)
-        ]
-
-    @cached_property
-    def by_movie(self) -> tuple[np.ndarray, list[tuple[np.ndarray, np.ndarray]]]:
-        """The cells of movies that have few, in movie order, and stacks of the other movies."""
-        order = self.movie.argsort()
-        sizes = np.bincount(self.movie)
-        busy = np.flatnonzero(sizes > FEW_CELLS)
-        padded_order = np.append(order, -1)
-        busy_stacks = [
-            (busy[runs], padded_order[cells])
-            for runs, cells in stacks((sizes.cumsum() - sizes)[busy], sizes[busy])
-        ]
-        return order[np.repeat(sizes <= FEW_CELLS, sizes)], busy_stacks
-
-    def solve_users(self, movies: np.ndarray, objective: Objective) -> np.ndarray:
-        ridges = objective.ridges(self._user_weights)
-        if not objective.implicit:
-            return self._ridge_regressions(movies, ridges)
-        # In these coordinates the penalty and the term over all pairs are one plain ridge.
-        shared = movies.T @ movies / objective.reg + np.eye(objective.rank)
-        whitening = np.linalg.inv(np.linalg.cholesky(shared))
-        return self._ridge_regressions(movies @ whitening.T, ridges) @ whitening
-
-    def _ridge_regressions(self, movies: np.ndarray, ridges: np.ndarray) -> np.ndarray:
-        vectors = np.empty((len(ridges), movies.shape[1]))
-        for users, positions, roots, sides in self._user_stacks:
-            designs = movies.take(positions, axis=0)
-            designs *= roots
-            vectors[users] = solve_designs(designs, sides, ridges[users])
-        return vectors
-
-    def design(self, cells: np.ndarray, users: np.ndarray, objective: Objective) -> np.ndarray:
-        """The cells' design rows for solving movies, each followed by its right-hand sides."""
-        rank, sides = objective.rank, _side_count(objective)
-        rows = np.empty((*cells.shape, rank + sides))
-        np.multiply(users.take(self._user[cells], axis=0), self._root[cells, None], out=rows[..., :rank])
-        for side in range(sides):
-            rows[..., rank + side] = self._sides[side][cells]
-        return rows
+            scores = np.einsum("ij,ij->i", users[owners], latest[tests["movie"]])
+            error = tests["scatter"].sum() + counts @ (tests["rating_sum"] / counts - scores) ** 2
+            result = {"model": model, "scored_rows": int(counts.sum()), "error": error}
+            yield pa.RecordBatch.from_pylist([result])
 
 
 class _MovieShard:
     """The normal equations of a range of movies, as they accumulate."""
 
     def __init__(self, objective: Objective, weights: np.ndarray):
-        self._objective = objective
-        self._weights = weights
+        self._rank, self._sides = objective.rank, _side_count(objective)
+        self._ridges = objective.ridges(weights)
         self._sums = np.zeros((len(weights), _sum_count(objective)))
         self._user_gram = np.zeros((objective.rank, objective.rank))
 
@@ -174,77 +122,56 @@ class _MovieShard:
         if kind == ROWS:
             self._add_rows(*map(np.concatenate, zip(*parts)))
         elif kind == SUMS:
-            for positions, sums in parts:
-                self._sums[positions] += sums
+            for movies, sums in parts:
+                self._sums[movies] += sums
         else:
             self._user_gram += sum(gram for _, gram in parts).reshape(self._user_gram.shape)
 
-    def _add_rows(self, positions: np.ndarray, rows: np.ndarray) -> None:
-        order = positions.argsort()
-        present, starts, sizes = np.unique(positions[order], return_index=True, return_counts=True)
+    def _add_rows(self, movies: np.ndarray, rows: np.ndarray) -> None:
+        order = movies.argsort()
+        present, starts, sizes = np.unique(movies[order], return_index=True, return_counts=True)
         for runs, cells in stacks(starts, sizes):
             designs = rows.take(order[cells], axis=0)
             designs[cells < 0] = 0
-            self._sums[present[runs]] += _packed_sums(designs, self._objective)
+            self._sums[present[runs]] += pack(normal_systems(designs, self._rank))
 
     def solve(self) -> dict[str, np.ndarray]:
         """The vectors, and from the same equations this shard's part of the `ScoreSums`."""
-        objective = self._objective
-        grams, moments = unpack(self._sums, objective.rank, _side_count(objective))
-        ridges = objective.ridges(self._weights)
-        vectors = solve_grams(grams + self._user_gram, moments[..., 0], ridges)
-        weighted_squares = np.vdot(vectors, grams @ vectors[..., None])
-        score_sums = np.append(weighted_squares, np.tensordot(vectors, moments, axes=2))
+        vectors = np.empty((len(self._sums), self._rank))
+        score_sums = np.zeros(1 + self._sides)
+        for first in range(0, len(vectors), SYSTEMS_PER_STACK):
+            part = slice(first, first + SYSTEMS_PER_STACK)
+            systems = unpack(self._sums[part], self._rank, self._sides)
+            all_pairs = widen(self._user_gram, self._sides)
+            vectors[part] = solve_systems(systems + all_pairs, self._ridges[part])
+            products = (vectors[part, None] @ systems)[:, 0]
+            score_sums[0] += np.vdot(products[:, : self._rank], vectors[part])
+            score_sums[1:] += products[:, self._rank :].sum(axis=0)
         return {"vectors": vectors, "user_gram": self._user_gram, "score_sums": score_sums}
 
 
-def _blocks(batches: Batches) -> Iterator[_UserBlock]:
-    """Join batches into blocks in which most movies have enough cells to be worth summing."""
-    waiting, cells = [], 0
-    for batch in batches:
-        waiting.append(batch)
-        cells += len(batch["cells"].flatten())
-        if cells >= CELLS_PER_BLOCK:
-            yield _UserBlock(pa.concat_batches(waiting))
-            waiting, cells = [], 0
-    if waiting:
-        yield _UserBlock(pa.concat_batches(waiting))
-
-
-def _fields(lists: pa.ListArray, *names: str) -> list[np.ndarray]:
-    structs = lists.flatten()
-    return [structs.field(name).to_numpy() for name in names]
-
-
 def _side_count(objective: Objective) -> int:
     """The implicit losses also need the plain sum of the scores, which a second side carries."""
     return 2 if objective.implicit else 1
 
 
 def _sum_count(objective: Objective) -> int:
-    return len(packed_layout(objective.rank, _side_count(objective))[0])
-
-
-def _packed_sums(designs: np.ndarray, objective: Objective) -> np.ndarray:
-    rows, columns = packed_layout(objective.rank, _side_count(objective))
-    products = designs[..., : objective.rank].transpose(0, 2, 1) @ designs
-    return products.reshape(len(designs), -1).take(rows * designs.shape[2] + columns, axis=1)
+    return np.count_nonzero(packed_layout(objective.rank, _side_count(objective)))
 
 
 def _addressed(
-    model: int, kind: str, positions: np.ndarray, numbers: np.ndarray, bounds: np.ndarray
+    model: int, kind: str, movies: np.ndarray, numbers: np.ndarray, bounds: np.ndarray
 ) -> pa.RecordBatch:
-    """Cut rows of numbers, ordered by movie position, into one contribution per shard."""
-    cuts = positions.searchsorted(bounds)
+    """Cut rows of numbers, ordered by movie, into one contribution per shard."""
+    cuts = movies.searchsorted(bounds)
     shards = np.flatnonzero(np.diff(cuts))
-    pieces = [slice(cuts[shard], cuts[shard + 1]) for shard in shards]
-    within_shard = positions - np.repeat(bounds[:-1], np.diff(cuts))
+    within_shard = movies - np.repeat(bounds[:-1], np.diff(cuts))
     return pa.record_batch(
         {
             "shard": shards.astype(np.int32),
             "model": np.full(len(shards), model),
-            "kind": pa.repeat(kind, len(shards)),
-            "positions": pa.array([within_shard[piece].tobytes() for piece in pieces], pa.binary()),
-            "numbers": pa.array([numbers[piece].tobytes() for piece in pieces], pa.binary()),
+            "kind": pa.repeat(pa.scalar(kind, pa.string()), len(shards)),
+            "movies": as_byte_strings(within_shard, np.unique(cuts)),
+            "numbers": as_byte_strings(numbers, np.unique(cuts)),
         }
     )

@@ -64,9 +64,10 @@ class Fit:
 class Trainer(ABC):
     """Runs sweeps for any number of models over one table of cells."""
 
-    cells: DataFrame
-    user_ids: DataFrame
-    movie_ids: DataFrame
+    def __init__(self, cells: DataFrame, movie_ids: DataFrame):
+        self.cells = cells
+        self.user_ids = cells.select("user_id").distinct()
+        self.movie_ids = movie_ids
 
     @abstractmethod
     def groups(self, objectives: Sequence[Objective]) -> list[list[Objective]]:
@@ -82,15 +83,18 @@ class Trainer(ABC):
 
     @abstractmethod
     def model(self, fit: Fit) -> FactorModel:
-        """The vectors of a fit that has been swept. Store them before closing the trainer."""
+        """The vectors of a swept fit, each with the total `weight` of its cells.
+
+        Store them before closing the trainer.
+        """
 
     @abstractmethod
     def score_sums(self, fit: Fit) -> ScoreSums:
         """The sums behind the losses of an implicit-feedback fit that has been swept."""
 
     @abstractmethod
-    def held_out_errors(self, fits: Sequence[Fit], triples: DataFrame) -> list[HeldOutError]:
-        """The error of each of any number of swept fits on (user_id, movie_id, rating) rows."""
+    def held_out_errors(self, fits: Sequence[Fit]) -> list[HeldOutError]:
+        """The error of each of any number of swept fits on the trainer's held-out ratings."""
 
     @abstractmethod
     def close(self) -> None:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tasteloom.model import FactorModel
 from tasteloom.operators.matrix import PAIR
 from tasteloom.operators.scoring import score_cells
+from tasteloom.operators.skew import condense_hot_users
 
 
 def squared_error() -> Column:
@@ -22,33 +23,22 @@ def rmse(scored: DataFrame, *by: str) -> DataFrame:
     return means.withColumn("rmse", F.sqrt("mse"))
 
 
-def rating_moments(triples: DataFrame) -> DataFrame:
-    """One row per pair, from which the squared error of any score can be told.
-
-    It is `scatter + rating_rows * (mean_rating - score)^2`.
-    """
-    return triples.groupBy(*PAIR).agg(
-        F.count("*").alias("rating_rows"),
-        F.avg("rating").alias("mean_rating"),
-        (F.var_pop("rating") * F.count("*")).alias("scatter"),
-    )
-
-
 def error_by_activity(triples: DataFrame, model: FactorModel) -> DataFrame:
     """The error by the power of ten of the user's and of the movie's number of scored rows.
 
-    Each window runs over aggregates: a user has a row per movie, and a movie one per band.
+    Neither window can be overloaded: a hot user has a row per movie, and a movie one per band.
     """
-    rows, rating, score = F.col("rating_rows"), F.col("mean_rating"), F.col("score")
+    rows, score = F.col("rating_rows"), F.col("score")
+    miss = F.col("rating_sum") / rows - score
     per_movie_and_band = (
-        score_cells(rating_moments(triples), model)
+        score_cells(condense_hot_users(triples, PAIR), model)
         .withColumn("user_band", _power_of_ten(F.sum(rows).over(Window.partitionBy("user_id"))))
         .groupBy("movie_id", "user_band")
         .agg(
             F.sum(rows).alias("rating_rows"),
-            F.sum(rows * rating).alias("ratings"),
+            F.sum("rating_sum").alias("ratings"),
             F.sum(rows * score).alias("scores"),
-            F.sum(F.col("scatter") + rows * (rating - score) ** 2).alias("errors"),
+            F.sum(F.col("scatter") + rows * miss * miss).alias("errors"),
         )
     )
     movie_band = _power_of_ten(F.sum(rows).over(Window.partitionBy("movie_id")))

@@ -23,7 +23,8 @@ def heavy_hitters(rows: DataFrame, key: str, counters: int = COUNTERS) -> DataFr
     keys = rows.select(key).dropna()
     schema = f"{key} {keys.schema[key].dataType.simpleString()}, estimated_rows BIGINT"
     summaries = keys.mapInArrow(partial(_summarize, key=key, counters=counters), schema)
-    merged = materialize(summaries.groupBy(key).agg(F.sum("estimated_rows").alias("estimated_rows")))
+    total = F.sum("estimated_rows").alias("estimated_rows")
+    merged = materialize(summaries.groupBy(key).agg(total))
     all_rows = merged.where(F.col(key).isNull()).select("estimated_rows").scalar()
     return merged.dropna().withColumn("share", F.col("estimated_rows") / all_rows)
 

@@ -18,7 +18,7 @@ from tasteloom.operators.als.least_squares import stored_or_zero
 from tasteloom.operators.als.trainer import Objective, ScoreSums, Trainer
 from tasteloom.operators.explicit import Keep
 from tasteloom.operators.matrix import CONFIDENCE_PER_STAR, PAIR, preference_confidence
-from tasteloom.sources.storage import materialize, small_frame
+from tasteloom.sources.storage import materialize, small_frame, spool
 
 # The standard training settings, and the bound below which starting entries are drawn.
 RANK = 20
@@ -41,7 +41,7 @@ class Losses(NamedTuple):
 
 @dataclass(frozen=True)
 class PreferredCells:
-    """The number of cells with preference 1 and their total confidence: the losses of zero vectors."""
+    """The count and total confidence of cells with preference 1: the losses of zero vectors."""
 
     count: int
     confidence: float
@@ -80,7 +80,7 @@ class Training:
         (self._fit,) = trainer.begin([Objective(start.rank, reg, implicit=True)], start.movies)
         self.history = list(history or [])
         if not self.history:
-            self._record(least_squares.score_sums(trainer.cells, start))
+            self._record(least_squares.score_sums(trainer.cells, start.materialized()))
 
     @property
     def step(self) -> int:
@@ -160,7 +160,8 @@ def update_users(cells: DataFrame, stored: FactorModel, reg: float = REG) -> Dat
 
 def update_movies(cells: DataFrame, stored: FactorModel, reg: float = REG) -> DataFrame:
     """The best (movie_id, features) for each movie of the matrix, with the stored users fixed."""
-    users = materialize(stored_start(*matrix_ids(cells), stored).users)
+    users = spool(stored_start(*matrix_ids(cells), stored).users)
+    cells = spool(cells)
     objective = Objective(stored.rank, reg, implicit=True)
     return least_squares.solve_movies(cells, users, objective).drop("weight")
 
@@ -168,7 +169,7 @@ def update_movies(cells: DataFrame, stored: FactorModel, reg: float = REG) -> Da
 def measure(cells: DataFrame, stored: FactorModel, reg: float = REG) -> DataFrame:
     """One row with the height and width of the matrix and a stored model's losses over it."""
     model = stored_start(*matrix_ids(cells), stored).materialized()
-    cells = materialize(cells)
+    cells = spool(cells)
     losses = PreferredCells.of(cells).losses(least_squares.score_sums(cells, model), reg)
     row = (model.users.count(), model.movies.count(), *losses)
     schema = f"user_count BIGINT, movie_count BIGINT, {LOSS_SCHEMA}"

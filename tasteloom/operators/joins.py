@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, StringType, StructField
 
-from tasteloom.operators.heavy_hitters import heavy_hitters
-from tasteloom.session import broadcast_limit, task_count
+from tasteloom.operators.skew import hot_keys
+from tasteloom.session import broadcast_limit
 
 ROW_OVERHEAD_BYTES = 16
 
@@ -18,39 +18,32 @@ def fits_broadcast(table: DataFrame) -> bool:
 
 
 def lookup(
-    facts: DataFrame, table: DataFrame, key: str, how: str = "inner", shares: DataFrame | None = None
+    facts: DataFrame, table: DataFrame, key: str, how: str = "inner", load: str | None = None
 ) -> DataFrame:
     """Join `facts` to `table` by an inner, left, semi or anti join that no hot key can stall.
 
     A table that is measured to be small is broadcast. Otherwise the rows of each hot key are
-    salted over as many tasks as their share of the work deserves. That share is the key's
-    share of the facts, unless the caller gives `shares` as (key, share) rows. The table is
-    read twice, so materialize it first if it is costly.
+    salted over as many tasks as their share of the work deserves. That is their share of the
+    facts, unless `load` names a column of the table that tells how many facts each row meets.
+    The table is read twice, so materialize it first if it is costly.
     """
     if fits_broadcast(table):
         return facts.join(F.broadcast(table), key, how)
-    if facts.isStreaming:
-        # A stream cannot be surveyed in advance, but its micro-batches are of bounded size.
+    # A stream cannot be probed in advance, but its micro-batches are of bounded size.
+    hot = None if facts.isStreaming else hot_keys(table if load else facts, key, load)
+    if hot is None:
         return facts.join(table, key, how)
-    shares = heavy_hitters(facts, key) if shares is None else shares
-    return _salted_join(facts, table, key, how, shares)
 
+    def with_pieces(rows: DataFrame) -> DataFrame:
+        is_hot = F.col(key).eqNullSafe(F.col("_hot"))
+        return rows.join(hot.withColumnRenamed(key, "_hot"), is_hot, "left").fillna(1, "_pieces")
 
-def _salted_join(
-    facts: DataFrame, table: DataFrame, key: str, how: str, shares: DataFrame
-) -> DataFrame:
-    # Shares sum to at most 1, so fewer than `pieces` keys are hot and they can be broadcast.
-    pieces = 4 * task_count(facts.sparkSession)
-    salts = shares.select(key, F.ceil(F.col("share") * pieces).alias("_salts"))
-    hot = F.broadcast(salts.where(F.col("_salts") > 1))
-    salt_count = F.when(F.col(key).isNull(), pieces).otherwise(F.coalesce("_salts", F.lit(1)))
     # The source partition tells exact copies of a row apart, and is the same on a retry.
-    spread = F.xxhash64(*facts.columns, F.spark_partition_id())
-    left = facts.join(hot, key, "left").withColumn("_salt", F.pmod(spread, salt_count))
-    right = table.join(hot, key, "left").withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0), salt_count - 1))
-    )
-    return left.drop("_salts").join(right.drop("_salts"), [key, "_salt"], how).drop("_salt")
+    one_salt = F.pmod(F.xxhash64(*facts.columns, F.spark_partition_id()), "_pieces")
+    every_salt = F.explode(F.sequence(F.lit(0), F.col("_pieces") - 1))
+    left = with_pieces(facts).select(*facts.columns, one_salt.alias("_salt"))
+    right = with_pieces(table).select(*table.columns, every_salt.alias("_salt"))
+    return left.join(right, [key, "_salt"], how).drop("_salt")
 
 
 def _field_bytes(field: StructField) -> str:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tasteloom.model import stack_sides
 from tasteloom.operators.ordering import with_position
+from tasteloom.operators.skew import condense_hot_users
 
 PAIR = ["user_id", "movie_id"]
 
@@ -24,24 +25,28 @@ def feedback_rows(ratings: DataFrame) -> DataFrame:
     return ratings.where(F.isnotnull("user_id") & F.isnotnull("movie_id") & (F.col("rating") >= 0))
 
 
-def mean_ratings(triples: DataFrame) -> DataFrame:
-    """One row per pair, with the mean of its ratings."""
-    return triples.groupBy(*PAIR).agg(F.avg("rating").alias("mean_rating"))
+def pairs_by_user(ratings: DataFrame) -> DataFrame:
+    """One (user_id, movie_id, rating_rows, mean_rating) row per pair, partitioned by user.
 
-
-def sparse_rows(cells: DataFrame, name: str = "cells") -> DataFrame:
-    """One row per user, whose cells are a list of structs in no particular order.
-
-    `cells` has one row per pair, so no list is longer than the number of movies.
+    Joins, windows and aggregations by user that follow need no further shuffle.
     """
-    fields = [column for column in cells.columns if column != "user_id"]
-    return cells.groupBy("user_id").agg(F.collect_list(F.struct(*fields)).alias(name))
+    rows = F.sum("rating_rows")
+    return (
+        condense_hot_users(ratings, PAIR)
+        .repartition("user_id")
+        .groupBy(*PAIR)
+        .agg(rows.alias("rating_rows"), (F.sum("rating_sum") / rows).alias("mean_rating"))
+    )
 
 
 def rating_matrix(ratings: DataFrame) -> DataFrame:
-    """One row per user: the rated movies in ascending order, and the mean rating of each."""
-    rows = sparse_rows(mean_ratings(usable_ratings(ratings)))
-    return rows.withColumn("cells", F.sort_array("cells")).select(
+    """One row per user: the rated movies in ascending order, and the mean rating of each.
+
+    Pairs are averaged first, so no user's list is longer than the number of movies.
+    """
+    cells = F.sort_array(F.collect_list(F.struct("movie_id", "mean_rating")))
+    rows = pairs_by_user(usable_ratings(ratings)).groupBy("user_id").agg(cells.alias("cells"))
+    return rows.select(
         "user_id",
         F.col("cells.movie_id").alias("movie_ids"),
         F.col("cells.mean_rating").alias("mean_ratings"),
@@ -56,7 +61,9 @@ def matrix_positions(ratings: DataFrame) -> DataFrame:
     return numbered.select("side", "id", (F.col("position") - 1).alias("matrix_position"))
 
 
-def with_preference_and_confidence(cells: DataFrame, alpha: float = CONFIDENCE_PER_STAR) -> DataFrame:
+def with_preference_and_confidence(
+    cells: DataFrame, alpha: float = CONFIDENCE_PER_STAR
+) -> DataFrame:
     """Read `mean_rating` as implicit feedback: any positive rating shows a preference."""
     rating = F.col("mean_rating")
     return cells.withColumns(
@@ -66,7 +73,8 @@ def with_preference_and_confidence(cells: DataFrame, alpha: float = CONFIDENCE_P
 
 def preference_confidence(ratings: DataFrame, alpha: float = CONFIDENCE_PER_STAR) -> DataFrame:
     """The implicit-feedback matrix. An unrated cell has preference 0 and confidence 1."""
-    return with_preference_and_confidence(mean_ratings(feedback_rows(ratings)), alpha)
+    cells = feedback_rows(ratings).groupBy(*PAIR).agg(F.avg("rating").alias("mean_rating"))
+    return with_preference_and_confidence(cells, alpha)
 
 
 def ratings_by_relevance(ratings: DataFrame) -> DataFrame:

@@ -21,23 +21,25 @@ from tasteloom.operators.joins import lookup
 from tasteloom.operators.ordering import top_per_key
 from tasteloom.operators.similarity import COSINE_DECIMALS, directions
 from tasteloom.operators.tiles import Vectors, apply_in_tiles, every_slot, slot
-from tasteloom.operators.top_lists import descending
-from tasteloom.sources.storage import materialize
+from tasteloom.sources.storage import materialize, spool
 
 REGION_SIZE = 2000
 CROWDING_FACTOR = 4
 MOST_BRANCHES = 256
 MOST_LEVELS = 8
 SAMPLE_PER_BRANCH = 64
-K_MEANS_ROUNDS = 8
+K_MEANS_STEPS = 8
 ROWS_PER_SLICE = 10_000
 
 POINT_SCHEMA = "user_id BIGINT, features ARRAY<DOUBLE>, is_member BOOLEAN, region BIGINT"
-FOUND_SCHEMA = "user_id BIGINT, similar_user_id BIGINT, similarity DOUBLE"
+FOUND_SCHEMA = (
+    "user_id BIGINT,"
+    " found ARRAY<STRUCT<order: DOUBLE, similar_user_id: BIGINT, similarity: DOUBLE>>"
+)
 
 
 def nearest_users(
-    users: DataFrame, rank: int, count: int, reach: float = 0.4, region_size: int = REGION_SIZE
+    users: DataFrame, rank: int, count: int, reach: float = 0.5, region_size: int = REGION_SIZE
 ) -> DataFrame:
     """The (user_id, place, similar_user_id, similarity) lists. Every similarity is exact.
 
@@ -61,13 +63,17 @@ def nearest_users(
             partial(_route, count=count, reach=reach),
             POINT_SCHEMA,
         )
-        points = materialize(routed.unionByName(sized.where(~is_crowded).select(*points.columns)))
+        points = spool(routed.unionByName(sized.where(~is_crowded).select(*points.columns)))
         sizes = _region_sizes(points)
 
     found = _search_regions(lookup(points, sizes, "region"), rank, count)
-    order = [descending("similarity", COSINE_DECIMALS), "similar_user_id"]
-    ranked = top_per_key(found, "user_id", order, count)
-    return ranked.select("user_id", "place", "similar_user_id", "similarity")
+    nearest = F.slice(F.sort_array(F.flatten(F.collect_list("found"))), 1, count)
+    return (
+        found.groupBy("user_id")
+        .agg(nearest.alias("nearest"))
+        .select("user_id", F.posexplode("nearest"))
+        .selectExpr("user_id", "pos + 1 AS place", "col.similar_user_id", "col.similarity")
+    )
 
 
 def _points(users: DataFrame, count: int) -> DataFrame:
@@ -77,13 +83,14 @@ def _points(users: DataFrame, count: int) -> DataFrame:
     only they become members, and a million copies of one vector crowd no region.
     """
     direction = F.xxhash64(F.transform("features", lambda entry: (entry * 1e9).cast("bigint")))
-    members = top_per_key(users.withColumn("direction", direction), "direction", ["user_id"], count + 1)
+    keyed = users.withColumn("direction", direction)
+    members = top_per_key(keyed, "direction", ["user_id"], count + 1)
 
     def role(rows: DataFrame, is_member: bool) -> DataFrame:
         root = F.lit(0).cast("bigint").alias("region")
         return rows.select("user_id", "features", F.lit(is_member).alias("is_member"), root)
 
-    return materialize(role(members, True).unionByName(role(users, False)))
+    return spool(role(members, True).unionByName(role(users, False)))
 
 
 def _region_sizes(points: DataFrame) -> DataFrame:
@@ -133,13 +140,13 @@ def _search_regions(sized: DataFrame, rank: int, count: int) -> DataFrame:
 
 
 def _k_means(points: np.ndarray, branches: int, fewest: int) -> np.ndarray:
-    """Centres that are each the nearest of at least `fewest` points, so that lists can be filled."""
+    """Centres that are each the nearest of at least `fewest` points, so that lists fill up."""
 
     def nearest(centres: np.ndarray) -> np.ndarray:
         return _squared_distances(points, centres).argmin(axis=1)
 
     centres = np.random.default_rng(0).permutation(points)[:branches]
-    for _ in range(K_MEANS_ROUNDS):
+    for _ in range(K_MEANS_STEPS):
         labels = np.unique(nearest(centres), return_inverse=True)[1]
         sums = np.column_stack([np.bincount(labels, weights=entries) for entries in points.T])
         centres = sums / np.bincount(labels)[:, None]
@@ -151,7 +158,7 @@ def _route(
     batches: Iterable[pa.RecordBatch], centres: Vectors, count: int, reach: float
 ) -> Iterator[pa.RecordBatch]:
     """Send every point to its nearest centre, and seekers also across each border within reach."""
-    rank = centres.matrix.shape[1]
+    rank = centres.rank
     spacing = np.sqrt(_squared_distances(centres.matrix, centres.matrix))
     for batch in batches:
         squares = _squared_distances(as_matrix(batch["features"], rank), centres.matrix)
@@ -168,16 +175,22 @@ def _route(
         yield moved.append_column("region", centres.ids[branches])
 
 
-def _search(batches: Iterable[pa.RecordBatch], members: Vectors, count: int) -> Iterator[pa.RecordBatch]:
+def _search(
+    batches: Iterable[pa.RecordBatch], members: Vectors, count: int
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         seekers = batch["user_id"].to_numpy()
         at_home = np.flatnonzero(np.isin(seekers, members.ids))
         themselves = at_home, members.ids.searchsorted(seekers[at_home])
-        features = as_matrix(batch["features"], members.matrix.shape[1])
-        rows, columns, cosines = best_entries(score_chunks(features, members.matrix), count, themselves)
-        yield pa.record_batch(
-            {"user_id": seekers[rows], "similar_user_id": members.ids[columns], "similarity": cosines}
+        chunks = score_chunks(as_matrix(batch["features"], members.rank), members.matrix)
+        rows, columns, cosines = best_entries(chunks, count, themselves)
+        neighbours = pa.StructArray.from_arrays(
+            [-cosines.round(COSINE_DECIMALS), members.ids[columns], cosines],
+            names=["order", "similar_user_id", "similarity"],
         )
+        offsets = rows.searchsorted(np.arange(len(seekers) + 1))
+        found = pa.ListArray.from_arrays(offsets, neighbours)
+        yield pa.record_batch({"user_id": seekers, "found": found})
 
 
 def _squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:

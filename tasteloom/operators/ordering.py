@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tasteloom.sources.storage import materialize, small_frame
+from tasteloom.sources.storage import small_frame, spool
 
 Order = Sequence[Column | str]
 
@@ -24,7 +24,9 @@ def top_per_key(rows: DataFrame, key: str, order: Order, count: int) -> DataFram
     return rows.withColumn("place", place).where(F.col("place") <= count)
 
 
-def with_position(rows: DataFrame, order: Order, name: str, within: Sequence[str] = ()) -> DataFrame:
+def with_position(
+    rows: DataFrame, order: Order, name: str, within: Sequence[str] = ()
+) -> DataFrame:
     """Number the rows from 1 in the given order. Equal rows take consecutive numbers.
 
     `within` names columns of few distinct values, each of which starts again at 1.
@@ -64,7 +66,7 @@ def _ranges(rows: DataFrame, order: Order, within: Sequence[str]) -> DataFrame:
         .sortWithinPartitions(*within, *order)
     )
     labels = [F.spark_partition_id().alias("_range"), F.monotonically_increasing_id().alias("_row")]
-    return materialize(ranged.select(*rows.columns, *labels))
+    return spool(ranged.select(*rows.columns, *labels))
 
 
 def _offsets(ranged: DataFrame, within: Sequence[str], total: Column, origin: Column) -> DataFrame:

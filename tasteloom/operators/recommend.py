@@ -9,7 +9,7 @@ from tasteloom.operators.favourites import askers, match_favourites, new_users
 from tasteloom.operators.joins import lookup
 from tasteloom.operators.matrix import PAIR
 from tasteloom.operators.top_lists import best_movies
-from tasteloom.sources.storage import materialize
+from tasteloom.sources.storage import spool
 
 # The standard length of a list, and that of a new user's list.
 LIST_LENGTH = 10
@@ -32,7 +32,8 @@ def rated_pairs(ratings: DataFrame) -> DataFrame:
 
 def for_all_users(model: FactorModel, ratings: DataFrame, count: int = LIST_LENGTH) -> DataFrame:
     """The (user_id, place, movie_id, score) of each user's best movies that they have not rated."""
-    return best_movies(model.users, "user_id", model.movies, model.rank, count, rated_pairs(ratings))
+    rated = rated_pairs(ratings)
+    return best_movies(model.users, "user_id", model.movies, model.rank, count, rated)
 
 
 def for_known_users(
@@ -50,7 +51,7 @@ def for_known_users(
     queries = lookup(askers(requests), model.users, "user_id")
     excluded = favourites.select("request_id", "movie_id")
     if rated is not None:
-        seen = materialize(rated_pairs(rated).distinct().join(requests, "user_id", "left_semi"))
+        seen = spool(rated_pairs(rated).distinct().join(requests, "user_id", "left_semi"))
         excluded = excluded.unionByName(lookup(askers(requests), seen, "user_id").drop("user_id"))
     return best_movies(queries, "request_id", model.movies, model.rank, count, excluded)
 
@@ -87,7 +88,7 @@ def for_new_users(
 
     One fit serves all the requests.
     """
-    favourites = materialize(favourites.select("request_id", "movie_id"))
+    favourites = spool(favourites.select("request_id", "movie_id"))
     added = new_users(triples, favourites)
     fitted = explicit.fit(triples.unionByName(added.ratings.drop("request_id")), rank, reg, sweeps)
     model = within_catalogue(fitted, movies)

@@ -19,6 +19,8 @@ from tasteloom.operators.tiles import MovieScan, Vectors
 # Two orders of summing one dot product differ by less than this share of its largest size.
 ROUNDING_NOISE = 1e-14
 
+BARS_WORTH_SORTING = 16
+
 
 def score_summary(model: FactorModel) -> DataFrame:
     """For each user, the range and mean of their scores and how many lie off the rating scale."""
@@ -38,7 +40,7 @@ def score_summary(model: FactorModel) -> DataFrame:
     return parts.groupBy("user_id").agg(
         F.sum("scored_movies").alias("scored_movies"),
         F.min("min_score").alias("min_score"),
-        (F.sum(F.col("mean_score") * F.col("scored_movies")) / scan.movie_count).alias("mean_score"),
+        F.expr("sum(mean_score * scored_movies) / sum(scored_movies)").alias("mean_score"),
         F.max("max_score").alias("max_score"),
         F.sum("off_scale").alias("off_scale"),
     )
@@ -69,7 +71,7 @@ def percentile_ranks(pairs: DataFrame, model: FactorModel) -> DataFrame:
 
 def _summaries(batches: Iterable[pa.RecordBatch], movies: Vectors) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        users = as_matrix(batch["features"], movies.matrix.shape[1])
+        users = as_matrix(batch["features"], movies.rank)
         parts = [
             (
                 scores.min(axis=1),
@@ -92,17 +94,24 @@ def _summaries(batches: Iterable[pa.RecordBatch], movies: Vectors) -> Iterator[p
 
 
 def _higher_counts(batches: Iterable[pa.RecordBatch], movies: Vectors) -> Iterator[pa.RecordBatch]:
+    """Score each user once against all movies, however many of the batch's pairs are theirs."""
     largest_entries = np.abs(movies.matrix).max(axis=0)
     for batch in batches:
-        users = as_matrix(batch["features"], movies.matrix.shape[1])
+        batch = batch.sort_by("user_id")
+        vectors = as_matrix(batch["features"], movies.rank)
         # The margin keeps a movie, or its twin, from outscoring itself through rounding.
-        margin = ROUNDING_NOISE * (np.abs(users) @ largest_entries)
-        bars = batch["score"].fill_null(0).to_numpy() + margin
-        higher = [
-            _count_per_row(scores > bars[start : start + len(scores), None])
-            for start, scores in score_chunks(users, movies.matrix)
-        ]
-        yield batch.select([*PAIR, "score"]).append_column("higher", np.concatenate(higher))
+        margins = ROUNDING_NOISE * (np.abs(vectors) @ largest_entries)
+        starts = np.unique(batch["user_id"], return_index=True)[1]
+        bars = np.split(batch["score"].fill_null(0).to_numpy() + margins, starts[1:])
+        rows = (row for _, chunk in score_chunks(vectors[starts], movies.matrix) for row in chunk)
+        higher = np.concatenate(list(map(_count_above, rows, bars)))
+        yield batch.select([*PAIR, "score"]).append_column("higher", higher)
+
+
+def _count_above(scores: np.ndarray, bars: np.ndarray) -> np.ndarray:
+    if len(bars) < BARS_WORTH_SORTING:
+        return _count_per_row(scores > bars[:, None])
+    return len(scores) - np.sort(scores).searchsorted(bars, side="right")
 
 
 def _count_per_row(marks: np.ndarray) -> np.ndarray:

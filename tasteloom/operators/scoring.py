@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tasteloom.functions.vectors import dot
 from tasteloom.model import FactorModel
 from tasteloom.operators.joins import lookup
-from tasteloom.operators.matrix import PAIR
+from tasteloom.operators.matrix import PAIR, pairs_by_user
 from tasteloom.sources.storage import small_frame
 
 # The status of a pair, by whether its user and its movie are missing from the model.
@@ -29,10 +29,9 @@ def score_rows(rows: DataFrame, model: FactorModel, how: str = "inner") -> DataF
 
 
 def score_cells(cells: DataFrame, model: FactorModel) -> DataFrame:
-    """Add `score` to rows that are already aggregated by pair, dropping the unscorable.
+    """Add `score` to rows among which no user is hot any more, dropping the unscorable.
 
-    No user can be hot among these, so the join is not salted, and per-user work that follows
-    can reuse its partitioning.
+    The join is not salted, so per-user work that follows can reuse its partitioning.
     """
     with_users = cells.join(_user_vectors(model), "user_id")
     return _finish_scores(with_users, model, "inner").select(*cells.columns, "score")
@@ -63,17 +62,17 @@ def prediction_coverage(rows: DataFrame, model: FactorModel) -> DataFrame:
 
 
 def _user_vectors(model: FactorModel) -> DataFrame:
-    return model.users.withColumnRenamed("features", "user_vector")
+    return model.users.selectExpr("user_id", "features AS user_vector")
 
 
 def _finish_scores(with_users: DataFrame, model: FactorModel, how: str) -> DataFrame:
-    movies = model.movies.withColumnRenamed("features", "movie_vector")
+    movies = model.movies.selectExpr("movie_id", "features AS movie_vector")
     score = dot("user_vector", "movie_vector", model.rank)
     return lookup(with_users, movies, "movie_id", how).withColumn("score", score)
 
 
 def _marked_pairs(rows: DataFrame, model: FactorModel) -> DataFrame:
-    pairs = rows.dropna(subset=PAIR).groupBy(*PAIR).agg(F.count("*").alias("rating_rows"))
+    pairs = pairs_by_user(rows.dropna(subset=PAIR))
     users = model.users.select("user_id", F.lit(False).alias("user_missing"))
     movies = model.movies.select("movie_id", F.lit(False).alias("movie_missing"))
     marked = lookup(pairs.join(users, "user_id", "left"), movies, "movie_id", "left")

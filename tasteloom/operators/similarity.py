@@ -40,5 +40,7 @@ def similar_movies(model: FactorModel, count: int) -> DataFrame:
 def similar_to_favourites(favourites: DataFrame, model: FactorModel, count: int) -> DataFrame:
     """For each request, the other movies that come closest to any one of its favourites."""
     movies = materialize(directions(model.movies, model.rank))
-    lists = best_movies_for_sets(favourites, "request_id", movies, model.rank, count, COSINE_DECIMALS)
+    lists = best_movies_for_sets(
+        favourites, "request_id", movies, model.rank, count, COSINE_DECIMALS
+    )
     return lists.withColumnRenamed("score", "similarity")

@@ -73,7 +73,8 @@ def genre_audience_overlap(movies: DataFrame, ratings: DataFrame) -> DataFrame:
         "number", F.explode(F.sequence(F.lit(1), "number"))
     )
     shared = F.theta_sketch_estimate(F.theta_intersection("audience_a", "audience_b"))
-    return lookup(later, earlier, "number").select("genre_a", "genre_b", shared.alias("shared_users"))
+    pairs = lookup(later, earlier, "number")
+    return pairs.select("genre_a", "genre_b", shared.alias("shared_users"))
 
 
 def error_quantiles(scored: DataFrame, percent_levels: Sequence[int]) -> DataFrame:

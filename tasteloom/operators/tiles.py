@@ -28,9 +28,14 @@ class Vectors(NamedTuple):
     @staticmethod
     def of(rows: pa.Table, id_column: str, rank: int) -> "Vectors":
         rows = rows.sort_by(id_column)
-        matrix = as_matrix(rows["features"].combine_chunks(), rank)
+        # Stored column by column, the matrix can be multiplied with as it is.
+        matrix = np.asfortranarray(as_matrix(rows["features"].combine_chunks(), rank))
         return Vectors(rows[id_column].to_numpy(), matrix)
 
+    @property
+    def rank(self) -> int:
+        return self.matrix.shape[1]
+
     def locate(self, id_lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
         """The (list, position in this block) of every listed id. All must be in the block."""
         return list_owners(id_lists), self.ids.searchsorted(id_lists.flatten().to_numpy())
@@ -103,7 +108,7 @@ class MovieScan:
         schema: str,
         excluded: DataFrame | None = None,
     ) -> DataFrame:
-        """Apply a kernel to all queries, spread over tasks by their `key`.
+        """Apply a kernel to all queries, spread over tasks and batches by their `key`.
 
         With `excluded`, a table of (key, movie_id), each query row gets the column `excluded`:
         its movies among those in the block, or null if there are none.
@@ -121,9 +126,9 @@ class MovieScan:
         shared = self._spark.sparkContext.broadcast(tuple(block))
         queries = queries.repartition(task_count(self._spark), key)
         if excluded is not None:
-            ids = self._spark.createDataFrame(pa.table({"movie_id": block.ids}))
-            present = excluded.join(F.broadcast(ids), "movie_id", "left_semi")
+            present = excluded.join(F.broadcast(self._movies), "movie_id", "left_semi")
             queries = _with_exclusions(queries, present, [key])
+        queries = queries.sortWithinPartitions(key)
         return queries.mapInArrow(lambda batches: kernel(batches, Vectors(*shared.value)), schema)
 
     def _run_tiled(
@@ -136,7 +141,8 @@ class MovieScan:
         queries = queries.withColumn("_shard", every_slot(self.shards))
         if excluded is not None:
             present = lookup(excluded, self._movies.select("movie_id"), "movie_id", "left_semi")
-            queries = _with_exclusions(queries, present.withColumn("_shard", shard), [key, "_shard"])
+            sharded = present.withColumn("_shard", shard)
+            queries = _with_exclusions(queries, sharded, [key, "_shard"])
         tile = ["_slice", "_shard"]
         return apply_in_tiles(queries, movies, tile, "movie_id", self._rank, kernel, schema)
 

@@ -66,7 +66,8 @@ def best_movies_for_sets(
         .agg(F.flatten(F.collect_list("features")).alias("features"))
         .select(key, "features")
     )
-    return _lists(scan, parts, key, partial(_set_lists, decimals=decimals), count, members, decimals)
+    kernel = partial(_set_lists, decimals=decimals)
+    return _lists(scan, parts, key, kernel, count, members, decimals)
 
 
 def best_users(model: FactorModel, count: int, excluded: DataFrame) -> DataFrame:
@@ -144,7 +145,7 @@ def _set_lists(
     batches: Iterable[pa.RecordBatch], movies: Vectors, key: str, count: int, decimals: int
 ) -> Iterator[pa.RecordBatch]:
     def best_scores(batch: pa.RecordBatch, row: int) -> np.ndarray:
-        members = as_matrix(batch["features"][row : row + 1], movies.matrix.shape[1])
+        members = as_matrix(batch["features"][row : row + 1], movies.rank)
         is_open = np.ones(len(movies.ids), dtype=bool)
         is_open[movies.locate(batch["excluded"][row : row + 1])[1]] = False
         scores = np.full((1, len(movies.ids)), -np.inf)
@@ -193,7 +194,7 @@ def _pick_among(batch: pa.RecordBatch, movies: Vectors, chosen: np.ndarray, coun
 
 
 def _features(batch: pa.RecordBatch, movies: Vectors) -> np.ndarray:
-    return as_matrix(batch["features"], movies.matrix.shape[1])
+    return as_matrix(batch["features"], movies.rank)
 
 
 def _banned(batch: pa.RecordBatch, movies: Vectors) -> tuple[np.ndarray, np.ndarray]:

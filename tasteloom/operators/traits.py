@@ -12,7 +12,7 @@ from tasteloom.model import FactorModel
 from tasteloom.operators.catalogue import movie_genres
 from tasteloom.operators.joins import lookup
 from tasteloom.operators.matrix import PAIR
-from tasteloom.sources.storage import materialize
+from tasteloom.sources.storage import materialize, spool
 
 # The taste of a user's peers counts as much as this many of the user's own ratings.
 PEER_WEIGHT = 2.0
@@ -29,7 +29,7 @@ def viewing_traits(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     rows = ratings.dropna(subset=[*PAIR, "rating"])
     part = F.floor(F.hour("rated_at") / 6)
     by_part = F.array(*(F.count_if(part == number) for number in range(len(PARTS_OF_DAY))))
-    busiest = F.element_at(F.lit(PARTS_OF_DAY), F.array_position(by_part, F.array_max(by_part)).cast("int"))
+    busiest = F.lit(PARTS_OF_DAY)[F.array_position(by_part, F.array_max(by_part)) - 1]
     habits = rows.groupBy("user_id").agg(
         F.array(
             _trait("stars", F.rint(F.avg("rating"))),
@@ -63,14 +63,14 @@ def blend_with_peers(
 
     # A user's traits are few, while one trait may be held by most users.
     per_user = traits.dropna().groupBy("user_id").agg(F.collect_set("trait").alias("traits"))
-    own = model.users.join(activity, "user_id")
-    users = materialize(own.join(per_user, "user_id", "full"))
+    own = model.users.select("user_id", "features").join(activity, "user_id")
+    users = spool(own.join(per_user, "user_id", "full"))
     held = users.withColumn("trait", F.explode("traits"))
     peers = materialize(held.dropna(subset="features").groupBy("trait").agg(weighted_mean("1")))
 
     shares = held.select("user_id", "trait", (peer_weight / F.size("traits")).alias("weight"))
     borrowed = lookup(shares, peers, "trait").drop("trait")
-    earned = users.select("user_id", F.col("rating_rows").cast("double").alias("weight"), "features")
+    earned = users.selectExpr("user_id", "double(rating_rows) AS weight", "features")
     blended = earned.dropna().unionByName(borrowed).groupBy("user_id").agg(weighted_mean("weight"))
     return FactorModel(blended, model.movies, model.rank)
 

@@ -5,7 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tasteloom.operators.joins import fits_broadcast
 from tasteloom.operators.matrix import PAIR
+from tasteloom.sources.storage import spool
 
 KEPT, UPDATED, INSERTED = "kept", "updated", "inserted"
 
@@ -46,7 +48,8 @@ def current_catalogue(movies: DataFrame) -> DataFrame:
 
 def catalogue_changes(current: DataFrame, delivered: DataFrame) -> DataFrame:
     """The rows to upsert into `current`: each movie's last delivered line, if it is news."""
-    return _improvements(current, delivered, ["movie_id"], MOVIE_PRECEDENCE).select(*current.columns)
+    changes = _improvements(current, delivered, ["movie_id"], MOVIE_PRECEDENCE)
+    return changes.select(*current.columns)
 
 
 def catalogue_outcomes(merged: DataFrame, movies: DataFrame) -> DataFrame:
@@ -64,7 +67,7 @@ def catalogue_outcomes(merged: DataFrame, movies: DataFrame) -> DataFrame:
 
 
 def merge_user_vectors(stored: DataFrame, solved: DataFrame) -> DataFrame:
-    """The stored user vectors with the newly `solved` ones laid over them, and each one's outcome."""
+    """The stored user vectors with the `solved` ones laid over them, and each one's outcome."""
     outcome = (
         F.when(F.isnull("features"), KEPT).when(F.isnull("stored"), INSERTED).otherwise(UPDATED)
     )
@@ -77,7 +80,7 @@ def merge_user_vectors(stored: DataFrame, solved: DataFrame) -> DataFrame:
 
 
 def _winners(rows: DataFrame, keys: Sequence[str], precedence: Sequence[str]) -> DataFrame:
-    """The greatest version of each key. As an aggregate, it shrinks a hot key before the shuffle."""
+    """The greatest version of each key. An aggregate shrinks a hot key before the shuffle."""
     greatest = F.max(F.struct(*precedence)).alias("winner")
     return rows.groupBy(*keys).agg(greatest).select(*keys, "winner.*")
 
@@ -86,7 +89,11 @@ def _improvements(
     current: DataFrame, offered: DataFrame, keys: list[str], precedence: Sequence[str]
 ) -> DataFrame:
     """The offered winners that are new or beat the current row, which is given as `before`."""
+    winners = spool(_winners(offered, keys, precedence))
+    if fits_broadcast(winners.select(*keys)):
+        # A delivery is usually small, and then the table is only scanned and never shuffled.
+        current = current.join(F.broadcast(winners.select(*keys)), keys, "left_semi")
     standing = current.select(*keys, F.struct(*current.drop(*keys).columns).alias("before"))
     to_beat = F.struct(*(f"before.{column}" for column in precedence))
-    joined = _winners(offered, keys, precedence).join(standing, keys, "left")
+    joined = winners.join(standing, keys, "left")
     return joined.where(F.isnull("before") | (F.struct(*precedence) > to_beat))

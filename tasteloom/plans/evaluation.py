@@ -24,7 +24,9 @@ def prediction_coverage(
     return scoring.prediction_coverage(read_table(spark, data_dir, "ratings"), model)
 
 
-def unscored_pairs(spark: SparkSession, data_dir: str, *, model_dir: str | None = None) -> DataFrame:
+def unscored_pairs(
+    spark: SparkSession, data_dir: str, *, model_dir: str | None = None
+) -> DataFrame:
     """List the rated pairs that the model cannot score, with the cause."""
     model = load_model(spark, model_dir or data_dir)
     return scoring.unscored_pairs(read_table(spark, data_dir, "ratings"), model)

@@ -15,7 +15,7 @@ from tasteloom.operators.score_matrix import percentile_ranks
 from tasteloom.plans.inputs import read_cells
 from tasteloom.sources.csv_files import RATINGS_CSV, read_csv
 from tasteloom.sources.models import load_model, model_store
-from tasteloom.sources.storage import materialize
+from tasteloom.sources.storage import spool
 
 
 def implicit_start_factors(
@@ -73,9 +73,9 @@ def implicit_training_run(
     sweeps: int = implicit.SWEEPS,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Train on the ratings.csv in a folder, store the model, and report the losses of every step."""
+    """Train on a folder's ratings.csv, store the model, and report the losses of every step."""
     require_sweeps(sweeps)
-    cells = materialize(implicit.feedback_cells(read_csv(spark, csv_dir, RATINGS_CSV), alpha))
+    cells = spool(implicit.feedback_cells(read_csv(spark, csv_dir, RATINGS_CSV), alpha))
     with open_trainer(cells, rank) as trainer:
         start = implicit.random_start(trainer.user_ids, trainer.movie_ids, rank)
         training = implicit.Training(trainer, start, reg)
@@ -103,7 +103,7 @@ def implicit_resume_training(
     history = [implicit.Losses(*losses) for losses in store.versions.note().get("losses", [])]
     if len(history) <= sweeps:
         stored = store.load() if history else load_model(spark, model_dir or data_dir)
-        with open_trainer(read_cells(spark, data_dir), stored.rank) as trainer:
+        with open_trainer(spool(read_cells(spark, data_dir)), stored.rank) as trainer:
             start = implicit.stored_start(trainer.user_ids, trainer.movie_ids, stored)
             training = implicit.Training(trainer, start, history=history)
             while training.step < sweeps:

@@ -35,7 +35,9 @@ def parse_rating_triples(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.rating_triples(lines)
 
 
-def upsert_ratings(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def upsert_ratings(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
     """Merge the delivered ratings into a stored table of each pair's current rating.
 
     The table is made from `ratings` if it does not exist yet. Only rows that change are

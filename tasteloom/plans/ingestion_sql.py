@@ -4,7 +4,7 @@ from tasteloom.plans.shared_sql import ACCEPTED_RATINGS
 
 
 def csv_fields(file_name: str, count: int) -> str:
-    """A table expression `fields`: the lines of a file with `count` fields, unquoted in list `f`."""
+    """A table expression `fields`: a file's lines of `count` fields, unquoted in the list `f`."""
     pattern = ",".join(['("(?:[^"]|"")*"|[^",][^,]*|)'] * count)
     groups = ", ".join(f"regexp_extract(line_text, '^{pattern}$', {n + 1})" for n in range(count))
     return f"""

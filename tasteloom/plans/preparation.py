@@ -26,7 +26,7 @@ def holdout_cold_start(
     spark: SparkSession, data_dir: str, *, seed: int = splits.SPLIT_SEED
 ) -> DataFrame:
     """List the held-out pairs, and show which lack a user or movie in the training set."""
-    return splits.cold_start_report(splits.with_split(read_triples(spark, data_dir), seed=seed))
+    return splits.cold_start_report(read_triples(spark, data_dir), seed)
 
 
 def rating_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,7 +35,7 @@ def rating_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def matrix_positions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the sparse user and movie ids the consecutive numbers of the matrix's rows and columns."""
+    """Map the sparse user and movie ids to consecutive row and column numbers."""
     return matrix.matrix_positions(read_table(spark, data_dir, "ratings"))
 
 
@@ -52,7 +52,7 @@ def ratings_by_relevance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def append_new_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Extend the training ratings with a user for each new user's request, who loves its favourites."""
+    """Extend the training ratings with the new users, who each love their favourites."""
     triples = read_triples(spark, data_dir)
     requests = favourites.from_new_users(read_table(spark, data_dir, "favourite_requests"))
     matched = favourites.match_favourites(requests, read_table(spark, data_dir, "movies"))

@@ -16,7 +16,9 @@ from tasteloom.sources.stored import publish
 from tasteloom.sources.tables import read_table
 
 
-def match_favourite_titles(spark: SparkSession, data_dir: str, *, literal: bool = False) -> DataFrame:
+def match_favourite_titles(
+    spark: SparkSession, data_dir: str, *, literal: bool = False
+) -> DataFrame:
     """Resolve the title fragments of every request to catalogue movies.
 
     In a fragment % stands for any run of characters and _ for one, unless `literal` is set.
@@ -138,7 +140,8 @@ def recommend_from_user_details(
     from_history = implicit.fit(implicit.feedback_cells(ratings), sweeps=sweeps)
     activity = rows_per_id(feedback_rows(ratings), "user_id")
     folder = output_folder(spark, output_dir)
-    model = model_store(spark, folder).save(traits.blend_with_peers(from_history, details, activity))
+    blended = traits.blend_with_peers(from_history, details, activity)
+    model = model_store(spark, folder).save(blended)
     return _publish_lists(spark, data_dir, model, count, folder)
 
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tasteloom.model import FactorModel
+from tasteloom.session import concurrently
 from tasteloom.sources.storage import output_folder
 from tasteloom.sources.stored import Versions
 from tasteloom.sources.tables import read_table, table_path
@@ -22,8 +23,11 @@ class ModelStore:
     def save(self, model: FactorModel, note: dict | None = None) -> FactorModel:
         """Commit both tables together as the newest version, and return them as stored."""
         with self.versions.commit(is_snapshot=True, note=note) as version:
-            users = self._write(model.users, table_path(version.path, "user_factors"))
-            movies = self._write(model.movies, table_path(version.path, "movie_factors"))
+            users, movies = concurrently(
+                self._spark,
+                lambda: self._write(model.users, table_path(version.path, "user_factors")),
+                lambda: self._write(model.movies, table_path(version.path, "movie_factors")),
+            )
         return FactorModel(users, movies, model.rank)
 
     def load(self) -> FactorModel:

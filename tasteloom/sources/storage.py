@@ -1,10 +1,13 @@
 """The shared folder that holds checkpoints and results, and small file-system helpers."""
 
+import atexit
 import tempfile
 import uuid
 from collections.abc import Iterable, Sequence
+from contextlib import suppress
 
 import pyarrow as pa
+from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -32,12 +35,32 @@ def output_folder(spark: SparkSession, chosen: str | None = None) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows once and keep them in the shared folder, safe from the loss of executors."""
+    """Compute rows once and checkpoint them in the shared folder, safe from lost executors."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
 
-def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
+def spool(rows: DataFrame) -> DataFrame:
+    """Like `materialize`, for rows that grow with the data: Parquet is far quicker to read back.
+
+    The files are removed when the program ends.
+    """
+    spark = rows.sparkSession
+    folder = f"{shared_folder(spark)}/spool-{uuid.uuid4().hex}"
+    atexit.register(_discard, Files(spark, folder), folder)
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
+def _discard(files: "Files", folder: str) -> None:
+    # The JVM may already be gone, and leftover scratch files are no reason to fail.
+    with suppress(Py4JError, OSError):
+        files.remove(folder)
+
+
+def small_frame(
+    spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType
+) -> DataFrame:
     """A DataFrame of a few tuples, such as a loss history, that needs no Python task to read."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]

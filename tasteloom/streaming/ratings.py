@@ -34,9 +34,10 @@ def stream_ingest_ratings(
     """Keep each pair's latest delivered rating, and set the lines that are not accepted aside."""
     folder = output_folder(spark, output_dir)
     lines = deliveries.rating_lines(stream_table(spark, data_dir, "delivery_lines", batch_bytes))
+    newest = F.max(F.struct("rated_at", "rating"))
     latest = (
         lines.accepted.groupBy(*PAIR)
-        .agg(F.max(F.struct("rated_at", "rating")).alias("latest"), F.count("*").alias("line_count"))
+        .agg(newest.alias("latest"), F.count("*").alias("line_count"))
         .select(*PAIR, "latest.rating", "latest.rated_at", "line_count")
     )
     return run_feeds(
@@ -147,4 +148,5 @@ def stream_daily_model_error(
         return days.withColumn("rmse", F.sqrt(F.try_divide("squared_error", "scored_rows")))
 
     ratings = stream_table(spark, data_dir, "ratings", batch_bytes).dropna()
-    return run_feeds(TallyFeed(ratings, table, add_to_days), interval=interval).drop("squared_error")
+    feed = TallyFeed(ratings, table, add_to_days)
+    return run_feeds(feed, interval=interval).drop("squared_error")

@@ -59,7 +59,9 @@ def ndcg(ratings: np.ndarray, scores: np.ndarray) -> float:
     return float(gains @ discounts / (np.sort(ratings)[::-1] @ discounts))
 
 
-def top_list(vector: np.ndarray, candidates: Vectors, count: int, decimals: int = 12) -> list[tuple]:
+def top_list(
+    vector: np.ndarray, candidates: Vectors, count: int, decimals: int = 12
+) -> list[tuple]:
     """The (place, id, score) of the best candidates."""
     scores = [(key, float(vector @ other)) for key, other in candidates.items()]
     scores.sort(key=lambda pair: (-round(pair[1], decimals), pair[0]))
@@ -86,7 +88,8 @@ class ImplicitMatrix:
 
     def best_movies(self, users: Vectors) -> Vectors:
         fixed = np.array([users[key] for key in self.user_ids])
-        return dict(zip(self.movie_ids, self._minimise(fixed, self.preference.T, self.confidence.T)))
+        solved = self._minimise(fixed, self.preference.T, self.confidence.T)
+        return dict(zip(self.movie_ids, solved))
 
     def losses(self, users: Vectors, movies: Vectors) -> tuple[float, ...]:
         scores = np.array([[users[u] @ movies[m] for m in self.movie_ids] for u in self.user_ids])

@@ -158,7 +158,7 @@ def odd_tables() -> dict[str, list[tuple]]:
     ratings = _ratings(rng, user_ids, [*movie_ids[:-3], 777])
     texts = ["Slow", " slow ", "SLOW", "Èpic", "èpic", "\tslow", "", "  ", None, "zany"]
     tags = [
-        (rng.choice([None, *user_ids]), rng.choice([None, 777, 1, 2, 3]), rng.choice(texts), _time(rng))
+        (*map(rng.choice, ([None, *user_ids], [None, 777, 1, 2, 3], texts)), _time(rng))
         for _ in range(60)
     ]
     return {
@@ -212,7 +212,7 @@ def _ratings(rng: random.Random, user_ids: list[int], movie_ids: list[int]) -> l
     users = [None, *user_ids, *[HOT_USER] * 20]
     movies = [None, *movie_ids, *[HOT_MOVIE] * 20]
     rows = [
-        (rng.choice(users), rng.choice(movies), rng.choice(stars), rng.choice([None, *[_time(rng)] * 9]))
+        (*map(rng.choice, (users, movies, stars)), rng.choice([None, *[_time(rng)] * 9]))
         for _ in range(700)
     ]
     rows += [(HOT_USER, HOT_MOVIE, 4.0, datetime(2023, 3, 12, 2, 30))] * 350

@@ -119,7 +119,8 @@ def _sort_key(value: object) -> tuple:
 
 def _close(left: object, right: object, tolerance: float) -> bool:
     if isinstance(left, (list, tuple)) and isinstance(right, (list, tuple)):
-        return len(left) == len(right) and all(_close(*pair, tolerance) for pair in zip(left, right))
+        pairs = zip(left, right)
+        return len(left) == len(right) and all(_close(*pair, tolerance) for pair in pairs)
     if isinstance(left, float) and isinstance(right, float):
         return math.isclose(left, right, rel_tol=tolerance, abs_tol=tolerance)
     return left == right

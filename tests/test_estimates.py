@@ -135,10 +135,11 @@ def test_nearly_best_movies(spark, data_dir):
     user_ids, users = as_arrays(dense.stored(rows_of(run_sql(data_dir, "FROM user_factors"))))
     offered = rows_of(run_sql(data_dir, f"WITH {OFFERED} FROM offered"))
     movie_ids, movies = as_arrays(dense.stored(offered))
-    sql = f"WITH {OFFERED} FROM ratings JOIN offered USING (movie_id) JOIN user_factors USING (user_id)"
-    rated = run_sql(data_dir, sql)
+    pairs = "FROM ratings JOIN offered USING (movie_id) JOIN user_factors USING (user_id)"
+    rated = run_sql(data_dir, f"WITH {OFFERED} {pairs}")
+    banned = user_ids.searchsorted(rated["user_id"]), movie_ids.searchsorted(rated["movie_id"])
     scores = users @ movies.T
-    scores[user_ids.searchsorted(rated["user_id"]), movie_ids.searchsorted(rated["movie_id"])] = -np.inf
+    scores[banned] = -np.inf
     lists = estimates.approx_recommend_all_users(spark, data_dir)
     assert hit_rate(lists, user_ids, movie_ids, scores, decimals=12) >= 0.9
 

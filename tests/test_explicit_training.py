@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tasteloom.functions.draws import uniform_vector
 from tasteloom.operators import explicit, splits
-from tasteloom.operators.als import open_trainer, stages
+from tasteloom.operators.als import blocks, open_trainer
 from tasteloom.operators.als.by_broadcast import BroadcastTrainer
 from tasteloom.operators.als.by_join import JoinTrainer
 from tasteloom.operators.als.trainer import Objective
@@ -56,8 +56,8 @@ def test_both_trainers_equal_dense_sweeps(spark, odd_dir, kind):
 
 
 def test_fit_does_not_depend_on_how_tasks_cut_their_rows(spark, odd_dir, monkeypatch):
-    monkeypatch.setattr(stages, "CELLS_PER_BLOCK", 30)
-    monkeypatch.setattr(stages, "FEW_CELLS", 1)
+    monkeypatch.setattr(blocks, "CELLS_PER_BLOCK", 30)
+    monkeypatch.setattr(blocks, "FEW_CELLS", 1)
     triples = read_triples(spark, odd_dir)
     with session_setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", 2):
         model = explicit.fit(triples.repartition(7), rank=3, sweeps=2)
@@ -126,7 +126,8 @@ def test_each_point_of_the_learning_curve_equals_a_separate_fit(spark, odd_dir):
 
 
 def test_validation_error_falls_with_training(spark, medium_dir):
-    errors = [row.rmse for row in jobs.explicit_learning_curve(spark, medium_dir).sort("sweeps").collect()]
+    curve = jobs.explicit_learning_curve(spark, medium_dir)
+    errors = [row.rmse for row in curve.sort("sweeps").collect()]
     spread = read_triples(spark, medium_dir).agg(F.stddev("rating")).first()[0]
     assert len(errors) == 10
     assert errors[-1] < errors[0] and errors[-1] < 0.85 * spread
@@ -149,8 +150,8 @@ def test_held_out_scores_are_accurate_and_carry_their_own_metrics(spark, medium_
 
 
 def test_held_out_error_is_no_worse_than_that_of_sparks_own_als(spark, medium_dir):
-    within_32_bits = read_triples(spark, medium_dir).where(F.greatest("user_id", "movie_id") < 2**31)
-    train, validation, _ = splits.three_sets(within_32_bits)
+    fits_32_bits = F.greatest("user_id", "movie_id") < 2**31
+    train, validation, _ = splits.three_sets(read_triples(spark, medium_dir).where(fits_32_bits))
     als = ALS(rank=8, regParam=0.1, seed=1, userCol="user_id", itemCol="movie_id").setNumBlocks(4)
     predicted = als.fit(train).transform(validation).dropna().toPandas()
     (ours,) = explicit.grid_search(train, validation, ranks=(8,), regs=(0.1,)).report.collect()

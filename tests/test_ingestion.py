@@ -40,7 +40,11 @@ WELL_FORMED = {
         (510, 'long, "quoted" ' * 1000, "Drama"),
     ],
     "links.csv": [(1, "0001234", 55), (1, "0001234", 55), (2, "tt,1", None), (None, None, None)],
-    "tags.csv": [(1, 2, 'quiet, "slow"', NOVEMBER), (1, 2, 'so "odd"', NOVEMBER), (1, 2, " ", None)],
+    "tags.csv": [
+        (1, 2, 'quiet, "slow"', NOVEMBER),
+        (1, 2, 'so "odd"', NOVEMBER),
+        (1, 2, " ", None),
+    ],
 }
 
 UPSERTS = [

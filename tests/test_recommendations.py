@@ -47,7 +47,7 @@ def expected_lists(vectors, movies, excluded, titles, count, decimals=12):
         for key, vector in vectors.items()
         for place, movie_id, score in dense.top_list(
             vector,
-            {m: features for m, features in movies.items() if m in titles and m not in excluded[key]},
+            {m: movies[m] for m in movies.keys() & titles.keys() - excluded[key]},
             count,
             decimals,
         )
@@ -86,7 +86,7 @@ def test_known_users_can_have_their_rated_movies_left_out(
     users = dense.stored(odd["user_factors"])
     asked = {request[0]: request[1] for request in odd["favourite_requests"] if request[1] in users}
     vectors = {request_id: users[user_id] for request_id, user_id in asked.items()}
-    excluded = {request_id: favourites[request_id] | rated[asked[request_id]] for request_id in asked}
+    excluded = {key: favourites[key] | rated[user_id] for key, user_id in asked.items()}
     expected = expected_lists(vectors, dense.stored(odd["movie_factors"]), excluded, titles, 3)
     result = jobs.recommend_known_users(spark, odd_dir, count=3, exclude_rated=True)
     assert_same_rows(rows_of(result.drop("user_id")), expected)
@@ -157,11 +157,13 @@ def test_traits_are_read_off_the_viewing_history(spark):
 
 
 def test_peers_count_for_more_the_fewer_ratings_a_user_has(spark):
-    users = small_frame(spark, [(1, [4.0, 0.0]), (2, [0.0, 4.0]), (3, [1.0, 1.0])], SCHEMAS["user_factors"])
+    vectors = [(1, [4.0, 0.0]), (2, [0.0, 4.0]), (3, [1.0, 1.0])]
+    users = small_frame(spark, vectors, SCHEMAS["user_factors"])
     activity = small_frame(spark, [(1, 2), (2, 198), (3, 5)], "user_id BIGINT, rating_rows BIGINT")
     held = [(1, "age:20"), (2, "age:20"), (2, "age:20"), (4, "age:20"), (5, "age:90"), (None, "x")]
     details = small_frame(spark, held, "user_id BIGINT, trait STRING")
-    blended = traits.blend_with_peers(FactorModel(users, users, 2), details, activity, peer_weight=2)
+    model = FactorModel(users, users, 2)
+    blended = traits.blend_with_peers(model, details, activity, peer_weight=2)
     expected = {1: [3.0, 1.0], 2: [0.02, 3.98], 3: [1.0, 1.0], 4: [2.0, 2.0]}
     assert_same_vectors(vectors_of(blended.users, "user_id"), dense.stored(expected.items()))
 

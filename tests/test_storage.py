@@ -23,7 +23,8 @@ def test_later_upserts_win_and_leave_a_large_snapshot_unwritten(spark, tmp_path)
     assert table.versions.current()[:1] == snapshot
     result = rows_of(StoredTable(spark, str(tmp_path)).read())
     assert len(result) == 5001
-    assert dict(result) == dict.fromkeys(range(5000), "first") | {1: "second", 2: None, -1: "second"}
+    changes = {1: "second", 2: None, -1: "second"}
+    assert dict(result) == dict.fromkeys(range(5000), "first") | changes
 
 
 def test_changes_that_outweigh_the_snapshot_are_folded_into_a_new_one(spark, tmp_path):
