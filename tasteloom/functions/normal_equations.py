@@ -84,4 +84,5 @@ def unpack(packed: np.ndarray, rank: int, sides: int) -> np.ndarray:
     layout = packed_layout(rank, sides)
     source = np.where(layout, layout.cumsum().reshape(layout.shape) - 1, 0)
     source[:, :rank] = np.maximum(source[:, :rank], source[:, :rank].T)
-    return packed.take(source, axis=1)
+    # Laid out entry by entry, which is how `solve_systems` goes through them.
+    return packed.T.copy()[source].transpose(2, 0, 1)

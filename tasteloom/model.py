@@ -4,11 +4,15 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tasteloom.session import concurrently
-from tasteloom.sources.storage import spool
+from tasteloom.sources.storage import small_frame, spool
+from tasteloom.sources.tables import SCHEMAS
+
+# The rank of a model that has no vector to tell it by.
+RANK_OF_EMPTY_MODEL = 8
 
 
 @dataclass(frozen=True)
@@ -23,6 +27,12 @@ class FactorModel:
     movies: DataFrame
     rank: int
 
+    @staticmethod
+    def empty(spark: SparkSession) -> "FactorModel":
+        """The model that knows no user and no movie."""
+        sides = (small_frame(spark, [], SCHEMAS[f"{side}_factors"]) for side in ("user", "movie"))
+        return FactorModel(*sides, RANK_OF_EMPTY_MODEL)
+
     def map(self, change: Callable[[DataFrame], DataFrame]) -> "FactorModel":
         """The model with the same change made to both tables."""
         return FactorModel(change(self.users), change(self.movies), self.rank)

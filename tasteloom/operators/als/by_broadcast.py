@@ -29,9 +29,13 @@ from tasteloom.operators.als import stages
 from tasteloom.operators.als.blocks import user_blocks
 from tasteloom.operators.als.trainer import Fit, HeldOutError, Objective, ScoreSums, Trainer
 from tasteloom.operators.tiles import Vectors
-from tasteloom.session import broadcast_limit
+from tasteloom.session import broadcast_limit, default_settings
 
 CELLS_PER_TASK = 16_000_000
+MOST_SHARDS = 2048
+
+# A sweep's shuffle files go as soon as it ends, instead of piling up until a garbage collection.
+SWEEP_SETTINGS = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 # A task's running sums for all movies may take this many times the broadcast limit.
 SUMS_TO_BROADCAST_RATIO = 10
@@ -70,7 +74,7 @@ class BroadcastTrainer(Trainer):
         tasks = max(cores, math.ceil(cell_counts[0].as_py() / CELLS_PER_TASK))
         self._test_input = self._blocks.select("users", "cells", "held_out").coalesce(tasks)
         self._input = self._test_input.drop("held_out")
-        shards = min(cores, len(self._ids))
+        shards = min(tasks, len(self._ids), MOST_SHARDS)
         self._shard_bounds = np.arange(shards + 1) * len(self._ids) // shards
 
     def groups(self, objectives: Sequence[Objective]) -> list[list[Objective]]:
@@ -93,12 +97,13 @@ class BroadcastTrainer(Trainer):
         movies = self._spark.sparkContext.broadcast([fit.movies for fit in fits])
         contribute = partial(stages.contribute, movies=movies, **layout)
         solve = partial(stages.solve_movies, weights=self._movie_weights, **layout)
-        solved = (
-            self._input.mapInArrow(contribute, stages.CONTRIBUTION_SCHEMA)
-            .repartitionById(len(self._shard_bounds) - 1, "shard")
-            .mapInArrow(solve, stages.SOLUTION_SCHEMA)
-            .toArrow()
-        )
+        with default_settings(self._spark, SWEEP_SETTINGS):
+            solved = (
+                self._input.mapInArrow(contribute, stages.CONTRIBUTION_SCHEMA)
+                .repartitionById(len(self._shard_bounds) - 1, "shard")
+                .mapInArrow(solve, stages.SOLUTION_SCHEMA)
+                .toArrow()
+            )
         movies.destroy()
         shards = solved.sort_by("shard").to_pylist()
         return [

@@ -142,10 +142,10 @@ class _MovieShard:
         for first in range(0, len(vectors), SYSTEMS_PER_STACK):
             part = slice(first, first + SYSTEMS_PER_STACK)
             systems = unpack(self._sums[part], self._rank, self._sides)
-            all_pairs = widen(self._user_gram, self._sides)
-            vectors[part] = solve_systems(systems + all_pairs, self._ridges[part])
-            products = (vectors[part, None] @ systems)[:, 0]
-            score_sums[0] += np.vdot(products[:, : self._rank], vectors[part])
+            systems[..., : self._rank] += self._user_gram
+            vectors[part] = solved = solve_systems(systems, self._ridges[part])
+            products = np.einsum("si,sij->sj", solved, systems)
+            score_sums[0] += np.vdot(products[:, : self._rank] - solved @ self._user_gram, solved)
             score_sums[1:] += products[:, self._rank :].sum(axis=0)
         return {"vectors": vectors, "user_gram": self._user_gram, "score_sums": score_sums}
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tasteloom.model import FactorModel
 from tasteloom.operators import explicit
-from tasteloom.operators.favourites import askers, match_favourites, new_users
+from tasteloom.operators.favourites import askers, fragment_hits, new_users
 from tasteloom.operators.joins import lookup
 from tasteloom.operators.matrix import PAIR
 from tasteloom.operators.top_lists import best_movies
@@ -59,7 +59,7 @@ def for_known_users(
 def answers(requests: DataFrame, model: FactorModel, movies: DataFrame) -> DataFrame:
     """One (request_id, status, movie_ids) row per request. Only a known user's list is filled."""
     named = requests.dropna(subset="user_id")
-    lists = for_known_users(named, match_favourites(named, movies), model)
+    lists = for_known_users(named, fragment_hits(named, movies), model)
     in_order = F.sort_array(F.collect_list(F.struct("place", "movie_id")))["movie_id"]
     status = (
         F.when(F.isnull("user_id"), "new_user")

@@ -15,7 +15,7 @@ from tasteloom.operators.matrix import PAIR
 from tasteloom.sources.storage import materialize, spool
 
 # The taste of a user's peers counts as much as this many of the user's own ratings.
-PEER_WEIGHT = 2.0
+PEER_WEIGHT = 8.0
 
 PARTS_OF_DAY = ["night", "morning", "afternoon", "evening"]
 
@@ -32,7 +32,7 @@ def viewing_traits(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     busiest = F.lit(PARTS_OF_DAY)[F.array_position(by_part, F.array_max(by_part)) - 1]
     habits = rows.groupBy("user_id").agg(
         F.array(
-            _trait("stars", F.rint(F.avg("rating"))),
+            _trait("stars", F.floor(F.avg("rating") + 0.5)),
             _trait("since", F.year(F.min("rated_at"))),
             _trait("time", F.when(F.count("rated_at") > 0, busiest)),
         ).alias("traits")

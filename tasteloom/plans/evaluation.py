@@ -1,4 +1,4 @@
-"""Jobs that judge a stored model against the ratings."""
+"""Jobs that measure a stored model against the ratings."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -53,14 +53,14 @@ def model_against_baselines(
 
 
 def global_ndcg(spark: SparkSession, data_dir: str, *, model_dir: str | None = None) -> DataFrame:
-    """Judge the model by the exact NDCG of all scored ratings taken as one list."""
+    """Rate the model by the exact NDCG of all scored ratings taken as one list."""
     return ranking_quality.global_ndcg(score_rated_pairs(spark, data_dir, model_dir=model_dir))
 
 
 def ndcg_per_user(
     spark: SparkSession, data_dir: str, *, cutoff: int = 10, model_dir: str | None = None
 ) -> DataFrame:
-    """Judge how well the model orders each user's own rated movies, in full and at the top."""
+    """Measure how well the model orders each user's own rated movies, in full and at the top."""
     model = load_model(spark, model_dir or data_dir)
     return ranking_quality.ndcg_per_user(read_triples(spark, data_dir), model, cutoff)
 

@@ -67,6 +67,11 @@ def unrated_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalogue.unrated_movies(movies, ratings)
 
 
+def movie_genres(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Turn the catalogue's genre lists into one row per movie and genre, ready for joining."""
+    return catalogue.movie_genres(read_table(spark, data_dir, "movies"))
+
+
 def genre_combinations(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the combinations of genres in the catalogue with their numbers of movies."""
     return catalogue.genre_combinations(read_table(spark, data_dir, "movies"))

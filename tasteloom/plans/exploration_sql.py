@@ -99,6 +99,8 @@ GROUP BY movie_id HAVING count(DISTINCT r.user_id) = 1
 
 UNRATED_MOVIES = "SELECT movie_id, title FROM movies ANTI JOIN ratings USING (movie_id)"
 
+MOVIE_GENRES = "SELECT DISTINCT movie_id, unnest(string_split(genres, '|')) AS genre FROM movies"
+
 GENRE_COMBINATIONS = """
 SELECT genres, count(*) AS movie_count FROM movies WHERE genres IS NOT NULL GROUP BY genres
 """

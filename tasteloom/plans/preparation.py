@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tasteloom.operators import favourites, matrix, splits
+from tasteloom.operators import favourites, matrix, splits, traits
 from tasteloom.plans.inputs import read_triples
 from tasteloom.sources.storage import output_folder
 from tasteloom.sources.stored import StoredTable
@@ -51,6 +51,12 @@ def ratings_by_relevance(spark: SparkSession, data_dir: str) -> DataFrame:
     return matrix.ratings_by_relevance(read_table(spark, data_dir, "ratings"))
 
 
+def user_traits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the traits that each user's ratings reveal: genre, usual stars, first year and time."""
+    ratings, movies = read_table(spark, data_dir, "ratings"), read_table(spark, data_dir, "movies")
+    return traits.viewing_traits(ratings, movies)
+
+
 def append_new_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extend the training ratings with the new users, who each love their favourites."""
     triples = read_triples(spark, data_dir)

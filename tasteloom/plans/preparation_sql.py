@@ -28,6 +28,32 @@ WITH {TRIPLES}
 SELECT row_number() OVER (ORDER BY user_id DESC, rating DESC, movie_id) AS place, * FROM triples
 """
 
+USER_TRAITS = """
+WITH rated AS (
+    FROM ratings WHERE user_id IS NOT NULL AND movie_id IS NOT NULL AND rating IS NOT NULL
+),
+by_part AS (
+    SELECT user_id, hour(rated_at) // 6 AS part, count(*) AS n
+    FROM rated WHERE rated_at IS NOT NULL GROUP BY ALL
+),
+genres AS (SELECT DISTINCT movie_id, unnest(string_split(genres, '|')) AS genre FROM movies),
+by_genre AS (
+    SELECT user_id, genre, sum(rating) AS stars FROM rated JOIN genres USING (movie_id) GROUP BY ALL
+)
+FROM (
+    SELECT user_id, 'stars:' || floor(avg(rating) + 0.5)::BIGINT AS trait
+    FROM rated GROUP BY user_id
+    UNION ALL SELECT user_id, 'since:' || year(min(rated_at)) FROM rated GROUP BY user_id
+    UNION ALL
+    SELECT user_id, 'genre:' || first(genre ORDER BY stars DESC, genre) FROM by_genre GROUP BY ALL
+    UNION ALL
+    SELECT user_id, 'time:'
+           || ['night', 'morning', 'afternoon', 'evening'][1 + first(part ORDER BY n DESC, part)]
+    FROM by_part GROUP BY ALL
+)
+WHERE trait IS NOT NULL
+"""
+
 APPEND_NEW_USERS = f"""
 WITH {TRIPLES}, {FAVOURITES}
 SELECT *, NULL::BIGINT AS request_id FROM triples

@@ -6,7 +6,7 @@ from tasteloom.model import FactorModel
 from tasteloom.operators import explicit, implicit, recommend, similarity, top_lists, traits
 from tasteloom.operators.catalogue import with_titles
 from tasteloom.operators.exploration import rows_per_id
-from tasteloom.operators.favourites import askers, from_new_users, match_favourites
+from tasteloom.operators.favourites import askers, fragment_hits, from_new_users, match_favourites
 from tasteloom.operators.matrix import feedback_rows
 from tasteloom.operators.recommend import LIST_LENGTH, NEW_USER_LIST_LENGTH
 from tasteloom.plans.inputs import read_offer, read_triples
@@ -52,7 +52,7 @@ def recommend_known_users(
     requests = read_table(spark, data_dir, "favourite_requests").dropna(subset="user_id")
     movies, model = read_offer(spark, data_dir, model_dir)
     rated = read_table(spark, data_dir, "ratings") if exclude_rated else None
-    favourites = match_favourites(requests, movies)
+    favourites = fragment_hits(requests, movies)
     lists = recommend.for_known_users(requests, favourites, model, count, rated)
     named = lists.join(askers(requests), "request_id")
     return with_titles(named.select("request_id", "place", "user_id", "movie_id", "score"), movies)

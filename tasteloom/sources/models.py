@@ -3,15 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tasteloom.model import FactorModel
+from tasteloom.model import RANK_OF_EMPTY_MODEL, FactorModel
 from tasteloom.session import concurrently
 from tasteloom.sources.storage import output_folder
 from tasteloom.sources.stored import Versions
 from tasteloom.sources.tables import read_table, table_path
 
-# The rank of a stored model that has no vector to tell it by.
-RANK_OF_EMPTY_MODEL = 8
-
 
 class ModelStore:
     """A folder with the tables `user_factors` and `movie_factors`, or with versions of them."""

@@ -81,6 +81,8 @@ def stream_rating_matrix(
 ) -> DataFrame:
     """Keep the implicit-feedback matrix up to date. A row that is sent again counts once."""
     rows = matrix.feedback_rows(stream_table(spark, data_dir, "ratings", batch_bytes))
+    # The state store compares bytes, to which a rating of -0.0 would differ from 0.0.
+    rows = rows.withColumn("rating", F.abs("rating"))
     cells = (
         without_copies(rows, rows.columns)
         .groupBy(*PAIR)

@@ -33,7 +33,7 @@ def small_dir() -> str:
 
 @pytest.fixture(scope="session")
 def medium_dir() -> str:
-    """About 56,000 realistic ratings, enough to judge a model by."""
+    """About 56,000 realistic ratings, enough to measure a model by."""
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 

@@ -1,9 +1,11 @@
 """Helpers for comparing a job's result with one worked out another way."""
 
+import io
 import itertools
 import math
+import re
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 from unittest.mock import patch
 
@@ -29,12 +31,26 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
 
 def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
     """The result has the statement's columns, types and rows, in any order of rows."""
+    assert_plan_scales(result)
     expected = run_sql(data_dir, sql)
     expected_schema = from_arrow_schema(expected.schema, prefer_timestamp_ntz=True)
     assert result.schema.simpleString() == expected_schema.simpleString()
     assert_same_rows(rows_of(result), rows_of(expected))
 
 
+def assert_plan_scales(result: DataFrame) -> None:
+    """The plan has no cross join, no row-at-a-time Python and no window over a whole table."""
+    plan = plan_of(result)
+    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan)
+    assert not re.search(r"Window .*\n(.*Sort .*\n)?.*Exchange SinglePartition", plan)
+
+
+def plan_of(result: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain()
+    return printed.getvalue()
+
+
 def rows_of(table: DataFrame | pa.Table) -> list[tuple]:
     table = table.toArrow() if isinstance(table, DataFrame) else table
     return list(zip(*(column.to_pylist() for column in table.columns)))

@@ -65,6 +65,16 @@ def test_fit_does_not_depend_on_how_tasks_cut_their_rows(spark, odd_dir, monkeyp
     assert_same_vectors(vectors_of(model.movies, "movie_id"), movies)
 
 
+def test_training_goes_on_when_its_cached_blocks_are_lost(spark, odd_dir):
+    triples = read_triples(spark, odd_dir)
+    with open_trainer(explicit.rating_cells(triples), rank=3) as trainer:
+        start = trainer.movie_ids.withColumn("features", uniform_vector(1, "movie_id", 3, 1.0))
+        fits = trainer.train([Objective(3, 0.1)], start, sweeps=1)
+        spark.catalog.clearCache()
+        movies = vectors_of(trainer.model(*trainer.sweep(fits)).movies, "movie_id")
+    assert_same_vectors(movies, dense_fit(triples, 3, 0.1, sweeps=2, seed=1)[1])
+
+
 def test_fit_is_stored_for_scoring_jobs_and_explains_the_ratings(spark, small_dir, tmp_path):
     result = jobs.explicit_fit(spark, small_dir, output_dir=str(tmp_path))
     rows = rows_of(read_triples(spark, small_dir))
@@ -112,7 +122,7 @@ def test_no_grid_point_wins_if_nothing_can_be_scored(spark, odd_dir):
     strangers = train.withColumn("user_id", F.lit(123_456).cast("bigint"))
     report, model = explicit.grid_search(train, strangers, ranks=(2,), regs=(0.1,), sweeps=1)
     assert rows_of(report) == [(2, 0.1, train.count(), 0, None, False)]
-    assert model is None
+    assert model.users.isEmpty() and model.movies.isEmpty()
 
 
 def test_each_point_of_the_learning_curve_equals_a_separate_fit(spark, odd_dir):

@@ -32,6 +32,7 @@ STATEMENTS = {
     exploration.ratings_per_movie: exploration_sql.RATINGS_PER_MOVIE,
     exploration.single_rater_movies: exploration_sql.SINGLE_RATER_MOVIES,
     exploration.unrated_movies: exploration_sql.UNRATED_MOVIES,
+    exploration.movie_genres: exploration_sql.MOVIE_GENRES,
     exploration.genre_combinations: exploration_sql.GENRE_COMBINATIONS,
     exploration.movies_per_genre: exploration_sql.MOVIES_PER_GENRE,
     exploration.genre_rating_coverage: exploration_sql.GENRE_RATING_COVERAGE,
@@ -40,6 +41,7 @@ STATEMENTS = {
     preparation.matrix_positions: preparation_sql.MATRIX_POSITIONS,
     preparation.preference_confidence: preparation_sql.PREFERENCE_CONFIDENCE,
     preparation.ratings_by_relevance: preparation_sql.RATINGS_BY_RELEVANCE,
+    preparation.user_traits: preparation_sql.USER_TRAITS,
     preparation.append_new_users: preparation_sql.APPEND_NEW_USERS,
     implicit_training.implicit_loss: implicit_training_sql.IMPLICIT_LOSS,
     evaluation.score_rated_pairs: evaluation_sql.SCORE_RATED_PAIRS,

@@ -5,7 +5,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tasteloom.model import FactorModel
-from tasteloom.operators import explicit, traits
+from tasteloom.operators import explicit, implicit, splits, traits
+from tasteloom.operators.exploration import rows_per_id
+from tasteloom.operators.matrix import feedback_rows
+from tasteloom.operators.score_matrix import percentile_ranks
 from tasteloom.plans import preparation
 from tasteloom.plans import recommendations as jobs
 from tasteloom.plans.inputs import read_triples
@@ -13,7 +16,7 @@ from tasteloom.plans.shared_sql import FAVOURITES
 from tasteloom.sources.models import load_model
 from tasteloom.sources.storage import small_frame
 from tasteloom.sources.stored import StoredTable
-from tasteloom.sources.tables import SCHEMAS
+from tasteloom.sources.tables import SCHEMAS, read_table
 from tests import dense
 from tests.sample_data import write_tables
 from tests.support import assert_same_rows, assert_same_vectors, rows_of, run_sql, vectors_of
@@ -150,8 +153,8 @@ def test_traits_are_read_off_the_viewing_history(spark):
     ratings = ratings.withColumn("rated_at", F.when(F.col("user_id") == 1, evening))
     movies = small_frame(spark, [(10, "A", "War"), (20, "B", "Noir|Drama")], SCHEMAS["movies"])
     expected = [
-        *((1, trait) for trait in ("genre:War", "stars:4.0", "since:2022", "time:evening")),
-        *((2, trait) for trait in ("genre:Drama", "stars:1.0")),
+        *((1, trait) for trait in ("genre:War", "stars:4", "since:2022", "time:evening")),
+        *((2, trait) for trait in ("genre:Drama", "stars:1")),
     ]
     assert_same_rows(rows_of(traits.viewing_traits(ratings, movies)), expected)
 
@@ -168,6 +171,20 @@ def test_peers_count_for_more_the_fewer_ratings_a_user_has(spark):
     assert_same_vectors(vectors_of(blended.users, "user_id"), dense.stored(expected.items()))
 
 
+def test_traits_rank_held_out_movies_higher_than_history_alone(spark, medium_dir):
+    ratings = feedback_rows(read_table(spark, medium_dir, "ratings"))
+    train, validation, _ = splits.three_sets(ratings)
+    from_history = implicit.fit(implicit.feedback_cells(train))
+    details = traits.viewing_traits(train, read_table(spark, medium_dir, "movies"))
+    blended = traits.blend_with_peers(from_history, details, rows_per_id(train, "user_id"))
+    pairs = validation.select("user_id", "movie_id").distinct()
+    before, after = (
+        percentile_ranks(pairs, model).agg(F.avg("percentile_rank")).first()[0]
+        for model in (from_history, blended)
+    )
+    assert after < 0.95 * before
+
+
 def test_supplied_traits_serve_a_user_without_history(spark, odd_dir, titles, rated, tmp_path):
     newcomer, path = 31_337, f"{tmp_path}/traits"
     supplied = [(1, "age:20"), (2, "age:20"), (newcomer, "age:20")]
