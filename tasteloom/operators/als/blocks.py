@@ -1,7 +1,6 @@
 """The cells of whole users, packed into blocks that a task can read without parsing rows."""
 
 from collections.abc import Callable, Iterable, Iterator
-from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
@@ -22,9 +21,6 @@ from tasteloom.session import task_count
 
 CELLS_PER_BLOCK = 500_000
 
-# A movie with up to this many cells in a block sends them as they are; its sums would be larger.
-FEW_CELLS = 8
-
 # Users with fewer cells than this share of the rank are solved through the dual system.
 DUAL_SHARE = 0.7
 
@@ -35,7 +31,8 @@ TALLY = ("rating_rows", "rating_sum", "scatter")
 HELD_OUT = np.dtype([("movie", "i4"), *((name, "f8") for name in TALLY)])
 
 BLOCK_SCHEMA = (
-    "users BINARY, cells BINARY, held_out BINARY, cell_count BIGINT, movie_weights ARRAY<DOUBLE>"
+    "users BINARY, cells BINARY, held_out BINARY,"
+    " movie_cells ARRAY<BIGINT>, movie_weights ARRAY<DOUBLE>"
 )
 
 
@@ -93,27 +90,23 @@ class UserBlock:
         self.held_out = np.frombuffer(buffers.get("held_out", b""), HELD_OUT)
         cells = np.frombuffer(buffers["cells"], CELL)
         self._movies = cells["movie"].astype(np.intp)
-        self._starts = self.users["cells"].cumsum() - self.users["cells"]
-        self.user_weights = np.add.reduceat(cells["weight"], self._starts)
+        starts = self.users["cells"].cumsum() - self.users["cells"]
+        self.user_weights = np.add.reduceat(cells["weight"], starts)
         # One more cell, of no weight, is what the padding of a stack points at.
         self._roots = np.sqrt(np.append(cells["weight"], 0.0))
         self._sides = np.zeros((2, len(self._roots)))
         np.divide(1.0, self._roots, out=self._sides[1], where=self._roots > 0)
         np.multiply(cells["target"], self._sides[1, :-1], out=self._sides[0, :-1])
+        runs = stacks(starts, self.users["cells"])
+        self._by_user = [self._stack(users, index, self._movies) for users, index in runs]
 
-    @cached_property
-    def by_user(self) -> list[Stack]:
-        runs = stacks(self._starts, self.users["cells"])
-        return [self._stack(users, cells, self._movies) for users, cells in runs]
-
-    @cached_property
-    def by_movie(self) -> tuple[Stack, list[Stack]]:
-        """The cells of movies that have few, singly and in movie order, and stacks of the rest."""
+    def by_movie(self, is_busy: np.ndarray) -> tuple[Stack, list[Stack]]:
+        """The cells of the quiet movies, singly and in movie order, and stacks of the busy ones."""
         users = np.repeat(np.arange(len(self.users)), self.users["cells"])
         order = np.append(self._movies.argsort(), -1)
-        sizes = np.bincount(self._movies)
-        single = order[:-1][np.repeat(sizes <= FEW_CELLS, sizes)]
-        busy = np.flatnonzero(sizes > FEW_CELLS)
+        sizes = np.bincount(self._movies, minlength=len(is_busy))
+        single = order[:-1][np.repeat(~is_busy, sizes)]
+        busy = np.flatnonzero(is_busy & (sizes > 0))
         runs = stacks((sizes.cumsum() - sizes)[busy], sizes[busy])
         return (
             self._stack(self._movies[single], single, users),
@@ -134,7 +127,7 @@ class UserBlock:
         rank, widened = movies.shape[1], widen(movies, 1)
         vectors = np.empty((len(ridges), rank))
         long_stacks = []
-        for stack in self.by_user:
+        for stack in self._by_user:
             if stack.others.shape[1] < DUAL_SHARE * rank:
                 rows = stack.design_rows(widened, rank)
                 vectors[stack.owners] = solve_few_rows(rows, ridges[stack.owners])
@@ -196,7 +189,7 @@ def _packed(rows: pa.RecordBatch, movie_ids: np.ndarray) -> pa.RecordBatch:
         "users": _records(USER, user_ids, sizes, test_sizes),
         "cells": _records(CELL, movies, cells["weight"], cells["target"]),
         "held_out": held_out,
-        "cell_count": len(cells),
+        "movie_cells": np.bincount(movies, minlength=len(movie_ids)),
         "movie_weights": np.bincount(movies, cells["weight"], len(movie_ids)),
     }
     return pa.RecordBatch.from_pylist([block])

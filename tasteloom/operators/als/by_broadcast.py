@@ -31,11 +31,20 @@ from tasteloom.operators.als.trainer import Fit, HeldOutError, Objective, ScoreS
 from tasteloom.operators.tiles import Vectors
 from tasteloom.session import broadcast_limit, default_settings
 
+# Beyond these counts, tasks and shards grow longer instead, to keep shuffle blocks few.
 CELLS_PER_TASK = 16_000_000
-MOST_SHARDS = 2048
+MOST_TASKS = 20_000
+MOST_SHARDS = 1_000
 
-# A sweep's shuffle files go as soon as it ends, instead of piling up until a garbage collection.
-SWEEP_SETTINGS = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+# A movie with up to this many cells per task sends them as they are; its sums would be larger.
+FEW_CELLS = 8
+
+SWEEP_SETTINGS = {
+    # A sweep's shuffle files go as soon as it ends, instead of piling up.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Its rows are large, and full batches of them would strain a small executor.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
 
 # A task's running sums for all movies may take this many times the broadcast limit.
 SUMS_TO_BROADCAST_RATIO = 10
@@ -67,15 +76,17 @@ class BroadcastTrainer(Trainer):
         self._ids = np.sort(movie_ids.toArrow()["movie_id"])
         self._blocks = user_blocks(cells, held_out, self._ids).persist()
 
-        per_movie = self._blocks.select("cell_count", F.posexplode("movie_weights")).groupBy("pos")
-        _, cell_counts, weights = per_movie.sum("cell_count", "col").toArrow().sort_by("pos")
-        self._movie_weights = weights.to_numpy()
-        cores = self._spark.sparkContext.defaultParallelism
-        tasks = max(cores, math.ceil(cell_counts[0].as_py() / CELLS_PER_TASK))
+        per_movie = self._blocks.select(F.posexplode(F.arrays_zip("movie_cells", "movie_weights")))
+        totals = per_movie.groupBy("pos").agg(F.sum("col.movie_cells"), F.sum("col.movie_weights"))
+        _, cell_counts, weights = (column.to_numpy() for column in totals.toArrow().sort_by("pos"))
+
+        wanted = min(math.ceil(cell_counts.sum() / CELLS_PER_TASK), MOST_TASKS)
+        tasks = max(wanted, self._spark.sparkContext.defaultParallelism)
         self._test_input = self._blocks.select("users", "cells", "held_out").coalesce(tasks)
         self._input = self._test_input.drop("held_out")
         shards = min(tasks, len(self._ids), MOST_SHARDS)
-        self._shard_bounds = np.arange(shards + 1) * len(self._ids) // shards
+        bounds = np.arange(shards + 1) * len(self._ids) // shards
+        self._layout = stages.MovieLayout(bounds, weights, cell_counts > FEW_CELLS * tasks)
 
     def groups(self, objectives: Sequence[Objective]) -> list[list[Objective]]:
         groups = []
@@ -93,14 +104,14 @@ class BroadcastTrainer(Trainer):
         return [MatrixFit(objective, start[:, : objective.rank].copy()) for objective in objectives]
 
     def sweep(self, fits: Sequence[MatrixFit]) -> list[MatrixFit]:
-        layout = {"objectives": [fit.objective for fit in fits], "bounds": self._shard_bounds}
+        shared = {"objectives": [fit.objective for fit in fits], "layout": self._layout}
         movies = self._spark.sparkContext.broadcast([fit.movies for fit in fits])
-        contribute = partial(stages.contribute, movies=movies, **layout)
-        solve = partial(stages.solve_movies, weights=self._movie_weights, **layout)
+        contribute = partial(stages.contribute, movies=movies, **shared)
+        solve = partial(stages.solve_movies, **shared)
         with default_settings(self._spark, SWEEP_SETTINGS):
             solved = (
                 self._input.mapInArrow(contribute, stages.CONTRIBUTION_SCHEMA)
-                .repartitionById(len(self._shard_bounds) - 1, "shard")
+                .repartitionById(len(self._layout.bounds) - 1, "shard")
                 .mapInArrow(solve, stages.SOLUTION_SCHEMA)
                 .toArrow()
             )
@@ -116,7 +127,7 @@ class BroadcastTrainer(Trainer):
         solve = partial(stages.user_vectors, objective=fit.objective, movies=earlier)
         users = self._input.mapInArrow(solve, stages.USER_SCHEMA)
         movies = pa.table(
-            [self._ids, self._movie_weights, as_vectors(fit.movies)],
+            [self._ids, self._layout.weights, as_vectors(fit.movies)],
             names=["movie_id", "weight", "features"],
         )
         return FactorModel(users, self._spark.createDataFrame(movies), fit.objective.rank)

@@ -5,6 +5,7 @@ shuffle, so a movie that holds most of the ratings costs no more to gather than
 """
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +19,7 @@ from tasteloom.model import FactorModel
 from tasteloom.operators.als.trainer import Objective, ScoreSums
 from tasteloom.operators.joins import fits_broadcast, lookup
 from tasteloom.operators.scoring import score_rows
+from tasteloom.operators.skew import hot_keys
 
 
 def stored_or_zero(ids: DataFrame, stored: DataFrame, rank: int) -> DataFrame:
@@ -27,25 +29,29 @@ def stored_or_zero(ids: DataFrame, stored: DataFrame, rank: int) -> DataFrame:
 
 
 def solve_users(cells: DataFrame, movies: DataFrame, objective: Objective) -> DataFrame:
-    """The best (user_id, weight, features) for each user with cells among the given movies."""
+    """The best (user_id, weight, features) for each user with cells among the given movies.
+
+    Most users have few cells, which are far cheaper to shuffle than their sums.
+    """
     movies = movies.select("movie_id", "features")
     if fits_broadcast(movies):
-        # Most users have few cells, which are far cheaper to shuffle than their sums.
-        rows = cells.repartition("user_id").join(F.broadcast(movies), "movie_id")
+        parts = [cells.repartition("user_id").join(F.broadcast(movies), "movie_id")]
+    elif (hot := hot_keys(cells, "user_id")) is None:
+        parts = [lookup(cells, movies, "movie_id").repartition("user_id")]
     else:
-        rows = lookup(cells, movies, "movie_id")
-    return _solve(rows, "user_id", movies, objective)
+        # Among this many movies, even one cell per movie can leave a user hot.
+        parts = [
+            lookup(cells.join(hot, "user_id", "anti"), movies, "movie_id").repartition("user_id"),
+            lookup(cells.join(hot, "user_id", "semi"), movies, "movie_id"),
+        ]
+    sums = reduce(DataFrame.union, (normal_sums(rows, "user_id", objective.rank) for rows in parts))
+    return solve_sums(sums, objective, movies)
 
 
 def solve_movies(cells: DataFrame, users: DataFrame, objective: Objective) -> DataFrame:
     """The best (movie_id, weight, features) for each movie with cells among the given users."""
     rows = lookup(cells, users.select("user_id", "features"), "user_id")
-    return _solve(rows, "movie_id", users, objective)
-
-
-def _solve(rows: DataFrame, key: str, fixed: DataFrame, objective: Objective) -> DataFrame:
-    all_pairs = gram_matrix(fixed, objective.rank) if objective.implicit else 0.0
-    return solve_sums(normal_sums(rows, key, objective.rank), objective, all_pairs)
+    return solve_sums(normal_sums(rows, "movie_id", objective.rank), objective, users)
 
 
 def normal_sums(rows: DataFrame, key: str, rank: int) -> DataFrame:
@@ -59,11 +65,10 @@ def normal_sums(rows: DataFrame, key: str, rank: int) -> DataFrame:
     )
 
 
-def solve_sums(
-    sums: DataFrame, objective: Objective, all_pairs: np.ndarray | float = 0.0
-) -> DataFrame:
-    """Replace the column `sums` by the solution `features`; `all_pairs` joins each Gram matrix."""
+def solve_sums(sums: DataFrame, objective: Objective, fixed: DataFrame) -> DataFrame:
+    """Replace the column `sums`, made from the `fixed` vectors, by the solution `features`."""
     rank = objective.rank
+    all_pairs = gram_matrix(fixed, rank) if objective.implicit else 0.0
     width = np.count_nonzero(packed_layout(rank, sides=1))
 
     def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,7 +1,7 @@
 """What the tasks of a broadcast sweep compute. Each public function is a `mapInArrow` body."""
 
-from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +23,8 @@ from tasteloom.operators.als.trainer import Objective
 # What a contribution holds: design rows, their packed sums, or the Gram matrix of the users.
 ROWS, SUMS, USER_GRAM = "rows", "sums", "user_gram"
 
+ROWS_WORTH_SUMMING = 20_000
+
 CONTRIBUTION_SCHEMA = "shard INT, model BIGINT, kind STRING, movies BINARY, numbers BINARY"
 SOLUTION_SCHEMA = "shard BIGINT, model BIGINT, vectors BINARY, user_gram BINARY, score_sums BINARY"
 USER_SCHEMA = "user_id BIGINT, weight DOUBLE, features ARRAY<DOUBLE>"
@@ -31,19 +33,23 @@ ERROR_SCHEMA = "model BIGINT, scored_rows BIGINT, error DOUBLE"
 Batches = Iterable[pa.RecordBatch]
 
 
+class MovieLayout(NamedTuple):
+    """Where each shard of movies begins; and of each movie, its weight and if tasks sum for it."""
+
+    bounds: np.ndarray
+    weights: np.ndarray
+    is_busy: np.ndarray
+
+
 def contribute(
-    batches: Batches, objectives: Sequence[Objective], movies: Broadcast, bounds: np.ndarray
+    batches: Batches, objectives: Sequence[Objective], movies: Broadcast, layout: MovieLayout
 ) -> Iterator[pa.RecordBatch]:
     """Solve a task's users for each model, and send the shards their part of the equations."""
-    # Movies take rows of `sums` in the order in which they first need one; the rest stay untouched.
-    slots = np.full(bounds[-1], -1)
-    sums = [np.zeros((bounds[-1], _sum_count(objective))) for objective in objectives]
+    bounds, busy = layout.bounds, np.flatnonzero(layout.is_busy)
+    sums = [np.zeros((len(busy), _sum_count(objective))) for objective in objectives]
     user_grams = [np.zeros((objective.rank, objective.rank)) for objective in objectives]
     for block in read_blocks(batches):
-        single_cells, busy_stacks = block.by_movie
-        for stack in busy_stacks:
-            newcomers = stack.owners[slots[stack.owners] < 0]
-            slots[newcomers] = slots.max() + 1 + np.arange(len(newcomers))
+        single_cells, busy_stacks = block.by_movie(layout.is_busy)
         for model, objective in enumerate(objectives):
             users = block.solve_users(movies.value[model], objective)
             if objective.implicit:
@@ -51,33 +57,30 @@ def contribute(
             rank, widened = objective.rank, widen(users, _side_count(objective))
             for stack in busy_stacks:
                 systems = normal_systems(stack.design_rows(widened, rank), rank)
-                sums[model][slots[stack.owners]] += pack(systems)
+                sums[model][busy.searchsorted(stack.owners)] += pack(systems)
             rows = single_cells.design_rows(widened, rank)
             yield _addressed(model, ROWS, single_cells.owners, rows, bounds)
-    summed = np.flatnonzero(slots >= 0)
     for model, objective in enumerate(objectives):
-        yield _addressed(model, SUMS, summed, sums[model][slots[summed]], bounds)
+        yield _addressed(model, SUMS, busy, sums[model], bounds)
         if objective.implicit:
             copies = np.tile(user_grams[model].ravel(), (len(bounds) - 1, 1))
             yield _addressed(model, USER_GRAM, bounds[:-1], copies, bounds)
 
 
 def solve_movies(
-    batches: Batches, objectives: Sequence[Objective], weights: np.ndarray, bounds: np.ndarray
+    batches: Batches, objectives: Sequence[Objective], layout: MovieLayout
 ) -> Iterator[pa.RecordBatch]:
-    """Add up the contributions to a shard of movies batch by batch, then solve the movies."""
+    """Add up the contributions to a shard of movies as they arrive, then solve the movies."""
     shards: dict[tuple[int, int], _MovieShard] = {}
     for batch in batches:
-        arrived = defaultdict(list)
         for shard, model, kind, movies, numbers in zip(*batch.columns):
-            movies = np.frombuffer(movies.as_buffer(), dtype=np.int64)
-            numbers = np.frombuffer(numbers.as_buffer()).reshape(len(movies), -1)
-            arrived[shard.as_py(), model.as_py(), kind.as_py()].append((movies, numbers))
-        for (shard, model, kind), parts in arrived.items():
+            shard, model = shard.as_py(), model.as_py()
             if (shard, model) not in shards:
-                own_weights = weights[bounds[shard] : bounds[shard + 1]]
-                shards[shard, model] = _MovieShard(objectives[model], own_weights)
-            shards[shard, model].add(kind, parts)
+                weights = layout.weights[layout.bounds[shard] : layout.bounds[shard + 1]]
+                shards[shard, model] = _MovieShard(objectives[model], weights)
+            movies = np.frombuffer(movies.as_py(), dtype=np.int64)
+            numbers = np.frombuffer(numbers.as_buffer()).reshape(len(movies), -1)
+            shards[shard, model].add(kind.as_py(), movies, numbers)
     for (shard, model), equations in shards.items():
         solution = {name: [array.tobytes()] for name, array in equations.solve().items()}
         yield pa.record_batch({"shard": [shard], "model": [model], **solution})
@@ -117,17 +120,22 @@ class _MovieShard:
         self._ridges = objective.ridges(weights)
         self._sums = np.zeros((len(weights), _sum_count(objective)))
         self._user_gram = np.zeros((objective.rank, objective.rank))
+        self._waiting, self._waiting_rows = [], 0
 
-    def add(self, kind: str, parts: list[tuple[np.ndarray, np.ndarray]]) -> None:
+    def add(self, kind: str, movies: np.ndarray, numbers: np.ndarray) -> None:
         if kind == ROWS:
-            self._add_rows(*map(np.concatenate, zip(*parts)))
+            self._waiting.append((movies, numbers.copy()))
+            self._waiting_rows += len(movies)
+            if self._waiting_rows >= ROWS_WORTH_SUMMING:
+                self._sum_rows()
         elif kind == SUMS:
-            for movies, sums in parts:
-                self._sums[movies] += sums
+            self._sums[movies] += numbers
         else:
-            self._user_gram += sum(gram for _, gram in parts).reshape(self._user_gram.shape)
+            self._user_gram += numbers.reshape(self._user_gram.shape)
 
-    def _add_rows(self, movies: np.ndarray, rows: np.ndarray) -> None:
+    def _sum_rows(self) -> None:
+        movies, rows = map(np.concatenate, zip(*self._waiting))
+        self._waiting, self._waiting_rows = [], 0
         order = movies.argsort()
         present, starts, sizes = np.unique(movies[order], return_index=True, return_counts=True)
         for runs, cells in stacks(starts, sizes):
@@ -137,6 +145,8 @@ class _MovieShard:
 
     def solve(self) -> dict[str, np.ndarray]:
         """The vectors, and from the same equations this shard's part of the `ScoreSums`."""
+        if self._waiting:
+            self._sum_rows()
         vectors = np.empty((len(self._sums), self._rank))
         score_sums = np.zeros(1 + self._sides)
         for first in range(0, len(vectors), SYSTEMS_PER_STACK):

@@ -12,7 +12,8 @@ def with_titles(rows: DataFrame, movies: DataFrame) -> DataFrame:
     """Put `title` after `movie_id`. It is null for a movie that is not in the catalogue."""
     columns = list(rows.columns)
     columns.insert(columns.index("movie_id") + 1, "title")
-    return lookup(rows, movies.select("movie_id", "title"), "movie_id", "left").select(*columns)
+    titles = movies.select("movie_id", "title")
+    return lookup(rows, titles, "movie_id", "left", costly_facts=True).select(*columns)
 
 
 def movie_genres(movies: DataFrame) -> DataFrame:

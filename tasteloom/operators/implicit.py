@@ -15,7 +15,7 @@ from tasteloom.functions.draws import uniform_vector
 from tasteloom.model import FactorModel
 from tasteloom.operators.als import least_squares, open_trainer
 from tasteloom.operators.als.least_squares import stored_or_zero
-from tasteloom.operators.als.trainer import Objective, ScoreSums, Trainer
+from tasteloom.operators.als.trainer import Fit, Objective, ScoreSums, Trainer
 from tasteloom.operators.explicit import Keep
 from tasteloom.operators.matrix import CONFIDENCE_PER_STAR, PAIR, preference_confidence
 from tasteloom.sources.storage import materialize, small_frame, spool
@@ -94,7 +94,7 @@ class Training:
 
     def model(self) -> FactorModel:
         """The vectors after the latest `advance`."""
-        return self._trainer.model(self._fit)
+        return _model(self._trainer, self._fit)
 
     def _record(self, sums: ScoreSums) -> None:
         self.history.append(self._preferred.losses(sums, self._reg))
@@ -148,7 +148,7 @@ def fit(
     with open_trainer(cells, rank) as trainer:
         start = random_start(trainer.user_ids, trainer.movie_ids, rank, seed)
         (trained,) = trainer.train([Objective(rank, reg, implicit=True)], start.movies, sweeps)
-        return keep(trainer.model(trained))
+        return keep(_model(trainer, trained))
 
 
 def update_users(cells: DataFrame, stored: FactorModel, reg: float = REG) -> DataFrame:
@@ -180,3 +180,7 @@ def loss_history(spark: SparkSession, history: list[Losses]) -> DataFrame:
     """The losses of a run, one row per step."""
     steps = [(step, *losses) for step, losses in enumerate(history)]
     return small_frame(spark, steps, f"step INT, {LOSS_SCHEMA}")
+
+
+def _model(trainer: Trainer, trained: Fit) -> FactorModel:
+    return trainer.model(trained).map(lambda vectors: vectors.drop("weight"))

@@ -6,6 +6,7 @@ from pyspark.sql.types import ArrayType, BinaryType, StringType, StructField
 
 from tasteloom.operators.skew import hot_keys
 from tasteloom.session import broadcast_limit
+from tasteloom.sources.storage import spool
 
 ROW_OVERHEAD_BYTES = 16
 
@@ -18,17 +19,26 @@ def fits_broadcast(table: DataFrame) -> bool:
 
 
 def lookup(
-    facts: DataFrame, table: DataFrame, key: str, how: str = "inner", load: str | None = None
+    facts: DataFrame,
+    table: DataFrame,
+    key: str,
+    how: str = "inner",
+    load: str | None = None,
+    costly_facts: bool = False,
 ) -> DataFrame:
     """Join `facts` to `table` by an inner, left, semi or anti join that no hot key can stall.
 
     A table that is measured to be small is broadcast. Otherwise the rows of each hot key are
     salted over as many tasks as their share of the work deserves. That is their share of the
     facts, unless `load` names a column of the table that tells how many facts each row meets.
-    The table is read twice, so materialize it first if it is costly.
+
+    The table is read twice, so materialize it first if it is costly. Finding hot keys reads
+    the facts twice too, which `costly_facts` makes up for by storing them.
     """
     if fits_broadcast(table):
         return facts.join(F.broadcast(table), key, how)
+    if costly_facts:
+        facts = spool(facts)
     # A stream cannot be probed in advance, but its micro-batches are of bounded size.
     hot = None if facts.isStreaming else hot_keys(table if load else facts, key, load)
     if hot is None:

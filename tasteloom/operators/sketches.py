@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tasteloom.operators.catalogue import genre_users
@@ -15,8 +15,11 @@ from tasteloom.sources.storage import materialize
 # error of 0.8%. Its estimate depends only on the set of values, not on order or repeats.
 LOG2_SKETCH_ENTRIES = 14
 
-# The rank of an estimated quantile is off by at most one part in this many.
-QUANTILE_ACCURACY = 10_000
+# A KLL sketch of this size places a quantile within 0.04% of its rank, 99 times in 100.
+QUANTILE_SKETCH_SIZE = 8192
+
+# The tasks' sketches are merged in this many groups first, so that no task has to merge them all.
+MERGE_GROUPS = 64
 
 
 def dataset_counts(ratings: DataFrame) -> DataFrame:
@@ -29,16 +32,14 @@ def dataset_counts(ratings: DataFrame) -> DataFrame:
         "movie_count": F.col("movie_id"),
         "pair_count": F.xxhash64("user_id", "movie_id"),
     }
-    monthly = (
-        ratings.dropna(subset=["user_id", "movie_id"])
-        .groupBy(F.trunc(F.col("rated_at").cast("date"), "month").alias("month"))
-        .agg(
-            F.count("*").alias("rating_rows"),
-            *(
-                F.theta_sketch_agg(value, LOG2_SKETCH_ENTRIES).alias(name)
-                for name, value in counted.items()
-            ),
-        )
+    month = F.trunc(F.col("rated_at").cast("date"), "month")
+    dated = ratings.dropna(subset=["user_id", "movie_id"]).withColumn("month", month)
+    monthly = _in_merge_groups(dated, "month").agg(
+        F.count("*").alias("rating_rows"),
+        *(
+            F.theta_sketch_agg(value, LOG2_SKETCH_ENTRIES).alias(name)
+            for name, value in counted.items()
+        ),
     )
     periods = F.array_compact(F.array(F.date_format("month", "yyyy-MM"), F.lit("all")))
     # An empty row for 'all' keeps that period in the result when there are no ratings.
@@ -63,9 +64,10 @@ def genre_audience_overlap(movies: DataFrame, ratings: DataFrame) -> DataFrame:
     Each audience shrinks to one sketch first, so only sketches are paired, never users.
     """
     audiences = materialize(
-        genre_users(movies, ratings)
-        .groupBy("genre")
+        _in_merge_groups(genre_users(movies, ratings), "genre")
         .agg(F.theta_sketch_agg("user_id", LOG2_SKETCH_ENTRIES).alias("audience"))
+        .groupBy("genre")
+        .agg(F.theta_union_agg("audience", LOG2_SKETCH_ENTRIES).alias("audience"))
     )
     numbered = with_position(audiences, ["genre"], "number")
     earlier = numbered.toDF("genre_a", "audience_a", "number")
@@ -80,14 +82,21 @@ def genre_audience_overlap(movies: DataFrame, ratings: DataFrame) -> DataFrame:
 def error_quantiles(scored: DataFrame, percent_levels: Sequence[int]) -> DataFrame:
     """Estimated quantiles of the absolute difference between rating and score."""
     error = F.abs(F.col("rating") - F.col("score"))
-    shares = [level / 100 for level in percent_levels]
-    summary = scored.agg(
-        F.count("*").alias("scored_rows"),
-        F.percentile_approx(error, shares, QUANTILE_ACCURACY).alias("errors"),
+    parts = _in_merge_groups(scored).agg(
+        F.count("*").alias("rows"),
+        F.kll_sketch_agg_double(error, QUANTILE_SKETCH_SIZE).alias("sketch"),
+    )
+    merged = parts.agg(
+        F.zeroifnull(F.sum("rows")).alias("scored_rows"),
+        F.kll_merge_agg_double("sketch", QUANTILE_SKETCH_SIZE).alias("sketch"),
     )
+    shares = F.lit([level / 100 for level in percent_levels])
+    quantile = F.get(F.kll_sketch_get_quantile_double("sketch", shares), "index")
     levels = F.posexplode(F.lit(list(percent_levels))).alias("index", "percent_level")
-    return summary.select("*", levels).select(
-        "percent_level", "scored_rows", F.get("errors", "index").alias("abs_error")
+    return merged.select("*", levels).select(
+        "percent_level",
+        "scored_rows",
+        F.when(F.col("scored_rows") > 0, quantile).alias("abs_error"),
     )
 
 
@@ -96,3 +105,7 @@ def most_rated_movies(ratings: DataFrame, min_share: float) -> DataFrame:
     counters = int(8 / min_share)
     frequent = heavy_hitters(ratings, "movie_id", counters)
     return frequent.where(F.col("share") >= min_share - 1 / counters).drop("share")
+
+
+def _in_merge_groups(rows: DataFrame, *keys: str) -> GroupedData:
+    return rows.withColumn("_group", F.spark_partition_id() % MERGE_GROUPS).groupBy("_group", *keys)

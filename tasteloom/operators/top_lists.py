@@ -1,7 +1,8 @@
 """The best movies for each vector and the best users for each movie. Ties go to the smaller id."""
 
 from collections.abc import Callable, Iterable, Iterator
-from functools import partial
+from functools import partial, reduce
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +19,9 @@ from tasteloom.operators.tiles import MovieScan, Vectors, slot
 # The approximate search checks its shortlist against this many exactly served users at a time.
 PILOT_USERS = 200
 
+SETS_PER_CHUNK = 16
+LARGE_SET = 100
+
 NOTHING_BANNED = (np.empty(0, dtype=np.intp), np.empty(0, dtype=np.intp))
 
 
@@ -144,24 +148,30 @@ def _shortlisted_lists(
 def _set_lists(
     batches: Iterable[pa.RecordBatch], movies: Vectors, key: str, count: int, decimals: int
 ) -> Iterator[pa.RecordBatch]:
-    def best_scores(batch: pa.RecordBatch, row: int) -> np.ndarray:
-        members = as_matrix(batch["features"][row : row + 1], movies.rank)
-        is_open = np.ones(len(movies.ids), dtype=bool)
-        is_open[movies.locate(batch["excluded"][row : row + 1])[1]] = False
-        scores = np.full((1, len(movies.ids)), -np.inf)
-        if is_open.any():
-            # Skipping the members pays only when they are many, as for a match-all fragment.
-            columns = slice(None) if is_open.mean() > 0.9 else is_open
-            for _, chunk in score_chunks(members, movies.matrix[columns]):
-                scores[0, columns] = np.maximum(scores[0, columns], chunk.max(axis=0))
-        return scores
-
     for batch in batches:
-        chunks = ((row, best_scores(batch, row)) for row in range(len(batch)))
+        sets = batched(zip(batch["features"], batch["excluded"]), SETS_PER_CHUNK)
+        chunks = (
+            (number * SETS_PER_CHUNK, np.array([_best_member_scores(*one, movies) for one in some]))
+            for number, some in enumerate(sets)
+        )
         picks = best_entries(chunks, count, _banned(batch, movies), decimals)
         yield _list_rows(batch, key, movies, picks)
 
 
+def _best_member_scores(
+    members: pa.ListScalar, excluded: pa.ListScalar, movies: Vectors
+) -> np.ndarray:
+    """Each movie's best score with any member. A large set does not score what it excludes."""
+    vectors = members.values.to_numpy().reshape(-1, movies.rank)
+    is_large = excluded.is_valid and len(vectors) > LARGE_SET
+    columns = ~np.isin(movies.ids, excluded.values) if is_large else slice(None)
+    scores = np.full(len(movies.ids), -np.inf)
+    if len(candidates := movies.matrix[columns]):
+        peaks = (chunk.max(axis=0) for _, chunk in score_chunks(vectors, candidates))
+        scores[columns] = reduce(np.maximum, peaks)
+    return scores
+
+
 def _leading_users(
     batches: Iterable[pa.RecordBatch], movies: Vectors, count: int
 ) -> Iterator[pa.RecordBatch]:

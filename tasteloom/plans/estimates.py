@@ -31,7 +31,7 @@ def approx_error_quantiles(
     percent_levels: Sequence[int] = (25, 50, 75, 90, 99),
     model_dir: str | None = None,
 ) -> DataFrame:
-    """Estimate the quartiles and the tail of the model's absolute error, to 0.01% of rank."""
+    """Estimate the quartiles and the tail of the model's absolute error, to 0.1% of rank."""
     scored = score_rated_pairs(spark, data_dir, model_dir=model_dir)
     return sketches.error_quantiles(scored, percent_levels)
 

@@ -1,6 +1,6 @@
 """The results of the evaluation jobs, stated in DuckDB SQL row by row and pair by pair."""
 
-from tasteloom.plans.shared_sql import SCORED
+from tasteloom.plans.shared_sql import SCORED, top_ten
 
 _SUBMITTED = """
 submitted AS (
@@ -105,19 +105,18 @@ FROM placed t JOIN placed p ON p.user_id = t.user_id AND p.by_score = t.by_ratin
 WHERE t.by_rating <= 10
 """
 
-TOP_TEN_PRECISION_RECALL = """
+TOP_TEN_PRECISION_RECALL = f"""
 WITH liked AS (
     SELECT DISTINCT user_id, movie_id
     FROM ratings SEMI JOIN user_factors USING (user_id) SEMI JOIN movie_factors USING (movie_id)
     WHERE rating > 0
 ),
-listed AS (
-    SELECT user_id, movie_id, true AS is_listed FROM user_factors u, movie_factors m
-    QUALIFY row_number() OVER (
-        PARTITION BY user_id ORDER BY list_dot_product(u.features, m.features) DESC, movie_id
-    ) <= 10
-)
-SELECT user_id, count(*) AS preferred, count(is_listed) AS hits, hits / 10 AS precision_at_10,
+all_scores AS NOT MATERIALIZED (
+    SELECT user_id, movie_id, list_dot_product(u.features, m.features) AS score
+    FROM user_factors u, movie_factors m
+),
+listed AS ({top_ten("all_scores", "user_id", "score", "movie_id")})
+SELECT user_id, count(*) AS preferred, count(place) AS hits, hits / 10 AS precision_at_10,
        hits / preferred AS recall_at_10
 FROM liked LEFT JOIN listed USING (user_id, movie_id) GROUP BY user_id
 """

@@ -1,9 +1,9 @@
 """The lists that come from a stored model, stated in DuckDB SQL by scoring every pair."""
 
-from tasteloom.plans.shared_sql import FAVOURITES, KNOWN_USER_LISTS, OFFERED
+from tasteloom.plans.shared_sql import FAVOURITES, KNOWN_USER_LISTS, OFFERED, top_ten
 
 _UNRATED_SCORES = f"""{OFFERED},
-unrated_scores AS (
+unrated_scores AS NOT MATERIALIZED (
     SELECT * FROM (
         SELECT user_id, movie_id, list_dot_product(u.features, m.features) AS score
         FROM user_factors u, offered m
@@ -11,10 +11,7 @@ unrated_scores AS (
 )"""
 
 _USER_LISTS = f"""{_UNRATED_SCORES},
-user_lists AS (
-    SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY score DESC, movie_id) AS place
-    FROM unrated_scores QUALIFY place <= 10
-)"""
+user_lists AS ({top_ten("unrated_scores", "user_id", "score", "movie_id")})"""
 
 _DIRECTED = f"""{OFFERED},
 directed AS (FROM offered WHERE list_dot_product(features, features) > 0)"""
@@ -38,13 +35,13 @@ GROUP BY ALL
 
 RECOMMEND_KNOWN_USERS = f"""
 WITH {KNOWN_USER_LISTS}
-SELECT request_id, place::INT AS place, user_id, movie_id, title, score
+SELECT request_id, place, user_id, movie_id, title, score
 FROM known_user_lists JOIN movies USING (movie_id)
 """
 
 RECOMMEND_ALL_USERS = f"""
 WITH {_USER_LISTS}
-SELECT user_id, place::INT AS place, movie_id, title, score
+SELECT user_id, place, movie_id, title, score
 FROM user_lists JOIN movies USING (movie_id)
 """
 
@@ -57,27 +54,20 @@ FROM movies LEFT JOIN user_lists USING (movie_id) GROUP BY movie_id
 
 AUDIENCE_PER_MOVIE = f"""
 WITH {_UNRATED_SCORES}
-SELECT movie_id, place::INT AS place, user_id, score
-FROM (
-    SELECT *, row_number() OVER (PARTITION BY movie_id ORDER BY score DESC, user_id) AS place
-    FROM unrated_scores QUALIFY place <= 10
-)
+SELECT movie_id, place, user_id, score
+FROM ({top_ten("unrated_scores", "movie_id", "score", "user_id")})
 """
 
 SIMILAR_MOVIES = f"""
 WITH {_DIRECTED},
-nearest AS (
+cosines AS NOT MATERIALIZED (
     SELECT a.movie_id, b.movie_id AS other_id,
-           list_cosine_similarity(a.features, b.features) AS similarity,
-           row_number() OVER (
-               PARTITION BY a.movie_id ORDER BY round(similarity, 9) DESC, other_id
-           ) AS place
+           list_cosine_similarity(a.features, b.features) AS similarity
     FROM directed a JOIN directed b ON a.movie_id <> b.movie_id
-    QUALIFY place <= 10
 )
-SELECT n.movie_id, place::INT AS place, other_id AS similar_movie_id, title AS similar_title,
-       similarity
-FROM nearest n JOIN movies m ON m.movie_id = n.other_id
+SELECT n.movie_id, place, other_id AS similar_movie_id, title AS similar_title, similarity
+FROM ({top_ten("cosines", "movie_id", "round(similarity, 9)", "other_id")}) n
+JOIN movies m ON m.movie_id = n.other_id
 """
 
 SIMILAR_TO_FAVOURITES = f"""
@@ -86,13 +76,9 @@ closeness AS (
     SELECT request_id, b.movie_id, max(list_cosine_similarity(a.features, b.features)) AS similarity
     FROM favourites JOIN directed a USING (movie_id), directed b
     GROUP BY ALL
-)
-SELECT request_id, place::INT AS place, movie_id, title, similarity
-FROM (
-    SELECT *, row_number() OVER (
-        PARTITION BY request_id ORDER BY round(similarity, 9) DESC, movie_id
-    ) AS place
-    FROM closeness ANTI JOIN favourites USING (request_id, movie_id)
-    QUALIFY place <= 10
-) JOIN movies USING (movie_id)
+),
+others AS (FROM closeness ANTI JOIN favourites USING (request_id, movie_id))
+SELECT request_id, place, movie_id, title, similarity
+FROM ({top_ten("others", "request_id", "round(similarity, 9)", "movie_id")})
+JOIN movies USING (movie_id)
 """

@@ -1,5 +1,19 @@
 """Common table expressions that the DuckDB statements of several jobs begin with."""
 
+
+def top_ten(source: str, key: str, level: str, tiebreak: str) -> str:
+    """A query for each key's ten rows of highest `level`, numbered in `place`.
+
+    Finding the tenth-highest level first spares DuckDB from sorting all rows.
+    """
+    return f"""
+    SELECT *, (row_number() OVER (PARTITION BY {key} ORDER BY {level} DESC, {tiebreak}))::INT place
+    FROM {source}
+    JOIN (SELECT {key}, max({level}, 10)[-1] AS tenth FROM {source} GROUP BY ALL) USING ({key})
+    WHERE {level} >= tenth QUALIFY place <= 10
+"""
+
+
 TRIPLES = """
 triples AS (
     SELECT user_id, movie_id, rating FROM ratings
@@ -26,14 +40,13 @@ favourites AS (
 )"""
 
 KNOWN_USER_LISTS = f"""{FAVOURITES}, {OFFERED},
-known_user_lists AS (
-    SELECT *, row_number() OVER (PARTITION BY request_id ORDER BY score DESC, movie_id) AS place
+candidate_scores AS (
     FROM (
         SELECT request_id, user_id, movie_id, list_dot_product(u.features, m.features) AS score
         FROM askers JOIN user_factors u USING (user_id), offered m
     ) ANTI JOIN favourites USING (request_id, movie_id)
-    QUALIFY place <= 10
-)"""
+),
+known_user_lists AS ({top_ten("candidate_scores", "request_id", "score", "movie_id")})"""
 
 ACCEPTED_RATINGS = r"""
 rating_fields AS (

@@ -16,17 +16,19 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The session's folder under `spark.checkpoint.dir`, which every executor can reach.
+    """The folder that `spark.checkpoint.dir` names, which every executor can reach.
 
     Only a session on a single machine may leave the setting out; it gets a temporary folder.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get(SHARED_FOLDER_SETTING, None)
-        if folder is None and not context.master.startswith("local"):
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    if folder is None:
+        if not context.master.startswith("local"):
             raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="tasteloom-"))
-    return context.getCheckpointDir()
+        folder = tempfile.mkdtemp(prefix="tasteloom-")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
+    return folder
 
 
 def output_folder(spark: SparkSession, chosen: str | None = None) -> str:

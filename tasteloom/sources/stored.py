@@ -20,6 +20,7 @@ from tasteloom.session import concurrently
 from tasteloom.sources.storage import Files
 
 MARKER = "_COMMITTED"
+MOST_CHANGES = 250
 VERSION_NAME = re.compile(r"(\d{10})-(snapshot|changes)-[0-9a-f]{8}")
 
 
@@ -113,7 +114,7 @@ class StoredTable:
         """Store `rows`, one per key, over any present rows with their keys.
 
         Only these rows are written. The table is rewritten once the changes outweigh the
-        snapshot, which keeps the total work in proportion to the rows received.
+        snapshot, or become too many to list quickly.
         """
         if not self.keys:
             raise ValueError("a table needs keys to be upserted into")
@@ -123,7 +124,7 @@ class StoredTable:
         with self.versions.commit(is_snapshot=False, note={"keys": self.keys}) as version:
             rows.withColumn("_version", F.lit(version.number)).write.parquet(version.path)
         snapshot, *changes = (self.versions.files.size(v.path) for v in self.versions.current())
-        if sum(changes) > snapshot:
+        if sum(changes) > snapshot or len(changes) > MOST_CHANGES:
             self.replace(self.read())
 
 

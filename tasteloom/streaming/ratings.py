@@ -113,7 +113,8 @@ def stream_user_vectors(
     sums = normal_sums(lookup(cells, model.movies, "movie_id"), "user_id", model.rank)
 
     def solve(changed: DataFrame) -> DataFrame:
-        return explicit.with_row_counts(solve_sums(changed, Objective(model.rank, explicit.REG)))
+        objective = Objective(model.rank, explicit.REG)
+        return explicit.with_row_counts(solve_sums(changed, objective, model.movies))
 
     table = StoredTable(spark, f"{output_folder(spark, output_dir)}/user_vectors", ["user_id"])
     return run_feeds(Feed(sums, table, solve, large_state=True), interval=interval)

@@ -4,7 +4,8 @@ import io
 import itertools
 import math
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 from unittest.mock import patch
@@ -105,6 +106,14 @@ def without_broadcasts(spark: SparkSession, limit: int = 800) -> Iterator[None]:
         yield
 
 
+@contextmanager
+def started_together(check: Callable, cases: Iterable) -> Iterator[dict[object, Future]]:
+    """Run a check on several cases at a time, since small Spark jobs mostly wait."""
+    with ThreadPoolExecutor(4) as pool:
+        yield {case: pool.submit(check, case) for case in cases}
+        pool.shutdown(cancel_futures=True)
+
+
 class Stop(Exception):
     """Stands for a job being killed."""
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tasteloom.functions.draws import uniform_vector
 from tasteloom.operators import explicit, splits
-from tasteloom.operators.als import blocks, open_trainer
+from tasteloom.operators.als import blocks, by_broadcast, open_trainer
 from tasteloom.operators.als.by_broadcast import BroadcastTrainer
 from tasteloom.operators.als.by_join import JoinTrainer
 from tasteloom.operators.als.trainer import Objective
@@ -57,7 +57,7 @@ def test_both_trainers_equal_dense_sweeps(spark, odd_dir, kind):
 
 def test_fit_does_not_depend_on_how_tasks_cut_their_rows(spark, odd_dir, monkeypatch):
     monkeypatch.setattr(blocks, "CELLS_PER_BLOCK", 30)
-    monkeypatch.setattr(blocks, "FEW_CELLS", 1)
+    monkeypatch.setattr(by_broadcast, "FEW_CELLS", 1)
     triples = read_triples(spark, odd_dir)
     with session_setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", 2):
         model = explicit.fit(triples.repartition(7), rank=3, sweeps=2)

@@ -16,7 +16,7 @@ from tasteloom.plans import (
     recommendations,
     recommendations_sql,
 )
-from tests.support import assert_matches_sql, without_broadcasts
+from tests.support import assert_matches_sql, started_together, without_broadcasts
 
 STATEMENTS = {
     ingestion.parse_rating_triples: ingestion_sql.PARSE_RATING_TRIPLES,
@@ -83,14 +83,32 @@ JOBS_THAT_BROADCAST = [
 ]
 
 
-@pytest.mark.parametrize("job", STATEMENTS)
-@pytest.mark.parametrize("tables", ["odd_dir", "small_dir", "empty_dir"])
-def test_job_matches_its_sql(spark, request, job, tables):
-    data_dir = request.getfixturevalue(tables)
-    assert_matches_sql(job(spark, data_dir), data_dir, STATEMENTS[job])
+def comparisons_of(spark, data_dir, jobs):
+    def compare(job):
+        assert_matches_sql(job(spark, data_dir), data_dir, STATEMENTS[job])
 
+    return started_together(compare, jobs)
 
-@pytest.mark.parametrize("job", JOBS_THAT_BROADCAST)
-def test_result_is_the_same_when_tables_are_too_large_to_broadcast(spark, odd_dir, job):
-    with without_broadcasts(spark):
-        assert_matches_sql(job(spark, odd_dir), odd_dir, STATEMENTS[job])
+
+@pytest.fixture(scope="class", params=["odd_dir", "small_dir", "empty_dir"])
+def comparisons(spark, request):
+    with comparisons_of(spark, request.getfixturevalue(request.param), STATEMENTS) as running:
+        yield running
+
+
+@pytest.fixture(scope="class")
+def shuffling_comparisons(spark, odd_dir):
+    with without_broadcasts(spark), comparisons_of(spark, odd_dir, JOBS_THAT_BROADCAST) as running:
+        yield running
+
+
+class TestWithDefaultSettings:
+    @pytest.mark.parametrize("job", STATEMENTS)
+    def test_job_matches_its_sql(self, comparisons, job):
+        comparisons[job].result()
+
+
+class TestWithTablesTooLargeToBroadcast:
+    @pytest.mark.parametrize("job", JOBS_THAT_BROADCAST)
+    def test_job_matches_its_sql(self, shuffling_comparisons, job):
+        shuffling_comparisons[job].result()

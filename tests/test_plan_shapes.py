@@ -1,5 +1,6 @@
-"""The plans read no more than they need, and shuffle no more often or less evenly."""
+"""Plans return the right columns, read only what they need, and shuffle seldom and evenly."""
 
+import inspect
 import re
 
 import pytest
@@ -7,9 +8,50 @@ from pyspark.sql import functions as F
 
 from tasteloom.operators import matrix, ranking_quality
 from tasteloom.operators.skew import condense_hot_users, hot_keys
-from tasteloom.plans import evaluation, exploration
+from tasteloom.plans import (
+    estimates,
+    evaluation,
+    explicit_training,
+    exploration,
+    implicit_training,
+    preparation,
+    recommendations,
+)
 from tasteloom.sources.models import load_model
-from tests.support import assert_plan_scales, assert_same_rows, plan_of, rows_of
+from tests.support import assert_plan_scales, assert_same_rows, plan_of, rows_of, started_together
+
+FEATURES = "features:array<double>"
+PAIR = "user_id:bigint movie_id:bigint"
+TITLED_LIST = "place:int movie_id:bigint title:string score:double"
+
+COLUMNS = {
+    preparation.split_ratings: f"{PAIR} rating:double split_name:string",
+    preparation.holdout_cold_start: (
+        f"{PAIR} split_name:string user_train_rows:bigint movie_train_rows:bigint scorable:boolean"
+    ),
+    explicit_training.explicit_fit: f"side:string id:bigint rating_rows:bigint {FEATURES}",
+    explicit_training.explicit_warm_refit: f"side:string id:bigint {FEATURES}",
+    explicit_training.refresh_user_factors: (
+        f"user_id:bigint rating_rows:bigint {FEATURES} outcome:string"
+    ),
+    explicit_training.explicit_test_evaluation: (
+        f"split_name:string {PAIR} rating:double score:double split_rmse:double split_ndcg:double"
+    ),
+    implicit_training.implicit_fit: f"side:string id:bigint {FEATURES}",
+    implicit_training.implicit_start_factors: f"side:string id:bigint {FEATURES}",
+    implicit_training.implicit_user_update: f"user_id:bigint {FEATURES}",
+    implicit_training.implicit_movie_update: f"movie_id:bigint {FEATURES}",
+    implicit_training.implicit_holdout_ranking: (
+        f"{PAIR} split_name:string score:double percentile_rank:double"
+    ),
+    recommendations.recommend_new_users: f"request_id:bigint {TITLED_LIST}",
+    recommendations.recommend_new_users_without_refit: f"request_id:bigint {TITLED_LIST}",
+    estimates.approx_most_rated_movies: "movie_id:bigint title:string estimated_rows:bigint",
+    estimates.approx_recommend_all_users: "user_id:bigint place:int movie_id:bigint score:double",
+    estimates.approx_similar_users: (
+        "user_id:bigint place:int similar_user_id:bigint similarity:double"
+    ),
+}
 
 
 @pytest.fixture
@@ -25,6 +67,23 @@ def lopsided(even):
     return even.withColumn("user_id", F.expr("IF(user_id % 3 = 0, 0, user_id)"))
 
 
+@pytest.fixture(scope="module")
+def results(spark, odd_dir):
+    def run_briefly(job):
+        options = {"sweeps": 1} if "sweeps" in inspect.signature(job).parameters else {}
+        return job(spark, odd_dir, **options)
+
+    with started_together(run_briefly, COLUMNS) as running:
+        yield running
+
+
+@pytest.mark.parametrize("job", COLUMNS)
+def test_jobs_without_sql_return_their_stated_columns(results, job):
+    result = results[job].result()
+    assert " ".join(f"{name}:{kind}" for name, kind in result.dtypes) == COLUMNS[job]
+    assert_plan_scales(result)
+
+
 def test_filters_and_columns_reach_the_scan(spark, odd_dir):
     assert "PushedFilters: [IsNull(rating)]" in plan_of(exploration.null_ratings(spark, odd_dir))
     assert "struct<movie_id:bigint>" in plan_of(exploration.unrated_movies(spark, odd_dir))
