@@ -15,7 +15,7 @@ from contextlib import closing, contextmanager
 from pyspark.sql import DataFrame
 
 from tasteloom.operators.als.by_broadcast import BroadcastTrainer, most_movies
-from tasteloom.operators.als.by_join import JoinTrainer
+from tasteloom.operators.als.by_join import IdleTrainer, JoinTrainer
 from tasteloom.operators.als.trainer import Trainer
 from tasteloom.sources.storage import materialize
 
@@ -31,7 +31,10 @@ def open_trainer(
     that are never trained on, but that fits can be tested on.
     """
     movie_ids = materialize(cells.select("movie_id").distinct())
-    are_few = 0 < movie_ids.count() <= most_movies(cells.sparkSession, [rank])
-    kind = BroadcastTrainer if are_few else JoinTrainer
+    movie_count = movie_ids.count()
+    if movie_count > most_movies(cells.sparkSession, [rank]):
+        kind = JoinTrainer
+    else:
+        kind = BroadcastTrainer if movie_count else IdleTrainer
     with closing(kind(cells, movie_ids, held_out)) as trainer:
         yield trainer

@@ -2,7 +2,9 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,9 +33,8 @@ class JoinTrainer(Trainer):
         return [[objective] for objective in objectives]
 
     def begin(self, objectives: Sequence[Objective], movies: DataFrame) -> list[TableFit]:
-        start = spool(movies)
         return [
-            TableFit(goal, start.withColumn("features", F.slice("features", 1, goal.rank)))
+            TableFit(goal, movies.withColumn("features", F.slice("features", 1, goal.rank)))
             for goal in objectives
         ]
 
@@ -57,3 +58,22 @@ class JoinTrainer(Trainer):
 
     def close(self) -> None:
         self.cells.unpersist()
+
+
+class IdleTrainer(JoinTrainer):
+    """Without any cells, every sweep gives the empty model and needs no job."""
+
+    def sweep(self, fits: Sequence[TableFit]) -> list[TableFit]:
+        return [TableFit(fit.objective, self._empty.movies, self._empty.users) for fit in fits]
+
+    def score_sums(self, fit: TableFit) -> ScoreSums:
+        no_gram = np.zeros((fit.objective.rank, fit.objective.rank))
+        return ScoreSums(no_gram, no_gram, 0.0, 0.0, 0.0)
+
+    def held_out_errors(self, fits: Sequence[TableFit]) -> list[HeldOutError]:
+        return [HeldOutError(0, None)] * len(fits)
+
+    @cached_property
+    def _empty(self) -> FactorModel:
+        empty = FactorModel.empty(self.cells.sparkSession)
+        return empty.map(lambda side: side.selectExpr(side.columns[0], "0D AS weight", "features"))

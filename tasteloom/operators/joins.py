@@ -18,6 +18,12 @@ def fits_broadcast(table: DataFrame) -> bool:
     return (total or 0) <= broadcast_limit(table.sparkSession)
 
 
+def narrowed(table: DataFrame, keys: DataFrame) -> DataFrame:
+    """A large table cut down to the given keys if they are few, which spares it a shuffle."""
+    is_few = fits_broadcast(keys)
+    return table.join(F.broadcast(keys), keys.columns, "left_semi") if is_few else table
+
+
 def lookup(
     facts: DataFrame,
     table: DataFrame,
@@ -32,18 +38,22 @@ def lookup(
     salted over as many tasks as their share of the work deserves. That is their share of the
     facts, unless `load` names a column of the table that tells how many facts each row meets.
 
-    The table is read twice, so materialize it first if it is costly. Finding hot keys reads
-    the facts twice too, which `costly_facts` makes up for by storing them.
+    The table is read twice, so materialize it first if it is costly. Planning a shuffle also
+    reads the facts' keys, which `costly_facts` makes up for by storing the facts.
     """
     if fits_broadcast(table):
         return facts.join(F.broadcast(table), key, how)
+    if facts.isStreaming:
+        # A stream cannot be probed in advance, but its micro-batches are of bounded size.
+        return facts.join(table, key, how)
     if costly_facts:
         facts = spool(facts)
-    # A stream cannot be probed in advance, but its micro-batches are of bounded size.
-    hot = None if facts.isStreaming else hot_keys(table if load else facts, key, load)
-    if hot is None:
-        return facts.join(table, key, how)
+    hot = hot_keys(table if load else facts, key, load)
+    table = narrowed(table, facts.select(key))
+    return facts.join(table, key, how) if hot is None else _salted(facts, table, key, how, hot)
+
 
+def _salted(facts: DataFrame, table: DataFrame, key: str, how: str, hot: DataFrame) -> DataFrame:
     def with_pieces(rows: DataFrame) -> DataFrame:
         is_hot = F.col(key).eqNullSafe(F.col("_hot"))
         return rows.join(hot.withColumnRenamed(key, "_hot"), is_hot, "left").fillna(1, "_pieces")

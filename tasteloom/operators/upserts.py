@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tasteloom.operators.joins import fits_broadcast
+from tasteloom.operators.joins import narrowed
 from tasteloom.operators.matrix import PAIR
 from tasteloom.sources.storage import spool
 
@@ -90,9 +90,7 @@ def _improvements(
 ) -> DataFrame:
     """The offered winners that are new or beat the current row, which is given as `before`."""
     winners = spool(_winners(offered, keys, precedence))
-    if fits_broadcast(winners.select(*keys)):
-        # A delivery is usually small, and then the table is only scanned and never shuffled.
-        current = current.join(F.broadcast(winners.select(*keys)), keys, "left_semi")
+    current = narrowed(current, winners.select(*keys))
     standing = current.select(*keys, F.struct(*current.drop(*keys).columns).alias("before"))
     to_beat = F.struct(*(f"before.{column}" for column in precedence))
     joined = winners.join(standing, keys, "left")

@@ -1,5 +1,7 @@
 """The inputs that many jobs start from."""
 
+from collections.abc import Iterable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tasteloom.model import FactorModel
@@ -7,7 +9,8 @@ from tasteloom.operators.implicit import feedback_cells
 from tasteloom.operators.matrix import CONFIDENCE_PER_STAR, usable_ratings
 from tasteloom.operators.recommend import within_catalogue
 from tasteloom.sources.models import load_model
-from tasteloom.sources.tables import read_table
+from tasteloom.sources.storage import small_frame
+from tasteloom.sources.tables import SCHEMAS, read_table
 
 
 def read_triples(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,3 +29,11 @@ def read_offer(
     """The catalogue, and the stored model narrowed to the movies in it."""
     movies = read_table(spark, data_dir, "movies")
     return movies, within_catalogue(load_model(spark, model_dir or data_dir), movies)
+
+
+def typed_requests(
+    spark: SparkSession, fragments: Sequence[str], user_ids: Iterable[int | None]
+) -> DataFrame:
+    """One request with these title fragments for each user; None stands for a new user."""
+    rows = [(number, user, list(fragments), None) for number, user in enumerate(user_ids, start=1)]
+    return small_frame(spark, rows, SCHEMAS["favourite_requests"])

@@ -1,5 +1,7 @@
 """Jobs that turn a model into ranked lists for requests, users and movies."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tasteloom.model import FactorModel
@@ -9,7 +11,7 @@ from tasteloom.operators.exploration import rows_per_id
 from tasteloom.operators.favourites import askers, fragment_hits, from_new_users, match_favourites
 from tasteloom.operators.matrix import feedback_rows
 from tasteloom.operators.recommend import LIST_LENGTH, NEW_USER_LIST_LENGTH
-from tasteloom.plans.inputs import read_offer, read_triples
+from tasteloom.plans.inputs import read_offer, read_triples, typed_requests
 from tasteloom.sources.models import load_model, model_store
 from tasteloom.sources.storage import output_folder
 from tasteloom.sources.stored import publish
@@ -90,6 +92,33 @@ def recommend_new_users_without_refit(
     return with_titles(lists, movies)
 
 
+def recommend_for_one(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    favourites: Sequence[str] = (),
+    user_id: int | None = None,
+    count: int = LIST_LENGTH,
+    model_dir: str | None = None,
+) -> DataFrame:
+    """List the best titles for one known user, or without `user_id` for somebody new.
+
+    `favourites` are title fragments. They are left out of the list, and a new user's taste is
+    worked out from them.
+    """
+    movies, model = read_offer(spark, data_dir, model_dir)
+    request = typed_requests(spark, favourites, [user_id])
+    named = match_favourites(request, movies)
+    if user_id is not None:
+        lists = recommend.for_known_users(request, named, model, count)
+    elif named.isEmpty():
+        raise ValueError(f"a new user needs a favourite, but no title matches {list(favourites)}")
+    else:
+        triples = read_triples(spark, data_dir)
+        lists = recommend.for_new_users_without_refit(named, triples, model, count)
+    return with_titles(lists, movies).drop("request_id").orderBy("place").limit(count)
+
+
 def recommend_all_users(
     spark: SparkSession,
     data_dir: str,

@@ -58,6 +58,11 @@ def test_the_summary_agrees_with_what_the_run_stored(spark, odd, odd_dir, csv_di
         assert not named & {(row.request_id, row.movie_id) for row in lists}
 
 
+def test_a_run_over_empty_files_reports_no_model(spark, tmp_path):
+    csv_dir = write_csv_files(tmp_path, {layout.table: [] for layout in LAYOUTS}, *LAYOUTS)
+    assert rows_of(run_recommender(spark, csv_dir)) == [(0,) * 6 + (None,) * 4 + (0, 0)]
+
+
 def test_the_command_line_answers_one_persons_favourites(
     spark, csv_dir, tmp_path, monkeypatch, capsys
 ):
@@ -69,6 +74,10 @@ def test_the_command_line_answers_one_persons_favourites(
     assert (summary.best_rank, summary.known_answered, summary.new_answered) == (2, 1, 1)
     assert "validation_rmse" in capsys.readouterr().out
 
+    cli.main(["stored_table", f"{tmp_path}/run/known_user_lists"])
+    printed = capsys.readouterr().out
+    assert "Reel" in printed and "Harbor" not in printed
+
 
 def test_every_job_is_a_described_subcommand():
     described = cli.build_parser().format_help()

@@ -74,9 +74,17 @@ def test_a_table_survives_the_trip_through_csv(spark, odd, tmp_path, layout):
     assert_same_rows(rows_of(result), expected)
 
 
-def test_a_malformed_line_in_a_trusted_file_is_an_error(spark, tmp_path):
-    (tmp_path / "ratings.csv").write_text(f"{RATINGS_CSV.header}\n1,2,good,3\n")
-    with pytest.raises(Exception, match="MALFORMED_RECORD"):
+@pytest.mark.parametrize(
+    ("text", "complaint"),
+    [
+        (f"{RATINGS_CSV.header}\n1,2,good,3\n", "MALFORMED_RECORD"),
+        ("movieId,userId,rating,timestamp\n1,2,3,4\n", "header does not conform"),
+    ],
+    ids=["bad line", "swapped columns"],
+)
+def test_a_fault_in_a_trusted_file_is_an_error(spark, tmp_path, text, complaint):
+    (tmp_path / "ratings.csv").write_text(text)
+    with pytest.raises(Exception, match=complaint):
         read_csv(spark, str(tmp_path), RATINGS_CSV).collect()
 
 

@@ -18,7 +18,7 @@ from tasteloom.sources.storage import small_frame
 from tasteloom.sources.stored import StoredTable
 from tasteloom.sources.tables import SCHEMAS, read_table
 from tests import dense
-from tests.sample_data import write_tables
+from tests.sample_data import HOT_USER, write_tables
 from tests.support import assert_same_rows, assert_same_vectors, rows_of, run_sql, vectors_of
 
 
@@ -124,6 +124,24 @@ def test_new_users_without_refit_match_a_direct_solution(spark, odd, odd_dir, ti
     assert_same_rows(rows_of(jobs.recommend_new_users_without_refit(spark, odd_dir)), expected)
 
 
+@pytest.mark.parametrize(
+    ("user_id", "job"),
+    [(HOT_USER, jobs.recommend_known_users), (None, jobs.recommend_new_users_without_refit)],
+)
+def test_one_person_gets_what_their_request_would_get(spark, odd, odd_dir, user_id, job):
+    request_id, _, fragments, _ = next(r for r in odd["favourite_requests"] if r[1] == user_id)
+    alone = jobs.recommend_for_one(spark, odd_dir, favourites=fragments, user_id=user_id, count=4)
+    among_all = job(spark, odd_dir, count=4).where(F.col("request_id") == request_id)
+    listed = rows_of(alone)
+    assert [place for place, *_ in listed] == [1, 2, 3, 4]
+    assert_same_rows(listed, rows_of(among_all.select(*alone.columns)))
+
+
+def test_somebody_new_whose_favourites_match_nothing_is_told_so(spark, odd_dir):
+    with pytest.raises(ValueError, match="no title matches"):
+        jobs.recommend_for_one(spark, odd_dir, favourites=["no such title"])
+
+
 def test_new_users_get_nothing_without_a_rating_to_go_by(spark, odd, tmp_path):
     data_dir = write_tables(tmp_path, odd | {"ratings": [(1, None, 5.0, None), (1, 2, None, None)]})
     assert jobs.recommend_new_users_without_refit(spark, data_dir).isEmpty()
