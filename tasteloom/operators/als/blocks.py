@@ -66,7 +66,11 @@ def read_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator["UserBlock"]:
 
 
 class Stack(NamedTuple):
-    """Some cells of the users or movies `owners`, and who is on the other side of each."""
+    """The cells of some users or movies, the `owners`, with one padded row of cells for each.
+
+    Of each cell, `others` numbers its other side and `roots` is the square root of its weight.
+    `sides` holds its two right-hand sides: target / root, and 1 / root.
+    """
 
     owners: np.ndarray
     others: np.ndarray
@@ -176,6 +180,7 @@ def _whole_users(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _packed(rows: pa.RecordBatch, movie_ids: np.ndarray) -> pa.RecordBatch:
+    """One block. Rows without a weight are held out, and kept only if they can be scored."""
     cells, tests = rows.filter(rows["weight"].is_valid()), rows.filter(rows["weight"].is_null())
     user_ids, sizes = np.unique(cells["user_id"], return_counts=True)
     movies = movie_ids.searchsorted(cells["movie_id"])

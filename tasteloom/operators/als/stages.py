@@ -17,12 +17,13 @@ from tasteloom.functions.normal_equations import (
     stacks,
     unpack,
 )
-from tasteloom.operators.als.blocks import read_blocks, widen
+from tasteloom.operators.als.blocks import Stack, read_blocks, widen
 from tasteloom.operators.als.trainer import Objective
 
 # What a contribution holds: design rows, their packed sums, or the Gram matrix of the users.
 ROWS, SUMS, USER_GRAM = "rows", "sums", "user_gram"
 
+# A shard lets this many design rows gather before it sums them.
 ROWS_WORTH_SUMMING = 20_000
 
 CONTRIBUTION_SCHEMA = "shard INT, model BIGINT, kind STRING, movies BINARY, numbers BINARY"
@@ -34,7 +35,11 @@ Batches = Iterable[pa.RecordBatch]
 
 
 class MovieLayout(NamedTuple):
-    """Where each shard of movies begins; and of each movie, its weight and if tasks sum for it."""
+    """How a sweep handles the movies, which are numbered in order of id.
+
+    Shard n solves the movies from `bounds[n]` up to `bounds[n + 1]`. `weights` holds each movie's
+    total weight. Tasks send sums for a movie that `is_busy`, and plain design rows for the others.
+    """
 
     bounds: np.ndarray
     weights: np.ndarray
@@ -45,26 +50,13 @@ def contribute(
     batches: Batches, objectives: Sequence[Objective], movies: Broadcast, layout: MovieLayout
 ) -> Iterator[pa.RecordBatch]:
     """Solve a task's users for each model, and send the shards their part of the equations."""
-    bounds, busy = layout.bounds, np.flatnonzero(layout.is_busy)
-    sums = [np.zeros((len(busy), _sum_count(objective))) for objective in objectives]
-    user_grams = [np.zeros((objective.rank, objective.rank)) for objective in objectives]
+    senders = [_Sender(model, objective, layout) for model, objective in enumerate(objectives)]
     for block in read_blocks(batches):
-        single_cells, busy_stacks = block.by_movie(layout.is_busy)
-        for model, objective in enumerate(objectives):
-            users = block.solve_users(movies.value[model], objective)
-            if objective.implicit:
-                user_grams[model] += users.T @ users
-            rank, widened = objective.rank, widen(users, _side_count(objective))
-            for stack in busy_stacks:
-                systems = normal_systems(stack.design_rows(widened, rank), rank)
-                sums[model][busy.searchsorted(stack.owners)] += pack(systems)
-            rows = single_cells.design_rows(widened, rank)
-            yield _addressed(model, ROWS, single_cells.owners, rows, bounds)
-    for model, objective in enumerate(objectives):
-        yield _addressed(model, SUMS, busy, sums[model], bounds)
-        if objective.implicit:
-            copies = np.tile(user_grams[model].ravel(), (len(bounds) - 1, 1))
-            yield _addressed(model, USER_GRAM, bounds[:-1], copies, bounds)
+        quiet_cells, busy_stacks = block.by_movie(layout.is_busy)
+        for sender, objective, vectors in zip(senders, objectives, movies.value):
+            yield sender.add_block(block.solve_users(vectors, objective), quiet_cells, busy_stacks)
+    for sender in senders:
+        yield from sender.finish()
 
 
 def solve_movies(
@@ -112,11 +104,55 @@ def held_out_errors(
             yield pa.RecordBatch.from_pylist([result])
 
 
+class _Sender:
+    """One task's contributions to the movie equations of one model."""
+
+    def __init__(self, model: int, objective: Objective, layout: MovieLayout):
+        self._model, self._objective, self._bounds = model, objective, layout.bounds
+        self._busy = np.flatnonzero(layout.is_busy)
+        self._sums = np.zeros((len(self._busy), _sum_count(objective)))
+        self._user_gram = np.zeros((objective.rank, objective.rank))
+
+    def add_block(self, users: np.ndarray, quiet: Stack, busy: list[Stack]) -> pa.RecordBatch:
+        """Add a block's users to the running sums, and return the rows to send at once."""
+        rank, widened = self._objective.rank, widen(users, _side_count(self._objective))
+        if self._objective.implicit:
+            self._user_gram += users.T @ users
+        for stack in busy:
+            systems = normal_systems(stack.design_rows(widened, rank), rank)
+            self._sums[self._busy.searchsorted(stack.owners)] += pack(systems)
+        return self._addressed(ROWS, quiet.owners, quiet.design_rows(widened, rank))
+
+    def finish(self) -> Iterator[pa.RecordBatch]:
+        """The sums over all of the task's blocks. Every shard needs the users' Gram matrix."""
+        yield self._addressed(SUMS, self._busy, self._sums)
+        if self._objective.implicit:
+            first_movies = self._bounds[:-1]
+            copies = np.tile(self._user_gram.ravel(), (len(first_movies), 1))
+            yield self._addressed(USER_GRAM, first_movies, copies)
+
+    def _addressed(self, kind: str, movies: np.ndarray, numbers: np.ndarray) -> pa.RecordBatch:
+        """Cut rows of numbers, ordered by movie, into one contribution per shard."""
+        cuts = movies.searchsorted(self._bounds)
+        shards = np.flatnonzero(np.diff(cuts))
+        within_shard = movies - np.repeat(self._bounds[:-1], np.diff(cuts))
+        return pa.record_batch(
+            {
+                "shard": shards.astype(np.int32),
+                "model": np.full(len(shards), self._model),
+                "kind": pa.repeat(pa.scalar(kind, pa.string()), len(shards)),
+                "movies": as_byte_strings(within_shard, np.unique(cuts)),
+                "numbers": as_byte_strings(numbers, np.unique(cuts)),
+            }
+        )
+
+
 class _MovieShard:
     """The normal equations of a range of movies, as they accumulate."""
 
     def __init__(self, objective: Objective, weights: np.ndarray):
         self._rank, self._sides = objective.rank, _side_count(objective)
+        self._is_implicit = objective.implicit
         self._ridges = objective.ridges(weights)
         self._sums = np.zeros((len(weights), _sum_count(objective)))
         self._user_gram = np.zeros((objective.rank, objective.rank))
@@ -148,17 +184,26 @@ class _MovieShard:
         if self._waiting:
             self._sum_rows()
         vectors = np.empty((len(self._sums), self._rank))
-        score_sums = np.zeros(1 + self._sides)
+        score_sums = np.zeros(3)
         for first in range(0, len(vectors), SYSTEMS_PER_STACK):
             part = slice(first, first + SYSTEMS_PER_STACK)
             systems = unpack(self._sums[part], self._rank, self._sides)
             systems[..., : self._rank] += self._user_gram
-            vectors[part] = solved = solve_systems(systems, self._ridges[part])
-            products = np.einsum("si,sij->sj", solved, systems)
-            score_sums[0] += np.vdot(products[:, : self._rank] - solved @ self._user_gram, solved)
-            score_sums[1:] += products[:, self._rank :].sum(axis=0)
+            vectors[part] = solve_systems(systems, self._ridges[part])
+            if self._is_implicit:
+                score_sums += self._score_sums(systems, vectors[part])
         return {"vectors": vectors, "user_gram": self._user_gram, "score_sums": score_sums}
 
+    def _score_sums(self, systems: np.ndarray, vectors: np.ndarray) -> list[float]:
+        """The sums of weight * score^2, target * score and score over some movies' cells.
+
+        A movie's system holds the same sums with the user's vector in place of the score, so
+        multiplying it by the movie's vector gives them.
+        """
+        products = np.einsum("si,sij->sj", vectors, systems)
+        over_cells = products[:, : self._rank] - vectors @ self._user_gram
+        return [np.vdot(over_cells, vectors), *products[:, self._rank :].sum(axis=0)]
+
 
 def _side_count(objective: Objective) -> int:
     """The implicit losses also need the plain sum of the scores, which a second side carries."""
@@ -167,21 +212,3 @@ def _side_count(objective: Objective) -> int:
 
 def _sum_count(objective: Objective) -> int:
     return np.count_nonzero(packed_layout(objective.rank, _side_count(objective)))
-
-
-def _addressed(
-    model: int, kind: str, movies: np.ndarray, numbers: np.ndarray, bounds: np.ndarray
-) -> pa.RecordBatch:
-    """Cut rows of numbers, ordered by movie, into one contribution per shard."""
-    cuts = movies.searchsorted(bounds)
-    shards = np.flatnonzero(np.diff(cuts))
-    within_shard = movies - np.repeat(bounds[:-1], np.diff(cuts))
-    return pa.record_batch(
-        {
-            "shard": shards.astype(np.int32),
-            "model": np.full(len(shards), model),
-            "kind": pa.repeat(pa.scalar(kind, pa.string()), len(shards)),
-            "movies": as_byte_strings(within_shard, np.unique(cuts)),
-            "numbers": as_byte_strings(numbers, np.unique(cuts)),
-        }
-    )

@@ -1,6 +1,6 @@
 """Each user's nearly closest other users by cosine, without comparing all pairs.
 
-The users' directions are cut into regions by k-means, and crowded regions are cut again, so
+The users' directions are cut into regions by k-medians, and crowded regions are cut again, so
 the tree is a few levels deep for any number of users. Every user is a member of one region.
 They search it, and also each region whose border is near enough to hide a neighbour.
 """
@@ -23,12 +23,19 @@ from tasteloom.operators.similarity import COSINE_DECIMALS, directions
 from tasteloom.operators.tiles import Vectors, apply_in_tiles, every_slot, slot
 from tasteloom.sources.storage import materialize, spool
 
+# Regions are meant to hold this many members, and are cut again at this many times as much.
 REGION_SIZE = 2000
 CROWDING_FACTOR = 4
+
+# The shape of the tree. A region that is still crowded at the last level is searched in full.
 MOST_BRANCHES = 256
 MOST_LEVELS = 8
+
+# Centres are placed by looking at a few members; all members are then assigned to them.
 SAMPLE_PER_BRANCH = 64
-K_MEANS_STEPS = 8
+K_MEDIANS_STEPS = 8
+
+# No task gets many more of a region's rows than this at a time.
 ROWS_PER_SLICE = 10_000
 
 POINT_SCHEMA = "user_id BIGINT, features ARRAY<DOUBLE>, is_member BOOLEAN, region BIGINT"
@@ -46,6 +53,20 @@ def nearest_users(
     A user searches across a border that lies within `reach` times the estimated distance of
     their last neighbour. A greater reach finds more of the true neighbours and costs more.
     """
+    found = _search_regions(assign_regions(users, rank, count, reach, region_size), rank, count)
+    nearest = F.slice(F.sort_array(F.flatten(F.collect_list("found"))), 1, count)
+    return (
+        found.groupBy("user_id")
+        .agg(nearest.alias("nearest"))
+        .select("user_id", F.posexplode("nearest"))
+        .selectExpr("user_id", "pos + 1 AS place", "col.similar_user_id", "col.similarity")
+    )
+
+
+def assign_regions(
+    users: DataFrame, rank: int, count: int, reach: float, region_size: int
+) -> DataFrame:
+    """Grow the tree. Returns the members and seekers of each region, with the region's size."""
     points = _points(directions(users, rank), count)
     sizes = _region_sizes(points)
     for level in range(MOST_LEVELS):
@@ -65,15 +86,7 @@ def nearest_users(
         )
         points = spool(routed.unionByName(sized.where(~is_crowded).select(*points.columns)))
         sizes = _region_sizes(points)
-
-    found = _search_regions(lookup(points, sizes, "region"), rank, count)
-    nearest = F.slice(F.sort_array(F.flatten(F.collect_list("found"))), 1, count)
-    return (
-        found.groupBy("user_id")
-        .agg(nearest.alias("nearest"))
-        .select("user_id", F.posexplode("nearest"))
-        .selectExpr("user_id", "pos + 1 AS place", "col.similar_user_id", "col.similarity")
-    )
+    return lookup(points, sizes, "region")
 
 
 def _points(users: DataFrame, count: int) -> DataFrame:
@@ -112,7 +125,7 @@ def _centres(crowded: DataFrame, level: int, rank: int, count: int, region_size:
 
     def choose(rows: pa.Table) -> pa.Table:
         drawn = Vectors.of(rows, "user_id", rank).matrix
-        centres = _k_means(drawn, rows["branches"][0].as_py(), fewest=count + 1)
+        centres = _k_medians(drawn, rows["branches"][0].as_py(), fewest=count + 1)
         region = pa.repeat(rows["region"][0], len(centres))
         numbers = np.arange(len(centres))
         return pa.table({"region": region, "branch": numbers, "features": as_vectors(centres)})
@@ -139,17 +152,19 @@ def _search_regions(sized: DataFrame, rank: int, count: int) -> DataFrame:
     )
 
 
-def _k_means(points: np.ndarray, branches: int, fewest: int) -> np.ndarray:
-    """Centres that are each the nearest of at least `fewest` points, so that lists fill up."""
+def _k_medians(points: np.ndarray, branches: int, fewest: int) -> np.ndarray:
+    """Centres that are each the nearest of at least `fewest` points, so that lists fill up.
+
+    Means would not do: a few stray points pull them all out of a tight crowd, and it stays whole.
+    """
 
     def nearest(centres: np.ndarray) -> np.ndarray:
         return _squared_distances(points, centres).argmin(axis=1)
 
     centres = np.random.default_rng(0).permutation(points)[:branches]
-    for _ in range(K_MEANS_STEPS):
-        labels = np.unique(nearest(centres), return_inverse=True)[1]
-        sums = np.column_stack([np.bincount(labels, weights=entries) for entries in points.T])
-        centres = sums / np.bincount(labels)[:, None]
+    for _ in range(K_MEDIANS_STEPS):
+        labels = nearest(centres)
+        centres = np.array([np.median(points[labels == n], axis=0) for n in np.unique(labels)])
     sizes = np.bincount(nearest(centres), minlength=len(centres))
     return centres[sizes >= min(fewest, sizes.max())]
 
@@ -178,6 +193,7 @@ def _route(
 def _search(
     batches: Iterable[pa.RecordBatch], members: Vectors, count: int
 ) -> Iterator[pa.RecordBatch]:
+    """Each seeker's nearest members, as a list of structs that sort from best to worst."""
     for batch in batches:
         seekers = batch["user_id"].to_numpy()
         at_home = np.flatnonzero(np.isin(seekers, members.ids))
@@ -195,7 +211,7 @@ def _search(
 
 def _squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """Measured from the middle of the centres, which keeps a tight region's digits."""
-    middle = centres.mean(axis=0)
+    middle = np.median(centres, axis=0)
     points, centres = points - middle, centres - middle
     squares = points @ (-2 * centres.T)
     squares += np.square(centres).sum(axis=1)

@@ -19,6 +19,7 @@ from tasteloom.operators.tiles import MovieScan, Vectors, slot
 # The approximate search checks its shortlist against this many exactly served users at a time.
 PILOT_USERS = 200
 
+# Sets of movies are scored this many at a time; one of more members than this counts as large.
 SETS_PER_CHUNK = 16
 LARGE_SET = 100
 

@@ -29,6 +29,7 @@ class Feed:
     """A stream and the table that it keeps up to date.
 
     Each micro-batch's updated rows pass through `finish` and are upserted into the table.
+    `large_state` says that the stream's state grows with the data.
     """
 
     rows: DataFrame

@@ -161,6 +161,15 @@ def test_similar_users_through_a_deep_tree_with_a_third_of_users_alike(
     assert neighbour_hit_rate(lists, vectors_of(users, "user_id")) >= 0.9
 
 
+def test_a_crowd_of_nearly_equal_users_is_cut_into_small_regions(spark, medium_dir):
+    users = read_table(spark, medium_dir, "user_factors")
+    huddled = F.transform("features", lambda entry: 1 + entry * 1e-5)
+    features = F.when(users.user_id % 2 == 0, huddled).otherwise(users.features)
+    users = users.withColumn("features", features)
+    points = neighbours.assign_regions(users, rank=8, count=10, reach=0.5, region_size=150)
+    assert points.agg(F.max("members")).first()[0] <= neighbours.CROWDING_FACTOR * 150
+
+
 def test_similarity_ignores_the_length_of_even_extreme_vectors(spark):
     rows = [(1, [1e-200, 0.0]), (2, [1e200, 0.0]), (3, [0.0, 0.0])]
     lists = neighbours.nearest_users(small_frame(spark, rows, SCHEMAS["user_factors"]), 2, 10)
