@@ -107,7 +107,9 @@ class UserBlock:
     def by_movie(self, is_busy: np.ndarray) -> tuple[Stack, list[Stack]]:
         """The cells of the quiet movies, singly and in movie order, and stacks of the busy ones."""
         users = np.repeat(np.arange(len(self.users)), self.users["cells"])
-        order = np.append(self._movies.argsort(), -1)
+        # A stable sort of narrow integers is a radix sort, and keeps each movie's users in order.
+        narrow = self._movies.astype(np.min_scalar_type(len(is_busy)))
+        order = np.append(narrow.argsort(kind="stable"), -1)
         sizes = np.bincount(self._movies, minlength=len(is_busy))
         single = order[:-1][np.repeat(~is_busy, sizes)]
         busy = np.flatnonzero(is_busy & (sizes > 0))
