@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, StringType, StructField
 
+from tasteloom.functions.names import quoted_columns
 from tasteloom.operators.skew import hot_keys
 from tasteloom.session import broadcast_limit
 from tasteloom.sources.storage import spool
@@ -53,16 +54,29 @@ def lookup(
     return facts.join(table, key, how) if hot is None else _salted(facts, table, key, how, hot)
 
 
+def salted_join(
+    facts: DataFrame, table: DataFrame, key: str, how: str = "inner", probe: DataFrame | None = None
+) -> DataFrame:
+    """Like `lookup` for a table that grows with the facts, and so is not worth measuring.
+
+    Hot keys are sought in `probe`, if given: rows with the facts' keys that are cheaper to read.
+    """
+    hot = hot_keys(facts if probe is None else probe, key)
+    return facts.join(table, key, how) if hot is None else _salted(facts, table, key, how, hot)
+
+
 def _salted(facts: DataFrame, table: DataFrame, key: str, how: str, hot: DataFrame) -> DataFrame:
     def with_pieces(rows: DataFrame) -> DataFrame:
         is_hot = F.col(key).eqNullSafe(F.col("_hot"))
         return rows.join(hot.withColumnRenamed(key, "_hot"), is_hot, "left").fillna(1, "_pieces")
 
     # The source partition tells exact copies of a row apart, and is the same on a retry.
-    one_salt = F.pmod(F.xxhash64(*facts.columns, F.spark_partition_id()), "_pieces")
+    names = quoted_columns(facts)
+    hashable = (name for name, (_, kind) in zip(names, facts.dtypes) if "map<" not in kind)
+    one_salt = F.pmod(F.xxhash64(*hashable, F.spark_partition_id()), "_pieces")
     every_salt = F.explode(F.sequence(F.lit(0), F.col("_pieces") - 1))
-    left = with_pieces(facts).select(*facts.columns, one_salt.alias("_salt"))
-    right = with_pieces(table).select(*table.columns, every_salt.alias("_salt"))
+    left = with_pieces(facts).select(*names, one_salt.alias("_salt"))
+    right = with_pieces(table).select(*quoted_columns(table), every_salt.alias("_salt"))
     return left.join(right, [key, "_salt"], how).drop("_salt")
 
 

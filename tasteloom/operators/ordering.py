@@ -4,13 +4,16 @@ The table is cut into ranges of the order. Each range is numbered or summed on i
 then shifted by the total of the ranges before it.
 """
 
+import json
 from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
-from tasteloom.sources.storage import small_frame, spool
+from tasteloom.functions.names import quoted_columns
+from tasteloom.sources.storage import spool
 
 Order = Sequence[Column | str]
 
@@ -34,7 +37,7 @@ def with_position(
     ranged = _ranges(rows, order, within)
     offsets = _offsets(ranged, within, total=F.count("*"), origin=F.min("_row") - 1)
     position = F.col("_offset") + F.col("_row")
-    return ranged.join(offsets, ["_range", *within]).select(*rows.columns, position.alias(name))
+    return _with_shifted(ranged, offsets, within, position.alias(name))
 
 
 def with_running_total(
@@ -52,7 +55,14 @@ def with_running_total(
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     total = F.col("_offset") + F.sum(count).over(so_far)
-    return ranged.join(offsets, ["_range", *within]).select(*rows.columns, total.alias(name))
+    return _with_shifted(ranged, offsets, within, total.alias(name))
+
+
+def _with_shifted(
+    ranged: DataFrame, offsets: DataFrame, within: Sequence[str], shifted: Column
+) -> DataFrame:
+    columns = quoted_columns(ranged.drop("_range", "_row"))
+    return ranged.join(offsets, ["_range", *within]).select(*columns, shifted)
 
 
 def _ranges(rows: DataFrame, order: Order, within: Sequence[str]) -> DataFrame:
@@ -66,7 +76,7 @@ def _ranges(rows: DataFrame, order: Order, within: Sequence[str]) -> DataFrame:
         .sortWithinPartitions(*within, *order)
     )
     labels = [F.spark_partition_id().alias("_range"), F.monotonically_increasing_id().alias("_row")]
-    return spool(ranged.select(*rows.columns, *labels))
+    return spool(ranged.select(*quoted_columns(rows), *labels))
 
 
 def _offsets(ranged: DataFrame, within: Sequence[str], total: Column, origin: Column) -> DataFrame:
@@ -81,4 +91,6 @@ def _offsets(ranged: DataFrame, within: Sequence[str], total: Column, origin: Co
         offsets.append((number, *group, before[tuple(group)] - start))
         before[tuple(group)] += size
     schema = totals.select("_range", *within, "_offset").schema
-    return F.broadcast(small_frame(ranged.sparkSession, offsets, schema))
+    literal = F.lit(json.dumps([dict(zip(schema.names, row)) for row in offsets]))
+    one_row = ranged.sparkSession.range(1, numPartitions=1)
+    return F.broadcast(one_row.select(F.inline(F.from_json(literal, ArrayType(schema)))))

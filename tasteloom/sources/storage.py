@@ -3,8 +3,10 @@
 import atexit
 import tempfile
 import uuid
-from collections.abc import Iterable, Sequence
-from contextlib import suppress
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager, suppress
+from contextvars import ContextVar
+from functools import partial, wraps
 
 import pyarrow as pa
 from py4j.protocol import Py4JError
@@ -14,6 +16,10 @@ from pyspark.sql.types import StructType
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# How to remove each scratch table that still exists, and the tables of the innermost open scope.
+_removers: dict[DataFrame, Callable[[], None]] = {}
+_scope: ContextVar[list[DataFrame]] = ContextVar("scratch_scope")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that `spark.checkpoint.dir` names, which every executor can reach.
@@ -43,21 +49,60 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def spool(rows: DataFrame) -> DataFrame:
-    """Like `materialize`, for rows that grow with the data: Parquet is far quicker to read back.
+    """Compute rows once into a Parquet table in the shared folder, safe from lost executors.
 
-    The files are removed when the program ends.
+    The files last until `release`, the end of the enclosing `scratch_scope` or that of the program.
     """
     spark = rows.sparkSession
     folder = f"{shared_folder(spark)}/spool-{uuid.uuid4().hex}"
-    atexit.register(_discard, Files(spark, folder), folder)
     rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    table = spark.read.schema(rows.schema).parquet(folder)
+    _removers[table] = partial(Files(spark, folder).remove, folder)
+    return _owned_by_scope(table)
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove the files of tables that `spool` returned. Any other table is left alone."""
+    for table in tables:
+        if remove := _removers.pop(table, None):
+            # The JVM may already be gone, and leftover scratch files are no reason to fail.
+            with suppress(Py4JError, OSError):
+                remove()
+
+
+@contextmanager
+def scratch_scope() -> Iterator[list[DataFrame]]:
+    """Release, when the block ends, every table that was spooled inside it."""
+    tables: list[DataFrame] = []
+    token = _scope.set(tables)
+    try:
+        yield tables
+    finally:
+        _scope.reset(token)
+        release(*tables)
+
+
+def keeps_only_result[**P](operator: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
+    """Make an operator spool its result and release the tables that it spooled on the way."""
+
+    @wraps(operator)
+    def run(*arguments: P.args, **options: P.kwargs) -> DataFrame:
+        with scratch_scope() as tables:
+            result = spool(operator(*arguments, **options))
+            tables.remove(result)
+        return _owned_by_scope(result)
+
+    return run
+
+
+def _owned_by_scope(table: DataFrame) -> DataFrame:
+    _scope.get([]).append(table)
+    return table
 
 
-def _discard(files: "Files", folder: str) -> None:
-    # The JVM may already be gone, and leftover scratch files are no reason to fail.
-    with suppress(Py4JError, OSError):
-        files.remove(folder)
+@atexit.register
+def _release_all() -> None:
+    release(*_removers)
 
 
 def small_frame(
