@@ -1,6 +1,5 @@
 """The insults here are made up for the tests."""
 
-import os
 import random
 import zlib
 
@@ -78,10 +77,9 @@ def test_without_both_classes_nothing_is_rejected(spark, labels):
     assert rows_of(judged.select("rejected")) == [(False,)] * 2
 
 
-def test_job_is_accurate_on_held_out_labels(spark, medium_dir):
-    data_dir = os.path.join(os.path.dirname(medium_dir), "sf0.1")
-    labels = dict(sql_rows(data_dir, "SELECT doc_id, toxic FROM labels"))
-    rows = jobs.score_toxicity(spark, data_dir).collect()
+def test_job_is_accurate_on_held_out_labels(spark, large_dir):
+    labels = dict(sql_rows(large_dir, "SELECT doc_id, toxic FROM labels"))
+    rows = jobs.score_toxicity(spark, large_dir).collect()
     for row in rows:
         assert row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 3 == 1)
         assert row.predicted == (row.score >= 0.7)
