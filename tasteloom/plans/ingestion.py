@@ -25,7 +25,8 @@ def load_delivered_csv(
     """
     layout, folder = layout_named(file_name), output_folder(spark, output_dir)
     lines = deliveries.sort_lines(deliveries.read_lines(spark, delivery_dir, layout), layout)
-    publish(lines.rejected, f"{folder}/{layout.table}_quarantine")
+    malformed = lines.rejected.where(lines.rejected.line_text != layout.header)
+    publish(malformed, f"{folder}/{layout.table}_quarantine")
     return publish(lines.accepted.select(*layout.schema.names), f"{folder}/{layout.table}")
 
 

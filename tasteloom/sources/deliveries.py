@@ -58,7 +58,7 @@ def lines_of(delivery_lines: DataFrame, layout: CsvLayout) -> DataFrame:
 
 
 def sort_lines(lines: DataFrame, layout: CsvLayout, required: Collection[str] = ()) -> SortedLines:
-    """Type the well-formed values of `line_text` and reject the others, except headers.
+    """Type the well-formed values of `line_text` and reject all others, headers too.
 
     A field that starts with a quote must end with one and doubles its inner quotes. Nothing
     is trimmed. An empty field is null, which the `required` columns may not be.
@@ -71,7 +71,7 @@ def sort_lines(lines: DataFrame, layout: CsvLayout, required: Collection[str] =
     accepted = lines.where(well_formed).withColumn("_fields", _cut(text)).withColumns(values)
     return SortedLines(
         accepted=accepted.drop("_fields", "line_text"),
-        rejected=lines.where(~well_formed & (text != layout.header)),
+        rejected=lines.where(~well_formed),
     )
 
 

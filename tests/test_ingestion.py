@@ -1,6 +1,6 @@
 """Reading CSV files and merging deliveries. The broken lines are made up for these tests."""
 
-from datetime import datetime
+from datetime import date, datetime
 
 import pytest
 
@@ -8,6 +8,7 @@ from tasteloom.plans import ingestion, ingestion_sql
 from tasteloom.sources.csv_files import LAYOUTS, RATINGS_CSV, layout_named, read_csv
 from tasteloom.sources.storage import Files
 from tasteloom.sources.stored import StoredTable
+from tasteloom.streaming.ratings import stream_ingest_ratings
 from tests.sample_data import ODD_LINES, write_csv_files, write_tables
 from tests.support import Stop, assert_matches_sql, assert_same_rows, rows_of, stop_at_call
 
@@ -111,3 +112,21 @@ def test_deliveries_may_come_out_of_order_be_stopped_and_be_replayed(
     before = rows_of(rejected.read())
     assert_matches_sql(job(spark, odd_dir, output_dir=output_dir), odd_dir, sql)
     assert before and sorted(rows_of(rejected.read())) == sorted(before)
+
+
+@pytest.mark.parametrize(
+    ("job", "file_name", "quarantine"),
+    [
+        (ingestion.upsert_ratings, "ratings.csv", "rejected_rating_lines"),
+        (ingestion.upsert_catalogue, "movies.csv", "rejected_movie_lines"),
+        (stream_ingest_ratings, "ratings.csv", "rejected_lines"),
+    ],
+)
+def test_every_line_is_either_merged_or_quarantined(spark, tmp_path, job, file_name, quarantine):
+    good = {"ratings.csv": "{},2,3.5,", "movies.csv": "{},Title,Drama"}[file_name].format
+    texts = [layout_named(file_name).header, good(1), "", good(2), good("word"), "cut"]
+    lines = [(number, date(2024, 1, 1), file_name, text) for number, text in enumerate(texts)]
+    data_dir = write_tables(tmp_path / "in", {"delivery_lines": lines})
+    assert job(spark, data_dir, output_dir=str(tmp_path)).count() == 2
+    rejected = StoredTable(spark, f"{tmp_path}/{quarantine}").read()
+    assert sorted(row.line_id for row in rejected.collect()) == [0, 2, 4, 5]
