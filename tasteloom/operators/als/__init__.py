@@ -22,19 +22,23 @@ from tasteloom.sources.storage import materialize
 
 @contextmanager
 def open_trainer(
-    cells: DataFrame, rank: int, held_out: DataFrame | None = None
+    cells: DataFrame, rank: int, held_out: DataFrame | None = None, pairs: DataFrame | None = None
 ) -> Iterator[Trainer]:
     """A trainer for models of up to `rank` factors, which holds the cells until the block ends.
 
     It broadcasts the movie vectors if the movies are counted to be few enough, and joins them
     otherwise. Both ways give the same model. `held_out` has (user_id, movie_id, rating) rows
-    that are never trained on, but that fits can be tested on.
+    that are never trained on, but that fits can be tested on. Movies are counted in `pairs`, if
+    those are given as a cheaper way to the cells' ids.
     """
-    movie_ids = materialize(cells.select("movie_id").distinct())
-    movie_count = movie_ids.count()
-    if movie_count > most_movies(cells.sparkSession, [rank]):
-        kind = JoinTrainer
+    spark = cells.sparkSession
+    most = most_movies(spark, [rank], copies=1 if held_out is None else 2)
+    per_movie = (cells if pairs is None else pairs).groupBy("movie_id").count()
+    sizes = per_movie.limit(most + 1).toArrow()
+    if 0 < len(sizes) <= most:
+        trainer = BroadcastTrainer(cells, sizes, held_out)
     else:
-        kind = BroadcastTrainer if movie_count else IdleTrainer
-    with closing(kind(cells, movie_ids, held_out)) as trainer:
+        kind = JoinTrainer if len(sizes) else IdleTrainer
+        trainer = kind(cells, materialize(per_movie.select("movie_id")), held_out)
+    with closing(trainer):
         yield trainer

@@ -17,7 +17,6 @@ from tasteloom.functions.normal_equations import (
 from tasteloom.operators.als.trainer import Objective
 from tasteloom.operators.matrix import PAIR
 from tasteloom.operators.skew import condense_hot_users
-from tasteloom.session import task_count
 
 CELLS_PER_BLOCK = 500_000
 
@@ -36,7 +35,9 @@ BLOCK_SCHEMA = (
 )
 
 
-def user_blocks(cells: DataFrame, held_out: DataFrame | None, movie_ids: np.ndarray) -> DataFrame:
+def user_blocks(
+    cells: DataFrame, held_out: DataFrame | None, movie_ids: np.ndarray, partitions: int
+) -> DataFrame:
     """Shuffle cells by user into blocks, with each user's held-out ratings beside them.
 
     A hot user comes with one cell per movie, so no block much exceeds its intended size.
@@ -49,7 +50,7 @@ def user_blocks(cells: DataFrame, held_out: DataFrame | None, movie_ids: np.ndar
 
     if held_out is not None:
         cells = cells.unionByName(condense_hot_users(held_out, PAIR), allowMissingColumns=True)
-    by_user = cells.repartition(task_count(cells.sparkSession), "user_id")
+    by_user = cells.repartition(partitions, "user_id")
     return by_user.sortWithinPartitions("user_id").mapInArrow(pack, BLOCK_SCHEMA)
 
 

@@ -29,7 +29,7 @@ from tasteloom.operators.als import stages
 from tasteloom.operators.als.blocks import user_blocks
 from tasteloom.operators.als.trainer import Fit, HeldOutError, Objective, ScoreSums, Trainer
 from tasteloom.operators.tiles import Vectors
-from tasteloom.session import broadcast_limit, default_settings
+from tasteloom.session import broadcast_limit, default_settings, task_count, worker_limit
 
 # Beyond these counts, tasks and shards grow longer instead, to keep shuffle blocks few.
 CELLS_PER_TASK = 16_000_000
@@ -46,16 +46,15 @@ SWEEP_SETTINGS = {
     "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
 }
 
-# A task's running sums for all movies may take this many times the broadcast limit.
-SUMS_TO_BROADCAST_RATIO = 10
 
+def most_movies(spark: SparkSession, ranks: Sequence[int], copies: int = 1) -> int:
+    """The most movies for which models of these ranks can be handled together.
 
-def most_movies(spark: SparkSession, ranks: Sequence[int]) -> int:
-    """The most movies for which models of these ranks can be swept together."""
-    vector_entries = sum(ranks)
-    sum_entries = sum(rank * (rank + 5) // 2 for rank in ranks)
-    entries = max(vector_entries, math.ceil(sum_entries / SUMS_TO_BROADCAST_RATIO))
-    return broadcast_limit(spark) // (8 * entries)
+    `copies` of their vectors must fit one broadcast, and their running sums one Python worker.
+    """
+    vector_bytes = 8 * copies * sum(ranks)
+    sum_bytes = 8 * sum(rank * (rank + 5) // 2 for rank in ranks)
+    return min(broadcast_limit(spark) // vector_bytes, worker_limit(spark) // sum_bytes)
 
 
 @dataclass(frozen=True)
@@ -70,17 +69,19 @@ class MatrixFit(Fit):
 class BroadcastTrainer(Trainer):
     """Every sweep reads the same cached blocks, which Spark rebuilds if an executor is lost."""
 
-    def __init__(self, cells: DataFrame, movie_ids: DataFrame, held_out: DataFrame | None):
-        super().__init__(cells, movie_ids)
+    def __init__(self, cells: DataFrame, sizes: pa.Table, held_out: DataFrame | None):
+        """`sizes` has each movie_id with a `count` that its cells do not exceed."""
         self._spark = cells.sparkSession
-        self._ids = np.sort(movie_ids.toArrow()["movie_id"])
-        self._blocks = user_blocks(cells, held_out, self._ids).persist()
+        super().__init__(cells, self._spark.createDataFrame(sizes.select(["movie_id"])))
+        self._ids = np.sort(sizes["movie_id"])
+        wanted = min(math.ceil(np.sum(sizes["count"]) / CELLS_PER_TASK), MOST_TASKS)
+        partitions = max(wanted, task_count(self._spark))
+        self._blocks = user_blocks(cells, held_out, self._ids, partitions).persist()
 
         per_movie = self._blocks.select(F.posexplode(F.arrays_zip("movie_cells", "movie_weights")))
         totals = per_movie.groupBy("pos").agg(F.sum("col.movie_cells"), F.sum("col.movie_weights"))
         _, cell_counts, weights = (column.to_numpy() for column in totals.toArrow().sort_by("pos"))
 
-        wanted = min(math.ceil(cell_counts.sum() / CELLS_PER_TASK), MOST_TASKS)
         tasks = max(wanted, self._spark.sparkContext.defaultParallelism)
         self._test_input = self._blocks.select("users", "cells", "held_out").coalesce(tasks)
         self._input = self._test_input.drop("held_out")
@@ -88,10 +89,10 @@ class BroadcastTrainer(Trainer):
         bounds = np.arange(shards + 1) * len(self._ids) // shards
         self._layout = stages.MovieLayout(bounds, weights, cell_counts > FEW_CELLS * tasks)
 
-    def groups(self, objectives: Sequence[Objective]) -> list[list[Objective]]:
+    def groups(self, objectives: Sequence[Objective], copies: int = 1) -> list[list[Objective]]:
         groups = []
         for objective in objectives:
-            if groups and self._fit_together([*groups[-1], objective]):
+            if groups and self._fit_together([*groups[-1], objective], copies):
                 groups[-1].append(objective)
             else:
                 groups.append([objective])
@@ -137,7 +138,7 @@ class BroadcastTrainer(Trainer):
 
     def held_out_errors(self, fits: Sequence[MatrixFit]) -> list[HeldOutError]:
         waiting, errors = iter(fits), []
-        for objectives in self.groups([fit.objective for fit in fits]):
+        for objectives in self.groups([fit.objective for fit in fits], copies=2):
             vectors = [(fit.earlier_movies, fit.movies) for fit in islice(waiting, len(objectives))]
             movies = self._spark.sparkContext.broadcast(vectors)
             measure = partial(stages.held_out_errors, objectives=objectives, movies=movies)
@@ -153,9 +154,9 @@ class BroadcastTrainer(Trainer):
     def close(self) -> None:
         self._blocks.unpersist()
 
-    def _fit_together(self, objectives: Sequence[Objective]) -> bool:
+    def _fit_together(self, objectives: Sequence[Objective], copies: int) -> bool:
         ranks = [objective.rank for objective in objectives]
-        return len(self._ids) <= most_movies(self._spark, ranks)
+        return len(self._ids) <= most_movies(self._spark, ranks, copies)
 
 
 def _advance(fit: MatrixFit, shards: list[dict]) -> MatrixFit:

@@ -13,7 +13,7 @@ from tasteloom.operators.als.least_squares import score_sums, solve_movies, solv
 from tasteloom.operators.als.trainer import Fit, HeldOutError, Objective, ScoreSums, Trainer
 from tasteloom.operators.errors import rmse
 from tasteloom.operators.scoring import score_rows
-from tasteloom.sources.storage import spool
+from tasteloom.sources.storage import release, spool
 
 
 @dataclass(frozen=True)
@@ -28,6 +28,7 @@ class JoinTrainer(Trainer):
     def __init__(self, cells: DataFrame, movie_ids: DataFrame, held_out: DataFrame | None):
         super().__init__(cells.persist(), movie_ids)
         self._held_out = held_out
+        self._stored = [movie_ids]
 
     def groups(self, objectives: Sequence[Objective]) -> list[list[Objective]]:
         return [[objective] for objective in objectives]
@@ -43,9 +44,13 @@ class JoinTrainer(Trainer):
         for fit in fits:
             users = spool(solve_users(self.cells, fit.movies, fit.objective))
             movies = spool(solve_movies(self.cells, users, fit.objective))
+            self._stored += [users, movies]
             swept.append(TableFit(fit.objective, movies, users))
         return swept
 
+    def discard(self, fits: Sequence[TableFit]) -> None:
+        release(*(table for fit in fits for table in (fit.users, fit.movies)))
+
     def model(self, fit: TableFit) -> FactorModel:
         return FactorModel(fit.users, fit.movies, fit.objective.rank)
 
@@ -58,6 +63,7 @@ class JoinTrainer(Trainer):
 
     def close(self) -> None:
         self.cells.unpersist()
+        release(*self._stored)
 
 
 class IdleTrainer(JoinTrainer):

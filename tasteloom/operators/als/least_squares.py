@@ -18,6 +18,7 @@ from tasteloom.functions.vectors import zero_vector
 from tasteloom.model import FactorModel
 from tasteloom.operators.als.trainer import Objective, ScoreSums
 from tasteloom.operators.joins import fits_broadcast, lookup
+from tasteloom.operators.matrix import by_user
 from tasteloom.operators.scoring import score_rows
 from tasteloom.operators.skew import hot_keys
 
@@ -35,7 +36,7 @@ def solve_users(cells: DataFrame, movies: DataFrame, objective: Objective) -> Da
     """
     movies = movies.select("movie_id", "features")
     if fits_broadcast(movies):
-        parts = [cells.repartition("user_id").join(F.broadcast(movies), "movie_id")]
+        parts = [by_user(cells).join(F.broadcast(movies), "movie_id")]
     elif (hot := hot_keys(cells, "user_id")) is None:
         parts = [lookup(cells, movies, "movie_id").repartition("user_id")]
     else:
@@ -54,12 +55,17 @@ def solve_movies(cells: DataFrame, users: DataFrame, objective: Objective) -> Da
     return solve_sums(normal_sums(rows, "movie_id", objective.rank), objective, users)
 
 
+def normal_terms(rank: int) -> list[str]:
+    """What a row of (weight, target, features) adds to each entry of the packed equations."""
+    return [
+        f"features[{i}] * {'target' if j == rank else f'features[{j}] * weight'}"
+        for i, j in np.argwhere(packed_layout(rank, sides=1))
+    ]
+
+
 def normal_sums(rows: DataFrame, key: str, rank: int) -> DataFrame:
     """Sum rows of (key, weight, target, features) to each key's weight and packed equations."""
-    terms = (
-        f"sum(features[{i}] * {'target' if j == rank else f'features[{j}] * weight'})"
-        for i, j in np.argwhere(packed_layout(rank, sides=1))
-    )
+    terms = (f"sum({term})" for term in normal_terms(rank))
     return rows.groupBy(key).agg(
         F.sum("weight").alias("weight"), F.expr(f"array({', '.join(terms)})").alias("sums")
     )

@@ -100,12 +100,21 @@ class Trainer(ABC):
     def close(self) -> None:
         """Release the cells."""
 
+    def discard(self, fits: Sequence[Fit]) -> None:
+        """Free whatever is stored for fits that are no longer needed."""
+
+    def advance(self, fits: Sequence[Fit]) -> list[Fit]:
+        """Sweep a group and discard its state before."""
+        swept = self.sweep(fits)
+        self.discard(fits)
+        return swept
+
     def train(self, objectives: Sequence[Objective], movies: DataFrame, sweeps: int) -> list[Fit]:
         """Start a group and sweep it a number of times."""
         require_sweeps(sweeps)
         fits = self.begin(objectives, movies)
         for _ in range(sweeps):
-            fits = self.sweep(fits)
+            fits = self.advance(fits)
         return fits
 
 

@@ -4,6 +4,8 @@ Its loss runs over every cell of the matrix, rated or not. All unrated cells loo
 two Gram matrices stand for them and the work grows only with the ratings.
 """
 
+from collections.abc import Iterator
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -17,7 +19,13 @@ from tasteloom.operators.als import least_squares, open_trainer
 from tasteloom.operators.als.least_squares import stored_or_zero
 from tasteloom.operators.als.trainer import Fit, Objective, ScoreSums, Trainer
 from tasteloom.operators.explicit import Keep
-from tasteloom.operators.matrix import CONFIDENCE_PER_STAR, PAIR, preference_confidence
+from tasteloom.operators.matrix import (
+    CONFIDENCE_PER_STAR,
+    PAIR,
+    feedback_rows,
+    pairs_by_user,
+    with_preference_and_confidence,
+)
 from tasteloom.sources.storage import materialize, small_frame, spool
 
 # The standard training settings, and the bound below which starting entries are drawn.
@@ -30,6 +38,49 @@ START_CEILING = 0.01
 LOSS_SCHEMA = "squared_error DOUBLE, weighted_error DOUBLE, penalty DOUBLE, total_loss DOUBLE"
 
 
+class Feedback(NamedTuple):
+    """The matrix as training `cells`, spread by user, and as the rated `pairs`, repeats and all.
+
+    A cell's weight is its confidence beyond the 1 that every pair has. Ids are read from the pairs,
+    which takes no shuffle of the ratings.
+    """
+
+    cells: DataFrame
+    pairs: DataFrame
+
+    @staticmethod
+    def of(ratings: DataFrame, alpha: float = CONFIDENCE_PER_STAR) -> "Feedback":
+        if alpha <= 0:
+            raise ValueError(f"alpha must be positive, got {alpha}")
+        rows = feedback_rows(ratings)
+        cells = with_preference_and_confidence(pairs_by_user(rows), alpha).select(
+            *PAIR,
+            (alpha * F.col("mean_rating")).alias("weight"),
+            (F.col("preference") * F.col("confidence")).alias("target"),
+        )
+        return Feedback(cells, rows.select(*PAIR))
+
+    @property
+    def user_ids(self) -> DataFrame:
+        return self.pairs.select("user_id").distinct()
+
+    @property
+    def movie_ids(self) -> DataFrame:
+        return self.pairs.select("movie_id").distinct()
+
+    def trainer(self, rank: int) -> AbstractContextManager[Trainer]:
+        return open_trainer(self.cells, rank, pairs=self.pairs)
+
+    @contextmanager
+    def cached(self) -> Iterator["Feedback"]:
+        """The same, for a block that reads the cells often. A cache keeps them spread by user."""
+        cells = self.cells.persist()
+        try:
+            yield Feedback(cells, cells.select(*PAIR))
+        finally:
+            cells.unpersist()
+
+
 class Losses(NamedTuple):
     """Over all cells: the squared error, the same weighted by confidence, the penalty, the loss."""
 
@@ -89,7 +140,7 @@ class Training:
 
     def advance(self) -> None:
         """Make one sweep. Its losses fall out of the equations it solves, with no further pass."""
-        (self._fit,) = self._trainer.sweep([self._fit])
+        (self._fit,) = self._trainer.advance([self._fit])
         self._record(self._trainer.score_sums(self._fit))
 
     def model(self) -> FactorModel:
@@ -100,22 +151,6 @@ class Training:
         self.history.append(self._preferred.losses(sums, self._reg))
 
 
-def feedback_cells(ratings: DataFrame, alpha: float = CONFIDENCE_PER_STAR) -> DataFrame:
-    """The training cells. A cell's weight is its confidence beyond the 1 that every pair has."""
-    if alpha <= 0:
-        raise ValueError(f"alpha must be positive, got {alpha}")
-    return preference_confidence(ratings, alpha).select(
-        *PAIR,
-        (alpha * F.col("mean_rating")).alias("weight"),
-        (F.col("preference") * F.col("confidence")).alias("target"),
-    )
-
-
-def matrix_ids(cells: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The users and the movies that the matrix spans."""
-    return cells.select("user_id").distinct(), cells.select("movie_id").distinct()
-
-
 def random_start(
     user_ids: DataFrame, movie_ids: DataFrame, rank: int = RANK, seed: int = SEED
 ) -> FactorModel:
@@ -137,7 +172,7 @@ def stored_start(user_ids: DataFrame, movie_ids: DataFrame, stored: FactorModel)
 
 
 def fit(
-    cells: DataFrame,
+    feedback: Feedback,
     rank: int = RANK,
     reg: float = REG,
     sweeps: int = SWEEPS,
@@ -145,31 +180,32 @@ def fit(
     keep: Keep = FactorModel.materialized,
 ) -> FactorModel:
     """Fit a model from a random start."""
-    with open_trainer(cells, rank) as trainer:
+    with feedback.trainer(rank) as trainer:
         start = random_start(trainer.user_ids, trainer.movie_ids, rank, seed)
         (trained,) = trainer.train([Objective(rank, reg, implicit=True)], start.movies, sweeps)
         return keep(_model(trainer, trained))
 
 
-def update_users(cells: DataFrame, stored: FactorModel, reg: float = REG) -> DataFrame:
+def update_users(feedback: Feedback, stored: FactorModel, reg: float = REG) -> DataFrame:
     """The best (user_id, features) for each user of the matrix, with the stored movies fixed."""
-    movies = materialize(stored_start(*matrix_ids(cells), stored).movies)
+    movies = materialize(stored_or_zero(feedback.movie_ids, stored.movies, stored.rank))
     objective = Objective(stored.rank, reg, implicit=True)
-    return least_squares.solve_users(cells, movies, objective).drop("weight")
+    return least_squares.solve_users(feedback.cells, movies, objective).drop("weight")
 
 
-def update_movies(cells: DataFrame, stored: FactorModel, reg: float = REG) -> DataFrame:
+def update_movies(feedback: Feedback, stored: FactorModel, reg: float = REG) -> DataFrame:
     """The best (movie_id, features) for each movie of the matrix, with the stored users fixed."""
-    users = spool(stored_start(*matrix_ids(cells), stored).users)
-    cells = spool(cells)
+    users = spool(stored_or_zero(feedback.user_ids, stored.users, stored.rank))
+    rows = feedback.cells.join(users, "user_id")
+    sums = least_squares.normal_sums(rows, "movie_id", stored.rank)
     objective = Objective(stored.rank, reg, implicit=True)
-    return least_squares.solve_movies(cells, users, objective).drop("weight")
+    return least_squares.solve_sums(sums, objective, users).drop("weight")
 
 
-def measure(cells: DataFrame, stored: FactorModel, reg: float = REG) -> DataFrame:
+def measure(feedback: Feedback, stored: FactorModel, reg: float = REG) -> DataFrame:
     """One row with the height and width of the matrix and a stored model's losses over it."""
-    model = stored_start(*matrix_ids(cells), stored).materialized()
-    cells = spool(cells)
+    model = stored_start(feedback.user_ids, feedback.movie_ids, stored).materialized()
+    cells = spool(feedback.cells)
     losses = PreferredCells.of(cells).losses(least_squares.score_sums(cells, model), reg)
     row = (model.users.count(), model.movies.count(), *losses)
     schema = f"user_count BIGINT, movie_count BIGINT, {LOSS_SCHEMA}"

@@ -2,21 +2,31 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, StringType, StructField
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from tasteloom.functions.names import quoted_columns
-from tasteloom.operators.skew import hot_keys
+from tasteloom.operators.skew import hot_keys, probe_keys
 from tasteloom.session import broadcast_limit
 from tasteloom.sources.storage import spool
 
 ROW_OVERHEAD_BYTES = 16
+KEY_ROW_BYTES = ROW_OVERHEAD_BYTES + 8
+
+# A stream cannot be probed in advance, so each of its keys is salted over this many tasks.
+STREAM_SALTS = 16
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Measure a table of numbers, texts and arrays of numbers against the broadcast limit."""
-    row_bytes = " + ".join([str(ROW_OVERHEAD_BYTES), *map(_field_bytes, table.schema)])
-    (total,) = table.selectExpr(f"sum({row_bytes})").first()
-    return (total or 0) <= broadcast_limit(table.sparkSession)
+    """Measure a table of numbers, texts and arrays of numbers against the broadcast limit.
+
+    A table whose files alone pass the limit is not read.
+    """
+    limit = broadcast_limit(table.sparkSession)
+    if _stored_bytes(table) > limit:
+        return False
+    sizes = map(_value_bytes, quoted_columns(table), (field.dataType for field in table.schema))
+    (total,) = table.selectExpr(f"sum({ROW_OVERHEAD_BYTES} + {' + '.join(sizes)})").first()
+    return (total or 0) <= limit
 
 
 def narrowed(table: DataFrame, keys: DataFrame) -> DataFrame:
@@ -25,6 +35,40 @@ def narrowed(table: DataFrame, keys: DataFrame) -> DataFrame:
     return table.join(F.broadcast(keys), keys.columns, "left_semi") if is_few else table
 
 
+class Lookup:
+    """A table that is measured once and then joined to any facts, so that no hot key can stall.
+
+    A small table is broadcast. Otherwise the rows of each hot key are salted over as many tasks as
+    their share of the work deserves. That is their share of the facts, unless `load` names a column
+    of the table that tells how many facts each row meets.
+
+    Measuring may read the table, so materialize it first if it is costly.
+    """
+
+    def __init__(self, table: DataFrame, key: str, load: str | None = None):
+        self._table, self._key, self._load = table, key, load
+        self._is_small = fits_broadcast(table)
+
+    def join(self, facts: DataFrame, how: str = "inner", costly_facts: bool = False) -> DataFrame:
+        """An inner, left, semi or anti join.
+
+        Planning a shuffle reads the facts' keys once, which `costly_facts` makes up for by storing
+        the facts. Only facts that turn out few are read again, to cut the table down to them.
+        """
+        table, key, load = self._table, self._key, self._load
+        if self._is_small:
+            return facts.join(F.broadcast(table), key, how)
+        if facts.isStreaming:
+            sides = (side.withColumn("_pieces", F.lit(STREAM_SALTS)) for side in (facts, table))
+            return _joined_in_pieces(*sides, key, how)
+        if costly_facts:
+            facts = spool(facts)
+        hot, rows = probe_keys(table if load else facts, key, load)
+        if rows * KEY_ROW_BYTES <= broadcast_limit(facts.sparkSession):
+            table = narrowed(table, facts.select(key))
+        return _salted(facts, table, key, how, hot)
+
+
 def lookup(
     facts: DataFrame,
     table: DataFrame,
@@ -33,25 +77,8 @@ def lookup(
     load: str | None = None,
     costly_facts: bool = False,
 ) -> DataFrame:
-    """Join `facts` to `table` by an inner, left, semi or anti join that no hot key can stall.
-
-    A table that is measured to be small is broadcast. Otherwise the rows of each hot key are
-    salted over as many tasks as their share of the work deserves. That is their share of the
-    facts, unless `load` names a column of the table that tells how many facts each row meets.
-
-    The table is read twice, so materialize it first if it is costly. Planning a shuffle also
-    reads the facts' keys, which `costly_facts` makes up for by storing the facts.
-    """
-    if fits_broadcast(table):
-        return facts.join(F.broadcast(table), key, how)
-    if facts.isStreaming:
-        # A stream cannot be probed in advance, but its micro-batches are of bounded size.
-        return facts.join(table, key, how)
-    if costly_facts:
-        facts = spool(facts)
-    hot = hot_keys(table if load else facts, key, load)
-    table = narrowed(table, facts.select(key))
-    return facts.join(table, key, how) if hot is None else _salted(facts, table, key, how, hot)
+    """Join `facts` to a `Lookup` that is needed only once."""
+    return Lookup(table, key, load).join(facts, how, costly_facts)
 
 
 def salted_join(
@@ -61,28 +88,47 @@ def salted_join(
 
     Hot keys are sought in `probe`, if given: rows with the facts' keys that are cheaper to read.
     """
-    hot = hot_keys(facts if probe is None else probe, key)
-    return facts.join(table, key, how) if hot is None else _salted(facts, table, key, how, hot)
+    return _salted(facts, table, key, how, hot_keys(facts if probe is None else probe, key))
 
 
-def _salted(facts: DataFrame, table: DataFrame, key: str, how: str, hot: DataFrame) -> DataFrame:
+def _salted(
+    facts: DataFrame, table: DataFrame, key: str, how: str, hot: DataFrame | None
+) -> DataFrame:
     def with_pieces(rows: DataFrame) -> DataFrame:
         is_hot = F.col(key).eqNullSafe(F.col("_hot"))
-        return rows.join(hot.withColumnRenamed(key, "_hot"), is_hot, "left").fillna(1, "_pieces")
+        marked = rows.join(hot.withColumnRenamed(key, "_hot"), is_hot, "left")
+        return marked.drop("_hot").withColumn("_pieces", F.coalesce("_pieces", F.lit(1)))
 
+    if hot is None:
+        return facts.join(table, key, how)
+    return _joined_in_pieces(with_pieces(facts), with_pieces(table), key, how)
+
+
+def _joined_in_pieces(facts: DataFrame, table: DataFrame, key: str, how: str) -> DataFrame:
+    """Send each fact to one of its key's `_pieces`, and each row of the table to all of them."""
+    named = zip(quoted_columns(facts), facts.dtypes)
+    hashable = (name for name, (_, kind) in named if "map<" not in kind)
     # The source partition tells exact copies of a row apart, and is the same on a retry.
-    names = quoted_columns(facts)
-    hashable = (name for name, (_, kind) in zip(names, facts.dtypes) if "map<" not in kind)
     one_salt = F.pmod(F.xxhash64(*hashable, F.spark_partition_id()), "_pieces")
-    every_salt = F.explode(F.sequence(F.lit(0), F.col("_pieces") - 1))
-    left = with_pieces(facts).select(*names, one_salt.alias("_salt"))
-    right = with_pieces(table).select(*quoted_columns(table), every_salt.alias("_salt"))
+    every_salt = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("_pieces") - 1))
+    left = facts.withColumn("_salt", one_salt).drop("_pieces")
+    right = table.withColumn("_salt", every_salt).drop("_pieces")
     return left.join(right, [key, "_salt"], how).drop("_salt")
 
 
-def _field_bytes(field: StructField) -> str:
-    if isinstance(field.dataType, (StringType, BinaryType)):
-        return f"8 + coalesce(octet_length(`{field.name}`), 0)"
-    if isinstance(field.dataType, ArrayType):
-        return f"24 + 8 * coalesce(array_size(`{field.name}`), 0)"
+def _stored_bytes(table: DataFrame) -> int:
+    """The optimizer's size for columns that come straight from files; 0 for any other table."""
+    plan = table._jdf.queryExecution().optimizedPlan()
+    source = plan.child() if plan.nodeName() == "Project" else plan
+    return int(str(plan.stats().sizeInBytes())) if source.nodeName() == "LogicalRelation" else 0
+
+
+def _value_bytes(name: str, kind: DataType) -> str:
+    if isinstance(kind, (StringType, BinaryType)):
+        return f"8 + coalesce(octet_length({name}), 0)"
+    if isinstance(kind, ArrayType):
+        slots = len(kind.elementType) + 2 if isinstance(kind.elementType, StructType) else 1
+        return f"24 + {8 * slots} * coalesce(array_size({name}), 0)"
+    if isinstance(kind, StructType):
+        return " + ".join(["16", *(_value_bytes(f"{name}.`{f.name}`", f.dataType) for f in kind)])
     return "8"

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tasteloom.model import stack_sides
 from tasteloom.operators.ordering import with_position
 from tasteloom.operators.skew import condense_hot_users
+from tasteloom.session import task_count
 
 PAIR = ["user_id", "movie_id"]
 
@@ -25,6 +26,11 @@ def feedback_rows(ratings: DataFrame) -> DataFrame:
     return ratings.where(F.isnotnull("user_id") & F.isnotnull("movie_id") & (F.col("rating") >= 0))
 
 
+def by_user(rows: DataFrame) -> DataFrame:
+    """Spread rows over all tasks by user. Spark skips the shuffle for rows that already are."""
+    return rows.repartition(task_count(rows.sparkSession), "user_id")
+
+
 def pairs_by_user(ratings: DataFrame) -> DataFrame:
     """One (user_id, movie_id, rating_rows, mean_rating) row per pair, partitioned by user.
 
@@ -32,8 +38,7 @@ def pairs_by_user(ratings: DataFrame) -> DataFrame:
     """
     rows = F.sum("rating_rows")
     return (
-        condense_hot_users(ratings, PAIR)
-        .repartition("user_id")
+        by_user(condense_hot_users(ratings, PAIR))
         .groupBy(*PAIR)
         .agg(rows.alias("rating_rows"), (F.sum("rating_sum") / rows).alias("mean_rating"))
     )

@@ -1,10 +1,11 @@
 """Each user's nearly closest other users by cosine, without comparing all pairs.
 
-The users' directions are cut into regions by k-medians, and crowded regions are cut again, so
-the tree is a few levels deep for any number of users. Every user is a member of one region.
-They search it, and also each region whose border is near enough to hide a neighbour.
+The users' directions are always cut into regions by k-medians, and regions are cut again until none
+is crowded, so the tree is a few levels deep for any number of users. Every user is a member of one
+region. They search it, and also each region whose border is near enough to hide a neighbour.
 """
 
+import itertools
 import math
 from collections.abc import Iterable, Iterator
 from functools import partial
@@ -15,30 +16,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tasteloom.functions.arrays import as_matrix, as_vectors
-from tasteloom.functions.draws import uniform
 from tasteloom.functions.selection import best_entries, score_chunks
 from tasteloom.operators.joins import lookup
 from tasteloom.operators.ordering import top_per_key
 from tasteloom.operators.similarity import COSINE_DECIMALS, directions
-from tasteloom.operators.tiles import Vectors, apply_in_tiles, every_slot, slot
-from tasteloom.sources.storage import materialize, spool
+from tasteloom.operators.tiles import Kernel, Vectors, apply_in_tiles, every_slot, slot
+from tasteloom.sources.storage import materialize, release, spool
 
 # Regions are meant to hold this many members, and are cut again at this many times as much.
 REGION_SIZE = 2000
 CROWDING_FACTOR = 4
 
-# The shape of the tree. A region that is still crowded at the last level is searched in full.
+# How many parts a cut aims at.
+FEWEST_BRANCHES = 16
 MOST_BRANCHES = 256
-MOST_LEVELS = 8
-
-# Centres are placed by looking at a few members; all members are then assigned to them.
-SAMPLE_PER_BRANCH = 64
-K_MEDIANS_STEPS = 8
 
 # No task gets many more of a region's rows than this at a time.
 ROWS_PER_SLICE = 10_000
 
+# Directions that differ by less than this count as one.
+SAME_DIRECTION = 1e-9
+
 POINT_SCHEMA = "user_id BIGINT, features ARRAY<DOUBLE>, is_member BOOLEAN, region BIGINT"
+PULL_SCHEMA = "branch BIGINT, size BIGINT, nearness DOUBLE, pull ARRAY<DOUBLE>"
 FOUND_SCHEMA = (
     "user_id BIGINT,"
     " found ARRAY<STRUCT<order: DOUBLE, similar_user_id: BIGINT, similarity: DOUBLE>>"
@@ -68,25 +68,20 @@ def assign_regions(
 ) -> DataFrame:
     """Grow the tree. Returns the members and seekers of each region, with the region's size."""
     points = _points(directions(users, rank), count)
-    sizes = _region_sizes(points)
-    for level in range(MOST_LEVELS):
-        is_crowded = F.col("members") > CROWDING_FACTOR * region_size
-        if sizes.where(is_crowded).isEmpty():
-            break
-        sized = lookup(points, sizes, "region")
-        centres = _centres(sized.where(is_crowded), level, rank, count, region_size)
-        routed = apply_in_tiles(
-            sized.where(is_crowded).withColumn("slice", slot("user_id", F.col("slices"))),
-            centres.join(sizes, "region").withColumn("slice", every_slot(F.col("slices"))),
-            ["region", "slice"],
-            "branch",
-            rank,
-            partial(_route, count=count, reach=reach),
-            POINT_SCHEMA,
-        )
-        points = spool(routed.unionByName(sized.where(~is_crowded).select(*points.columns)))
+    region_size = max(region_size, CROWDING_FACTOR * (count + 1))
+    for level in itertools.count():
         sizes = _region_sizes(points)
-    return lookup(points, sizes, "region")
+        sized = lookup(points, sizes, "region")
+        is_crowded = F.col("members") > (CROWDING_FACTOR * region_size if level else 0)
+        if sizes.where(is_crowded).isEmpty():
+            return sized
+        crowded = sized.where(is_crowded)
+        centres = _centres(crowded.where("is_member"), level, rank, count, region_size)
+        route = partial(_route, count=count, reach=reach)
+        routed = _with_centres(crowded, centres, rank, route, POINT_SCHEMA)
+        settled = sized.where(~is_crowded).select(*points.columns)
+        previous, points = points, spool(routed.unionByName(settled))
+        release(previous, sizes)
 
 
 def _points(users: DataFrame, count: int) -> DataFrame:
@@ -95,8 +90,8 @@ def _points(users: DataFrame, count: int) -> DataFrame:
     Of the users who share a direction only the first `count` + 1 can reach anybody's list, so
     only they become members, and a million copies of one vector crowd no region.
     """
-    direction = F.xxhash64(F.transform("features", lambda entry: (entry * 1e9).cast("bigint")))
-    keyed = users.withColumn("direction", direction)
+    rounded = F.transform("features", lambda entry: (entry / SAME_DIRECTION).cast("bigint"))
+    keyed = users.withColumn("direction", F.xxhash64(rounded))
     members = top_per_key(keyed, "direction", ["user_id"], count + 1)
 
     def role(rows: DataFrame, is_member: bool) -> DataFrame:
@@ -116,23 +111,58 @@ def _region_sizes(points: DataFrame) -> DataFrame:
     )
 
 
-def _centres(crowded: DataFrame, level: int, rank: int, count: int, region_size: int) -> DataFrame:
-    """The (region, branch, features) centres of each region, from a sample of bounded size."""
-    per_branch = max(SAMPLE_PER_BRANCH, 3 * count)
-    branches = F.least(F.ceil(F.col("members") / region_size), F.lit(MOST_BRANCHES))
-    is_drawn = uniform(level, "user_id") * F.col("members") < F.col("branches") * per_branch
-    sample = crowded.withColumn("branches", branches).where(F.col("is_member") & is_drawn)
+def _centres(members: DataFrame, level: int, rank: int, count: int, region_size: int) -> DataFrame:
+    """The (region, slices, branch, features) centres of each region, placed by all its members.
+
+    Members are dealt into branches by hash, and each branch starts at its first. A Weiszfeld step
+    then moves each centre towards the median of the members nearest to it. Means would not do: a
+    few stray points pull them all out of a tight crowd, and it stays whole. Centres that are left
+    with too few members to fill a list are dropped.
+    """
+    wanted = F.greatest(F.ceil(F.col("members") / region_size), F.lit(FEWEST_BRANCHES))
+    draw = F.xxhash64(F.lit(level), "user_id")
+    branch = F.xxhash64("region", F.pmod(draw, F.least(wanted, F.lit(MOST_BRANCHES))))
+    starts = members.groupBy("region", "slices", branch.alias("branch"))
+    starts = materialize(starts.agg(F.min_by("features", draw).alias("features")))
+
+    def pulled(centres: DataFrame) -> DataFrame:
+        # Decimal sums do not depend on the order in which the tiles arrive.
+        total = "double(sum(cast({} AS DECIMAL(38, 12))))".format
+        steps = (f"{total(f'pull[{i}]')} / nullif({total('nearness')}, 0)" for i in range(rank))
+        parts = _with_centres(members, centres, rank, _pull, PULL_SCHEMA).groupBy("branch")
+        sums = parts.agg(F.sum("size").alias("size"), F.array(*map(F.expr, steps)).alias("step"))
+        return materialize(centres.join(sums, "branch"))
+
+    moved = F.zip_with("features", "step", lambda entry, step: entry + F.zeroifnull(step))
+    counted = pulled(pulled(starts).withColumn("features", moved).select(*starts.columns))
+    ranked = top_per_key(counted, "region", [F.desc("size"), "branch"], MOST_BRANCHES)
+    return ranked.where((F.col("size") > count) | (F.col("place") == 1)).select(*starts.columns)
+
+
+def _with_centres(
+    points: DataFrame, centres: DataFrame, rank: int, kernel: Kernel, schema: str
+) -> DataFrame:
+    """Run a kernel on each slice of a region's points and the region's centres."""
+    return apply_in_tiles(
+        points.withColumn("slice", slot("user_id", F.col("slices"))),
+        centres.withColumn("slice", every_slot(F.col("slices"))),
+        ["region", "slice"],
+        "branch",
+        rank,
+        _in_order(kernel),
+        schema,
+    )
+
+
+def _in_order(kernel: Kernel) -> Kernel:
+    """Give a kernel its tile in order of id, so that even its rounding is always the same."""
 
-    def choose(rows: pa.Table) -> pa.Table:
-        drawn = Vectors.of(rows, "user_id", rank).matrix
-        centres = _k_medians(drawn, rows["branches"][0].as_py(), fewest=count + 1)
-        region = pa.repeat(rows["region"][0], len(centres))
-        numbers = np.arange(len(centres))
-        return pa.table({"region": region, "branch": numbers, "features": as_vectors(centres)})
+    def run(batches: Iterable[pa.RecordBatch], block: Vectors) -> Iterator[pa.RecordBatch]:
+        order = [("user_id", "ascending"), ("is_member", "ascending")]
+        rows = pa.Table.from_batches(batches).sort_by(order)
+        return kernel(rows.combine_chunks().to_batches(), block)
 
-    schema = "region BIGINT, branch BIGINT, features ARRAY<DOUBLE>"
-    centres = sample.groupBy("region").applyInArrow(choose, schema)
-    return centres.withColumn("branch", F.xxhash64("region", "branch"))
+    return run
 
 
 def _search_regions(sized: DataFrame, rank: int, count: int) -> DataFrame:
@@ -142,31 +172,28 @@ def _search_regions(sized: DataFrame, rank: int, count: int) -> DataFrame:
     members = sized.where(F.col("is_member")).withColumn("slice", every_slot(slices))
     tile = ["region", "slice", "shard"]
     return apply_in_tiles(
-        seekers.withColumn("slice", slot("user_id", slices)).select(*tile, "user_id", "features"),
-        members.withColumn("shard", slot("user_id", shards)).select(*tile, "user_id", "features"),
+        seekers.withColumn("slice", slot("user_id", slices)).drop("members", "slices"),
+        members.withColumn("shard", slot("user_id", shards)).drop("members", "slices"),
         tile,
         "user_id",
         rank,
-        partial(_search, count=count),
+        _in_order(partial(_search, count=count)),
         FOUND_SCHEMA,
     )
 
 
-def _k_medians(points: np.ndarray, branches: int, fewest: int) -> np.ndarray:
-    """Centres that are each the nearest of at least `fewest` points, so that lists fill up.
-
-    Means would not do: a few stray points pull them all out of a tight crowd, and it stays whole.
-    """
-
-    def nearest(centres: np.ndarray) -> np.ndarray:
-        return _squared_distances(points, centres).argmin(axis=1)
-
-    centres = np.random.default_rng(0).permutation(points)[:branches]
-    for _ in range(K_MEDIANS_STEPS):
-        labels = nearest(centres)
-        centres = np.array([np.median(points[labels == n], axis=0) for n in np.unique(labels)])
-    sizes = np.bincount(nearest(centres), minlength=len(centres))
-    return centres[sizes >= min(fewest, sizes.max())]
+def _pull(batches: Iterable[pa.RecordBatch], centres: Vectors) -> Iterator[pa.RecordBatch]:
+    """Per centre: its nearest points, their sum of 1 / distance, and their sum of directions."""
+    for batch in batches:
+        points = as_matrix(batch["features"], centres.rank)
+        home = _squared_distances(points, centres.matrix).argmin(axis=1)
+        offsets = points - centres.matrix[home]
+        distances = np.linalg.norm(offsets, axis=1)
+        nearness = (distances > SAME_DIRECTION) / np.maximum(distances, SAME_DIRECTION)
+        per_centre = partial(np.bincount, home, minlength=len(centres.ids))
+        pull = np.column_stack([per_centre(entries * nearness) for entries in offsets.T])
+        columns = [centres.ids, per_centre(), per_centre(nearness), as_vectors(pull)]
+        yield pa.record_batch(columns, names=["branch", "size", "nearness", "pull"])
 
 
 def _route(

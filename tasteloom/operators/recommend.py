@@ -5,11 +5,15 @@ from pyspark.sql import functions as F
 
 from tasteloom.model import FactorModel
 from tasteloom.operators import explicit
-from tasteloom.operators.favourites import askers, fragment_hits, new_users
-from tasteloom.operators.joins import lookup
+from tasteloom.operators.als.least_squares import normal_terms, solve_sums
+from tasteloom.operators.als.trainer import Objective
+from tasteloom.operators.favourites import askers, favourite_lists, favourite_totals
+from tasteloom.operators.joins import Lookup, lookup
 from tasteloom.operators.matrix import PAIR
-from tasteloom.operators.top_lists import best_movies
-from tasteloom.sources.storage import spool
+from tasteloom.operators.tiles import MovieScan
+from tasteloom.operators.top_lists import best_movies, best_other_movies
+from tasteloom.session import concurrently
+from tasteloom.sources.storage import materialize, spool
 
 # The standard length of a list, and that of a new user's list.
 LIST_LENGTH = 10
@@ -25,6 +29,12 @@ def within_catalogue(model: FactorModel, movies: DataFrame) -> FactorModel:
     return FactorModel(model.users, offered, model.rank)
 
 
+def titled_vectors(model: FactorModel, movies: DataFrame) -> DataFrame:
+    """The (movie_id, features, title) of the model's movies that are in the catalogue."""
+    vectors = model.movies.select("movie_id", "features")
+    return vectors.join(movies.select("movie_id", "title"), "movie_id")
+
+
 def rated_pairs(ratings: DataFrame) -> DataFrame:
     """The pairs that any ratings row names, whatever its rating. Repeats stay."""
     return ratings.select(*PAIR).dropna()
@@ -36,47 +46,56 @@ def for_all_users(model: FactorModel, ratings: DataFrame, count: int = LIST_LENG
     return best_movies(model.users, "user_id", model.movies, model.rank, count, rated)
 
 
-def for_known_users(
-    requests: DataFrame,
-    favourites: DataFrame,
-    model: FactorModel,
-    count: int = LIST_LENGTH,
-    rated: DataFrame | None = None,
-) -> DataFrame:
-    """The (request_id, place, movie_id, score) list of each request whose user is in the model.
+class KnownUserLists:
+    """Serves the requests of a model's users. The model is measured and broadcast only once."""
 
-    Favourites are only left out and never change a score. Movies that the user has rated stay
-    in, unless the ratings are given as `rated`.
-    """
-    queries = lookup(askers(requests), model.users, "user_id")
-    excluded = favourites.select("request_id", "movie_id")
-    if rated is not None:
-        seen = spool(rated_pairs(rated).distinct().join(requests, "user_id", "left_semi"))
-        excluded = excluded.unionByName(lookup(askers(requests), seen, "user_id").drop("user_id"))
-    return best_movies(queries, "request_id", model.movies, model.rank, count, excluded)
-
-
-def answers(requests: DataFrame, model: FactorModel, movies: DataFrame) -> DataFrame:
-    """One (request_id, status, movie_ids) row per request. Only a known user's list is filled."""
-    named = requests.dropna(subset="user_id")
-    lists = for_known_users(named, fragment_hits(named, movies), model)
-    in_order = F.sort_array(F.collect_list(F.struct("place", "movie_id")))["movie_id"]
-    status = (
-        F.when(F.isnull("user_id"), "new_user")
-        .when(F.col("is_known"), "served")
-        .otherwise("unknown_user")
-    )
-    return (
-        _mark_known(requests, model)
-        .join(lists.groupBy("request_id").agg(in_order.alias("listed")), "request_id", "left")
-        .select(
+    def __init__(self, model: FactorModel, movies: DataFrame):
+        self._users, self._scan = concurrently(
+            movies.sparkSession,
+            lambda: Lookup(model.users.select("user_id", "features"), "user_id"),
+            lambda: MovieScan(titled_vectors(model, movies), model.rank),
+        )
+
+    def lists(
+        self, requests: DataFrame, count: int = LIST_LENGTH, rated: DataFrame | None = None
+    ) -> DataFrame:
+        """The (request_id, place, movie_id, score) list of each request whose user is known.
+
+        Favourites are only left out and never change a score. Movies that the user has rated stay
+        in, unless the ratings are given as `rated`.
+        """
+        asked, excluded = askers(requests), None
+        if rated is not None:
+            users = spool(asked.select("user_id").distinct())
+            seen = spool(lookup(rated_pairs(rated), users, "user_id", "left_semi").distinct())
+            excluded = lookup(asked.drop("fragments"), seen, "user_id")
+        return best_other_movies(self._scan, self._users.join(asked), count, excluded)
+
+    def answers(self, requests: DataFrame) -> DataFrame:
+        """One (request_id, status, movie_ids) row per request. Only a known user's list is filled.
+
+        The requests are read just once, as a micro-batch with state must be.
+        """
+        asked = materialize(self._users.join(askers(requests), "left", costly_facts=True))
+        lists = best_other_movies(self._scan, asked.dropna(subset="features"), LIST_LENGTH)
+        in_order = F.sort_array(F.collect_list(F.struct("place", "movie_id")))["movie_id"]
+        status = (
+            F.when(F.isnull("user_id"), "new_user")
+            .when(F.isnotnull("features"), "served")
+            .otherwise("unknown_user")
+        )
+        listed = lists.groupBy("request_id").agg(in_order.alias("listed"))
+        return asked.join(listed, "request_id", "left").select(
             "request_id", status.alias("status"), F.coalesce("listed", F.array()).alias("movie_ids")
         )
-    )
+
+    def close(self) -> None:
+        """Free the broadcast at once, when all results have been stored."""
+        self._scan.close()
 
 
 def for_new_users(
-    favourites: DataFrame,
+    requests: DataFrame,
     triples: DataFrame,
     movies: DataFrame,
     count: int = NEW_USER_LIST_LENGTH,
@@ -86,62 +105,74 @@ def for_new_users(
 ) -> DataFrame:
     """Add a user per request who loves its favourites, refit on everything, and list the others.
 
-    One fit serves all the requests.
+    One fit serves all the requests, and of its users only the new ones are stored. Their ids lie
+    above all others and have no meaning outside the fit.
     """
-    favourites = spool(favourites.select("request_id", "movie_id"))
-    added = new_users(triples, favourites)
-    fitted = explicit.fit(triples.unionByName(added.ratings.drop("request_id")), rank, reg, sweeps)
-    model = within_catalogue(fitted, movies)
-    queries = added.ids.join(model.users, "user_id")
-    return best_movies(queries, "request_id", model.movies, model.rank, count, favourites)
+    numbered, (last_user_id, top_rating) = concurrently(
+        triples.sparkSession,
+        lambda: _numbered(favourite_lists(askers(requests), movies)),
+        lambda: triples.agg(F.zeroifnull(F.max("user_id")), F.max("rating")).first(),
+    )
+    added = numbered.withColumn("user_id", F.col("number") + last_user_id + 1)
+    loved = added.select("user_id", F.explode("movie_ids"), F.lit(top_rating).cast("double"))
+
+    def keep_new(model: FactorModel) -> FactorModel:
+        new = model.users.where(F.col("user_id") > last_user_id)
+        return FactorModel(new, titled_vectors(model, movies), rank).materialized()
+
+    ratings = triples.select(*PAIR, "rating").union(loved.dropna())
+    model = explicit.fit(ratings, rank, reg, sweeps, keep=keep_new)
+    queries = added.join(model.users, "user_id")
+    return best_other_movies(MovieScan(model.movies, rank), queries, count)
 
 
 def for_new_users_without_refit(
-    favourites: DataFrame,
+    requests: DataFrame,
     triples: DataFrame,
     model: FactorModel,
+    movies: DataFrame,
     count: int = NEW_USER_LIST_LENGTH,
     reg: float = explicit.REG,
 ) -> DataFrame:
-    """Like `for_new_users`, but solving only the new users' vectors against the model's movies."""
+    """Like `for_new_users`, but solving only the new users' vectors against the model's movies.
+
+    Every favourite gets the same rating, so a user's equations are a sum of terms per movie.
+    """
     (top_rating,) = triples.agg(F.max("rating")).first()
-    loved = favourites.select(
-        F.col("request_id").alias("user_id"),
-        "movie_id",
-        F.lit(top_rating).cast("double").alias("rating"),
-    )
-    vectors = explicit.fit_users(loved.dropna(), model, reg)
-    queries = vectors.withColumnRenamed("user_id", "request_id")
-    return best_movies(
-        queries, "request_id", model.movies, model.rank, count, favourites, SOLVED_SCORE_DECIMALS
+    titled, asked = titled_vectors(model, movies), askers(requests)
+    loved = titled.withColumns({"weight": F.lit(1.0), "target": F.lit(top_rating).cast("double")})
+    terms = ["weight", *normal_terms(model.rank)]
+    per_movie = loved.dropna(subset="target").withColumn("features", F.array(*map(F.expr, terms)))
+    sums = favourite_totals(asked, per_movie, len(terms)).selectExpr(
+        "request_id", "totals[0] AS weight", "slice(totals, 2, size(totals)) AS sums"
     )
+    vectors = solve_sums(sums.where("weight > 0"), Objective(model.rank, reg), model.movies)
+    scan, queries = MovieScan(titled, model.rank), vectors.join(asked, "request_id")
+    return best_other_movies(scan, queries, count, decimals=SOLVED_SCORE_DECIMALS)
 
 
-def candidate_counts(
-    requests: DataFrame, favourites: DataFrame, model: FactorModel, movies: DataFrame
-) -> DataFrame:
+def candidate_counts(requests: DataFrame, model: FactorModel, movies: DataFrame) -> DataFrame:
     """For each request: its favourites, the other movies, and how many of those can be scored.
 
-    The model must lie within the catalogue. Candidates are counted by subtraction, so no
-    request is ever paired with all movies.
+    Favourites are counted inside tasks and candidates by subtraction, so a request stays one row.
     """
-    with_vector = model.movies.select("movie_id", F.lit(1).alias("known"))
-    per_request = (
-        lookup(favourites, with_vector, "movie_id", "left")
-        .groupBy("request_id")
-        .agg(F.count("*").alias("favourites"), F.count("known").alias("known_favourites"))
-    )
-    scorable = F.when(F.col("is_known"), with_vector.count() - F.col("known_favourites"))
+    with_vector = model.movies.select("movie_id", F.lit(1.0).alias("known"))
+    marked = movies.join(with_vector, "movie_id", "left")
+    movie_count, known_count = marked.agg(F.count("*"), F.count("known")).first()
+    ones = marked.withColumn("features", F.array(F.lit(1.0), F.zeroifnull("known")))
+    favourites, known = (F.zeroifnull(F.col("totals")[n]).cast("bigint") for n in range(2))
+
+    asked = askers(requests)
+    known_users = model.users.select("user_id", F.lit(True).alias("is_known"))
     return (
-        _mark_known(requests, model)
-        .join(per_request, "request_id", "left")
-        .fillna(0, ["favourites", "known_favourites"])
+        lookup(asked, known_users, "user_id", "left")
+        .join(favourite_totals(asked, ones, 2), "request_id", "left")
         .select(
             "request_id",
             "user_id",
-            "favourites",
-            (movies.count() - F.col("favourites")).alias("candidates"),
-            scorable.otherwise(0).alias("scorable"),
+            favourites.alias("favourites"),
+            (movie_count - favourites).alias("candidates"),
+            F.when(F.col("is_known"), known_count - known).otherwise(0).alias("scorable"),
         )
     )
 
@@ -159,7 +190,6 @@ def exposure(lists: DataFrame, movies: DataFrame, user_count: int) -> DataFrame:
     )
 
 
-def _mark_known(requests: DataFrame, model: FactorModel) -> DataFrame:
-    """Each request once, with `is_known` true if its user is in the model and null otherwise."""
-    known_users = model.users.select("user_id", F.lit(True).alias("is_known"))
-    return lookup(askers(requests), known_users, "user_id", "left")
+def _numbered(rows: DataFrame) -> DataFrame:
+    """Give each row a distinct `number`, and store it, since a second run might give others."""
+    return spool(rows.withColumn("number", F.monotonically_increasing_id()))

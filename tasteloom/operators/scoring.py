@@ -1,11 +1,11 @@
 """Scoring given (user_id, movie_id) pairs with a model, and explaining those it cannot score."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tasteloom.functions.vectors import dot
 from tasteloom.model import FactorModel
-from tasteloom.operators.joins import lookup
+from tasteloom.operators.joins import Lookup, lookup
 from tasteloom.operators.matrix import PAIR, pairs_by_user
 from tasteloom.sources.storage import small_frame
 
@@ -18,14 +18,27 @@ STATUSES = (
 )
 
 
-def score_rows(rows: DataFrame, model: FactorModel, how: str = "inner") -> DataFrame:
-    """Add the unclipped `score` to rows that name a pair, however skewed they are.
+class Scorer:
+    """Scores any number of tables with one model, whose size is measured once."""
 
-    Rows that the model cannot score drop out, or get a null score if `how` is "left". Users
-    are joined first, so that no vector travels through the shuffle with the rows.
-    """
-    with_users = lookup(rows, _user_vectors(model), "user_id", how)
-    return _finish_scores(with_users, model, how).select(*rows.columns, "score")
+    def __init__(self, model: FactorModel):
+        self._users = Lookup(_user_vectors(model), "user_id")
+        self._movies = Lookup(_movie_vectors(model), "movie_id")
+        self._score = _score(model)
+
+    def score(self, rows: DataFrame, how: str = "inner") -> DataFrame:
+        """Add the unclipped `score` to rows that name a pair, however skewed they are.
+
+        Rows that the model cannot score drop out, or get a null score if `how` is "left". Users
+        are joined first, so that no vector travels through the shuffle with the rows.
+        """
+        with_vectors = self._movies.join(self._users.join(rows, how), how)
+        return with_vectors.select(*rows.columns, self._score)
+
+
+def score_rows(rows: DataFrame, model: FactorModel, how: str = "inner") -> DataFrame:
+    """Score one table as `Scorer.score` does."""
+    return Scorer(model).score(rows, how)
 
 
 def score_cells(cells: DataFrame, model: FactorModel) -> DataFrame:
@@ -34,7 +47,8 @@ def score_cells(cells: DataFrame, model: FactorModel) -> DataFrame:
     The join is not salted, so per-user work that follows can reuse its partitioning.
     """
     with_users = cells.join(_user_vectors(model), "user_id")
-    return _finish_scores(with_users, model, "inner").select(*cells.columns, "score")
+    with_vectors = lookup(with_users, _movie_vectors(model), "movie_id")
+    return with_vectors.select(*cells.columns, _score(model))
 
 
 def unscored_pairs(rows: DataFrame, model: FactorModel) -> DataFrame:
@@ -65,10 +79,12 @@ def _user_vectors(model: FactorModel) -> DataFrame:
     return model.users.selectExpr("user_id", "features AS user_vector")
 
 
-def _finish_scores(with_users: DataFrame, model: FactorModel, how: str) -> DataFrame:
-    movies = model.movies.selectExpr("movie_id", "features AS movie_vector")
-    score = dot("user_vector", "movie_vector", model.rank)
-    return lookup(with_users, movies, "movie_id", how).withColumn("score", score)
+def _movie_vectors(model: FactorModel) -> DataFrame:
+    return model.movies.selectExpr("movie_id", "features AS movie_vector")
+
+
+def _score(model: FactorModel) -> Column:
+    return dot("user_vector", "movie_vector", model.rank).alias("score")
 
 
 def _marked_pairs(rows: DataFrame, model: FactorModel) -> DataFrame:

@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from tasteloom.functions.vectors import divided, dot, largest_magnitude
 from tasteloom.model import FactorModel
-from tasteloom.operators.top_lists import best_movies, best_movies_for_sets
+from tasteloom.operators.favourites import askers
+from tasteloom.operators.recommend import titled_vectors
+from tasteloom.operators.top_lists import best_movies, best_movies_by_favourites
 from tasteloom.sources.storage import materialize
 
 # Cosines that agree to this many decimals count as tied, and the smaller id goes first.
@@ -37,10 +39,10 @@ def similar_movies(model: FactorModel, count: int) -> DataFrame:
     return lists.withColumnRenamed("score", "similarity")
 
 
-def similar_to_favourites(favourites: DataFrame, model: FactorModel, count: int) -> DataFrame:
+def similar_to_favourites(
+    requests: DataFrame, model: FactorModel, movies: DataFrame, count: int
+) -> DataFrame:
     """For each request, the other movies that come closest to any one of its favourites."""
-    movies = materialize(directions(model.movies, model.rank))
-    lists = best_movies_for_sets(
-        favourites, "request_id", movies, model.rank, count, COSINE_DECIMALS
-    )
+    titled = directions(titled_vectors(model, movies), model.rank)
+    lists = best_movies_by_favourites(askers(requests), titled, model.rank, count, COSINE_DECIMALS)
     return lists.withColumnRenamed("score", "similarity")

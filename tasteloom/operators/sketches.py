@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tasteloom.operators.catalogue import genre_users
-from tasteloom.operators.heavy_hitters import heavy_hitters
 from tasteloom.operators.joins import lookup
 from tasteloom.operators.ordering import with_position
 from tasteloom.sources.storage import materialize
@@ -101,10 +100,14 @@ def error_quantiles(scored: DataFrame, percent_levels: Sequence[int]) -> DataFra
 
 
 def most_rated_movies(ratings: DataFrame, min_share: float) -> DataFrame:
-    """Every movie with at least `min_share` of the rows, and none with under 7/8 of that."""
-    counters = int(8 / min_share)
-    frequent = heavy_hitters(ratings, "movie_id", counters)
-    return frequent.where(F.col("share") >= min_share - 1 / counters).drop("share")
+    """The movies with at least `min_share` of the rows.
+
+    Each task sends one count per movie, which costs no more than a sketch and is exact.
+    """
+    rated = ratings.dropna(subset="movie_id").groupBy("movie_id")
+    counts = materialize(rated.agg(F.count("*").alias("estimated_rows")))
+    all_rows = counts.agg(F.sum("estimated_rows")).scalar()
+    return counts.where(F.col("estimated_rows") / all_rows >= min_share)
 
 
 def _in_merge_groups(rows: DataFrame, *keys: str) -> GroupedData:

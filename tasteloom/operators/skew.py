@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,12 +18,23 @@ PIECES_PER_TASK = 4
 PROBE_SHARE = 0.01
 
 
+class KeyProbe(NamedTuple):
+    """What one look at a table's keys tells: its `hot_keys`, and about how much load it has."""
+
+    hot: DataFrame | None
+    total_load: float
+
+
 def hot_keys(rows: DataFrame, key: str, load: str | None = None) -> DataFrame | None:
     """The (key, _pieces) of keys that need several pieces of a task, or None if there are none.
 
     A key's load is its rows, or their sum of the column `load`. Shares add up to 1, so there
     are fewer hot keys than pieces, and the result is marked for broadcast.
     """
+    return probe_keys(rows, key, load).hot
+
+
+def probe_keys(rows: DataFrame, key: str, load: str | None = None) -> KeyProbe:
     spark = rows.sparkSession
     pieces = PIECES_PER_TASK * task_count(spark)
     if load is None:
@@ -34,7 +46,8 @@ def hot_keys(rows: DataFrame, key: str, load: str | None = None) -> DataFrame |
     needs = [(row[key], math.ceil(row.load * pieces / heaviest[0].load)) for row in heaviest[1:]]
     hot = [(value, need) for value, need in needs if need > 1]
     schema = f"{key} {rows.schema[key].dataType.simpleString()}, _pieces BIGINT"
-    return F.broadcast(small_frame(spark, hot, schema)) if hot else None
+    total = heaviest[0].load / (1 if load else PROBE_SHARE) if heaviest else 0
+    return KeyProbe(F.broadcast(small_frame(spark, hot, schema)) if hot else None, total)
 
 
 def condense_hot_users(ratings: DataFrame, keys: Sequence[str]) -> DataFrame:

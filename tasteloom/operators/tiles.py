@@ -6,6 +6,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -18,19 +19,25 @@ from tasteloom.sources.storage import small_frame
 
 QUERIES_PER_TILE = 50_000
 
+# Titles count this many times towards the size of a block, for the index that a task builds on
+# them.
+TITLE_WEIGHT = 4
+
 
 class Vectors(NamedTuple):
     """A block of vectors in ascending order of id, so that an earlier row means a smaller id."""
 
     ids: np.ndarray
     matrix: np.ndarray
+    titles: list[str | None] | None = None
 
     @staticmethod
     def of(rows: pa.Table, id_column: str, rank: int) -> "Vectors":
         rows = rows.sort_by(id_column)
         # Stored column by column, the matrix can be multiplied with as it is.
         matrix = np.asfortranarray(as_matrix(rows["features"].combine_chunks(), rank))
-        return Vectors(rows[id_column].to_numpy(), matrix)
+        titles = rows["title"].to_pylist() if "title" in rows.column_names else None
+        return Vectors(rows[id_column].to_numpy(), matrix, titles)
 
     @property
     def rank(self) -> int:
@@ -86,19 +93,30 @@ def apply_in_tiles(
 
 
 class MovieScan:
-    """Sets query rows against all the vectors in a (movie_id, features) table.
+    """Sets query rows against all of a (movie_id, features) table, which may also have a `title`.
 
-    Vectors that are counted to fit the broadcast limit go to every task as one block. Beyond
-    it they are cut into `shards` that each fit, every query meets every shard, and the caller
-    merges the shards' results.
+    Movies that are measured to fit the broadcast limit go to every task as one block, which all
+    runs of the scan share. Beyond it they are cut into `shards` that each fit, every query meets
+    every shard, and the caller merges the shards' results. With `paired`, shards overlap so that
+    any two movies share one.
     """
 
-    def __init__(self, movies: DataFrame, rank: int):
+    def __init__(self, movies: DataFrame, rank: int, paired: bool = False):
         self._spark = movies.sparkSession
-        self._movies = movies.select("movie_id", "features")
-        self._rank = rank
-        self.movie_count = movies.count()
-        self.shards = math.ceil(self.movie_count * 8 * (rank + 1) / broadcast_limit(self._spark))
+        self._rank, self._paired = rank, paired
+        self._shared: Broadcast | None = None
+        columns, row_bytes = ["movie_id", "features"], F.lit(8 * (rank + 1))
+        if "title" in movies.columns:
+            columns.append("title")
+            row_bytes += TITLE_WEIGHT * F.zeroifnull(F.octet_length("title"))
+        self._movies = movies.select(*columns)
+        self.movie_count, size = movies.agg(F.count("*"), F.sum(row_bytes)).first()
+        self.shards = math.ceil((size or 0) / broadcast_limit(self._spark))
+
+    def close(self) -> None:
+        """Free the broadcast at once. No result of the scan may be computed afterwards."""
+        if self._shared is not None:
+            self._shared.destroy()
 
     def run(
         self,
@@ -122,8 +140,10 @@ class MovieScan:
     def _run_broadcast(
         self, queries: DataFrame, key: str, kernel: Kernel, schema: str, excluded: DataFrame | None
     ) -> DataFrame:
-        block = Vectors.of(self._movies.toArrow(), "movie_id", self._rank)
-        shared = self._spark.sparkContext.broadcast(tuple(block))
+        if self._shared is None:
+            block = Vectors.of(self._movies.toArrow(), "movie_id", self._rank)
+            self._shared = self._spark.sparkContext.broadcast(tuple(block))
+        shared = self._shared
         queries = queries.repartition(task_count(self._spark), key)
         if excluded is not None:
             present = excluded.join(F.broadcast(self._movies), "movie_id", "left_semi")
@@ -135,10 +155,12 @@ class MovieScan:
         self, queries: DataFrame, key: str, kernel: Kernel, schema: str, excluded: DataFrame | None
     ) -> DataFrame:
         slices = max(1, math.ceil(queries.count() / QUERIES_PER_TILE))
-        shard = slot("movie_id", self.shards)
+        shard, shards = slot("movie_id", self.shards), self.shards
+        if self._paired:
+            shard, shards = _pairs_of_halves(2 * self.shards)
         movies = self._movies.withColumn("_shard", shard).withColumn("_slice", every_slot(slices))
         queries = queries.withColumn("_slice", slot(key, slices))
-        queries = queries.withColumn("_shard", every_slot(self.shards))
+        queries = queries.withColumn("_shard", every_slot(shards))
         if excluded is not None:
             present = lookup(excluded, self._movies.select("movie_id"), "movie_id", "left_semi")
             sharded = present.withColumn("_shard", shard)
@@ -147,6 +169,18 @@ class MovieScan:
         return apply_in_tiles(queries, movies, tile, "movie_id", self._rank, kernel, schema)
 
 
+def _pairs_of_halves(halves: int) -> tuple[Column, int]:
+    """Repeat a movie for each pair of half shards that includes its own, and count the pairs."""
+    own = slot("movie_id", halves)
+
+    def pair_number(other: Column) -> Column:
+        larger = F.greatest(own, other)
+        return F.shiftright(larger * (larger - 1), 1) + F.least(own, other)
+
+    others = F.array_remove(F.sequence(F.lit(0).cast("bigint"), F.lit(halves - 1)), own)
+    return F.explode(F.transform(others, pair_number)), math.comb(halves, 2)
+
+
 def _with_exclusions(queries: DataFrame, excluded: DataFrame, keys: list[str]) -> DataFrame:
     """Each set is built in part before the shuffle, and cannot outgrow one block of movies."""
     sets = excluded.groupBy(*keys).agg(F.collect_set("movie_id").alias("excluded"))

@@ -10,21 +10,26 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tasteloom.functions.arrays import as_matrix
-from tasteloom.functions.selection import Picks, best_entries, score_chunks
+from tasteloom.functions.direction_index import DirectionIndex
+from tasteloom.functions.selection import (
+    NOTHING_BANNED,
+    Picks,
+    ScoreChunks,
+    best_entries,
+    score_chunks,
+)
+from tasteloom.functions.title_search import with_favourites
 from tasteloom.model import FactorModel
-from tasteloom.operators.joins import lookup
 from tasteloom.operators.ordering import top_per_key
-from tasteloom.operators.tiles import MovieScan, Vectors, slot
+from tasteloom.operators.tiles import MovieScan, Vectors
 
-# The approximate search checks its shortlist against this many exactly served users at a time.
-PILOT_USERS = 200
+# The approximate search starts with a shortlist of this many movies for each place of a list.
+SHORTLIST_DEPTH = 32
 
-# Sets of movies are scored this many at a time; one of more members than this counts as large.
+# Sets of favourites are scored this many at a time; one of more than this counts as large.
 SETS_PER_CHUNK = 16
 LARGE_SET = 100
 
-NOTHING_BANNED = (np.empty(0, dtype=np.intp), np.empty(0, dtype=np.intp))
-
 
 def best_movies(
     queries: DataFrame,
@@ -46,33 +51,43 @@ def best_movies(
 
 
 def nearly_best_movies(
-    model: FactorModel, count: int, excluded: DataFrame, recall: float
+    model: FactorModel, count: int, excluded: DataFrame, depth: int = SHORTLIST_DEPTH
 ) -> DataFrame:
-    """Lists like those of `best_movies`, of whose entries about the share `recall` is right.
+    """Lists like those of `best_movies`, from a shortlist that suits each user's direction.
 
-    Few movies ever reach anybody's list. Each task serves users exactly until the movies seen
-    in their lists cover that share of the next users' lists, and scores only those movies from
-    then on. If that never happens, or a user has too few of them left, the result is exact.
+    A list depends only on its user, their exclusions and the movies. A greater `depth` finds more
+    of the truly best and costs more.
     """
-    kernel = partial(_shortlisted_lists, recall=recall)
+    if depth < 1:
+        raise ValueError(f"depth must be positive, got {depth}")
+    kernel = partial(_shortlisted_lists, depth=depth)
     scan = MovieScan(model.movies, model.rank)
     return _lists(scan, model.users, "user_id", kernel, count, excluded)
 
 
-def best_movies_for_sets(
-    members: DataFrame, key: str, movies: DataFrame, rank: int, count: int, decimals: int
+def best_other_movies(
+    scan: MovieScan,
+    requests: DataFrame,
+    count: int,
+    excluded: DataFrame | None = None,
+    decimals: int | None = None,
 ) -> DataFrame:
-    """For each set of (key, movie_id), the other movies by their best score with any member."""
-    scan = MovieScan(movies, rank)
-    # A set is cut like the movies themselves, so that each part fits in a task.
-    parts = (
-        lookup(members.select(key, "movie_id"), movies, "movie_id")
-        .groupBy(key, slot("movie_id", max(1, scan.shards)))
-        .agg(F.flatten(F.collect_list("features")).alias("features"))
-        .select(key, "features")
-    )
-    kernel = partial(_set_lists, decimals=decimals)
-    return _lists(scan, parts, key, kernel, count, members, decimals)
+    """Like `best_movies` for (request_id, features, fragments), without the titles they name.
+
+    Tasks resolve the fragments against the scan's titles, so favourites never become rows.
+    """
+    kernel = partial(_lists_without_favourites, decimals=decimals)
+    queries = requests.select("request_id", "features", "fragments")
+    return _lists(scan, queries, "request_id", kernel, count, excluded, decimals)
+
+
+def best_movies_by_favourites(
+    requests: DataFrame, titled: DataFrame, rank: int, count: int, decimals: int
+) -> DataFrame:
+    """For each (request_id, fragments), the other movies by their best score with any it names."""
+    kernel = partial(_lists_near_favourites, decimals=decimals)
+    scan, queries = MovieScan(titled, rank, paired=True), requests.select("request_id", "fragments")
+    return _lists(scan, queries, "request_id", kernel, count, None, decimals)
 
 
 def best_users(model: FactorModel, count: int, excluded: DataFrame) -> DataFrame:
@@ -125,51 +140,49 @@ def _exact_lists(
 
 
 def _shortlisted_lists(
-    batches: Iterable[pa.RecordBatch], movies: Vectors, key: str, count: int, recall: float
+    batches: Iterable[pa.RecordBatch], movies: Vectors, key: str, count: int, depth: int
 ) -> Iterator[pa.RecordBatch]:
-    shortlisted = np.zeros(len(movies.ids), dtype=bool)
+    index = None
     for batch in batches:
-        # Every batch must pass a pilot of its own, drawn at random from its users.
-        waiting = batch.sort_by(key).take(np.random.default_rng(0).permutation(len(batch)))
-        covered = 0.0
-        while len(waiting) and covered < recall:
-            pilot, waiting = waiting[:PILOT_USERS], waiting[PILOT_USERS:]
-            picks = _pick(pilot, movies, count)
-            covered = shortlisted[picks.columns].sum() / max(1, len(picks.columns))
-            shortlisted[picks.columns] = True
-            yield _list_rows(pilot, key, movies, picks)
-        if len(waiting):
-            picks = _pick_among(waiting, movies, shortlisted, count)
-            is_full = np.bincount(picks.rows, minlength=len(waiting)) == count
-            yield _list_rows(waiting, key, movies, picks.take(is_full[picks.rows]))
-            if not is_full.all():
-                yield from _exact_lists([waiting.filter(~is_full)], movies, key, count, None)
-
-
-def _set_lists(
-    batches: Iterable[pa.RecordBatch], movies: Vectors, key: str, count: int, decimals: int
+        index = index or DirectionIndex(movies.matrix)
+        picks = index.best(_features(batch, movies), count, _banned(batch, movies), depth)
+        yield _list_rows(batch, key, movies, picks)
+
+
+def _lists_without_favourites(
+    batches: Iterable[pa.RecordBatch], movies: Vectors, key: str, count: int, decimals: int | None
 ) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        sets = batched(zip(batch["features"], batch["excluded"]), SETS_PER_CHUNK)
-        chunks = (
-            (number * SETS_PER_CHUNK, np.array([_best_member_scores(*one, movies) for one in some]))
-            for number, some in enumerate(sets)
-        )
+    def without(favourites: Iterator[np.ndarray], chunks: ScoreChunks) -> ScoreChunks:
+        for start, scores in chunks:
+            for row, named in zip(scores, favourites):
+                row[named] = -np.inf
+            yield start, scores
+
+    for batch, favourites in with_favourites(batches, movies.titles):
+        chunks = without(favourites, score_chunks(_features(batch, movies), movies.matrix))
         picks = best_entries(chunks, count, _banned(batch, movies), decimals)
         yield _list_rows(batch, key, movies, picks)
 
 
-def _best_member_scores(
-    members: pa.ListScalar, excluded: pa.ListScalar, movies: Vectors
-) -> np.ndarray:
-    """Each movie's best score with any member. A large set does not score what it excludes."""
-    vectors = members.values.to_numpy().reshape(-1, movies.rank)
-    is_large = excluded.is_valid and len(vectors) > LARGE_SET
-    columns = ~np.isin(movies.ids, excluded.values) if is_large else slice(None)
+def _lists_near_favourites(
+    batches: Iterable[pa.RecordBatch], movies: Vectors, key: str, count: int, decimals: int
+) -> Iterator[pa.RecordBatch]:
+    for batch, favourites in with_favourites(batches, movies.titles):
+        rows = batched((_best_member_scores(named, movies) for named in favourites), SETS_PER_CHUNK)
+        chunks = ((number * SETS_PER_CHUNK, np.array(some)) for number, some in enumerate(rows))
+        yield _list_rows(batch, key, movies, best_entries(chunks, count, NOTHING_BANNED, decimals))
+
+
+def _best_member_scores(members: np.ndarray, movies: Vectors) -> np.ndarray:
+    """Each other movie's best score with any member. A large set does not score itself."""
+    vectors = movies.matrix[members]
+    is_large = len(members) > LARGE_SET
+    columns = np.delete(np.arange(len(movies.ids)), members) if is_large else slice(None)
     scores = np.full(len(movies.ids), -np.inf)
-    if len(candidates := movies.matrix[columns]):
+    if len(members) and len(candidates := movies.matrix[columns]):
         peaks = (chunk.max(axis=0) for _, chunk in score_chunks(vectors, candidates))
         scores[columns] = reduce(np.maximum, peaks)
+    scores[members] = -np.inf
     return scores
 
 
@@ -194,16 +207,6 @@ def _pick(batch: pa.RecordBatch, movies: Vectors, count: int, decimals: int | No
     return best_entries(chunks, count, _banned(batch, movies), decimals)
 
 
-def _pick_among(batch: pa.RecordBatch, movies: Vectors, chosen: np.ndarray, count: int) -> Picks:
-    """Like `_pick`, but scoring only the movies that are marked in `chosen`."""
-    positions = np.flatnonzero(chosen)
-    rows, columns = _banned(batch, movies)
-    banned = rows[chosen[columns]], positions.searchsorted(columns[chosen[columns]])
-    chunks = score_chunks(_features(batch, movies), movies.matrix[positions])
-    picks = best_entries(chunks, count, banned)
-    return picks._replace(columns=positions[picks.columns])
-
-
 def _features(batch: pa.RecordBatch, movies: Vectors) -> np.ndarray:
     return as_matrix(batch["features"], movies.rank)
 

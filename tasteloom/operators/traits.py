@@ -48,6 +48,18 @@ def viewing_traits(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     return listed.dropna().unionByName(genres)
 
 
+def stated_traits(details: DataFrame) -> DataFrame:
+    """Traits that users state in their profiles. Case and outer spaces do not count."""
+
+    def stated(name: str, value: Column) -> Column:
+        return _trait(name, F.nullif(F.lower(F.trim(value)), F.lit("")))
+
+    facts = F.array(*(stated(name, F.col(name)) for name in ("age_band", "country", "occupation")))
+    likes = F.transform(F.coalesce("liked_genres", F.array()), lambda genre: stated("likes", genre))
+    held = F.array_compact(F.array_union(facts, likes))
+    return details.select("user_id", F.explode(held).alias("trait"))
+
+
 def blend_with_peers(
     model: FactorModel, traits: DataFrame, activity: DataFrame, peer_weight: float = PEER_WEIGHT
 ) -> FactorModel:

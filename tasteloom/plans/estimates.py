@@ -57,13 +57,13 @@ def approx_recommend_all_users(
     data_dir: str,
     *,
     count: int = LIST_LENGTH,
-    recall: float = 0.96,
+    depth: int = top_lists.SHORTLIST_DEPTH,
     model_dir: str | None = None,
 ) -> DataFrame:
-    """Give every user nearly their best unrated movies, scoring only a shortlist for most."""
+    """Give every user nearly their best unrated movies, scoring only a shortlist for each."""
     _, model = read_offer(spark, data_dir, model_dir)
     rated = rated_pairs(read_table(spark, data_dir, "ratings"))
-    return top_lists.nearly_best_movies(model, count, rated, recall)
+    return top_lists.nearly_best_movies(model, count, rated, depth)
 
 
 def approx_similar_users(

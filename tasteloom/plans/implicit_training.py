@@ -8,21 +8,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tasteloom.model import stack_sides
 from tasteloom.operators import implicit, splits
-from tasteloom.operators.als import open_trainer
 from tasteloom.operators.als.trainer import require_sweeps
 from tasteloom.operators.matrix import CONFIDENCE_PER_STAR, PAIR
 from tasteloom.operators.score_matrix import percentile_ranks
-from tasteloom.plans.inputs import read_cells
+from tasteloom.plans.inputs import read_feedback
 from tasteloom.sources.csv_files import RATINGS_CSV, read_csv
 from tasteloom.sources.models import load_model, model_store
-from tasteloom.sources.storage import spool
 
 
 def implicit_start_factors(
     spark: SparkSession, data_dir: str, *, rank: int = implicit.RANK, seed: int = implicit.SEED
 ) -> DataFrame:
     """Give every user and movie of the matrix the small random vector that training starts from."""
-    start = implicit.random_start(*implicit.matrix_ids(read_cells(spark, data_dir)), rank, seed)
+    feedback = read_feedback(spark, data_dir)
+    start = implicit.random_start(feedback.user_ids, feedback.movie_ids, rank, seed)
     return stack_sides(start.users, start.movies)
 
 
@@ -31,7 +30,7 @@ def implicit_user_update(
 ) -> DataFrame:
     """Solve every user's vector with the stored movie vectors held fixed."""
     stored = load_model(spark, model_dir or data_dir)
-    return implicit.update_users(read_cells(spark, data_dir), stored)
+    return implicit.update_users(read_feedback(spark, data_dir), stored)
 
 
 def implicit_movie_update(
@@ -39,12 +38,13 @@ def implicit_movie_update(
 ) -> DataFrame:
     """Solve every movie's vector with the stored user vectors held fixed."""
     stored = load_model(spark, model_dir or data_dir)
-    return implicit.update_movies(read_cells(spark, data_dir), stored)
+    return implicit.update_movies(read_feedback(spark, data_dir), stored)
 
 
 def implicit_loss(spark: SparkSession, data_dir: str, *, model_dir: str | None = None) -> DataFrame:
     """Measure the stored model's four losses over the whole matrix, unrated cells included."""
-    return implicit.measure(read_cells(spark, data_dir), load_model(spark, model_dir or data_dir))
+    stored = load_model(spark, model_dir or data_dir)
+    return implicit.measure(read_feedback(spark, data_dir), stored)
 
 
 def implicit_fit(
@@ -59,7 +59,7 @@ def implicit_fit(
 ) -> DataFrame:
     """Fit a model on all ratings, store it, and list its vectors."""
     keep = model_store(spark, output_dir).save
-    model = implicit.fit(read_cells(spark, data_dir, alpha), rank, reg, sweeps, keep=keep)
+    model = implicit.fit(read_feedback(spark, data_dir, alpha), rank, reg, sweeps, keep=keep)
     return stack_sides(model.users, model.movies)
 
 
@@ -75,8 +75,8 @@ def implicit_training_run(
 ) -> DataFrame:
     """Train on a folder's ratings.csv, store the model, and report the losses of every step."""
     require_sweeps(sweeps)
-    cells = spool(implicit.feedback_cells(read_csv(spark, csv_dir, RATINGS_CSV), alpha))
-    with open_trainer(cells, rank) as trainer:
+    feedback = implicit.Feedback.of(read_csv(spark, csv_dir, RATINGS_CSV), alpha)
+    with feedback.cached() as cached, cached.trainer(rank) as trainer:
         start = implicit.random_start(trainer.user_ids, trainer.movie_ids, rank)
         training = implicit.Training(trainer, start, reg)
         while training.step < sweeps:
@@ -103,7 +103,8 @@ def implicit_resume_training(
     history = [implicit.Losses(*losses) for losses in store.versions.note().get("losses", [])]
     if len(history) <= sweeps:
         stored = store.load() if history else load_model(spark, model_dir or data_dir)
-        with open_trainer(spool(read_cells(spark, data_dir)), stored.rank) as trainer:
+        feedback = read_feedback(spark, data_dir)
+        with feedback.cached() as cached, cached.trainer(stored.rank) as trainer:
             start = implicit.stored_start(trainer.user_ids, trainer.movie_ids, stored)
             training = implicit.Training(trainer, start, history=history)
             while training.step < sweeps:
@@ -117,7 +118,8 @@ def implicit_holdout_ranking(
     spark: SparkSession, data_dir: str, *, rank: int = implicit.RANK, sweeps: int = implicit.SWEEPS
 ) -> DataFrame:
     """Train on the training pairs, and show how high each held-out movie ranks for its user."""
-    split = splits.with_split(read_cells(spark, data_dir))
-    model = implicit.fit(splits.only(split, splits.TRAIN), rank, sweeps=sweeps)
-    ranked = splits.with_split(percentile_ranks(splits.held_out(split), model))
+    cells, pairs = map(splits.with_split, read_feedback(spark, data_dir))
+    train = implicit.Feedback(splits.only(cells, splits.TRAIN), splits.only(pairs, splits.TRAIN))
+    model = implicit.fit(train, rank, sweeps=sweeps)
+    ranked = splits.with_split(percentile_ranks(splits.held_out(cells), model))
     return ranked.select(*PAIR, "split_name", "score", "percentile_rank")

@@ -5,7 +5,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tasteloom.model import FactorModel
-from tasteloom.operators.implicit import feedback_cells
+from tasteloom.operators.implicit import Feedback
 from tasteloom.operators.matrix import CONFIDENCE_PER_STAR, usable_ratings
 from tasteloom.operators.recommend import within_catalogue
 from tasteloom.sources.models import load_model
@@ -18,9 +18,11 @@ def read_triples(spark: SparkSession, data_dir: str) -> DataFrame:
     return usable_ratings(read_table(spark, data_dir, "ratings"))
 
 
-def read_cells(spark: SparkSession, data_dir: str, alpha: float = CONFIDENCE_PER_STAR) -> DataFrame:
-    """The ratings as cells of the implicit-feedback matrix."""
-    return feedback_cells(read_table(spark, data_dir, "ratings"), alpha)
+def read_feedback(
+    spark: SparkSession, data_dir: str, alpha: float = CONFIDENCE_PER_STAR
+) -> Feedback:
+    """The ratings as the implicit-feedback matrix."""
+    return Feedback.of(read_table(spark, data_dir, "ratings"), alpha)
 
 
 def read_offer(

@@ -7,15 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 from tasteloom.model import FactorModel
 from tasteloom.operators import explicit, implicit, recommend, similarity, top_lists, traits
 from tasteloom.operators.catalogue import with_titles
+from tasteloom.operators.explanations import explained_lists
 from tasteloom.operators.exploration import rows_per_id
-from tasteloom.operators.favourites import askers, fragment_hits, from_new_users, match_favourites
+from tasteloom.operators.favourites import askers, from_new_users, match_favourites
 from tasteloom.operators.matrix import feedback_rows
 from tasteloom.operators.recommend import LIST_LENGTH, NEW_USER_LIST_LENGTH
 from tasteloom.plans.inputs import read_offer, read_triples, typed_requests
 from tasteloom.sources.models import load_model, model_store
-from tasteloom.sources.storage import output_folder
+from tasteloom.sources.storage import Files, output_folder
 from tasteloom.sources.stored import publish
-from tasteloom.sources.tables import read_table
+from tasteloom.sources.tables import read_table, table_path
 
 
 def match_favourite_titles(
@@ -35,8 +36,8 @@ def request_candidates(
 ) -> DataFrame:
     """Count each request's favourites, its remaining candidates and those the model can score."""
     requests = read_table(spark, data_dir, "favourite_requests")
-    movies, model = read_offer(spark, data_dir, model_dir)
-    return recommend.candidate_counts(requests, match_favourites(requests, movies), model, movies)
+    movies, model = read_table(spark, data_dir, "movies"), load_model(spark, model_dir or data_dir)
+    return recommend.candidate_counts(requests, model, movies)
 
 
 def recommend_known_users(
@@ -52,14 +53,22 @@ def recommend_known_users(
     With `exclude_rated`, the movies that the user has rated are left out too.
     """
     requests = read_table(spark, data_dir, "favourite_requests").dropna(subset="user_id")
-    movies, model = read_offer(spark, data_dir, model_dir)
+    movies, model = read_table(spark, data_dir, "movies"), load_model(spark, model_dir or data_dir)
     rated = read_table(spark, data_dir, "ratings") if exclude_rated else None
-    favourites = fragment_hits(requests, movies)
-    lists = recommend.for_known_users(requests, favourites, model, count, rated)
+    lists = recommend.KnownUserLists(model, movies).lists(requests, count, rated)
     named = lists.join(askers(requests), "request_id")
     return with_titles(named.select("request_id", "place", "user_id", "movie_id", "score"), movies)
 
 
+def recommend_known_users_unrated(
+    spark: SparkSession, data_dir: str, *, count: int = LIST_LENGTH, model_dir: str | None = None
+) -> DataFrame:
+    """Give each request of a known user the best titles that they have neither named nor rated."""
+    return recommend_known_users(
+        spark, data_dir, count=count, exclude_rated=True, model_dir=model_dir
+    )
+
+
 def recommend_new_users(
     spark: SparkSession,
     data_dir: str,
@@ -72,8 +81,7 @@ def recommend_new_users(
     """Give each new user their best titles from a model refitted with their favourites added."""
     requests = from_new_users(read_table(spark, data_dir, "favourite_requests"))
     movies, triples = read_table(spark, data_dir, "movies"), read_triples(spark, data_dir)
-    favourites = match_favourites(requests, movies)
-    lists = recommend.for_new_users(favourites, triples, movies, count, rank, reg, sweeps)
+    lists = recommend.for_new_users(requests, triples, movies, count, rank, reg, sweeps)
     return with_titles(lists, movies)
 
 
@@ -86,9 +94,9 @@ def recommend_new_users_without_refit(
 ) -> DataFrame:
     """Give each new user their best titles from their favourites and the stored movie vectors."""
     requests = from_new_users(read_table(spark, data_dir, "favourite_requests"))
-    movies, model = read_offer(spark, data_dir, model_dir)
-    favourites, triples = match_favourites(requests, movies), read_triples(spark, data_dir)
-    lists = recommend.for_new_users_without_refit(favourites, triples, model, count)
+    movies, model = read_table(spark, data_dir, "movies"), load_model(spark, model_dir or data_dir)
+    triples = read_triples(spark, data_dir)
+    lists = recommend.for_new_users_without_refit(requests, triples, model, movies, count)
     return with_titles(lists, movies)
 
 
@@ -108,14 +116,13 @@ def recommend_for_one(
     """
     movies, model = read_offer(spark, data_dir, model_dir)
     request = typed_requests(spark, favourites, [user_id])
-    named = match_favourites(request, movies)
     if user_id is not None:
-        lists = recommend.for_known_users(request, named, model, count)
-    elif named.isEmpty():
+        lists = recommend.KnownUserLists(model, movies).lists(request, count)
+    elif match_favourites(request, movies).isEmpty():
         raise ValueError(f"a new user needs a favourite, but no title matches {list(favourites)}")
     else:
         triples = read_triples(spark, data_dir)
-        lists = recommend.for_new_users_without_refit(named, triples, model, count)
+        lists = recommend.for_new_users_without_refit(request, triples, model, movies, count)
     return with_titles(lists, movies).drop("request_id").orderBy("place").limit(count)
 
 
@@ -142,8 +149,8 @@ def implicit_train_and_recommend(
 ) -> DataFrame:
     """Train and store the implicit-feedback model, and publish every user's best unrated titles."""
     folder = output_folder(spark, output_dir)
-    cells = implicit.feedback_cells(read_table(spark, data_dir, "ratings"))
-    model = implicit.fit(cells, sweeps=sweeps, keep=model_store(spark, folder).save)
+    feedback = implicit.Feedback.of(read_table(spark, data_dir, "ratings"))
+    model = implicit.fit(feedback, sweeps=sweeps, keep=model_store(spark, folder).save)
     return _publish_lists(spark, data_dir, model, count, folder)
 
 
@@ -159,14 +166,17 @@ def recommend_from_user_details(
     """Publish lists that draw on each user's viewing history and on their personal traits.
 
     The history gives an implicit-feedback vector, which is blended with the taste of the users
-    who share the user's traits. Traits are read off the ratings; `traits_path` may name a
-    Parquet table of further (user_id, trait) rows, and these also serve users with no history.
+    who share the user's traits. Traits come from the ratings, from `user_details` if the folder has
+    that table, and from any Parquet table of (user_id, trait) at `traits_path`. Stated traits also
+    serve users with no history.
     """
     ratings = read_table(spark, data_dir, "ratings")
     details = traits.viewing_traits(ratings, read_table(spark, data_dir, "movies"))
+    if Files(spark, data_dir).exists(table_path(data_dir, "user_details")):
+        details = details.union(traits.stated_traits(read_table(spark, data_dir, "user_details")))
     if traits_path:
         details = details.unionByName(spark.read.schema(details.schema).parquet(traits_path))
-    from_history = implicit.fit(implicit.feedback_cells(ratings), sweeps=sweeps)
+    from_history = implicit.fit(implicit.Feedback.of(ratings), sweeps=sweeps)
     activity = rows_per_id(feedback_rows(ratings), "user_id")
     folder = output_folder(spark, output_dir)
     blended = traits.blend_with_peers(from_history, details, activity)
@@ -174,6 +184,14 @@ def recommend_from_user_details(
     return _publish_lists(spark, data_dir, model, count, folder)
 
 
+def explain_recommendations(
+    spark: SparkSession, data_dir: str, *, count: int = LIST_LENGTH, model_dir: str | None = None
+) -> DataFrame:
+    """Give each user implicit-feedback recommendations, with the movie that each is most due to."""
+    ratings, movies = read_table(spark, data_dir, "ratings"), read_table(spark, data_dir, "movies")
+    return explained_lists(ratings, load_model(spark, model_dir or data_dir), movies, count)
+
+
 def recommendation_exposure(
     spark: SparkSession, data_dir: str, *, count: int = LIST_LENGTH, model_dir: str | None = None
 ) -> DataFrame:
@@ -206,8 +224,8 @@ def similar_to_favourites(
 ) -> DataFrame:
     """Give every request the movies that come closest to one of its favourites."""
     requests = read_table(spark, data_dir, "favourite_requests")
-    movies, model = read_offer(spark, data_dir, model_dir)
-    lists = similarity.similar_to_favourites(match_favourites(requests, movies), model, count)
+    movies, model = read_table(spark, data_dir, "movies"), load_model(spark, model_dir or data_dir)
+    lists = similarity.similar_to_favourites(requests, model, movies, count)
     return with_titles(lists, movies)
 
 

@@ -39,6 +39,13 @@ SELECT request_id, place, user_id, movie_id, title, score
 FROM known_user_lists JOIN movies USING (movie_id)
 """
 
+RECOMMEND_KNOWN_USERS_UNRATED = f"""
+WITH {KNOWN_USER_LISTS},
+unrated_scores AS (FROM candidate_scores ANTI JOIN ratings USING (user_id, movie_id))
+SELECT request_id, place, user_id, movie_id, title, score
+FROM ({top_ten("unrated_scores", "request_id", "score", "movie_id")}) JOIN movies USING (movie_id)
+"""
+
 RECOMMEND_ALL_USERS = f"""
 WITH {_USER_LISTS}
 SELECT user_id, place, movie_id, title, score

@@ -11,6 +11,9 @@ from pyspark.sql import SparkSession
 BROADCAST_LIMIT_SETTING = "spark.tasteloom.broadcastBytes"
 DEFAULT_BROADCAST_LIMIT = 32 * 2**20
 
+WORKER_LIMIT_SETTING = "spark.tasteloom.workerSumBytes"
+DEFAULT_WORKER_LIMIT = 320 * 2**20
+
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -31,6 +34,11 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
 
 
+def worker_limit(spark: SparkSession) -> int:
+    """The most bytes of running sums that a Python worker may hold, outside the JVM's heap."""
+    return int(spark.conf.get(WORKER_LIMIT_SETTING, str(DEFAULT_WORKER_LIMIT)))
+
+
 def task_count(spark: SparkSession) -> int:
     """How many tasks share a step whose cost lies in computing rather than in bytes."""
     shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))

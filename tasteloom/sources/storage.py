@@ -1,6 +1,7 @@
 """The shared folder that holds checkpoints and results, and small file-system helpers."""
 
 import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -24,14 +25,16 @@ _scope: ContextVar[list[DataFrame]] = ContextVar("scratch_scope")
 def shared_folder(spark: SparkSession) -> str:
     """The folder that `spark.checkpoint.dir` names, which every executor can reach.
 
-    Only a session on a single machine may leave the setting out; it gets a temporary folder.
+    Only a session on a single machine may leave the setting out; it gets a temporary folder, which
+    lasts as long as the program.
     """
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder is None:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="tasteloom-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
@@ -43,9 +46,13 @@ def output_folder(spark: SparkSession, chosen: str | None = None) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows once and checkpoint them in the shared folder, safe from lost executors."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    """Like `spool`, as a checkpoint, which is quicker for small tables and slower for large."""
+    spark = rows.sparkSession
+    shared_folder(spark)
+    table = rows.checkpoint()
+    folder = table._jdf.queryExecution().logical().rdd().getCheckpointFile().get()
+    _removers[table] = partial(Files(spark, folder).remove, folder)
+    return _owned_by_scope(table)
 
 
 def spool(rows: DataFrame) -> DataFrame:
@@ -62,7 +69,7 @@ def spool(rows: DataFrame) -> DataFrame:
 
 
 def release(*tables: DataFrame) -> None:
-    """Remove the files of tables that `spool` returned. Any other table is left alone."""
+    """Remove the files of tables from `spool` or `materialize`. Others are left alone."""
     for table in tables:
         if remove := _removers.pop(table, None):
             # The JVM may already be gone, and leftover scratch files are no reason to fail.

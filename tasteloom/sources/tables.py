@@ -13,6 +13,10 @@ SCHEMAS = {
     "user_factors": "user_id BIGINT, features ARRAY<DOUBLE>",
     "movie_factors": "movie_id BIGINT, features ARRAY<DOUBLE>",
     "delivery_lines": "line_id BIGINT, delivered_on DATE, file_name STRING, line_text STRING",
+    "user_details": (
+        "user_id BIGINT, age_band STRING, country STRING, occupation STRING,"
+        " liked_genres ARRAY<STRING>"
+    ),
 }
 
 STREAM_BYTES_PER_CORE = 256 * 2**20

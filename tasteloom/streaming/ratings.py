@@ -13,7 +13,7 @@ from tasteloom.operators.als.trainer import Objective
 from tasteloom.operators.errors import squared_error
 from tasteloom.operators.joins import lookup
 from tasteloom.operators.matrix import PAIR
-from tasteloom.operators.scoring import score_rows
+from tasteloom.operators.scoring import Scorer
 from tasteloom.sources import deliveries
 from tasteloom.sources.models import load_model
 from tasteloom.sources.storage import output_folder
@@ -134,12 +134,12 @@ def stream_daily_model_error(
     Each micro-batch is scored as a batch job, so that a hot user's rows can be salted, and its
     daily sums are added to the stored ones.
     """
-    model = load_model(spark, model_dir or data_dir)
+    scorer = Scorer(load_model(spark, model_dir or data_dir))
     table = StoredTable(spark, f"{output_folder(spark, output_dir)}/daily_error")
     sums = ["rating_rows", "scored_rows", "squared_error"]
 
     def add_to_days(batch: DataFrame) -> DataFrame:
-        parts = score_rows(batch, model, "left").select(
+        parts = scorer.score(batch, "left").select(
             F.col("rated_at").cast("date").alias("rated_on"),
             F.lit(1).alias("rating_rows"),
             F.isnotnull("score").cast("int").alias("scored_rows"),

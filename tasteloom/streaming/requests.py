@@ -1,12 +1,14 @@
 """Answering requests for recommendations as they arrive."""
 
+from contextlib import closing
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tasteloom.operators import recommend
-from tasteloom.plans.inputs import read_offer
-from tasteloom.sources.storage import materialize, output_folder
+from tasteloom.operators.recommend import KnownUserLists
+from tasteloom.sources.models import load_model
+from tasteloom.sources.storage import output_folder
 from tasteloom.sources.stored import StoredTable
-from tasteloom.sources.tables import stream_table
+from tasteloom.sources.tables import read_table, stream_table
 from tasteloom.streaming.copies import without_copies
 from tasteloom.streaming.runner import Feed, run_feeds
 
@@ -21,13 +23,9 @@ def stream_request_recommendations(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Answer each request once, however often it is sent, with a list or the reason for none."""
-    movies, model = read_offer(spark, data_dir, model_dir)
+    movies, model = read_table(spark, data_dir, "movies"), load_model(spark, model_dir or data_dir)
     arrivals = stream_table(spark, data_dir, "favourite_requests", batch_bytes).drop("requested_at")
-
-    def answer(batch: DataFrame) -> DataFrame:
-        # Answering reads the batch several times, but the stream's state must be updated once.
-        return recommend.answers(materialize(batch), model, movies)
-
+    fresh = without_copies(arrivals, ["request_id"])
     table = StoredTable(spark, f"{output_folder(spark, output_dir)}/answers", ["request_id"])
-    feed = Feed(without_copies(arrivals, ["request_id"]), table, answer, large_state=True)
-    return run_feeds(feed, interval=interval)
+    with closing(KnownUserLists(model, movies)) as known:
+        return run_feeds(Feed(fresh, table, known.answers, large_state=True), interval=interval)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tasteloom.session import default_settings
-from tasteloom.sources.storage import small_frame
+from tasteloom.sources.storage import scratch_scope, small_frame
 from tasteloom.sources.stored import StoredTable
 
 # State that grows with the users or the ratings is kept on disk instead of on the JVM heap.
@@ -28,8 +28,9 @@ LARGE_STATE_SETTINGS = {
 class Feed:
     """A stream and the table that it keeps up to date.
 
-    Each micro-batch's updated rows pass through `finish` and are upserted into the table.
-    `large_state` says that the stream's state grows with the data.
+    Each micro-batch's updated rows pass through `finish` and are upserted into the table. Scratch
+    tables that they need are removed once the batch is committed. `large_state` says that the
+    stream's state grows with the data.
     """
 
     rows: DataFrame
@@ -46,7 +47,7 @@ class Feed:
             self.rows.writeStream.outputMode("update")
             .option("checkpointLocation", f"{self.table.versions.folder}/_stream")
             .trigger(**trigger)
-            .foreachBatch(self.write)
+            .foreachBatch(scratch_scope()(self.write))
         )
         settings = LARGE_STATE_SETTINGS if self.large_state else {}
         with default_settings(self.rows.sparkSession, settings):

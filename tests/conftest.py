@@ -4,8 +4,13 @@ import pytest
 
 from tasteloom.session import build_session
 from tests.sample_data import odd_tables, write_tables
+from tests.support import STORING, assert_plan_scales, watching
 
-pytest.register_assert_rewrite("tests.support")
+
+def data_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
 
 
 @pytest.fixture(scope="session")
@@ -22,19 +27,27 @@ def spark():
         },
     )
     session.sparkContext.setLogLevel("ERROR")
-    return session
+    # A stored result hides the plan that made it, so each plan is checked as it is stored.
+    with watching(*STORING, observe=assert_plan_scales):
+        yield session
 
 
 @pytest.fixture(scope="session")
 def small_dir() -> str:
     """About 5,600 realistic ratings."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return data_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir() -> str:
     """About 56,000 realistic ratings, enough to measure a model by."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return data_folder("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_dir() -> str:
+    """Ten times as much again."""
+    return data_folder("sf0.1")
 
 
 @pytest.fixture(scope="session")

@@ -174,7 +174,7 @@ def odd_tables() -> dict[str, list[tuple]]:
 
 
 def write_tables(folder: Path, tables: dict[str, list[tuple]]) -> str:
-    """Write all eight tables, empty where no rows are given, and return the data folder."""
+    """Write all tables, empty where no rows are given, and return the data folder."""
     folder.mkdir(parents=True, exist_ok=True)
     for name in SCHEMAS:
         pq.write_table(arrow_table(name, tables.get(name, [])), table_path(str(folder), name))

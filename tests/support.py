@@ -1,24 +1,28 @@
 """Helpers for comparing a job's result with one worked out another way."""
 
-import io
 import itertools
 import math
 import re
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
-from contextlib import contextmanager, redirect_stdout
+from contextlib import ExitStack, contextmanager
 from pathlib import Path
 from unittest.mock import patch
 
 import duckdb
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql.classic.dataframe import DataFrame as ClassicDataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tasteloom.session import BROADCAST_LIMIT_SETTING
+from tasteloom.sources.storage import shared_folder
 from tasteloom.sources.tables import SCHEMAS, table_path
 
+STORING = ((DataFrameWriter, "parquet"), (ClassicDataFrame, "checkpoint"))
+COLLECTING = ((ClassicDataFrame, "collect"), (ClassicDataFrame, "toArrow"))
+
 
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     """Run a statement in DuckDB over the tables of a data folder."""
@@ -47,9 +51,44 @@ def assert_plan_scales(result: DataFrame) -> None:
 
 
 def plan_of(result: DataFrame) -> str:
-    with redirect_stdout(io.StringIO()) as printed:
-        result.explain()
-    return printed.getvalue()
+    return result._jdf.queryExecution().simpleString()
+
+
+@contextmanager
+def watching(*methods: tuple[type, str], observe: Callable[[DataFrame], None]) -> Iterator[None]:
+    """Show `observe` each table on which, or on whose writer, one of these methods is called."""
+
+    def watched(original: Callable) -> Callable:
+        def call(target, *arguments, **options):
+            observe(target if isinstance(target, DataFrame) else target._df)
+            return original(target, *arguments, **options)
+
+        return call
+
+    with ExitStack() as patches:
+        for owner, name in methods:
+            patches.enter_context(patch.object(owner, name, watched(getattr(owner, name))))
+        yield
+
+
+@contextmanager
+def computed_tables() -> Iterator[list[DataFrame]]:
+    """All tables that are stored or collected within the block."""
+    tables: list[DataFrame] = []
+    with watching(*STORING, *COLLECTING, observe=tables.append):
+        yield tables
+
+
+def count_jobs(spark: SparkSession, action: Callable[[], object]) -> int:
+    scheduler = spark.sparkContext._jsc.sc().dagScheduler()
+    before = scheduler.numTotalJobs()
+    action()
+    return scheduler.numTotalJobs() - before
+
+
+def scratch_tables(spark: SparkSession) -> set[Path]:
+    folder = Path(shared_folder(spark))
+    return {*folder.glob("spool-*"), *folder.glob("rdd-*"), *folder.glob("*/rdd-*")}
 
 
 def rows_of(table: DataFrame | pa.Table) -> list[tuple]:

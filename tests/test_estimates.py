@@ -4,13 +4,22 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tasteloom.operators import neighbours, ranking_quality, sketches
-from tasteloom.plans import estimates, evaluation_sql
+from tasteloom.functions import direction_index, selection
+from tasteloom.operators import neighbours, ranking_quality, sketches, top_lists
+from tasteloom.plans import estimates, evaluation, evaluation_sql
 from tasteloom.plans.shared_sql import OFFERED
 from tasteloom.sources.storage import small_frame
 from tasteloom.sources.tables import SCHEMAS, read_table
 from tests import dense
-from tests.support import rows_of, run_sql, vectors_of
+from tests.support import (
+    computed_tables,
+    count_jobs,
+    plan_of,
+    rows_of,
+    run_sql,
+    session_setting,
+    vectors_of,
+)
 
 EXACT_COUNTS = """
 SELECT period, count(*), count(DISTINCT user_id), count(DISTINCT movie_id),
@@ -70,7 +79,9 @@ def test_most_rated_movies(spark, data_dir):
     sql = "SELECT movie_id, count(*) FROM ratings WHERE movie_id IS NOT NULL GROUP BY ALL"
     exact = dict(rows_of(run_sql(data_dir, sql)))
     total = sum(exact.values())
-    reported = dict(rows_of(estimates.approx_most_rated_movies(spark, data_dir).drop("title")))
+    with computed_tables() as tables:
+        reported = dict(rows_of(estimates.approx_most_rated_movies(spark, data_dir).drop("title")))
+    assert not any("Arrow" in plan_of(table) for table in tables)
     assert reported.keys() >= {movie for movie, rows in exact.items() if rows >= 0.002 * total}
     for movie, rows in reported.items():
         assert exact[movie] >= 0.001 * total >= abs(rows - exact[movie])
@@ -90,6 +101,12 @@ def test_global_ndcg_keeps_its_tolerance_when_all_scores_share_a_bucket(spark):
     assert estimate == pytest.approx(dense.ndcg(ratings, scores), abs=1e-4)
 
 
+def test_global_ndcg_takes_clearly_fewer_jobs_than_the_exact_value(spark, medium_dir):
+    estimated = count_jobs(spark, lambda: estimates.approx_global_ndcg(spark, medium_dir).collect())
+    exact = count_jobs(spark, lambda: evaluation.global_ndcg(spark, medium_dir).collect())
+    assert estimated <= 0.6 * exact
+
+
 def test_estimates_of_nothing(spark, empty_dir):
     assert rows_of(estimates.approx_dataset_counts(spark, empty_dir)) == [("all", 0, 0, 0, 0)]
     assert rows_of(estimates.approx_global_ndcg(spark, empty_dir)) == [(0, None)]
@@ -144,6 +161,55 @@ def test_nearly_best_movies(spark, data_dir):
     assert hit_rate(lists, user_ids, movie_ids, scores, decimals=12) >= 0.9
 
 
+def test_shortlists_score_under_a_quarter_of_all_pairs(medium_dir, monkeypatch):
+    users, movies = (
+        as_arrays(dense.stored(rows_of(run_sql(medium_dir, f"FROM {side}_factors"))))[1]
+        for side in ("user", "movie")
+    )
+    scored = []
+
+    def counting(left, right):
+        scored.append(len(left) * len(right))
+        return selection.score_chunks(left, right)
+
+    monkeypatch.setattr(direction_index, "score_chunks", counting)
+    index = direction_index.DirectionIndex(movies)
+    index.best(users, 10, selection.NOTHING_BANNED, top_lists.SHORTLIST_DEPTH)
+    assert sum(scored) < len(users) * len(movies) / 4
+
+
+def test_nearly_best_movies_are_not_the_exact_lists(spark, medium_dir):
+    def lists(**options):
+        return set(rows_of(estimates.approx_recommend_all_users(spark, medium_dir, **options)))
+
+    assert lists() != lists(depth=10**6)
+
+
+@pytest.mark.parametrize(("tables", "most"), [("small_dir", 0.75), ("medium_dir", 0.5)])
+def test_similar_users_are_found_without_comparing_all_pairs(
+    spark, request, monkeypatch, tables, most
+):
+    data_dir, search, compared = request.getfixturevalue(tables), neighbours._search_regions, []
+
+    def counting(sized, *rest):
+        compared.append(sized.where("NOT is_member").agg(F.sum("members")).first()[0])
+        return search(sized, *rest)
+
+    monkeypatch.setattr(neighbours, "_search_regions", counting)
+    vectors = vectors_of(read_table(spark, data_dir, "user_factors"), "user_id")
+    assert neighbour_hit_rate(estimates.approx_similar_users(spark, data_dir), vectors) >= 0.9
+    assert 0 < sum(compared) < most * len(vectors) ** 2
+
+
+@pytest.mark.parametrize(
+    "job", [estimates.approx_recommend_all_users, estimates.approx_similar_users]
+)
+def test_lists_do_not_depend_on_the_partitioning(spark, medium_dir, job):
+    few = sorted(rows_of(job(spark, medium_dir)))
+    with session_setting(spark, "spark.sql.shuffle.partitions", 50):
+        assert sorted(rows_of(job(spark, medium_dir))) == few
+
+
 def test_similar_users(spark, data_dir):
     vectors = vectors_of(read_table(spark, data_dir, "user_factors"), "user_id")
     assert neighbour_hit_rate(estimates.approx_similar_users(spark, data_dir), vectors) >= 0.9

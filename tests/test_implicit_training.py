@@ -7,7 +7,7 @@ import pytest
 from tasteloom.operators import splits
 from tasteloom.operators.score_matrix import percentile_ranks
 from tasteloom.plans import implicit_training as jobs
-from tasteloom.plans.inputs import read_cells
+from tasteloom.plans.inputs import read_feedback
 from tasteloom.sources.csv_files import RATINGS_CSV
 from tasteloom.sources.models import load_model
 from tasteloom.sources.storage import Files
@@ -114,7 +114,7 @@ def test_an_empty_matrix_has_no_loss(spark, empty_dir):
 @pytest.mark.parametrize("broadcast", [True, False])
 def test_percentile_rank_is_the_share_of_movies_that_score_higher(spark, odd, odd_dir, broadcast):
     users, movies = dense.stored(odd["user_factors"]), dense.stored(odd["movie_factors"])
-    pairs = read_cells(spark, odd_dir).select("user_id", "movie_id")
+    pairs = read_feedback(spark, odd_dir).cells.select("user_id", "movie_id")
     expected = []
     for user, movie in rows_of(pairs):
         if user in users and movie in movies:
@@ -129,7 +129,7 @@ def test_percentile_rank_is_the_share_of_movies_that_score_higher(spark, odd, od
 
 def test_held_out_movies_rank_far_above_chance(spark, medium_dir):
     result = jobs.implicit_holdout_ranking(spark, medium_dir).toPandas()
-    pairs = splits.with_split(read_cells(spark, medium_dir)).toPandas()
+    pairs = splits.with_split(read_feedback(spark, medium_dir).cells).toPandas()
     train = pairs[pairs.split_name == "train"]
     assert len(result.merge(pairs)) == len(result) == len(pairs) - len(train)
     is_known = result.user_id.isin(train.user_id) & result.movie_id.isin(train.movie_id)

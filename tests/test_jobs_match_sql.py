@@ -58,6 +58,9 @@ STATEMENTS = {
     recommendations.match_favourite_titles: recommendations_sql.MATCH_FAVOURITE_TITLES,
     recommendations.request_candidates: recommendations_sql.REQUEST_CANDIDATES,
     recommendations.recommend_known_users: recommendations_sql.RECOMMEND_KNOWN_USERS,
+    recommendations.recommend_known_users_unrated: (
+        recommendations_sql.RECOMMEND_KNOWN_USERS_UNRATED
+    ),
     recommendations.recommend_all_users: recommendations_sql.RECOMMEND_ALL_USERS,
     recommendations.recommendation_exposure: recommendations_sql.RECOMMENDATION_EXPOSURE,
     recommendations.audience_per_movie: recommendations_sql.AUDIENCE_PER_MOVIE,
@@ -76,6 +79,7 @@ JOBS_THAT_BROADCAST = [
     evaluation.score_matrix_summary,
     recommendations.request_candidates,
     recommendations.recommend_known_users,
+    recommendations.recommend_known_users_unrated,
     recommendations.recommend_all_users,
     recommendations.audience_per_movie,
     recommendations.similar_movies,

@@ -192,7 +192,7 @@ def test_peers_count_for_more_the_fewer_ratings_a_user_has(spark):
 def test_traits_rank_held_out_movies_higher_than_history_alone(spark, medium_dir):
     ratings = feedback_rows(read_table(spark, medium_dir, "ratings"))
     train, validation, _ = splits.three_sets(ratings)
-    from_history = implicit.fit(implicit.feedback_cells(train))
+    from_history = implicit.fit(implicit.Feedback.of(train))
     details = traits.viewing_traits(train, read_table(spark, medium_dir, "movies"))
     blended = traits.blend_with_peers(from_history, details, rows_per_id(train, "user_id"))
     pairs = validation.select("user_id", "movie_id").distinct()
