@@ -4,6 +4,7 @@ import argparse
 import inspect
 import typing
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -37,11 +38,11 @@ JOB_MODULES = (
 )
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
+def jobs(modules: Sequence[ModuleType] = JOB_MODULES) -> dict[str, Callable[..., DataFrame]]:
     """The public functions of the job modules, by name."""
     return {
         name: member
-        for module in JOB_MODULES
+        for module in modules
         for name, member in vars(module).items()
         if inspect.isfunction(member)
         and member.__module__ == module.__name__
@@ -49,10 +50,10 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(modules: Sequence[ModuleType] = JOB_MODULES) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tasteloom", description="Run a job on a data folder.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in jobs(modules).items():
         about = inspect.getdoc(job)
         summary = about.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=about)
@@ -66,8 +67,10 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(build_parser().parse_args(arguments))
+def main(
+    arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = JOB_MODULES
+) -> None:
+    options = vars(build_parser(modules).parse_args(arguments))
     job, folder, save_to, show = (options.pop(key) for key in ("job", "folder", "save_to", "show"))
     result = job(build_session(f"tasteloom {job.__name__}"), folder, **options)
     if save_to:

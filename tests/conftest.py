@@ -20,6 +20,8 @@ def spark():
         {
             "spark.master": "local[4]",
             "spark.driver.memory": "4g",
+            # Tiny jobs spend more time in the optimizing compiler than it saves them.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.sql.shuffle.partitions": "4",
             "spark.ui.showConsoleProgress": "false",
             # A zone with daylight saving time shows up any dependence on the session's zone.
