@@ -5,36 +5,31 @@ smallest document, the anchor, and an anchor's buckets together form a cell, so
 once per cell rather than once per band. Tasks compare the full sets of a bounded tile of a cell and
 return a root per member, never pairs.
 
-A large cell is cut into tiles that each hold the anchor. That alone unites a family of close
-copies of any size. Only members that stay apart from the anchor go on to meet the rest of the cell.
+A large cell is cut into tiles that each hold the anchor. That alone unites a family of close copies
+of any size. If members stay apart from the anchor, counting shingles over the cell rules out all
+that have too much of their own to be linked, such as pages that only share boilerplate. Just the
+rest are compared tile by tile, so no candidate is lost and none is capped.
 """
 
 from collections.abc import Iterable, Iterator
 from fractions import Fraction
-from itertools import batched, groupby
-from operator import itemgetter
 
-import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tasteloom.functions.arrays import as_vectors
-from tasteloom.llm.superminhash import band_keys, band_width, shingle_sets, signatures
-from tasteloom.llm.text_batches import text_slices
-from tasteloom.llm.union_find import local_roots, table_roots
-from tasteloom.operators.joins import lookup, salted_join
-from tasteloom.session import task_count
+from tasteloom.llm.set_overlaps import private_shingles, verified_roots
+from tasteloom.llm.superminhash import band_keys, band_width, signatures, with_shingle_sets
+from tasteloom.llm.union_find import table_roots
+from tasteloom.operators.joins import Lookup, lookup, salted_join
 from tasteloom.sources.storage import keeps_only_result, spool
 
 # A member loads a tile with its shingles plus this many, which also bounds the members of a tile.
 MEMBER_LOAD = 512
 TILE_LOAD = 2**19
 
-SHINGLES_PER_PRODUCT = 2048
-ROWS_PER_BATCH = 10_000
-
 
 @keeps_only_result
 def duplicate_groups(
@@ -67,11 +62,8 @@ def duplicate_groups(
     )
 
     cells = _cells(sketches.where("doc_id = original AND n_shingles > 0"), tile_load)
-    members = spool(lookup(texts, cells, "doc_id"))
-    first = spool(_verified(_anchored_tiles(members), width, threshold))
-    second = _verified(_remaining_tiles(first, members, tile_load), width, threshold)
-
-    links = first.select("doc_id", "root").union(second.select("doc_id", "root"))
+    members = spool(lookup(texts, cells, "doc_id").distinct())
+    links = _confirmed_forest(members, width, Fraction(threshold).limit_denominator(), tile_load)
     links = links.union(sketches.select("doc_id", "original")).toDF("node", "parent")
     roots = table_roots(links.where("node != parent")).withColumnRenamed("node", "doc_id")
     return sketches.join(roots, "doc_id", "left").selectExpr(
@@ -95,7 +87,7 @@ def _sketches(texts: DataFrame, width: int, slots_per_band: int) -> DataFrame:
     """Each text's set size, a digest of the set, and its bucket in every band."""
 
     def sketch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, sets in _with_sets(batches, width):
+        for rows, sets in with_shingle_sets(batches, width):
             yield pa.record_batch(
                 {
                     "doc_id": rows["doc_id"],
@@ -125,38 +117,57 @@ def _cells(sketches: DataFrame, tile_load: int) -> DataFrame:
     return spool(placed.groupBy("doc_id").agg(F.collect_set(cell).alias("cells")))
 
 
-def _anchored_tiles(members: DataFrame) -> DataFrame:
-    """Deal the members of each cell over its tiles, and its anchor to all of them."""
-    tiles = F.when(F.col("doc_id") == F.col("anchor"), F.sequence(F.lit(0), F.col("tiles") - 1))
-    tile = F.explode(tiles.otherwise(F.array(_dealt("tiles"))))
-    placed = members.select("doc_id", "text", F.inline("cells"))
-    return placed.select("anchor", tile.alias("tile"), "doc_id", "text")
+def _confirmed_forest(members: DataFrame, width: int, least: Fraction, tile_load: int) -> DataFrame:
+    """Rows (doc_id, root) that connect all documents which are linked within some cell."""
+    placed = members.selectExpr("doc_id", "text", "xxhash64(text) AS text_hash", "inline(cells)")
+    everywhere = F.when(F.col("doc_id") == F.col("anchor"), F.expr("sequence(0, tiles - 1)"))
+    anchored = placed.withColumn("tile", F.explode(everywhere.otherwise(F.array(_dealt("tiles")))))
+    verified = spool(verified_roots(anchored, width, least))
+    forest = verified.select("doc_id", "root")
+
+    verified = verified.withColumn("is_loose", F.col("root") != F.col("anchor"))
+    open_cells = spool(
+        verified.groupBy("anchor")
+        .agg(F.expr("min(n_shingles) AS fewest"), F.expr("max(tile) > 0 AND any(is_loose) AS open"))
+        .where("open")
+    )
+    if open_cells.isEmpty():
+        return forest
+    cells = Lookup(open_cells, "anchor")
+    once = cells.join(verified.where("doc_id != anchor OR tile = 0"))
+    texts = cells.join(placed, "left_semi")
+    private = private_shingles(texts.withColumn("tile", _dealt("tiles")), width)
+    suspects = once.join(private, ["anchor", "text_hash"], "left").where(_may_be_linked(least))
+    tiles = _remaining_tiles(spool(suspects), texts, tile_load)
+    return forest.union(verified_roots(tiles, width, least).select("doc_id", "root"))
+
+
+def _may_be_linked(least: Fraction) -> Column:
+    """Whether a member shares enough with its whole cell to match its smallest possible partner."""
+    size, (p, q) = F.col("n_shingles"), least.as_integer_ratio()
+    partner = F.greatest("fewest", F.floor(size * p / q))
+    return (size - F.zeroifnull("private")) * (p + q) >= (size + partner) * p
 
 
-def _remaining_tiles(verified: DataFrame, members: DataFrame, tile_load: int) -> DataFrame:
-    """Tiles in which the loose members of a cut cell meet each other and the united ones.
+def _remaining_tiles(suspects: DataFrame, texts: DataFrame, tile_load: int) -> DataFrame:
+    """Tiles in which the suspects that are loose from their anchor meet all other suspects.
 
-    Both kinds are dealt into parts, and a tile is two parts of which at least one is loose.
+    Loose and united ones are dealt into parts, and a tile is two parts, at least one of them loose.
     """
-    is_loose = F.col("root") != F.col("anchor")
-    open_cells = (
-        verified.groupBy("anchor")
-        .agg(
-            _parts(tile_load, is_loose).alias("loose"),
-            _parts(tile_load, ~is_loose).alias("united"),
-            F.max("tile").alias("last_tile"),
-        )
-        .where("last_tile > 0 AND loose > 0")
+    is_loose = F.col("is_loose")
+    sizes = suspects.groupBy("anchor").agg(
+        _parts(tile_load, is_loose).alias("loose"),
+        F.greatest(_parts(tile_load, ~is_loose), F.lit(1)).alias("united"),
     )
-    rows = lookup(verified.where("doc_id != anchor OR tile = 0"), spool(open_cells), "anchor")
     parts = F.col("loose") + F.col("united")
     own = F.when(is_loose, _dealt("loose")).otherwise(F.col("loose") + _dealt("united"))
     partners = F.sequence(F.lit(0), F.when(is_loose, parts).otherwise(F.col("loose")) - 1)
     tile = F.least(own, "partner") * parts + F.greatest(own, "partner")
     return (
-        rows.join(members.select("doc_id", "text"), "doc_id")
+        lookup(suspects, sizes.where("loose > 0"), "anchor")
+        .join(texts, ["anchor", "doc_id", "text_hash"])
         .withColumn("partner", F.explode(F.array_remove(partners, own)))
-        .select("anchor", tile.alias("tile"), "doc_id", "text")
+        .select("anchor", tile.alias("tile"), "doc_id", "text", "text_hash")
     )
 
 
@@ -167,63 +178,3 @@ def _parts(tile_load: int, among: Column | None = None) -> Column:
 
 def _dealt(parts: str) -> Column:
     return F.pmod(F.xxhash64("anchor", "doc_id"), F.col(parts))
-
-
-def _verified(tiles: DataFrame, width: int, threshold: float) -> DataFrame:
-    """Give each member of each tile the `root` that confirmed links within the tile lead to."""
-    least = Fraction(threshold).limit_denominator(10**6)
-    names = ["anchor", "tile", "doc_id", "n_shingles", "root"]
-
-    def members(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
-        for rows, sets in _with_sets(batches, width):
-            yield from zip(*(rows[name].to_pylist() for name in names[:3]), map(bytes, sets))
-
-    def rooted(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
-        for _, rows in groupby(members(batches), itemgetter(0, 1)):
-            tile = list(dict.fromkeys(rows))
-            sets = [np.frombuffer(row[3], np.uint64) for row in tile]
-            roots = local_roots(len(sets), *_confirmed_links(sets, least))
-            for row, shingles, root in zip(tile, sets, roots):
-                yield *row[:3], len(shingles), tile[root][2]
-
-    def verify(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in batched(rooted(batches), ROWS_PER_BATCH):
-            yield pa.record_batch([pa.array(column) for column in zip(*rows)], names=names)
-
-    return (
-        tiles.repartition(task_count(tiles.sparkSession), "anchor", "tile")
-        .sortWithinPartitions("anchor", "tile", "doc_id")
-        .mapInArrow(verify, ", ".join(f"{name} BIGINT" for name in names))
-    )
-
-
-def _confirmed_links(sets: list[np.ndarray], least: Fraction) -> tuple[np.ndarray, np.ndarray]:
-    """The pairs of sets that are similar enough, by products over the shingles that recur."""
-    sizes = np.array([len(shingles) for shingles in sets])
-    shingles = np.concatenate(sets)
-    order = np.argsort(shingles, kind="stable")
-    owners, shingles = np.repeat(np.arange(len(sets)), sizes)[order], shingles[order]
-    repeats = np.concatenate([[False], shingles[1:] == shingles[:-1]])
-    recurs = repeats | np.roll(repeats, -1)
-    owners, columns = owners[recurs], np.cumsum(~repeats[recurs]) - 1
-
-    common = np.zeros((len(sets), len(sets)))
-    for first in range(0, columns.max(initial=-1) + 1, SHINGLES_PER_PRODUCT):
-        start, stop = np.searchsorted(columns, [first, first + SHINGLES_PER_PRODUCT])
-        holds = np.zeros((len(sets), columns[stop - 1] - first + 1), np.float32)
-        holds[owners[start:stop], columns[start:stop] - first] = 1
-        common += holds @ holds.T
-    # common / (a + b - common) >= p / q, without a division.
-    common *= least.numerator + least.denominator
-    scaled = least.numerator * sizes
-    return np.nonzero(np.tril(common >= scaled[:, None] + scaled, -1))
-
-
-def _with_sets(
-    batches: Iterable[pa.RecordBatch], width: int
-) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]:
-    for batch in filter(len, batches):
-        done = 0
-        for texts in text_slices(batch["text"]):
-            yield batch.slice(done, len(texts)), shingle_sets(texts, width)
-            done += len(texts)

@@ -1,10 +1,12 @@
 """Shingle sets, SuperMinHash signatures (Ertl, 2017) and band keys for one slice of texts."""
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tasteloom.llm.text_batches import distinct, hash_words, split_words
+from tasteloom.llm.text_batches import distinct, hash_words, split_words, text_slices
 
 SIGNATURE_SLOTS = 160
 
@@ -18,6 +20,17 @@ MIXERS = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
 UNFILLED = np.iinfo(np.uint64).max
 
 
+def with_shingle_sets(
+    batches: Iterable[pa.RecordBatch], width: int
+) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]:
+    """Consecutive slices of rows, each with the `shingle_sets` of its column `text`."""
+    for batch in filter(len, batches):
+        done = 0
+        for texts in text_slices(batch["text"]):
+            yield batch.slice(done, len(texts)), shingle_sets(texts, width)
+            done += len(texts)
+
+
 def shingle_sets(texts: pa.StringArray, width: int) -> list[np.ndarray]:
     """For each text, the sorted distinct hashes of its runs of `width` words, with A-Z lowered.
 

@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tasteloom.llm import jobs, jobs_sql, superminhash
+from tasteloom.llm import jobs, jobs_sql, near_duplicates, superminhash
 from tasteloom.llm.near_duplicates import drop_near_duplicates, duplicate_groups
 from tasteloom.llm.union_find import table_roots
 from tasteloom.sources.storage import small_frame
@@ -73,6 +73,21 @@ def test_large_families_chains_and_odd_texts_in_small_tiles(spark, width, least)
     assert_same_rows(rows_of(found), brute_force(texts, width, Fraction(least)))
 
 
+def test_pages_that_only_share_boilerplate_are_not_compared_with_each_other(spark, monkeypatch):
+    texts = [f"{prose(0, 120)} {prose(number, 40)}" for number in range(1, 400)]
+    texts += [f"{text} again" for text in texts[:10]]
+    verify, rows = near_duplicates.verified_roots, []
+
+    def counting(tiles, *rest):
+        rows.append(tiles.count())
+        return verify(tiles, *rest)
+
+    monkeypatch.setattr(near_duplicates, "verified_roots", counting)
+    found = duplicate_groups(documents(spark, texts), tile_load=10_000)
+    assert_same_rows(rows_of(found), brute_force(texts, 5, Fraction("0.8")))
+    assert 0 < rows[1] < rows[0] / 4
+
+
 def test_similarity_exactly_at_the_threshold_links(spark):
     texts = []
     for family in range(30):
