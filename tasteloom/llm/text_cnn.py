@@ -2,7 +2,8 @@
 
 A word's vector is the sum of a few rows of an embedding table, found by the hashes of the word and
 of its first letters, so that unseen inflections of a known word still count. Filters of several
-widths slide over the whole text, each keeps its highest response, and a logistic unit weighs those.
+widths slide over the whole text, each keeps its few highest responses (k-max pooling), and a
+logistic unit weighs those.
 """
 
 from collections.abc import Iterator
@@ -17,9 +18,12 @@ from tasteloom.llm.text_batches import distinct, hash_words, split_words, text_s
 DIMENSIONS = 12
 WIDTHS = (1, 2, 3)
 FILTERS_PER_WIDTH = 8
-STEM_LETTERS = (4, 5)
+STEM_LETTERS = (4, 6)
 SPAN = max(WIDTHS)
 
+# Keeping more than one response tells a stray ambiguous word from a run of insults.
+PEAKS = 3
+
 # Only some hashes get a row, and all others the zero vector: given rows for rare words, the network
 # learns its training texts by heart. Rows go to the commonest words, and to the few of each
 # positive text that are most tied to the label, if that tie has the given log-likelihood ratio.
@@ -29,7 +33,7 @@ TELLING_ROWS = 2**16
 TELLING_PER_TEXT = 3
 LEAST_EVIDENCE = 6.0
 
-STEPS = 500
+STEPS = 400
 TEXTS_PER_STEP = 32
 LEARNING_RATE = 0.3
 WORD_DROPOUT = 0.1
@@ -52,8 +56,9 @@ def predict(network: Network, texts: pa.Array) -> np.ndarray:
     chances = [np.empty(0)]
     for rows in _table_rows(network.hashes, texts):
         words, starts = _laid_out(rows)
-        highest = np.maximum.reduceat(_responses(network, words), starts, axis=1)
-        chances.append(_head(network, highest.T.astype(np.float64))[1])
+        per_text = np.split(_responses(network, words), starts[1:], axis=1)
+        highest = np.array([np.partition(part, -PEAKS)[:, -PEAKS:].T for part in per_text], float)
+        chances.append(_head(network, np.sort(highest, axis=1))[1])
     return np.concatenate(chances)
 
 
@@ -132,7 +137,8 @@ def _initial(hashes: np.ndarray, log_odds: np.ndarray, random: np.random.Generat
     table[0] = 0
     filters = random.normal(0, 0.2, (SPAN, count, DIMENSIONS)) * _taps()
     filters[0, :, 0] = 0.5
-    weights = (table, filters, np.zeros(count), np.full(count, 0.2), np.array([-3.0]))
+    output = np.full((PEAKS, count), 0.2 / PEAKS)
+    weights = (table, filters, np.zeros(count), output, np.array([-3.0]))
     return Network(hashes, *(array.astype(np.float32) for array in weights))
 
 
@@ -160,28 +166,30 @@ def _responses(network: Network, words: np.ndarray) -> np.ndarray:
 
 def _head(network: Network, highest: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     features = np.maximum(highest + network.filter_bias, 0)
-    logits = features @ network.output + network.output_bias
+    logits = (features * network.output).sum(axis=(1, 2)) + network.output_bias
     return features, (1 + np.tanh(logits / 2)) / 2
 
 
 def _descend(
     network: Network, words: np.ndarray, starts: np.ndarray, labels: np.ndarray, rate: float
 ) -> None:
-    """One step on the log loss, in place. Only each filter's best window has a gradient."""
+    """One step on the log loss, in place. Only each filter's best windows have a gradient."""
     responses = _responses(network, words)
     per_text = np.split(responses, starts[1:], axis=1)
-    best = np.array([part.argmax(axis=1) for part in per_text]) + starts[:, None]
-    features, chances = _head(network, responses[np.arange(len(responses)), best])
+    best = np.array([np.argpartition(part, -PEAKS)[:, -PEAKS:].T for part in per_text])
+    best, filters = best + starts[:, None, None], np.arange(len(responses))
+    best = np.take_along_axis(best, responses[filters, best].argsort(axis=1), axis=1)
+    features, chances = _head(network, responses[filters, best])
 
     errors = ((chances - labels) / len(labels)).astype(np.float32)
-    blame = errors[:, None] * network.output * (features > 0)
-    rows = words[best + np.arange(SPAN)[:, None, None]]
-    filter_slope = np.einsum("tf,otfd->ofd", blame, network.table[rows].sum(axis=3)) * _taps()
-    word_slope = np.einsum("tf,ofd->otfd", blame, network.filters)
+    blame = errors[:, None, None] * network.output * (features > 0)
+    rows = words[best + np.arange(SPAN)[:, None, None, None]]
+    filter_slope = np.einsum("tpf,otpfd->ofd", blame, network.table[rows].sum(axis=-2)) * _taps()
+    word_slope = np.einsum("tpf,ofd->otpfd", blame, network.filters)
 
-    np.subtract.at(network.table, rows, rate * word_slope[:, :, :, None])
+    np.subtract.at(network.table, rows, rate * word_slope[..., None, :])
     network.table[0] = 0
     network.filters[:] -= rate * (filter_slope + WEIGHT_DECAY * network.filters)
-    network.filter_bias[:] -= rate * blame.sum(axis=0)
-    network.output[:] -= rate * (errors @ features + WEIGHT_DECAY * network.output)
+    network.filter_bias[:] -= rate * blame.sum(axis=(0, 1))
+    network.output[:] -= rate * (np.tensordot(errors, features, 1) + WEIGHT_DECAY * network.output)
     network.output_bias[:] -= rate * errors.sum()
