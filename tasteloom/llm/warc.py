@@ -25,7 +25,7 @@ from pyspark.sql.types import StructType
 from tasteloom.llm.expressions import text_or_empty
 from tasteloom.operators.joins import lookup
 from tasteloom.session import task_count
-from tasteloom.sources.storage import keeps_only_result, spool
+from tasteloom.sources.storage import Files, keeps_only_result, spool
 
 ARCHIVE_BYTES = 2**30
 LEAST_REVISIT_BYTES = 100
@@ -66,6 +66,7 @@ def write_archives(
     `UNKNOWN_DATE`, and white space in a url is percent-encoded. Repeated rows give a record each.
     A page without an id is always a response. Other columns are ignored. No rows give no archives.
     """
+    folder = Files(pages.sparkSession, folder).qualified(folder)
     moment = F.col(captured_at) if captured_at else F.lit(None)
     in_utc = F.convert_timezone(None, F.lit("UTC"), moment.cast("timestamp_ntz")).cast("string")
     date = F.coalesce(F.concat(F.translate(in_utc, " ", "T"), F.lit("Z")), F.lit(UNKNOWN_DATE))
