@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tasteloom.llm.expressions import word_count
 from tasteloom.operators.ordering import with_position
 from tasteloom.session import task_count
 from tasteloom.sources.storage import keeps_only_result, spool
@@ -22,6 +23,14 @@ PACKED_SCHEMA = (
 )
 
 
+def as_items(docs: DataFrame) -> DataFrame:
+    """Documents with their `size` in words, and equal texts as one duplicate `cluster`.
+
+    Token counts and near-duplicate components may take the place of these columns.
+    """
+    return docs.withColumns({"size": word_count(), "cluster": F.xxhash64("text")})
+
+
 @keeps_only_result
 def pack(
     items: DataFrame,

@@ -9,16 +9,21 @@ exists and nothing is shuffled. Everything here is built from Spark's own functi
 import hashlib
 import hmac
 import string
+import warnings
 from collections.abc import Callable
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tasteloom.llm.expressions import let
 from tasteloom.llm.feistel import permute
 
+# Spark hides the values of settings with "secret" in their names from its logs.
+KEY_SETTING = "spark.tasteloom.pseudonymSecret"
+TRIAL_KEY = "public key for trial runs"
+
 # Takes the digits and the radices of a value, and returns the digits of its pseudonym.
 Cipher = Callable[[Column, Column], Column]
 
@@ -39,6 +44,14 @@ class Kind(NamedTuple):
     pseudonym: Callable[[Column, Cipher], Column]
 
 
+def session_key(spark: SparkSession) -> str:
+    """The key that the session's `KEY_SETTING` holds, or else, with a warning, a public one."""
+    key = spark.conf.get(KEY_SETTING, None)
+    if not key:
+        warnings.warn(f"set {KEY_SETTING}: anyone can undo the pseudonyms", stacklevel=2)
+    return key or TRIAL_KEY
+
+
 def pseudonymize(docs: DataFrame, key: str, inverse: bool = False) -> DataFrame:
     """Replace the personal data in each whole `text`, and list its `KINDS` in order in `pii_kinds`.
 

@@ -56,7 +56,7 @@ def test_odd_rows_and_sources(spark):
     rows += [(200 + n, text, "en", "odd", 0) for n, text in enumerate(ODD_TEXTS)]
     rows += [rows[0], rows[0], (None, "no id", None, "a", None), (300, None, None, "hollow", None)]
     docs = rows_with_clashes(spark, rows)
-    plan = mixing.plan_curriculum(docs, jobs.ramped_schedules(docs))
+    plan = mixing.plan_curriculum(docs, mixing.ramped_schedules(docs))
     assert "Python" not in plan_of(plan)
     found = plan.collect()
     sizes = [(doc_id, len(words_of(text))) for doc_id, text, *_ in rows]
@@ -84,13 +84,13 @@ def test_training_order_follows_the_schedules(spark):
 
 def test_a_mix_beyond_all_caps_takes_everything_as_often_as_allowed(spark):
     docs = documents(spark, ["a b c", "d"])
-    plan = mixing.plan_curriculum(docs, jobs.ramped_schedules(docs), share=10, max_epochs=3)
+    plan = mixing.plan_curriculum(docs, mixing.ramped_schedules(docs), share=10, max_epochs=3)
     assert_same_rows(rows_of(plan.select("doc_id", "taken")), [(0, 9), (1, 3)])
 
 
 @pytest.mark.parametrize("texts", [[], [None, ""]])
 def test_nothing_to_mix(spark, texts):
     docs = documents(spark, texts)
-    plan = mixing.plan_curriculum(docs, jobs.ramped_schedules(docs))
+    plan = mixing.plan_curriculum(docs, mixing.ramped_schedules(docs))
     assert rows_of(plan.select("target", "taken")) == [(0.0, 0)] * len(texts)
     assert mixing.with_training_positions(plan).count() == 0

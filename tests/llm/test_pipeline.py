@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 import corpus_pipeline
-from tasteloom.llm import jobs, mixing
+from tasteloom.llm import mixing
 from tasteloom.llm.tables import COLUMNS
 from tasteloom.sources.storage import small_frame
 from tasteloom.sources.stored import StoredTable
@@ -44,7 +44,7 @@ def test_packing_keeps_the_curriculum(spark, tmp_path):
     docs = rows_with_clashes(spark, rows)
     corpus_pipeline.mix_sources(spark, docs, "").write.parquet(f"{tmp_path}/mixed")
     pieces = corpus_pipeline.pack_sequences(spark, spark.read.parquet(f"{tmp_path}/mixed"), "")
-    plan = mixing.plan_curriculum(docs, jobs.ramped_schedules(docs)).where("taken > 0")
+    plan = mixing.plan_curriculum(docs, mixing.ramped_schedules(docs)).where("taken > 0")
     due = dict(rows_of(plan.selectExpr("doc_id", "moments[0]")))
     first_seen = dict(rows_of(pieces.groupBy("doc_id").min("sequence_id")))
     assert np.corrcoef([*due.values()], [first_seen[doc_id] for doc_id in due])[0, 1] > 0.9

@@ -7,7 +7,7 @@ from datetime import date, datetime, timedelta
 import pytest
 
 from tasteloom.llm import jobs
-from tasteloom.llm.pseudonyms import pseudonymize
+from tasteloom.llm.pseudonyms import KEY_SETTING, pseudonymize, session_key
 from tests.llm.corpus import ODD_TEXTS, documents, prose, rows_with_clashes, sql_rows
 from tests.support import plan_of, rows_of, session_setting
 
@@ -116,7 +116,7 @@ def test_repeated_rows_and_other_columns_pass_through_one_stage(spark):
 
 def test_job_hides_real_looking_data_and_nothing_else(spark, medium_dir):
     private = r"\S+@\S+\.com|\b\d{16}\b|\(\d{3}\) \d{3}-\d{4}|\b\d+\.\d+\.\d+\.\d+"
-    with session_setting(spark, jobs.PSEUDONYM_KEY_SETTING, KEY):
+    with session_setting(spark, KEY_SETTING, KEY):
         rows = jobs.pseudonymize_documents(spark, medium_dir).collect()
     found = {row.doc_id: row for row in rows}
     for doc_id, text in sql_rows(medium_dir, "SELECT doc_id, text FROM documents"):
@@ -129,4 +129,4 @@ def test_job_hides_real_looking_data_and_nothing_else(spark, medium_dir):
 
 def test_running_without_a_key_warns(spark):
     with pytest.warns(UserWarning, match="anyone can undo"):
-        jobs.pseudonym_key(spark)
+        session_key(spark)
