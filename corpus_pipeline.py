@@ -9,11 +9,12 @@ others. What becomes of null and repeated rows is told by the operator that each
 
 import argparse
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tasteloom.llm import jobs, mixing, near_duplicates, packing, toxicity
-from tasteloom.llm.pseudonyms import pseudonymize
+from tasteloom.llm import mixing, near_duplicates, packing, toxicity
+from tasteloom.llm.pseudonyms import pseudonymize, session_key
 from tasteloom.llm.tables import conformed, read_corpus_table
 from tasteloom.session import build_session
 from tasteloom.sources.storage import output_folder, scratch_scope
@@ -35,7 +36,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by pseudonyms, and count the characters of changed texts anew."""
-    hidden = pseudonymize(docs, jobs.pseudonym_key(spark))
+    hidden = pseudonymize(docs, session_key(spark))
     n_chars = F.when(F.size("pii_kinds") > 0, F.length("text")).otherwise(F.col("n_chars"))
     return conformed(hidden.withColumn("n_chars", n_chars), "documents")
 
@@ -43,18 +44,20 @@ def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Return each document as often as the curriculum takes it, in training order."""
     docs = conformed(docs, "documents")
-    plan = mixing.plan_curriculum(docs, jobs.ramped_schedules(docs))
+    plan = mixing.plan_curriculum(docs, mixing.ramped_schedules(docs))
     return conformed(mixing.in_training_order(plan), "documents")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack documents in the order in which they are stored, which keeps the curriculum."""
-    place = F.struct(
-        F.input_file_name().alias("file"),
-        F.input_file_block_start().alias("block"),
-        F.monotonically_increasing_id().alias("row"),
-    )
-    return packing.pack(jobs.packing_items(docs).withColumn("place", place), order="place")
+    """Pack documents in the order of their files, or else of their rows, to keep the curriculum."""
+    try:
+        stored = docs.metadataColumn("_metadata")
+    except AnalysisException:
+        place = F.monotonically_increasing_id()
+    else:
+        path = stored["file_path"]
+        place = F.struct(F.length(path), path, stored["row_index"])
+    return packing.pack(packing.as_items(docs).withColumn("place", place), order="place")
 
 
 STAGES = [
