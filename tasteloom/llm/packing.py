@@ -5,6 +5,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,7 +15,7 @@ from tasteloom.session import task_count
 from tasteloom.sources.storage import keeps_only_result, spool
 
 CAPACITY = 2048
-MOST_PER_SOURCE = 4
+MOST_PER_SOURCE = 8
 WINDOW = 4096
 
 PACKED_SCHEMA = (
@@ -70,7 +71,7 @@ def pack(
     numbered = with_position(pieces, ["turn", *ties], "position").drop("turn")
 
     def pack_window(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by([("piece_size", "descending"), ("position", "ascending")])
+        rows = _hardest_first(rows)
         sizes = rows["piece_size"].to_pylist()
         bins, offsets = best_fit(
             sizes, _bits(rows["source"]), _bits(rows["cluster"]), capacity, most_per_source
@@ -134,6 +135,18 @@ def best_fit(
     return numbers, offsets
 
 
+def _hardest_first(rows: pa.Table) -> pa.Table:
+    """Large pieces before small, but first the largest cluster, whose pieces each need a bin.
+
+    Placed in their turn, they would open those bins when little is left to fill them.
+    """
+    modes = pc.mode(rows["cluster"]).to_pylist()
+    largest = pa.array([mode["mode"] for mode in modes if mode["count"] > 1], pa.int64())
+    marked = rows.append_column("leads", pc.is_in(rows["cluster"], largest))
+    down, up = "descending", "ascending"
+    return marked.sort_by([("leads", down), ("piece_size", down), ("position", up)])
+
+
 def _bits(values: pa.ChunkedArray) -> list[int]:
     """A bit for each distinct value of a window, so bitmaps never collide; 0 for null."""
     codes = values.combine_chunks().dictionary_encode().indices.to_pylist()

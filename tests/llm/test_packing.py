@@ -70,6 +70,12 @@ def test_hot_groups_and_odd_rows_over_many_windows(spark):
     assert Counter(again.collect()) == Counter(pieces)
 
 
+def test_a_large_cluster_costs_no_extra_sequence(spark):
+    rows = [(n, 5, None, None) for n in range(30)] + [(n, 4, None, 1) for n in range(30, 40)]
+    pieces = packing.pack(rows_with_clashes(spark, rows, ITEM_SCHEMA), capacity=20)
+    assert pieces.select("sequence_id").distinct().count() == 10
+
+
 def test_sequences_keep_a_given_order_from_window_to_window(spark):
     items = rows_with_clashes(spark, [(n, 1 + n % 5, None, None) for n in range(200)], ITEM_SCHEMA)
     pieces = packing.pack(items, capacity=10, window=25, order="doc_id").sort("sequence_id")
