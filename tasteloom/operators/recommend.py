@@ -114,7 +114,8 @@ def for_new_users(
         lambda: triples.agg(F.zeroifnull(F.max("user_id")), F.max("rating")).first(),
     )
     added = numbered.withColumn("user_id", F.col("number") + last_user_id + 1)
-    loved = added.select("user_id", F.explode("movie_ids"), F.lit(top_rating).cast("double"))
+    loved = added.select("user_id", F.explode("movie_ids").alias("movie_id"))
+    loved = loved.withColumn("rating", F.lit(top_rating).cast("double"))
 
     def keep_new(model: FactorModel) -> FactorModel:
         new = model.users.where(F.col("user_id") > last_user_id)
@@ -191,5 +192,10 @@ def exposure(lists: DataFrame, movies: DataFrame, user_count: int) -> DataFrame:
 
 
 def _numbered(rows: DataFrame) -> DataFrame:
-    """Give each row a distinct `number`, and store it, since a second run might give others."""
-    return spool(rows.withColumn("number", F.monotonically_increasing_id()))
+    """Give each row a distinct small `number`, and store it, since a second run might give others.
+
+    The tasks take turns, so the rows may lie in up to `task_count` partitions.
+    """
+    within_task = F.monotonically_increasing_id() % 2**33
+    number = within_task * task_count(rows.sparkSession) + F.spark_partition_id()
+    return spool(rows.withColumn("number", number))
