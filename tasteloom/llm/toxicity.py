@@ -68,7 +68,8 @@ def language_thresholds(
     """The (lang, threshold), in hundredths, that misjudges the fewest of all labelled documents.
 
     Of equally good thresholds the one nearest `default` wins, then the higher. A language that is
-    null or has few labels of either class gets no row.
+    null or has few labels of either class gets no row. Documents that the model was trained on
+    flatter it, so pass other labels if there are few in all.
     """
     verdicts = _verdicts(labels)
     labelled = narrowed(docs.where("lang IS NOT NULL"), verdicts.select("doc_id"))
@@ -135,7 +136,7 @@ def _training_sample(
         .agg(F.min("doc_id"), F.max(F.octet_length("text")))
     )
     room, chosen = np.full(2, most_bytes // 2), []
-    for digest, label, doc_id, size in sorted(candidates.collect()):
+    for digest, label, doc_id, size in candidates.orderBy("digest", "toxic").take(most_texts):
         if size <= room[label]:
             room[label] -= size
             chosen.append((doc_id, digest, label))
