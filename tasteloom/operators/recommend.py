@@ -12,7 +12,7 @@ from tasteloom.operators.joins import Lookup, lookup
 from tasteloom.operators.matrix import PAIR
 from tasteloom.operators.tiles import MovieScan
 from tasteloom.operators.top_lists import best_movies, best_other_movies
-from tasteloom.session import concurrently
+from tasteloom.session import concurrently, task_count
 from tasteloom.sources.storage import materialize, spool
 
 # The standard length of a list, and that of a new user's list.
