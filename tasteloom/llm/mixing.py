@@ -40,6 +40,7 @@ def plan_curriculum(
     max_epochs: float = 2,
     seed: int = 0,
     size: Column | None = None,
+    keep: Sequence[str] = ("*",),
 ) -> DataFrame:
     """Add the `PLAN_COLUMNS` to each row of (doc_id, text, source), replacing such columns.
 
@@ -50,6 +51,8 @@ def plan_curriculum(
     its target by half a document at most. `moments` holds, for each time that a document is taken,
     the progress of training from 0 to 1 at which it is due, and `taken` is the size of all those.
 
+    Only the columns in `keep` are shuffled and returned, so leave out the text if a plan will do.
+
     A null source is a source of its own. A source without a schedule, or with a null or negative
     weight in it, gets nothing. Null and wordless texts have size 0 and are never taken. Repeated
     rows and rows without an id count as documents of their own. No rows give no rows.
@@ -59,7 +62,7 @@ def plan_curriculum(
     # A stretch is a range of the reading order. It splits a source of any size over all tasks.
     stretch_bits = (STRETCHES_PER_TASK * task_count(docs.sparkSession)).bit_length()
     rows = docs.select(
-        F.struct("*").alias("row"),
+        F.struct(*keep).alias("row"),
         _source_key().alias("key"),
         F.greatest(word_count() if size is None else size.cast("bigint"), F.lit(0)).alias("size"),
         F.xxhash64(F.lit(seed), "doc_id", "text").alias("draw"),
