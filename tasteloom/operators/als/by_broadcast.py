@@ -44,6 +44,8 @@ SWEEP_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     # Its rows are large, and full batches of them would strain a small executor.
     "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+    # Its partitions are fixed, so planning again between the stages would only cost time.
+    "spark.sql.adaptive.enabled": "false",
 }
 
 

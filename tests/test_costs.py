@@ -22,6 +22,7 @@ from tests.sample_data import HOT_USER, arrow_table, write_tables
 from tests.support import (
     STORING,
     computed_tables,
+    count_jobs,
     plan_of,
     scratch_tables,
     session_setting,
@@ -117,6 +118,20 @@ def test_sweeps_by_join_keep_only_their_latest_vectors(spark, odd_dir):
     assert len(alive) > 20 and max(alive) <= 5 and len(scratch_tables(spark) - before) == 2
 
 
+def test_sweeps_by_broadcast_take_one_job_each_and_leave_no_shuffle_files(spark, odd_dir):
+    disks = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def shuffle_files() -> set[Path]:
+        return {path for top in disks.localDirsString() for path in Path(top).glob("*/shuffle_*")}
+
+    with open_trainer(explicit.rating_cells(read_triples(spark, odd_dir)), rank=1) as trainer:
+        start = trainer.movie_ids.selectExpr("movie_id", "array(1D) AS features")
+        fits, before = trainer.begin([Objective(1, 0.1)], start), shuffle_files()
+        assert count_jobs(spark, lambda: [trainer.sweep(fits) for _ in range(6)]) == 6
+        # Files are removed in the background, so those of the last sweep may still be there.
+        assert len({path.name.split("_")[1] for path in shuffle_files() - before}) <= 1
+
+
 def test_scoring_with_many_users_probes_the_ratings_once(spark, large_dir):
     with without_broadcasts(spark, limit=900_000), computed_tables() as tables:
         evaluation.model_rmse(spark, large_dir).collect()
