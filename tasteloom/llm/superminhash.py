@@ -61,22 +61,24 @@ def signatures(sets: list[np.ndarray], slots: int = SIGNATURE_SLOTS) -> np.ndarr
     lowest = np.full((len(sets), slots), UNFILLED)
     owners = np.repeat(np.arange(len(sets)), [len(members) for members in sets])
     states = _mixed(np.concatenate(sets))
-    shuffles = np.tile(np.arange(slots, dtype=np.min_scalar_type(slots)), len(states))
-    origins = np.arange(len(states)) * slots
+    # Elements share one unshuffled deck until rank 0 has closed all large sets.
+    decks, origins = np.arange(slots, dtype=np.min_scalar_type(slots)), np.zeros_like(owners)
     open_sets = np.arange(len(sets))
     for rank in range(slots):
         states += GAMMA
         draws = _mixed(states)
-        picks = origins + rank + ((draws >> 32) * (slots - rank) >> 32).astype(np.int64)
+        picks = rank + ((draws >> 32) * (slots - rank) >> 32).astype(np.int64)
         offers = (draws & 0xFFFFFFFF) | (rank << 32)
-        np.minimum.at(lowest.ravel(), owners * slots + shuffles[picks], offers)
-        shuffles[picks] = shuffles[origins + rank]
+        np.minimum.at(lowest.ravel(), owners * slots + decks[origins + picks], offers)
 
         open_sets = open_sets[lowest[open_sets].max(axis=1) == UNFILLED]
         goes_on = np.isin(owners, open_sets, kind="table")
-        owners, states, origins = owners[goes_on], states[goes_on], origins[goes_on]
-        if not len(owners):
+        if not goes_on.any():
             break
+        owners, states, origins, picks = (x[goes_on] for x in (owners, states, origins, picks))
+        if rank == 0:
+            decks, origins = np.tile(decks, len(owners)), np.arange(len(owners)) * slots
+        decks[origins + picks] = decks[origins + rank]
     return lowest
 
 
