@@ -6,6 +6,7 @@ widths slide over the whole text, each keeps its few highest responses (k-max po
 logistic unit weighs those.
 """
 
+import io
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -50,6 +51,14 @@ class Network(NamedTuple):
     output: np.ndarray
     output_bias: np.ndarray
 
+    def to_bytes(self) -> bytes:
+        np.savez(stored := io.BytesIO(), **self._asdict())
+        return stored.getvalue()
+
+    @staticmethod
+    def from_bytes(stored: bytes) -> "Network":
+        return Network(**np.load(io.BytesIO(stored)))
+
 
 def predict(network: Network, texts: pa.Array) -> np.ndarray:
     """The chance of label 1 for each whole text. Null counts as empty."""
@@ -106,15 +115,15 @@ def _chosen_hashes(texts: pa.Array, labels: np.ndarray) -> tuple[np.ndarray, np.
 
     A word counts once per text, and a stem once for each of the text's words that have it.
     """
-    held = [hashes[distinct(codes)].ravel() for hashes, coded in _hashed(texts) for codes in coded]
-    hashes, in_all = np.unique(np.concatenate(held), return_counts=True)
-    positive = [np.searchsorted(hashes, held[index]) for index in np.flatnonzero(labels)]
-    in_positive = np.bincount(np.concatenate(positive), minlength=len(hashes))
+    positive = texts.filter(labels == 1)
+    hashes = distinct(np.concatenate([distinct(some.ravel()) for some, _ in _hashed(texts)]))
+    in_positive = _text_counts(hashes, positive)
+    in_all = in_positive + _text_counts(hashes, texts.filter(labels == 0))
 
     share = (in_positive.sum() + 1) / (in_all.sum() + 2)
     odds = (in_positive + share) / (in_all - in_positive + 1 - share) * (1 - share) / share
     evidence = (odds > 1) * sum(
-        seen * np.log(np.maximum(seen, 1) / (in_all * expected))
+        seen * np.log(seen.clip(1) / (in_all.clip(1) * expected))
         for seen, expected in ((in_positive, share), (in_all - in_positive, 1 - share))
     )
 
@@ -122,13 +131,25 @@ def _chosen_hashes(texts: pa.Array, labels: np.ndarray) -> tuple[np.ndarray, np.
         among = among[strength[among] >= least]
         return among[np.argsort(-strength[among], kind="stable")[:count]]
 
-    named = [strongest(text, evidence, TELLING_PER_TEXT, LEAST_EVIDENCE) for text in positive]
+    named = [
+        strongest(distinct(rows.ravel()) - 1, evidence, TELLING_PER_TEXT, LEAST_EVIDENCE)
+        for part in _table_rows(hashes, positive)
+        for rows in part
+    ]
     telling = strongest(distinct(np.concatenate(named)), evidence, TELLING_ROWS, LEAST_EVIDENCE)
     common = strongest(np.arange(len(hashes)), in_all, COMMON_ROWS, LEAST_TEXTS_IF_COMMON)
     chosen = np.union1d(telling, common)
     return hashes[chosen], np.log(odds[chosen])
 
 
+def _text_counts(known: np.ndarray, texts: pa.Array) -> np.ndarray:
+    counts = np.zeros(len(known), np.int32)
+    for hashes, coded in _hashed(texts):
+        holders = np.bincount(np.concatenate([*map(distinct, coded)]), minlength=len(hashes))
+        np.add.at(counts, np.searchsorted(known, hashes), holders[:, None].astype(np.int32))
+    return counts
+
+
 def _initial(hashes: np.ndarray, log_odds: np.ndarray, random: np.random.Generator) -> Network:
     """Small random weights, but for one dimension that starts as each word's log odds."""
     count = len(WIDTHS) * FILTERS_PER_WIDTH

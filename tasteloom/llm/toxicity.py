@@ -17,6 +17,7 @@ from tasteloom.sources.storage import keeps_only_result, small_frame
 
 SAMPLE_TEXTS = 20_000
 SAMPLE_BYTES = 24 * 2**20
+SAMPLE_SCHEMA = "digest BIGINT, text STRING, toxic INT"
 
 DEFAULT_THRESHOLD = 0.7
 THRESHOLD_STEPS = 100
@@ -44,9 +45,18 @@ class ToxicityModel:
         per class, chosen by hash. Copies of a text count once. Null labels and ids are ignored, and
         a document labelled both ways is toxic. Without both classes, all scores are near 0.05.
         """
-        sample = _training_sample(docs, _verdicts(labels), sample_texts, sample_bytes, seed)
-        network = text_cnn.train(sample["text"].combine_chunks(), sample["toxic"].to_numpy(), seed)
-        return cls(docs.sparkSession.sparkContext.broadcast(tuple(network)))
+        sample = training_sample(docs, labels, sample_texts, sample_bytes, seed)
+
+        # A task does the training, so that no text reaches the application's own process.
+        def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            rows = pa.concat_batches(list(batches)).drop_null()
+            network = text_cnn.train(rows["text"], rows["toxic"].to_numpy(), seed)
+            yield pa.record_batch({"weights": [network.to_bytes()]})
+
+        never_empty = sample.union(small_frame(docs.sparkSession, [(None,) * 3], SAMPLE_SCHEMA))
+        in_order = never_empty.repartition(1).sortWithinPartitions("digest", "toxic")
+        ((weights,),) = in_order.mapInArrow(train, "weights BINARY").collect()
+        return cls(docs.sparkSession.sparkContext.broadcast(weights))
 
     def score(self, text: Column | str = "text") -> Column:
         """The toxicity of a whole text from 0 to 1. Null scores as the empty text does."""
@@ -54,7 +64,7 @@ class ToxicityModel:
 
         @F.arrow_udf("double")
         def toxicity(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            network = text_cnn.Network(*weights.value)
+            network = text_cnn.Network.from_bytes(weights.value)
             return (pa.array(text_cnn.predict(network, texts)) for texts in batches)
 
         # This keeps the optimizer from scoring once for a filter and again for the result.
@@ -114,18 +124,13 @@ def with_verdicts(
     return scored.withColumn("rejected", F.col("score") >= F.col("threshold"))
 
 
-def _verdicts(labels: DataFrame) -> DataFrame:
-    toxic = F.max((F.col("toxic").cast("int") > 0).cast("int")).alias("toxic")
-    return labels.dropna(subset=["doc_id", "toxic"]).groupBy("doc_id").agg(toxic)
-
-
-def _training_sample(
-    docs: DataFrame, verdicts: DataFrame, most_texts: int, most_bytes: int, seed: int
-) -> pa.Table:
-    """Distinct (text, toxic) in a fixed order. Sizes are read first, so no more is ever fetched."""
+def training_sample(
+    docs: DataFrame, labels: DataFrame, most_texts: int, most_bytes: int, seed: int
+) -> DataFrame:
+    """Distinct rows of `SAMPLE_SCHEMA`. Sizes are read first, so no other text is ever moved."""
     draw = F.xxhash64(F.lit(seed), "doc_id")
     clean, toxic = (
-        verdicts.where(F.col("toxic") == label).orderBy(draw).limit(most_texts // 2)
+        _verdicts(labels).where(F.col("toxic") == label).orderBy(draw).limit(most_texts // 2)
         for label in (0, 1)
     )
     texts = docs.select("doc_id", text_or_empty().alias("text"))
@@ -141,5 +146,9 @@ def _training_sample(
             room[label] -= size
             chosen.append((doc_id, digest, label))
     wanted = small_frame(docs.sparkSession, chosen, "doc_id BIGINT, digest BIGINT, toxic INT")
-    sample = texts.join(F.broadcast(wanted), ["doc_id", "digest"]).drop("doc_id").distinct()
-    return sample.toArrow().sort_by([("digest", "ascending"), ("toxic", "ascending")])
+    return texts.join(F.broadcast(wanted), ["doc_id", "digest"]).drop("doc_id").distinct()
+
+
+def _verdicts(labels: DataFrame) -> DataFrame:
+    toxic = F.max((F.col("toxic").cast("int") > 0).cast("int")).alias("toxic")
+    return labels.dropna(subset=["doc_id", "toxic"]).groupBy("doc_id").agg(toxic)

@@ -59,14 +59,12 @@ def test_each_language_gets_the_threshold_with_the_fewest_errors(spark):
     assert dict(rows_of(found)) == {"low": 0.3, "high": 0.81, "clear": 0.7}
 
 
-def test_the_sample_keeps_its_bounds(spark, monkeypatch):
+def test_the_sample_keeps_its_bounds(spark):
     docs = documents(spark, [prose(n, 20 + n) for n in range(200)])
     labels = small_frame(spark, [(n, n % 2) for n in range(200)], LABEL_SCHEMA)
-    samples = []
-    monkeypatch.setattr(text_cnn, "train", lambda texts, *_: samples.append(texts.tolist()) or ())
-    toxicity.ToxicityModel.fit(docs, labels, sample_texts=30)
-    toxicity.ToxicityModel.fit(docs, labels, sample_bytes=5000)
-    assert len(samples[0]) == 30 and 4000 < len("".join(samples[1])) <= 5000
+    few = toxicity.training_sample(docs, labels, most_texts=30, most_bytes=10**6, seed=0)
+    short = toxicity.training_sample(docs, labels, most_texts=200, most_bytes=5000, seed=0)
+    assert few.count() == 30 and 4000 < sum(len(row.text) for row in short.collect()) <= 5000
 
 
 @pytest.mark.parametrize("labels", [[], [(0, 1)], [(0, 0)]])
