@@ -24,6 +24,7 @@ SPAN = max(WIDTHS)
 
 # Keeping more than one response tells a stray ambiguous word from a run of insults.
 PEAKS = 3
+WINDOWS_PER_BLOCK = 2**14
 
 # Only some hashes get a row, and all others the zero vector: given rows for rare words, the network
 # learns its training texts by heart. Rows go to the commonest words, and to the few of each
@@ -64,10 +65,7 @@ def predict(network: Network, texts: pa.Array) -> np.ndarray:
     """The chance of label 1 for each whole text. Null counts as empty."""
     chances = [np.empty(0)]
     for rows in _table_rows(network.hashes, texts):
-        words, starts = _laid_out(rows)
-        per_text = np.split(_responses(network, words), starts[1:], axis=1)
-        highest = np.array([np.partition(part, -PEAKS)[:, -PEAKS:].T for part in per_text], float)
-        chances.append(_head(network, np.sort(highest, axis=1))[1])
+        chances.append(_head(network, _pooled(network, *_laid_out(rows)))[1])
     return np.concatenate(chances)
 
 
@@ -185,6 +183,17 @@ def _responses(network: Network, words: np.ndarray) -> np.ndarray:
     return responses
 
 
+def _pooled(network: Network, words: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Each text's highest responses, ascending, found block by block however long the text is."""
+    highest = np.full((len(starts), len(network.filter_bias), PEAKS), -np.inf, np.float32)
+    for first in range(0, len(words) - SPAN + 1, WINDOWS_PER_BLOCK):
+        responses = _responses(network, words[first : first + WINDOWS_PER_BLOCK + SPAN - 1])
+        begun, stop = starts.searchsorted([first + 1, first + WINDOWS_PER_BLOCK])
+        for text, part in enumerate(np.split(responses, starts[begun:stop] - first, 1), begun - 1):
+            highest[text] = np.partition(np.hstack([highest[text], part]), -PEAKS)[:, -PEAKS:]
+    return np.sort(highest).transpose(0, 2, 1).astype(np.float64)
+
+
 def _head(network: Network, highest: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     features = np.maximum(highest + network.filter_bias, 0)
     logits = (features * network.output).sum(axis=(1, 2)) + network.output_bias
