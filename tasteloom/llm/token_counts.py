@@ -23,7 +23,8 @@ def with_token_counts(docs: DataFrame, model_file: str) -> DataFrame:
 
     No begin or end token is counted, and their spellings in a text are ordinary text. A null or
     empty text has 0. Every row is counted, repeated or not, and keeps its other columns but for
-    `n_tokens`. The file is read where the application starts and sent to the executors.
+    `n_tokens`. The file is read where the application starts and sent to the executors. A task's
+    memory grows with its longest text, at about 40 bytes a character.
     """
     model = Path(model_file).read_bytes()
     TokenCounter(model).require_agreement()
