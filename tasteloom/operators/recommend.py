@@ -64,12 +64,13 @@ class KnownUserLists:
         Favourites are only left out and never change a score. Movies that the user has rated stay
         in, unless the ratings are given as `rated`.
         """
-        asked, excluded = askers(requests), None
+        asked = self._users.join(askers(requests))
         if rated is not None:
-            users = spool(asked.select("user_id").distinct())
-            seen = spool(lookup(rated_pairs(rated), users, "user_id", "left_semi").distinct())
-            excluded = lookup(asked.drop("fragments"), seen, "user_id")
-        return best_other_movies(self._scan, self._users.join(asked), count, excluded)
+            users = requests.select("user_id").distinct()
+            seen = lookup(rated_pairs(rated), users, "user_id", "left_semi").groupBy("user_id")
+            histories = spool(seen.agg(F.collect_set("movie_id").alias("excluded")))
+            asked = lookup(asked, histories, "user_id", "left", costly_facts=True)
+        return best_other_movies(self._scan, asked, count)
 
     def answers(self, requests: DataFrame) -> DataFrame:
         """One (request_id, status, movie_ids) row per request. Only a known user's list is filled.

@@ -44,8 +44,11 @@ class Vectors(NamedTuple):
         return self.matrix.shape[1]
 
     def locate(self, id_lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
-        """The (list, position in this block) of every listed id. All must be in the block."""
-        return list_owners(id_lists), self.ids.searchsorted(id_lists.flatten().to_numpy())
+        """The (list, position in this block) of every listed id that is in the block."""
+        listed = id_lists.flatten().to_numpy()
+        positions = self.ids.searchsorted(listed)
+        is_here = self.ids.take(positions, mode="clip") == listed
+        return list_owners(id_lists)[is_here], positions[is_here]
 
 
 # Takes batches of query rows and a block of vectors, and yields what it keeps of their scores.

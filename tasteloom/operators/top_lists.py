@@ -66,19 +66,17 @@ def nearly_best_movies(
 
 
 def best_other_movies(
-    scan: MovieScan,
-    requests: DataFrame,
-    count: int,
-    excluded: DataFrame | None = None,
-    decimals: int | None = None,
+    scan: MovieScan, requests: DataFrame, count: int, decimals: int | None = None
 ) -> DataFrame:
     """Like `best_movies` for (request_id, features, fragments), without the titles they name.
 
-    Tasks resolve the fragments against the scan's titles, so favourites never become rows.
+    Tasks resolve the fragments against the scan's titles, so favourites never become rows. A column
+    `excluded`, if there is one, lists further movies to leave out.
     """
     kernel = partial(_lists_without_favourites, decimals=decimals)
-    queries = requests.select("request_id", "features", "fragments")
-    return _lists(scan, queries, "request_id", kernel, count, excluded, decimals)
+    optional = {"excluded"}.intersection(requests.columns)
+    queries = requests.select("request_id", "features", "fragments", *optional)
+    return _lists(scan, queries, "request_id", kernel, count, None, decimals)
 
 
 def best_movies_by_favourites(
