@@ -61,7 +61,7 @@ def spool(rows: DataFrame) -> DataFrame:
     The files last until `release`, the end of the enclosing `scratch_scope` or that of the program.
     """
     spark = rows.sparkSession
-    folder = f"{shared_folder(spark)}/spool-{uuid.uuid4().hex}"
+    folder = f"{shared_folder(spark)}/spool-{spark.sparkContext.applicationId}-{uuid.uuid4().hex}"
     rows.write.parquet(folder)
     table = spark.read.schema(rows.schema).parquet(folder)
     _removers[table] = partial(Files(spark, folder).remove, folder)

@@ -8,6 +8,7 @@ from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import ExitStack, contextmanager
 from pathlib import Path
 from unittest.mock import patch
+from urllib.parse import urlparse
 
 import duckdb
 import numpy as np
@@ -87,8 +88,11 @@ def count_jobs(spark: SparkSession, action: Callable[[], object]) -> int:
 
 
 def scratch_tables(spark: SparkSession) -> set[Path]:
-    folder = Path(shared_folder(spark))
-    return {*folder.glob("spool-*"), *folder.glob("rdd-*"), *folder.glob("*/rdd-*")}
+    """This session's scratch tables; other sessions may use the same folder."""
+    context = spark.sparkContext
+    folders = shared_folder(spark), context.getCheckpointDir()
+    shared, own = (Path(urlparse(folder).path) for folder in folders)
+    return {*shared.glob(f"spool-{context.applicationId}-*"), *own.glob("rdd-*")}
 
 
 def rows_of(table: DataFrame | pa.Table) -> list[tuple]:
