@@ -35,18 +35,21 @@ def hot_keys(rows: DataFrame, key: str, load: str | None = None) -> DataFrame |
 
 
 def probe_keys(rows: DataFrame, key: str, load: str | None = None) -> KeyProbe:
+    """Read the keys once. Only the hot ones and the total load leave the executors."""
     spark = rows.sparkSession
     pieces = PIECES_PER_TASK * task_count(spark)
     if load is None:
         loads = rows.select(key, F.lit(1).alias("load")).sample(PROBE_SHARE, seed=0)
     else:
         loads = rows.select(key, F.col(load).alias("load"))
-    totals = loads.rollup(key).agg(F.sum("load").alias("load"), F.grouping(key).alias("is_total"))
-    heaviest = totals.orderBy(F.desc("is_total"), F.desc("load")).take(pieces)
-    needs = [(row[key], math.ceil(row.load * pieces / heaviest[0].load)) for row in heaviest[1:]]
-    hot = [(value, need) for value, need in needs if need > 1]
+    per_key = loads.groupBy(key).agg(F.sum("load").alias("load"))
+    # The subquery reuses the shuffle of `per_key`.
+    is_hot = F.col("load") * pieces > per_key.select(F.sum("load")).scalar()
+    marked = per_key.select("load", F.when(is_hot, F.struct(key, "load")).alias("hot"))
+    ((seen, heavy),) = marked.agg(F.sum("load"), F.collect_list("hot")).collect()
+    hot = [(value, math.ceil(own * pieces / seen)) for value, own in heavy]
     schema = f"{key} {rows.schema[key].dataType.simpleString()}, _pieces BIGINT"
-    total = heaviest[0].load / (1 if load else PROBE_SHARE) if heaviest else 0
+    total = (seen or 0) / (1 if load else PROBE_SHARE)
     return KeyProbe(F.broadcast(small_frame(spark, hot, schema)) if hot else None, total)
 
 

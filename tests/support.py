@@ -55,6 +55,17 @@ def plan_of(result: DataFrame) -> str:
     return result._jdf.queryExecution().simpleString()
 
 
+def final_plan_of(result: DataFrame) -> str:
+    """The plan that ran, without the first drafts of the query and of its subqueries."""
+    kept, draft_depth = [], math.inf
+    for line in plan_of(result).splitlines():
+        depth = len(line) - len(line.lstrip(" :"))
+        if depth <= draft_depth:
+            kept.append(line)
+            draft_depth = depth if "== Initial Plan ==" in line else math.inf
+    return "\n".join(kept)
+
+
 @contextmanager
 def watching(*methods: tuple[type, str], observe: Callable[[DataFrame], None]) -> Iterator[None]:
     """Show `observe` each table on which, or on whose writer, one of these methods is called."""

@@ -23,6 +23,7 @@ from tests.support import (
     STORING,
     computed_tables,
     count_jobs,
+    final_plan_of,
     plan_of,
     scratch_tables,
     session_setting,
@@ -135,7 +136,7 @@ def test_sweeps_by_broadcast_take_one_job_each_and_leave_no_shuffle_files(spark,
 def test_scoring_with_many_users_probes_the_ratings_once(spark, large_dir):
     with without_broadcasts(spark, limit=900_000), computed_tables() as tables:
         evaluation.model_rmse(spark, large_dir).collect()
-    plans = [plan_of(table).partition("== Initial Plan ==")[0] for table in tables]
+    plans = [final_plan_of(table) for table in tables]
     assert len(re.findall(r"FileScan parquet \[user_id#\w+(,movie_id|\])", "".join(plans))) == 2
 
 
