@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from tasteloom.llm.sampling import lowest_draws
 from tasteloom.operators.joins import salted_join
 from tasteloom.operators.ordering import with_running_total
 from tasteloom.session import task_count
@@ -118,10 +119,11 @@ def _sort_key() -> Column:
 
 
 def _splitters(entries: DataFrame, range_captures: int) -> list[bytes]:
-    ranges = max(task_count(entries.sparkSession), math.ceil(entries.count() / range_captures))
+    total = entries.count()
+    ranges = max(task_count(entries.sparkSession), math.ceil(total / range_captures))
     count = min(SAMPLES_PER_RANGE * ranges, MOST_SAMPLES)
-    drawn = entries.select("key").orderBy(F.xxhash64("key")).take(count)
-    sample = sorted(bytes(key) for (key,) in drawn)
+    drawn = lowest_draws(entries.select("key"), F.xxhash64("key"), count, total)
+    sample = sorted(bytes(key) for (key,) in drawn.collect())
     step = max(1, len(sample) // ranges)
     return sample[step::step]
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tasteloom.llm import text_cnn
 from tasteloom.llm.expressions import text_or_empty
+from tasteloom.llm.sampling import lowest_draws
 from tasteloom.operators.joins import lookup, narrowed
 from tasteloom.sources.storage import keeps_only_result, small_frame
 
@@ -128,9 +129,10 @@ def training_sample(
     docs: DataFrame, labels: DataFrame, most_texts: int, most_bytes: int, seed: int
 ) -> DataFrame:
     """Distinct rows of `SAMPLE_SCHEMA`. Sizes are read first, so no other text is ever moved."""
-    draw = F.xxhash64(F.lit(seed), "doc_id")
+    verdicts, draw = _verdicts(labels), F.xxhash64(F.lit(seed), "doc_id")
+    sizes = dict(verdicts.groupBy("toxic").count().collect())
     clean, toxic = (
-        _verdicts(labels).where(F.col("toxic") == label).orderBy(draw).limit(most_texts // 2)
+        lowest_draws(verdicts.where(f"toxic = {label}"), draw, most_texts // 2, sizes.get(label, 0))
         for label in (0, 1)
     )
     texts = docs.select("doc_id", text_or_empty().alias("text"))
