@@ -30,7 +30,15 @@ Cipher = Callable[[Column, Column], Column]
 # Dates are permuted within the years 1900 to 2099, whose days are the product of these radices.
 FIRST_DAY = "1900-01-01"
 DAY_RADICES = (17, 4297)
-DATE_LAYOUTS = {"-": "yyyy-MM-dd", ".": "dd.MM.yyyy", "/": "MM/dd/yyyy"}
+# Each step of a cycle walk ends it with a chance of 39% or more; none will need this many.
+MOST_WALK_STEPS = 128
+
+# The English names of the months, which a date may also cut to three letters.
+MONTHS = (
+    "January February March April May June July August September October November December"
+).split()
+MONTH_NAME = "(?:" + "|".join(f"{name[:3]}(?:{name[3:]})?" for name in MONTHS) + ")"
+DATE_FIELD = r"\d+|[A-Z][a-z]+"
 
 # Each character of an address is replaced by one of its own alphabet.
 ALPHABETS = (string.digits, string.ascii_lowercase, "àáâãäåæçèéêëìíîïñòóôõöøùúûüýÿœ")
@@ -56,7 +64,8 @@ def pseudonymize(docs: DataFrame, key: str, inverse: bool = False) -> DataFrame:
     """Replace the personal data in each whole `text`, and list its `KINDS` in order in `pii_kinds`.
 
     With `inverse`, the same key turns pseudonyms back into the values. Whoever has the key, or can
-    read the job's query plans, can do so too.
+    read the job's query plans, can do so too. A restored date may differ in leading zeros or in the
+    length of its month's name, where the pseudonym could not show those.
 
     A null text stays null and has no kinds. A text without valid values is unchanged. Each row is
     treated on its own, repeated or not, and keeps its other columns but for `pii_kinds`.
@@ -69,10 +78,7 @@ def pseudonymize(docs: DataFrame, key: str, inverse: bool = False) -> DataFrame:
         return F.coalesce(*tries, _finding(value, F.lit(None).cast("string")))
 
     def rewritten(found: Column) -> Column:
-        pieces = F.zip_with(
-            F.split(text, any_kind), found, lambda gap, new: F.concat_ws("", gap, new["text"])
-        )
-        return _result(F.array_join(pieces, ""), F.array_compact(found["kind"]))
+        return _result(_with_fields(text, any_kind, found["text"]), F.array_compact(found["kind"]))
 
     found = F.transform(F.regexp_extract_all(text, F.lit(any_kind), 0), replacement)
     # Every kind has a digit or an at sign, and looking for those is far cheaper.
@@ -156,24 +162,53 @@ def _ip_address(value: Column, cipher: Cipher) -> Column:
 
 def _date(value: Column, cipher: Cipher) -> Column:
     """Permute the day itself, so that one day gets one pseudonym in all layouts."""
-    first, (high, low) = F.lit(FIRST_DAY).cast("date"), DAY_RADICES
+    short_names = F.lit([name[:3] for name in MONTHS])
+    is_padded = value.rlike(r"\b0") | ~value.rlike(r"\b\d\b|[a-z]")
+    fields = F.regexp_extract_all(value, F.lit(DATE_FIELD), 0)
+    order = (
+        F.when(value.rlike(r"^\d{4}"), "ymd")
+        .when(value.rlike(r"^(?:[A-Z]|(?:0?\d|1[0-2])[/-])"), "mdy")
+        .otherwise("dmy")
+    )
 
-    def by_layout(choice: Callable[[str], Column]) -> Column:
-        layouts = DATE_LAYOUTS.items()
-        return F.coalesce(*(F.when(value.contains(mark), choice(form)) for mark, form in layouts))
+    def number(part: str) -> Column:
+        field = fields[F.instr(order, part) - 1]
+        return F.coalesce(field.try_cast("int"), F.array_position(short_names, field.substr(1, 3)))
+
+    def spelled(day: Column, field: Column, part: Column) -> Column:
+        new = F.when(part == "y", F.year(day)).when(part == "m", F.month(day)).otherwise(F.day(day))
+        return (
+            F.when(field.isin(MONTHS), F.element_at(F.lit(MONTHS), F.month(day)))
+            .when(F.array_contains(short_names, field), F.element_at(short_names, F.month(day)))
+            .when(is_padded, F.format_string("%02d", new))
+            .otherwise(new.cast("string"))
+        )
 
-    def read(layout: str) -> Column:
-        parts = (F.substring(value, layout.index(p) + 1, len(p)) for p in ("yyyy", "MM", "dd"))
-        return F.concat_ws("-", *parts).try_cast("date")
+    def written(day: Column) -> Column:
+        new = F.zip_with(fields, F.split(order, ""), lambda field, part: spelled(day, field, part))
+        return F.when(day.isNotNull(), _with_fields(value, DATE_FIELD, new))
 
-    def written(new: Column) -> Column:
-        return by_layout(partial(F.date_format, F.date_add(first, new[0] * low + new[1])))
+    day = F.concat_ws("-", *map(number, "ymd")).try_cast("date")
+    return let(let(day, lambda own: _permuted_day(own, cipher)), written)
+
+
+def _permuted_day(day: Column, cipher: Cipher) -> Column:
+    """Another day on the same side of the 12th of a month; null for a day out of range.
 
-    def replaced(day: Column) -> Column:
-        new = cipher(F.array(F.floor(day / low), day % low), F.lit([high, low]))
-        return F.when(day.between(0, high * low - 1), let(new, written))
+    The cipher is applied until that holds (cycle walking). So `25/12/1990`, which can only be read
+    day first, never turns into a date that would be read month first.
+    """
+    first, (high, low) = F.lit(FIRST_DAY).cast("date"), DAY_RADICES
 
-    return let(F.datediff(by_layout(read), first), replaced)
+    def step(reached: Column, turn: Column) -> Column:
+        offset = F.datediff(reached, first)
+        new = cipher(F.array(F.floor(offset / low), offset % low), F.lit([high, low]))
+        following = let(new, lambda digits: F.date_add(first, digits[0] * low + digits[1]))
+        has_arrived = (turn > 0) & ((F.day(reached) > 12) == (F.day(day) > 12))
+        return F.when(has_arrived, reached).otherwise(following)
+
+    walked = F.aggregate(F.sequence(F.lit(0), F.lit(MOST_WALK_STEPS - 1)), day, step)
+    return F.when(F.datediff(day, first).between(0, high * low - 1), walked)
 
 
 def _phone(value: Column, cipher: Cipher) -> Column:
@@ -228,8 +263,12 @@ def _permuted_from(digits: Column, kept: Column, cipher: Cipher) -> Column:
 
 
 def _with_digits(value: Column, digits: Column) -> Column:
-    """A value with its digits replaced in turn."""
-    pieces = F.zip_with(F.split(value, r"\d"), digits, lambda gap, new: F.concat_ws("", gap, new))
+    return _with_fields(value, r"\d", digits)
+
+
+def _with_fields(value: Column, pattern: str, fields: Column) -> Column:
+    """A value with the matches of a pattern replaced in turn."""
+    pieces = F.zip_with(F.split(value, pattern), fields, lambda gap, new: F.concat_ws("", gap, new))
     return F.array_join(pieces, "")
 
 
@@ -252,7 +291,16 @@ KINDS = (
     ),
     Kind("social_security", _number(r"\d{3}-\d\d-\d{4}"), _social_security),
     Kind("ip_address", _number(r"\d{1,3}(?:\.\d{1,3}){3}"), _ip_address),
-    Kind("date", _number(r"\d{4}-\d\d-\d\d", r"\d\d\.\d\d\.\d{4}", r"\d\d/\d\d/\d{4}"), _date),
+    Kind(
+        "date",
+        r"\d{4}-\d\d-\d\d(?=T\d\d:)|"
+        + _number(
+            r"\d{4}(?:-\d\d-|/\d\d/)\d\d",
+            r"\d\d?(?:\.\d\d?\.|/\d\d?/|-\d\d?-)\d{4}",
+            rf"(?:{MONTH_NAME} \d\d?|\d\d? {MONTH_NAME}),? \d{{4}}",
+        ),
+        _date,
+    ),
     Kind(
         "phone",
         _number(

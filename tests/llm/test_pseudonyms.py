@@ -23,11 +23,17 @@ VALUES = {
     "email": ["Jo.Doe+7@mail.example.com", "jo.doe+7@mail.example.com", "éaß.12@example.org"],
 }
 
+DATE_LAYOUTS = [
+    *("%Y-%m-%d", "%Y-%m-%dT08:30:00Z", "%Y/%m/%d", "%d.%m.%Y", "%m/%d/%Y", "%m-%d-%Y"),
+    *("%B %d, %Y", "%d %B %Y", "%b %d %Y", "%d %b %Y"),
+]
+
 HARMLESS = [
     "4111111111111112 fails Luhn and DE88370400440532013000 its check",
     "666-12-3456, 000-12-3456 and 123-00-4567 are never issued",
     "256.1.1.1 and 1.2.3.4.5 and version 2.0 and 0.4111111111111111",
     "2023-02-29, 31.04.2020, 13/13/2020, 0000-00-00 and 1899-12-31",
+    "February 30, 2020, 5 Marching 2020, May 2020, 0/0/2020, 1/2-2020 and 1.2.0019",
     "ab4111111111111111cd @home a@b 12345 ٤١١١١١١١١١١١١١١١",
     "1" * 50_000 + " " + "a." * 30_000 + "@",
 ]
@@ -83,6 +89,26 @@ def test_one_value_is_linked_across_its_spellings(pseudonyms):
     assert len(set(days)) == 1
 
 
+def test_a_day_has_one_pseudonym_in_every_layout(spark):
+    early, late = date(1984, 3, 5), date(1990, 12, 25)
+    cases = [(day, layout) for day in (early, late) for layout in DATE_LAYOUTS]
+    cases += [(late, "%d/%m/%Y"), (late, "%d-%m-%Y")]
+    texts = [day.strftime(layout) for day, layout in cases]
+    cases += [(early, "%m/%d/%Y"), (early, "%d.%m.%Y"), (early, "%B %d, %Y")]
+    texts += ["3/5/1984", "5.3.1984", "March 5, 1984"]
+    found = zip(cases, hidden(spark, texts), strict=True)
+    moves = {(day, datetime.strptime(text, layout).date()) for (day, layout), (text, _) in found}
+    assert len(moves) == 2 and all(old != new for old, new in moves)
+
+
+def test_dates_with_slashes_are_restored_whichever_field_is_first(spark):
+    days = [date(2023, 6, 1) + timedelta(number) for number in range(366)]
+    text = " ".join(f"{day:%d/%m/%Y} {day:%m/%d/%Y}" for day in days)
+    ((changed, kinds),) = hidden(spark, [text])
+    assert len(kinds) == 2 * len(days)
+    assert hidden(spark, [changed], inverse=True)[0][0] == text
+
+
 def test_the_key_restores_whole_texts_and_another_key_does_not(spark):
     values = [value for values in VALUES.values() for value in values]
     texts = [" ".join(values), ", ".join(reversed(values)) + ".", f"{prose(0, 20_000)} {values[0]}"]
