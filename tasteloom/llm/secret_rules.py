@@ -96,4 +96,20 @@ CHECKED_RULES = (
     ),
 )
 
-RULES = BASE_RULES + CHECKED_RULES
+# Credentials without a checksum, known by a published prefix or frame.
+FRAMED_RULES = (
+    Rule(
+        "private_key",
+        ("-----BEGIN ",),
+        r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY(?: BLOCK)?-----"
+        r"(?:[^-]++|-(?!----))++-----END [A-Z ]{11,40}-----",
+    ),
+    Rule("web_token", ("eyJ",), r"(?<![\w-])eyJ[\w-]++\.eyJ[\w-]++\.[\w-]{20,}"),
+    Rule("url_password", ("://",), r"://[^\s:/?#@]*+:([^\s/?#@]++)@", least=4),
+    Rule("slack", ("xox",), r"\bxox[abprs]-\d+-[0-9A-Za-z-]{20,}"),
+    Rule("stripe", ("sk_live_", "rk_live_"), r"\b[sr]k_live_[0-9A-Za-z]{24,}"),
+    Rule("google", ("AIza",), r"\bAIza[\w-]{35}(?![\w-])"),
+    Rule("gitlab", ("glpat-",), r"\bglpat-[\w-]{20,}"),
+)
+
+RULES = BASE_RULES + CHECKED_RULES + FRAMED_RULES

@@ -57,6 +57,29 @@ def test_only_tokens_with_a_true_checksum_are_reported():
         assert SCANNER.spans(f"{token[:20]}7{token[21:]}") == []
 
 
+def test_framed_credentials_are_found_whole_but_not_verified():
+    frame = "-----{} RSA PRIVATE KEY-----".format
+    secrets = {
+        "private_key": f"{frame('BEGIN')}\nProc-Type: 4,ENCRYPTED\n\nTWFkZVVw\n{frame('END')}",
+        "web_token": "eyJNYWRl.eyJVcA." + "Made-Up_" * 3,
+        "slack": "xoxb-1-" + "MadeUp" * 4,
+        "stripe": "sk_live_" + "MadeUp" * 4,
+        "google": "AIza" + "MadeUp-" * 5,
+        "gitlab": "glpat-" + "MadeUp" * 4,
+    }
+    for kind, secret in secrets.items():
+        assert SCANNER.spans(f"é {secret}, x") == [(kind, 2, 2 + len(secret), False)]
+        assert SCANNER.spans(secret[:-8]) == []
+    assert SCANNER.spans("db://me:madeup@example.org") == [("url_password", 8, 14, False)]
+
+
+def test_look_alikes_and_long_runs_of_keywords_are_no_secrets():
+    public = "-----BEGIN PUBLIC KEY-----\nTWFkZVVw\n-----END PUBLIC KEY-----"
+    links = "http://example.org:8080/a@b http://example.org:8080?to=a@b"
+    runs = (keyword * 50_000 for keyword in ("eyJ", "://", "-----BEGIN PRIVATE KEY-----x"))
+    assert not any(map(SCANNER.spans, [public, links, "task_live_" + "x" * 24, *runs]))
+
+
 def test_odd_and_repeated_texts_and_redaction(spark):
     long = prose(0, 50_000)
     texts = [*ODD_TEXTS, *[f"😀 token = '{'ab' * 12}' x passwd:secret1"] * 2, f"{long} {'f' * 24}"]
