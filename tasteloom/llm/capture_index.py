@@ -16,10 +16,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tasteloom.llm.sampling import lowest_draws
-from tasteloom.operators.joins import salted_join
-from tasteloom.operators.ordering import with_running_total
+from tasteloom.operators.joins import lookup
 from tasteloom.session import task_count
-from tasteloom.sources.storage import keeps_only_result, spool
+from tasteloom.sources.storage import keeps_only_result, small_frame, spool
 
 RANGE_CAPTURES = 100_000
 
@@ -27,6 +26,8 @@ RANGE_CAPTURES = 100_000
 SAMPLES_PER_RANGE = 16
 MOST_SAMPLES = 1_000_000
 
+OFFSET_SCHEMA = "key_range BIGINT, before BIGINT, carried BIGINT"
+
 
 def url_key(url: Column) -> Column:
     """A sort-friendly form of a URL: `https://www.Example.org/a/?y&x#top` is `org,example)/a?x&y`.
@@ -34,7 +35,8 @@ def url_key(url: Column) -> Column:
     Scheme, user, `www`, default port, fragment, case, a closing slash and the order of parameters
     do not count. A text that is no URL is only lower-cased, and null becomes empty.
     """
-    lowered = F.lower(F.trim(F.coalesce(url, F.lit(""))))
+    # A zero byte would run into the separator of the sort key.
+    lowered = F.lower(F.trim(F.regexp_replace(F.coalesce(url, F.lit("")), r"\x00", "%00")))
     parts = r"^[a-z][a-z0-9+.-]*://(?:[^/?#]*@)?(?:www\d*\.)?([^/?#:]+)(:\d+)?([^?#]*)\??([^#]*)"
     host, port, path, query = (F.regexp_extract(lowered, parts, group) for group in range(1, 5))
     key = F.concat(
@@ -61,20 +63,12 @@ def capture_histories(captures: DataFrame, range_captures: int = RANGE_CAPTURES)
     entries = spool(keyed.select(_sort_key().alias("key"), F.struct("*").alias("capture")))
     merged = spool(_merged(_segments(entries, _splitters(entries, range_captures))))
 
-    sizes = merged.groupBy("key_range").count()
-    ends = with_running_total(sizes, ["key_range"], "count", "end")
-    position = "end - count + place AS position"
-    index = merged.join(ends, "key_range").selectExpr("capture.*", position)
-    revisited = (
-        index.groupBy("url_key")
-        .agg(F.min("position").alias("capture_number"), F.count("*").alias("captures"))
-        .where("captures > 1")
-        .drop("captures")
+    carried = F.when(F.col("number") == F.col("place"), F.col("carried")).otherwise(0)
+    return lookup(merged, _range_offsets(merged), "key_range").select(
+        "capture.*",
+        (F.col("before") + F.col("place")).alias("position"),
+        (carried + F.col("number")).alias("capture_number"),
     )
-    keys = entries.select("capture.url_key")
-    histories = salted_join(index, revisited, "url_key", "left", probe=keys)
-    number = F.col("position") - F.coalesce("capture_number", "position") + 1
-    return histories.withColumn("capture_number", number).select(*index.columns, "capture_number")
 
 
 def loser_tree_merge[T](runs: Sequence[Iterable[T]]) -> Iterator[T]:
@@ -145,19 +139,44 @@ def _segments(entries: DataFrame, splitters: list[bytes]) -> DataFrame:
 
 
 def _merged(segments: DataFrame) -> DataFrame:
-    """The captures of each range in order, as (key_range, place, capture)."""
-    shape = segments.selectExpr("key_range", "0L AS place", "entries[0].capture AS capture")
+    """The captures of each range in order, as (key_range, is_last, place, number, capture).
+
+    Within its range, `place` counts all captures from 1, and `number` those of one URL key.
+    """
+    counters = ("false AS is_last", "0L AS place", "0L AS number")
+    shape = segments.selectExpr("key_range", *counters, "entries[0].capture AS capture")
     schema = shape.schema.toNullable()
 
-    def merge(number: tuple[pa.Scalar], rows: pa.Table) -> pa.Table:
+    def merge(key_range: tuple[pa.Scalar], rows: pa.Table) -> pa.Table:
         runs = rows["entries"].combine_chunks()
         entries = runs.flatten()
         keys, edges = entries.field("key").to_pylist(), runs.value_lengths().to_numpy().cumsum()
         numbered = [zip(keys[a:b], range(a, b)) for a, b in pairwise([0, *edges.tolist()])]
-        order = [row for _, row in loser_tree_merge(numbered)]
-        places = np.arange(1, len(order) + 1)
-        columns = [pa.repeat(number[0], len(order)), places, entries.field("capture").take(order)]
+        captures = entries.field("capture").take([row for _, row in loser_tree_merge(numbered)])
+
+        places = np.arange(1, len(captures) + 1)
+        urls = captures.field("url_key").dictionary_encode().indices.to_numpy()
+        counts = [places == len(places), places, places - np.searchsorted(urls, urls)]
+        columns = [pa.repeat(key_range[0], len(places)), *counts, captures]
         return pa.table(columns, names=schema.names).cast(to_arrow_schema(schema))
 
     spread = segments.repartition(task_count(segments.sparkSession), "key_range")
     return spread.groupBy("key_range").applyInArrow(merge, schema)
+
+
+def _range_offsets(merged: DataFrame) -> DataFrame:
+    """Per range: how many captures come `before` it, and how many its first URL key has `carried`.
+
+    The first and the last capture of each range tell that, which makes two rows per splitter.
+    """
+    ends = merged.where("place = 1 OR is_last")
+    ends = ends.select("key_range", "place", "is_last", "number", "capture.url_key")
+    offsets, before, open_key, carried = [], 0, None, 0
+    for key_range, place, is_last, number, key in sorted(ends.collect()):
+        if key != open_key:
+            open_key, carried = key, 0
+        if place == 1:
+            offsets.append((key_range, before, carried))
+        if is_last:
+            before, carried = before + place, carried + number
+    return small_frame(merged.sparkSession, offsets, OFFSET_SCHEMA)

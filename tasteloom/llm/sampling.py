@@ -7,12 +7,12 @@ SPARE_ROWS = 100
 
 
 def lowest_draws(rows: DataFrame, draw: Column, count: int, total: int) -> DataFrame:
-    """The `count` distinct rows with the lowest `draw`, a 64-bit hash, of a table of `total` rows.
+    """Of `total` rows, the `count` with the lowest `draw`, which is a 64-bit hash of their key.
 
     A plain top-k would have every partition send its own `count` rows to one place. Here only the
     rows with a hash low enough to stand a chance move, however the table is partitioned. A table
-    that mostly repeats its rows may give fewer.
+    that mostly repeats its keys may give fewer, and a repeated key may be drawn repeatedly.
     """
     share = (2 * count + SPARE_ROWS) / max(total, 1)
     candidates = rows.where(draw < int(share * 2**64) - 2**63) if share < 1 else rows
-    return candidates.distinct().orderBy(draw).limit(count)
+    return candidates.orderBy(draw).limit(count)

@@ -24,7 +24,6 @@ from pyspark.sql.types import StructType
 
 from tasteloom.llm.expressions import text_or_empty
 from tasteloom.operators.joins import lookup
-from tasteloom.session import task_count
 from tasteloom.sources.storage import Files, keeps_only_result, spool
 
 ARCHIVE_BYTES = 2**30
@@ -125,8 +124,9 @@ def read_archives(archives: DataFrame, with_payloads: bool = True) -> DataFrame:
     def field(name: str) -> Column:
         return F.try_element_at("header", F.lit(name))
 
-    paths = archives.select("archive").dropna().repartition(task_count(archives.sparkSession))
-    records = paths.mapInArrow(read, RAW_SCHEMA)
+    # As many tasks as archives: a lost executor costs few of them, and few tasks are idle.
+    paths = archives.select("archive").dropna()
+    records = paths.repartition(max(paths.count(), 1)).mapInArrow(read, RAW_SCHEMA)
     return records.where(field("warc-type").isin("response", "revisit")).select(
         field("page-id").try_cast("bigint").alias("page_id"),
         field("warc-target-uri").alias("url"),

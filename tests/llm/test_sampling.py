@@ -12,6 +12,6 @@ def test_the_draw_equals_a_plain_top_k(spark, total, count):
     assert rows_of(lowest_draws(rows, draw, count, total)) == expected
 
 
-def test_a_repeated_row_is_drawn_once(spark):
-    rows = spark.range(90).select((F.col("id") % 3).alias("id"))
-    assert sorted(rows_of(lowest_draws(rows, F.xxhash64("id"), 5, 90))) == [(0,), (1,), (2,)]
+def test_repeated_keys_never_give_more_than_was_asked_for(spark):
+    rows = spark.range(90).select(F.lit(7).alias("id"))
+    assert rows_of(lowest_draws(rows, F.xxhash64("id"), 5, 90)) == [(7,)] * 5
