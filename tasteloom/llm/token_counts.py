@@ -1,8 +1,7 @@
-"""Counting the tokens of a SentencePiece byte-pair model without producing them."""
+"""Counting the tokens of a byte-pair model without producing them."""
 
-from collections.abc import Iterator, Mapping
-from functools import lru_cache
-from heapq import heapify, heappop, heappush
+from collections.abc import Callable, Iterator
+from functools import lru_cache, partial
 from itertools import pairwise
 from pathlib import Path
 
@@ -12,27 +11,34 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tasteloom.llm.byte_level_counts import SPLIT_PATTERN, MergeListCounter, RankFileCounter
+from tasteloom.llm.pair_merging import REMEMBERED_SEGMENTS, merge_count
 from tasteloom.llm.text_batches import text_slices
 
-REMEMBERED_SEGMENTS = 2**18
 CODE_POINTS = 0x110000
 
 
-def with_token_counts(docs: DataFrame, model_file: str) -> DataFrame:
+def with_token_counts(
+    docs: DataFrame, model_file: str, split_pattern: str = SPLIT_PATTERN
+) -> DataFrame:
     """Add `n_tokens`: how many tokens the model makes of each whole `text`, without a shuffle.
 
-    No begin or end token is counted, and their spellings in a text are ordinary text. A null or
-    empty text has 0. Every row is counted, repeated or not, and keeps its other columns but for
-    `n_tokens`. The file is read where the application starts and sent to the executors. A task's
-    memory grows with its longest text, at about 40 bytes a character.
+    The file is a SentencePiece `.model`, a byte-level `.json` of `tokenizers`, or `.tiktoken` ranks
+    for the words that `split_pattern` finds. It is read where the application starts and sent to
+    the executors. No begin or end token is added. Spelled out in a text, a special token counts
+    as one for a `.json` file and as ordinary text for the others.
+
+    A null or empty text has 0. Every row is counted, repeated or not, and keeps its other columns
+    but for `n_tokens`. A task's memory grows with its longest text, at about 40 bytes a character
+    for a `.model` file.
     """
-    model = Path(model_file).read_bytes()
-    TokenCounter(model).require_agreement()
+    load, model = counter_for(model_file, split_pattern), Path(model_file).read_bytes()
+    load(model).require_agreement()
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.arrow_udf("bigint")
     def n_tokens(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        counter = TokenCounter(shared.value)
+        counter = load(shared.value)
         for batch in batches:
             counts = [counter.counts(texts.to_pylist()) for texts in text_slices(batch)]
             yield pa.array(np.concatenate(counts))
@@ -40,36 +46,17 @@ def with_token_counts(docs: DataFrame, model_file: str) -> DataFrame:
     return docs.withColumn("n_tokens", n_tokens("text"))
 
 
-def merge_count(segment: str, ranks: Mapping[str, int]) -> int:
-    """How often two adjacent symbols merge, the pair of lowest rank first and then the leftmost.
-
-    Symbols form a linked list over their start offsets. The heap holds (rank, start, middle, stop)
-    of every pair that was ever adjacent; one whose symbols have changed since is skipped.
-    """
-    size, rank_of = len(segment), ranks.get
-    heap = [
-        (rank, start, start + 1, start + 2)
-        for start in range(size - 1)
-        if (rank := rank_of(segment[start : start + 2]))
-    ]
-    heapify(heap)
-    following, preceding = list(range(1, size + 1)), list(range(-1, size))
-    merges = 0
-    while heap:
-        _, start, middle, stop = heappop(heap)
-        if following[start] != middle or following[middle] != stop:
-            continue
-        merges += 1
-        following[start], following[middle], preceding[stop] = stop, -1, start
-        if start and (rank := rank_of(segment[preceding[start] : stop])):
-            heappush(heap, (rank, preceding[start], start, stop))
-        if stop < size and (rank := rank_of(segment[start : following[stop]])):
-            heappush(heap, (rank, start, stop, following[stop]))
-    return merges
+def counter_for(model_file: str, split_pattern: str = SPLIT_PATTERN) -> Callable:
+    """What makes a counter of a model file's bytes, going by the file's ending."""
+    rank_file = partial(RankFileCounter, split_pattern=split_pattern)
+    kinds = {".model": TokenCounter, ".json": MergeListCounter, ".tiktoken": rank_file}
+    if (ending := Path(model_file).suffix) not in kinds:
+        raise ValueError(f"a model file must end in one of {', '.join(kinds)}")
+    return kinds[ending]
 
 
 class TokenCounter:
-    """Counts tokens as initial symbols minus merges. The library only loads and normalizes.
+    """Counts SentencePiece tokens as symbols minus merges. The library only loads and normalizes.
 
     No merge can cross two characters that are adjacent in no piece. Texts are cut there into
     segments, mostly words, and the counts of recent segments are remembered.
