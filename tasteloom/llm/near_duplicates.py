@@ -16,7 +16,7 @@ from fractions import Fraction
 
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tasteloom.functions.arrays import as_vectors
@@ -24,6 +24,7 @@ from tasteloom.llm.set_overlaps import private_shingles, verified_roots
 from tasteloom.llm.superminhash import band_keys, band_width, signatures, with_shingle_sets
 from tasteloom.llm.union_find import table_roots
 from tasteloom.operators.joins import Lookup, lookup, salted_join
+from tasteloom.operators.ordering import top_per_key
 from tasteloom.sources.storage import keeps_only_result, spool
 
 # A member loads a tile with its shingles plus this many, which also bounds the members of a tile.
@@ -75,12 +76,21 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8
     """Keep, with all its columns, the document with the smallest id of each group.
 
     Of rows that share a doc_id, the one with the first text stays. Rows without a doc_id all stay.
+    Only the ids that lose a row are joined back, so texts stay where they lie while those are few.
     """
-    dropped = duplicate_groups(docs, width, threshold).where("NOT kept").select("doc_id")
-    place = F.row_number().over(Window.partitionBy("doc_id").orderBy("row.text"))
-    named = docs.where("doc_id IS NOT NULL").select("doc_id", F.struct("*").alias("row"))
-    kept = named.withColumn("place", place).where("place = 1").join(dropped, "doc_id", "left_anti")
-    return kept.select("row.*").union(docs.where("doc_id IS NULL"))
+    losing = spool(
+        duplicate_groups(docs, width, threshold)
+        .groupBy("doc_id", "kept")
+        .count()
+        .where("NOT kept OR count > 1")
+    )
+    rows = docs.select("doc_id", F.struct("*").alias("row"))
+    kept = lookup(rows, losing.select("doc_id"), "doc_id", "left_anti")
+    repeated = losing.where("kept").select("doc_id")
+    if not repeated.isEmpty():
+        versions = lookup(rows, repeated, "doc_id", "left_semi")
+        kept = kept.union(top_per_key(versions, "doc_id", ["row.text"], 1).drop("place"))
+    return kept.select("row.*")
 
 
 def _sketches(texts: DataFrame, width: int, slots_per_band: int) -> DataFrame:

@@ -20,7 +20,7 @@ from tests.llm.corpus import (
     sql_rows,
     words_of,
 )
-from tests.support import assert_same_rows, rows_of, without_broadcasts
+from tests.support import assert_same_rows, plan_of, rows_of, without_broadcasts
 
 LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
@@ -107,6 +107,22 @@ def test_dropping_keeps_one_row_per_group_and_rows_without_an_id(spark):
     assert_same_rows(rows_of(kept.select("doc_id", "text")), [rows[0], *rows[3:]])
 
 
+def test_dropping_few_documents_shuffles_no_text(spark):
+    kept = drop_near_duplicates(documents(spark, [prose(0, 80), prose(1, 80), prose(0, 80)]))
+    assert "hashpartitioning" not in plan_of(kept)
+    assert_same_rows(rows_of(kept.select("doc_id")), [(0,), (1,)])
+
+
+def test_dropping_more_documents_than_fit_a_broadcast(spark):
+    singles = [(n, prose(n % 50, 30)) for n in range(200)]
+    versions = [(500, prose(500 + n % 3, 30)) for n in range(600)]
+    unnamed = [(None, prose(0, 30))] * 600
+    docs = rows_with_clashes(spark, singles + versions + unnamed, "doc_id BIGINT, text STRING")
+    with without_broadcasts(spark):
+        kept = rows_of(drop_near_duplicates(docs).select("doc_id", "text"))
+    assert_same_rows(kept, [*singles[:50], min(versions), *unnamed])
+
+
 def test_no_documents(spark):
     assert duplicate_groups(documents(spark, [])).count() == 0
 
