@@ -21,6 +21,7 @@ class Rule(NamedTuple):
 
     A rule without keywords is for runs of the characters `run_of`. The secret is the pattern's
     group if it has one, or else the whole match. It must have `least` characters and pass `check`.
+    Its span covers the secret alone, or with `whole_match` also what leads up to it.
     """
 
     kind: str
@@ -29,6 +30,7 @@ class Rule(NamedTuple):
     least: int = 1
     check: Callable[[str], bool] | None = None
     run_of: str = ""
+    whole_match: bool = False
 
 
 def has_crc32(token: str) -> bool:
@@ -113,3 +115,6 @@ FRAMED_RULES = (
 )
 
 RULES = BASE_RULES + CHECKED_RULES + FRAMED_RULES
+
+# A report locates an assignment from its keyword on, whereas redaction masks only the value.
+REPORT_RULES = tuple(rule._replace(whole_match=rule in BASE_RULES) for rule in RULES)

@@ -83,6 +83,7 @@ class Scanner:
                 free_from[number] = match.end()
                 rule, (start, end) = self._rules[number], match.span(match.lastindex or 0)
                 if end - start >= rule.least and (not rule.check or rule.check(text[start:end])):
+                    start, end = match.span() if rule.whole_match else (start, end)
                     found.append((start, number, (rule.kind, start, end, bool(rule.check))))
         return [span for *_, span in sorted(found)]
 

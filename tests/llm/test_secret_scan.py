@@ -20,9 +20,9 @@ PIECES = "token|PassWord|api_key|apikey|ſecret|=|: | |\"|'|AKIA|ABCD1234|012345
 SCANNER = Scanner(secret_rules.RULES)
 
 
-def plain_scan(text: str) -> list[tuple]:
+def plain_scan(text: str, whole_match: bool = False) -> list[tuple]:
     found = [
-        (match.start(group), number, kind, match.end(group))
+        (match.start(0 if whole_match else group), number, kind, match.end(group))
         for number, (kind, pattern, group, least) in enumerate(PLAIN)
         for match in re.finditer(pattern, text)
         if len(match[group]) >= least
@@ -96,9 +96,18 @@ def test_odd_and_repeated_texts_and_redaction(spark):
 def test_job_matches_plain_patterns(spark, medium_dir):
     expected = []
     for doc_id, text in sql_rows(medium_dir, "SELECT doc_id, text FROM documents"):
-        spans = plain_scan(text)
+        spans = plain_scan(text, whole_match=True)
         listed = ",".join(":".join(map(str, span)) for span in spans)
         counts = (sum(span[0] == kind for span in spans) for kind, *_ in PLAIN)
         expected.append((doc_id, *counts, hashlib.sha256(listed.encode()).hexdigest(), listed, 0))
     assert any(row[1] for row in expected)
     assert sorted(rows_of(jobs.scan_secrets(spark, medium_dir))) == sorted(expected)
+
+
+def test_job_locates_an_assignment_from_its_keyword(spark, tmp_path):
+    # Made up for the test. The second value is too short, however long its whole match is.
+    text = f"😀 Token = '{'ab' * 12}' password: short"
+    documents(spark, [text]).write.parquet(f"{tmp_path}/documents.parquet")
+    listed = "assign:2:35,hex:11:35"
+    (row,) = rows_of(jobs.scan_secrets(spark, str(tmp_path)).drop("doc_id"))
+    assert row == (1, 0, 1, hashlib.sha256(listed.encode()).hexdigest(), listed, 0)
