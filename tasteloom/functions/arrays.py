@@ -1,5 +1,7 @@
 """Conversions between Arrow columns and NumPy arrays."""
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 import pyarrow as pa
 
@@ -25,3 +27,18 @@ def as_byte_strings(array: np.ndarray, cuts: np.ndarray) -> pa.BinaryArray:
 def list_owners(lists: pa.ListArray) -> np.ndarray:
     """For each element of the flattened lists, the row that it came from."""
     return np.repeat(np.arange(len(lists)), lists.value_lengths().fill_null(0).to_numpy())
+
+
+def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
+    """Cut batches that are sorted by a number anew, so that none is empty or splits a key."""
+    unfinished = []
+    for batch in filter(len, batches):
+        keys = batch[key].to_numpy()
+        if cut := keys.searchsorted(keys[-1]):
+            unfinished.append(batch[:cut])
+        if unfinished and unfinished[0][key][0].as_py() != keys[-1]:
+            yield pa.concat_batches(unfinished)
+            unfinished = []
+        unfinished.append(batch[cut:])
+    if unfinished:
+        yield pa.concat_batches(unfinished)

@@ -73,12 +73,14 @@ def apply_in_tiles(
     rank: int,
     kernel: Kernel,
     schema: str,
+    row_count: int = 0,
 ) -> DataFrame:
     """Run a kernel on the queries and the item vectors of each tile that has both.
 
-    The caller cuts the tiles, named by the `tile` columns, small enough for one task.
+    The caller cuts the tiles, named by the `tile` columns, small enough for one task. Given the
+    `row_count` of both sides, the number of tasks grows with it.
     """
-    spark = queries.sparkSession
+    tasks = task_count(queries.sparkSession, row_count)
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(query_rows: pa.Table, item_rows: pa.Table) -> pa.Table:
@@ -90,7 +92,7 @@ def apply_in_tiles(
 
     def grouped(rows: DataFrame) -> GroupedData:
         # Naming the columns anew tells the two sides apart if they come from one table.
-        return rows.toDF(*rows.columns).repartition(task_count(spark), *tile).groupBy(*tile)
+        return rows.toDF(*rows.columns).repartition(tasks, *tile).groupBy(*tile)
 
     return grouped(queries).cogroup(grouped(items)).applyInArrow(run, schema)
 

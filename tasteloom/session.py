@@ -14,6 +14,10 @@ DEFAULT_BROADCAST_LIMIT = 32 * 2**20
 WORKER_LIMIT_SETTING = "spark.tasteloom.workerSumBytes"
 DEFAULT_WORKER_LIMIT = 320 * 2**20
 
+# A task can sort and group this many rows in memory. Beyond `MOST_TASKS`, tasks grow instead.
+ROWS_PER_TASK = 500_000
+MOST_TASKS = 20_000
+
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -39,10 +43,16 @@ def worker_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(WORKER_LIMIT_SETTING, str(DEFAULT_WORKER_LIMIT)))
 
 
-def task_count(spark: SparkSession) -> int:
-    """How many tasks share a step whose cost lies in computing rather than in bytes."""
+def task_count(spark: SparkSession, rows: float = 0) -> int:
+    """How many tasks share a step: enough for all cores, and for its `rows` to fit their memory.
+
+    The count grows by doubling, so that steps with about as many rows can share one shuffle.
+    """
     shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
+    tasks = max(shuffle_partitions, spark.sparkContext.defaultParallelism)
+    while tasks * ROWS_PER_TASK < rows and 2 * tasks <= MOST_TASKS:
+        tasks *= 2
+    return tasks
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:

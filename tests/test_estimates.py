@@ -227,6 +227,19 @@ def test_similar_users_through_a_deep_tree_with_a_third_of_users_alike(
     assert neighbour_hit_rate(lists, vectors_of(users, "user_id")) >= 0.9
 
 
+def test_finer_regions_do_not_multiply_the_shuffled_lists(spark, medium_dir, monkeypatch):
+    monkeypatch.setattr(neighbours, "MOST_BRANCHES", 6)
+    users, search = read_table(spark, medium_dir, "user_factors"), neighbours._search_regions
+    found = []
+    monkeypatch.setattr(
+        neighbours, "_search_regions", lambda *given: found.append(search(*given)) or found[-1]
+    )
+    neighbours.nearest_users(users, rank=8, count=10)
+    lists = neighbours.nearest_users(users, rank=8, count=10, region_size=100)
+    assert found[1].count() == found[0].count()
+    assert neighbour_hit_rate(lists, vectors_of(users, "user_id")) >= 0.9
+
+
 def test_a_crowd_of_nearly_equal_users_is_cut_into_small_regions(spark, medium_dir):
     users = read_table(spark, medium_dir, "user_factors")
     huddled = F.transform("features", lambda entry: 1 + entry * 1e-5)
