@@ -26,6 +26,7 @@ from tasteloom.operators.matrix import (
     pairs_by_user,
     with_preference_and_confidence,
 )
+from tasteloom.operators.skew import probe_keys
 from tasteloom.sources.storage import materialize, small_frame, spool
 
 # The standard training settings, and the bound below which starting entries are drawn.
@@ -42,23 +43,25 @@ class Feedback(NamedTuple):
     """The matrix as training `cells`, spread by user, and as the rated `pairs`, repeats and all.
 
     A cell's weight is its confidence beyond the 1 that every pair has. Ids are read from the pairs,
-    which takes no shuffle of the ratings.
+    which takes no shuffle of the ratings. `row_count` estimates the number of pairs.
     """
 
     cells: DataFrame
     pairs: DataFrame
+    row_count: float = 0
 
     @staticmethod
     def of(ratings: DataFrame, alpha: float = CONFIDENCE_PER_STAR) -> "Feedback":
         if alpha <= 0:
             raise ValueError(f"alpha must be positive, got {alpha}")
         rows = feedback_rows(ratings)
-        cells = with_preference_and_confidence(pairs_by_user(rows), alpha).select(
+        probe = probe_keys(rows, "user_id")
+        cells = with_preference_and_confidence(pairs_by_user(rows, probe), alpha).select(
             *PAIR,
             (alpha * F.col("mean_rating")).alias("weight"),
             (F.col("preference") * F.col("confidence")).alias("target"),
         )
-        return Feedback(cells, rows.select(*PAIR))
+        return Feedback(cells, rows.select(*PAIR), probe.total_load)
 
     @property
     def user_ids(self) -> DataFrame:
@@ -76,7 +79,7 @@ class Feedback(NamedTuple):
         """The same, for a block that reads the cells often. A cache keeps them spread by user."""
         cells = self.cells.persist()
         try:
-            yield Feedback(cells, cells.select(*PAIR))
+            yield Feedback(cells, cells.select(*PAIR), self.row_count)
         finally:
             cells.unpersist()
 
@@ -190,7 +193,8 @@ def update_users(feedback: Feedback, stored: FactorModel, reg: float = REG) -> D
     """The best (user_id, features) for each user of the matrix, with the stored movies fixed."""
     movies = materialize(stored_or_zero(feedback.movie_ids, stored.movies, stored.rank))
     objective = Objective(stored.rank, reg, implicit=True)
-    return least_squares.solve_users(feedback.cells, movies, objective).drop("weight")
+    users = least_squares.solve_users(feedback.cells, movies, objective, feedback.row_count)
+    return users.drop("weight")
 
 
 def update_movies(feedback: Feedback, stored: FactorModel, reg: float = REG) -> DataFrame:

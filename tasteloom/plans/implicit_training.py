@@ -118,7 +118,8 @@ def implicit_holdout_ranking(
     spark: SparkSession, data_dir: str, *, rank: int = implicit.RANK, sweeps: int = implicit.SWEEPS
 ) -> DataFrame:
     """Train on the training pairs, and show how high each held-out movie ranks for its user."""
-    cells, pairs = map(splits.with_split, read_feedback(spark, data_dir))
+    feedback = read_feedback(spark, data_dir)
+    cells, pairs = map(splits.with_split, (feedback.cells, feedback.pairs))
     train = implicit.Feedback(splits.only(cells, splits.TRAIN), splits.only(pairs, splits.TRAIN))
     model = implicit.fit(train, rank, sweeps=sweeps)
     ranked = splits.with_split(percentile_ranks(splits.held_out(cells), model))

@@ -6,6 +6,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from tasteloom import session
 from tasteloom.operators import matrix, ranking_quality
 from tasteloom.operators.skew import condense_hot_users, hot_keys
 from tasteloom.plans import (
@@ -104,6 +105,22 @@ def test_per_user_jobs_shuffle_the_ratings_once(spark, odd_dir, even):
         assert re.findall(r"hashpartitioning\((\w+)", plan_of(result)) == ["user_id"]
 
 
+def shuffle_widths(result) -> list[int]:
+    return [int(n) for n in re.findall(r"hashpartitioning\(.*, (\d+)\), [A-Z]", plan_of(result))]
+
+
+@pytest.mark.parametrize(
+    "job", [ranking_quality.ndcg_per_user, ranking_quality.true_and_predicted_lists]
+)
+def test_per_user_jobs_take_more_tasks_for_more_ratings(spark, odd_dir, even, monkeypatch, job):
+    model = load_model(spark, odd_dir)
+    expected = rows_of(job(even, model))
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 20_000)
+    result = job(even, model)
+    assert shuffle_widths(result) == [16]
+    assert_same_rows(rows_of(result), expected)
+
+
 def test_only_a_hot_user_is_condensed_and_no_rating_is_lost(even, lopsided):
     assert hot_keys(even, "user_id") is None
     assert [row.user_id for row in hot_keys(lopsided, "user_id").collect()] == [0]
