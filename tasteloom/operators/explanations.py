@@ -4,24 +4,34 @@ A user's vector is W times the confidence-weighted sum of the movies that they l
 their normal equations. So a movie's score splits into one term for each of those movies.
 """
 
+from collections.abc import Iterable, Iterator
+from functools import partial
+
 import numpy as np
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tasteloom.functions.normal_equations import packed_layout
-from tasteloom.functions.vectors import dot
+from tasteloom.functions.arrays import as_matrix, whole_groups
+from tasteloom.functions.normal_equations import stacks
 from tasteloom.model import FactorModel
 from tasteloom.operators import implicit
-from tasteloom.operators.als.least_squares import normal_sums, solve_sums
+from tasteloom.operators.als.least_squares import gram_matrix, solve_users
 from tasteloom.operators.als.trainer import Objective
-from tasteloom.operators.joins import Lookup
+from tasteloom.operators.joins import fits_broadcast, lookup
+from tasteloom.operators.matrix import by_user
 from tasteloom.operators.recommend import rated_pairs
 from tasteloom.operators.top_lists import best_movies
-from tasteloom.sources.storage import materialize, spool
+from tasteloom.sources.storage import materialize
 
 # Scores and contributions that agree to this many decimals count as tied.
 DECIMALS = 9
 
+EXPLAINED_SCHEMA = (
+    "user_id BIGINT, place INT, movie_id BIGINT, score DOUBLE,"
+    " because_movie_id BIGINT, contribution DOUBLE"
+)
+
 
 def explained_lists(
     ratings: DataFrame, model: FactorModel, movies: DataFrame, count: int
@@ -33,43 +43,52 @@ def explained_lists(
     """
     feedback, rank = implicit.Feedback.of(ratings), model.rank
     objective = Objective(rank, implicit.REG, implicit=True)
-    fixed = materialize(model.movies.join(feedback.movie_ids, "movie_id", "left_semi"))
-    vectors = Lookup(fixed, "movie_id")
-    liked = spool(vectors.join(feedback.cells.where(F.col("weight") > 0)))
-    equations = spool(normal_sums(liked, "user_id", rank))
+    vectors = model.movies.select("movie_id", "features")
+    fixed = materialize(vectors.join(feedback.movie_ids, "movie_id", "left_semi"))
+    liked = feedback.cells.where(F.col("weight") > 0)
 
-    users = solve_sums(equations, objective, fixed)
+    users = solve_users(liked, fixed, objective, feedback.row_count)
     offered = fixed.join(movies, "movie_id", "left_semi")
     lists = best_movies(users, "user_id", offered, rank, count, rated_pairs(ratings), DECIMALS)
 
-    # Solving a user's equations for a listed movie's vector gives W times that vector.
-    listed = vectors.join(lists, costly_facts=True).join(equations, "user_id")
-    asked = listed.withColumn("sums", _with_right_hand_side("features", rank)).drop("features")
-    entry = F.struct("place", "movie_id", "score", "features")
-    pulls = solve_sums(asked, objective, fixed).groupBy("user_id")
-    pulls = spool(pulls.agg(F.sort_array(F.collect_list(entry)).alias("entries")))
-
-    strongest = F.array(*(F.min(_reason(place, rank)) for place in range(count)))
-    reasons = liked.join(pulls, "user_id").groupBy("user_id").agg(strongest.alias("reasons"))
-    rows = pulls.join(reasons, "user_id").select("user_id", "reasons", F.inline("entries"))
-    return rows.withColumn("reason", F.element_at("reasons", F.col("place"))).select(
-        "user_id", "place", "movie_id", "score", "reason.because_movie_id", "reason.contribution"
-    )
-
-
-def _with_right_hand_side(vector: str, rank: int) -> Column:
-    entries = (
-        f"{vector}[{row}]" if column == rank else f"sums[{number}]"
-        for number, (row, column) in enumerate(np.argwhere(packed_layout(rank, sides=1)))
-    )
-    return F.expr(f"array({', '.join(entries)})")
+    # A user's liked and listed movies meet as bare ids. Their equations are far larger, and are
+    # cheaper to sum again than to store and shuffle.
+    rows = liked.unionByName(lists, allowMissingColumns=True)
+    (user_count,) = feedback.pairs.agg(F.approx_count_distinct("user_id")).first()
+    row_count = feedback.row_count + count * user_count
+    if fits_broadcast(fixed):
+        rows = by_user(rows, row_count).join(F.broadcast(fixed), "movie_id")
+    else:
+        rows = by_user(lookup(rows, fixed, "movie_id", costly_facts=True), row_count)
+    explain = partial(_explain, shared=gram_matrix(fixed, rank) + objective.reg * np.eye(rank))
+    return rows.sortWithinPartitions("user_id", "movie_id").mapInArrow(explain, EXPLAINED_SCHEMA)
 
 
-def _reason(place: int, rank: int) -> Column:
-    """What a liked movie adds to the score at a place, in a struct that sorts the largest first."""
-    contribution = F.col("target") * dot(f"get(entries, {place}).features", "features", rank)
-    return F.struct(
-        (0 - F.rint(contribution * 10.0**DECIMALS)).alias("order"),
-        F.col("movie_id").alias("because_movie_id"),
-        contribution.alias("contribution"),
-    )
+def _explain(batches: Iterable[pa.RecordBatch], shared: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Give each listed movie its reason. `shared` is the part that all users' equations have."""
+    rank = len(shared)
+    for rows in whole_groups(batches, "user_id"):
+        listed = rows.filter(rows["place"].is_valid())
+        if not len(listed):
+            continue
+        liked = rows.filter(rows["place"].is_null())
+        owners, movie_ids, weights, targets = (
+            liked[name].to_numpy() for name in ("user_id", "movie_id", "weight", "target")
+        )
+        history, offers = (as_matrix(side["features"], rank) for side in (liked, listed))
+        users, firsts, lengths = np.unique(listed["user_id"], return_index=True, return_counts=True)
+        starts, places = owners.searchsorted(users), np.arange(lengths.max())
+        reasons, amounts = np.empty(len(listed), np.int64), np.empty(len(listed))
+        for runs, cells in stacks(starts, owners.searchsorted(users, "right") - starts):
+            # A short list is padded with its last movie.
+            entries = firsts[runs, None] + np.minimum(places, lengths[runs, None] - 1)
+            vectors, is_real = history[cells], cells >= 0
+            systems = (vectors * (weights[cells] * is_real)[..., None]).mT @ vectors + shared
+            pulls = np.linalg.solve(systems, offers[entries].mT)
+            parts = pulls.mT @ vectors.mT * targets[cells][:, None]
+            best = np.where(is_real[:, None], parts.round(DECIMALS), -np.inf).argmax(axis=2)
+            reasons[entries] = movie_ids[starts[runs, None] + best]
+            amounts[entries] = np.take_along_axis(parts, best[..., None], axis=2)[..., 0]
+        explained = listed.select(["user_id", "place", "movie_id", "score"])
+        explained = explained.append_column("because_movie_id", reasons)
+        yield explained.append_column("contribution", amounts)

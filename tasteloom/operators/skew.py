@@ -1,7 +1,7 @@
 """Finding hot keys, and keeping a hot user from overloading the task that gets their rows."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -25,6 +25,13 @@ class KeyProbe(NamedTuple):
     total_load: float
 
 
+class Spread(NamedTuple):
+    """Rows that are partitioned by a key, and the number of their partitions."""
+
+    rows: DataFrame
+    tasks: int
+
+
 def hot_keys(rows: DataFrame, key: str, load: str | None = None) -> DataFrame | None:
     """The (key, _pieces) of keys that need several pieces of a task, or None if there are none.
 
@@ -53,6 +60,16 @@ def probe_keys(rows: DataFrame, key: str, load: str | None = None) -> KeyProbe:
     return KeyProbe(F.broadcast(small_frame(spark, hot, schema)) if hot else None, total)
 
 
+def spread_by(rows: DataFrame, key: str, condense: Callable[[DataFrame], DataFrame]) -> Spread:
+    """Shuffle rows by a key into tasks of bounded size. Those of hot keys are condensed first."""
+    hot, total = probe_keys(rows, key)
+    if hot is not None:
+        condensed = condense(rows.join(hot, key, "left_semi"))
+        rows = rows.join(hot, key, "left_anti").unionByName(condensed)
+    tasks = task_count(rows.sparkSession, total)
+    return Spread(rows.repartition(tasks, key), tasks)
+
+
 def condense_hot_users(
     ratings: DataFrame, keys: Sequence[str], probe: KeyProbe | None = None
 ) -> DataFrame:

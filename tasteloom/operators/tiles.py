@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 
 from tasteloom.functions.arrays import as_matrix, list_owners
 from tasteloom.operators.joins import lookup
+from tasteloom.operators.skew import spread_by
 from tasteloom.session import broadcast_limit, task_count
 from tasteloom.sources.storage import small_frame
 
@@ -149,10 +150,12 @@ class MovieScan:
             block = Vectors.of(self._movies.toArrow(), "movie_id", self._rank)
             self._shared = self._spark.sparkContext.broadcast(tuple(block))
         shared = self._shared
-        queries = queries.repartition(task_count(self._spark), key)
-        if excluded is not None:
+        if excluded is None:
+            queries = queries.repartition(task_count(self._spark), key)
+        else:
             present = excluded.join(F.broadcast(self._movies), "movie_id", "left_semi")
-            queries = _with_exclusions(queries, present, [key])
+            present, tasks = spread_by(present, key, lambda hot: hot.distinct())
+            queries = _with_exclusions(queries.repartition(tasks, key), present, [key])
         queries = queries.sortWithinPartitions(key)
         return queries.mapInArrow(lambda batches: kernel(batches, Vectors(*shared.value)), schema)
 
@@ -187,6 +190,6 @@ def _pairs_of_halves(halves: int) -> tuple[Column, int]:
 
 
 def _with_exclusions(queries: DataFrame, excluded: DataFrame, keys: list[str]) -> DataFrame:
-    """Each set is built in part before the shuffle, and cannot outgrow one block of movies."""
+    """Give each query its set of movies, which cannot outgrow one block of them."""
     sets = excluded.groupBy(*keys).agg(F.collect_set("movie_id").alias("excluded"))
     return queries.join(sets, keys, "left")

@@ -10,7 +10,16 @@ from tasteloom.sources.models import load_model
 from tasteloom.sources.storage import small_frame
 from tasteloom.sources.tables import SCHEMAS
 from tests import dense
-from tests.support import assert_same_rows, assert_same_vectors, rows_of, vectors_of
+from tests.support import (
+    STORING,
+    assert_same_rows,
+    assert_same_vectors,
+    rows_of,
+    session_setting,
+    vectors_of,
+    watching,
+    without_broadcasts,
+)
 
 
 def test_the_better_model_on_recent_ratings_is_published(spark, odd, odd_dir, tmp_path):
@@ -67,6 +76,18 @@ def test_each_recommendation_names_its_largest_contribution(spark, odd, odd_dir)
     assert_same_rows(rows_of(explain_recommendations(spark, odd_dir)), expected)
 
 
+def test_explaining_stores_nothing_per_user_and_needs_no_broadcast(spark, odd_dir):
+    stored = []
+    with watching(*STORING, observe=stored.append):
+        expected = rows_of(explain_recommendations(spark, odd_dir))
+    assert not [table for table in stored if "user_id" in table.columns]
+    with (
+        without_broadcasts(spark),
+        session_setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", 3),
+    ):
+        assert_same_rows(rows_of(explain_recommendations(spark, odd_dir)), expected)
+
+
 def test_stated_traits_are_cleaned(spark):
     rows = [(1, " 25-34 ", "NORLAND", "", ["Drama", None, " drama"]), (2, None, None, None, None)]
     found = traits.stated_traits(small_frame(spark, rows, SCHEMAS["user_details"]))
