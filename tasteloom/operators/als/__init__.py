@@ -14,9 +14,10 @@ from contextlib import closing, contextmanager
 
 from pyspark.sql import DataFrame
 
-from tasteloom.operators.als.by_broadcast import BroadcastTrainer, most_movies
+from tasteloom.operators.als.by_broadcast import BATCH_SETTINGS, BroadcastTrainer, most_movies
 from tasteloom.operators.als.by_join import IdleTrainer, JoinTrainer
 from tasteloom.operators.als.trainer import Trainer
+from tasteloom.session import default_settings
 from tasteloom.sources.storage import materialize
 
 
@@ -40,5 +41,5 @@ def open_trainer(
     else:
         kind = JoinTrainer if len(sizes) else IdleTrainer
         trainer = kind(cells, materialize(per_movie.select("movie_id")), held_out)
-    with closing(trainer):
+    with closing(trainer), default_settings(spark, BATCH_SETTINGS):
         yield trainer

@@ -18,7 +18,8 @@ from tasteloom.operators.als.trainer import Objective
 from tasteloom.operators.matrix import PAIR
 from tasteloom.operators.skew import condense_hot_users
 
-CELLS_PER_BLOCK = 500_000
+# A Python worker holds a few hundred bytes for each cell of the block that it works on.
+CELLS_PER_BLOCK = 125_000
 
 # Users with fewer cells than this share of the rank are solved through the dual system.
 DUAL_SHARE = 0.7
@@ -31,7 +32,7 @@ HELD_OUT = np.dtype([("movie", "i4"), *((name, "f8") for name in TALLY)])
 
 BLOCK_SCHEMA = (
     "users BINARY, cells BINARY, held_out BINARY,"
-    " movie_cells ARRAY<BIGINT>, movie_weights ARRAY<DOUBLE>"
+    " movies ARRAY<BIGINT>, movie_cells ARRAY<BIGINT>, movie_weights ARRAY<DOUBLE>"
 )
 
 
@@ -54,14 +55,14 @@ def user_blocks(
     return by_user.sortWithinPartitions("user_id").mapInArrow(pack, BLOCK_SCHEMA)
 
 
-def read_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator["UserBlock"]:
-    """The blocks among a task's rows, with small ones joined together."""
+def read_blocks(batches: Iterable[pa.RecordBatch], joined: int = 1) -> Iterator["UserBlock"]:
+    """The blocks among a task's rows, put together to about `joined` times the usual size."""
     stored = (
         {name: batch[name][row].as_buffer() for name in batch.column_names}
         for batch in batches
         for row in range(len(batch))
     )
-    least_bytes = CELLS_PER_BLOCK // 2 * CELL.itemsize
+    least_bytes = (2 * joined - 1) * CELLS_PER_BLOCK // 2 * CELL.itemsize
     for parts in _bundles(stored, lambda block: len(block["cells"]), least_bytes):
         yield UserBlock({name: b"".join(part[name] for part in parts) for name in parts[0]})
 
@@ -193,12 +194,15 @@ def _packed(rows: pa.RecordBatch, movie_ids: np.ndarray) -> pa.RecordBatch:
     if len(tests):
         tested_movies = movie_ids.searchsorted(tests["movie_id"])
         held_out = _records(HELD_OUT, tested_movies, *(tests[name] for name in TALLY))
+    movie_cells = np.bincount(movies)
+    present = np.flatnonzero(movie_cells)
     block = {
         "users": _records(USER, user_ids, sizes, test_sizes),
         "cells": _records(CELL, movies, cells["weight"], cells["target"]),
         "held_out": held_out,
-        "movie_cells": np.bincount(movies, minlength=len(movie_ids)),
-        "movie_weights": np.bincount(movies, cells["weight"], len(movie_ids)),
+        "movies": present,
+        "movie_cells": movie_cells[present],
+        "movie_weights": np.bincount(movies, cells["weight"])[present],
     }
     return pa.RecordBatch.from_pylist([block])
 

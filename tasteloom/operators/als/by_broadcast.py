@@ -39,11 +39,13 @@ MOST_SHARDS = 1_000
 # A movie with up to this many cells per task sends them as they are; its sums would be larger.
 FEW_CELLS = 8
 
+# Blocks and contributions are large rows, and full batches of them would strain a Python worker.
+BATCH_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
+
 SWEEP_SETTINGS = {
+    **BATCH_SETTINGS,
     # A sweep's shuffle files go as soon as it ends, instead of piling up.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-    # Its rows are large, and full batches of them would strain a small executor.
-    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
     # Its partitions are fixed, so planning again between the stages would only cost time.
     "spark.sql.adaptive.enabled": "false",
 }
@@ -81,9 +83,9 @@ class BroadcastTrainer(Trainer):
         partitions = max(wanted, task_count(self._spark, cell_count))
         self._blocks = user_blocks(cells, held_out, self._ids, partitions).persist()
 
-        per_movie = self._blocks.select(F.posexplode(F.arrays_zip("movie_cells", "movie_weights")))
-        totals = per_movie.groupBy("pos").agg(F.sum("col.movie_cells"), F.sum("col.movie_weights"))
-        _, cell_counts, weights = (column.to_numpy() for column in totals.toArrow().sort_by("pos"))
+        tallies = self._blocks.selectExpr("inline(arrays_zip(movies, movie_cells, movie_weights))")
+        totals = tallies.groupBy("movies").sum("movie_cells", "movie_weights").toArrow()
+        _, cell_counts, weights = (column.to_numpy() for column in totals.sort_by("movies"))
 
         tasks = max(wanted, self._spark.sparkContext.defaultParallelism)
         self._test_input = self._blocks.select("users", "cells", "held_out").coalesce(tasks)

@@ -26,6 +26,9 @@ ROWS, SUMS, USER_GRAM = "rows", "sums", "user_gram"
 # A shard lets this many design rows gather before it sums them.
 ROWS_WORTH_SUMMING = 20_000
 
+# Each block updates the running sums of every model, so several models take blocks joined.
+MOST_JOINED_BLOCKS = 4
+
 CONTRIBUTION_SCHEMA = "shard INT, model BIGINT, kind STRING, movies BINARY, numbers BINARY"
 SOLUTION_SCHEMA = "shard BIGINT, model BIGINT, vectors BINARY, user_gram BINARY, score_sums BINARY"
 USER_SCHEMA = "user_id BIGINT, weight DOUBLE, features ARRAY<DOUBLE>"
@@ -51,7 +54,7 @@ def contribute(
 ) -> Iterator[pa.RecordBatch]:
     """Solve a task's users for each model, and send the shards their part of the equations."""
     senders = [_Sender(model, objective, layout) for model, objective in enumerate(objectives)]
-    for block in read_blocks(batches):
+    for block in read_blocks(batches, min(len(objectives), MOST_JOINED_BLOCKS)):
         quiet_cells, busy_stacks = block.by_movie(layout.is_busy)
         for sender, objective, vectors in zip(senders, objectives, movies.value):
             yield sender.add_block(block.solve_users(vectors, objective), quiet_cells, busy_stacks)
