@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, TimestampNTZType, TimestampType
 
 from tasteloom.operators.joins import lookup
+from tasteloom.operators.skew import spread_by
 
 # The ratings that users can give: half stars from 0.5 to 5.
 RATING_SCALE = tuple(halves / 2 for halves in range(1, 11))
@@ -48,26 +49,18 @@ def validate_tables(
 
 def _check_ratings(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     rows, rating = F.col("rows"), F.col("rating")
-    pairs = (
-        _distinct_rows(ratings)
-        .groupBy("user_id", "movie_id")
-        .agg(
-            F.sum(rows).alias("rows"),
-            F.sum(rows - 1).alias("repeated"),
-            F.sum(F.when(rating.isNull(), rows)).alias("unrated"),
-            F.sum(F.when(~rating.isin(*RATING_SCALE), rows)).alias("off_scale"),
-        )
-    )
-    return _report(
-        _mark_catalogued(pairs, movies),
+    by_row = _report(
+        _mark_catalogued(_distinct_rows(ratings), movies),
         rows,
         ratings_null_id=F.when(_lacks_an_id(), rows),
-        ratings_null_rating=F.col("unrated"),
-        ratings_off_scale=F.col("off_scale"),
+        ratings_null_rating=F.when(rating.isNull(), rows),
+        ratings_off_scale=F.when(~rating.isin(*RATING_SCALE), rows),
         ratings_unknown_movie=F.when(_names_unknown_movie(), rows),
-        ratings_repeated_row=F.col("repeated"),
-        ratings_repeated_pair=F.when(~_lacks_an_id(), rows - 1),
+        ratings_repeated_row=rows - 1,
     )
+    pairs = _distinct_rows(ratings.select("user_id", "movie_id"))
+    by_pair = _report(pairs, rows, ratings_repeated_pair=F.when(~_lacks_an_id(), rows - 1))
+    return by_row.unionByName(by_pair)
 
 
 def _check_movies(movies: DataFrame) -> DataFrame:
@@ -109,7 +102,19 @@ def _report(table: DataFrame, checked: Column, **failures: Column) -> DataFrame:
 
 
 def _distinct_rows(table: DataFrame) -> DataFrame:
-    return table.groupBy(*table.columns).agg(F.count("*").alias("rows"))
+    """Each distinct row with its number of `rows`.
+
+    Most rows are unique, so counting before the shuffle would hold a whole input split in memory
+    and save nothing. Only rows with very many copies are counted there.
+    """
+
+    def counted(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("_slot", *table.columns).agg(F.sum("rows").alias("rows"))
+
+    # Adding 0 turns -0.0 into 0.0, which it equals.
+    values = (table[name] + 0 if kind == "double" else table[name] for name, kind in table.dtypes)
+    slotted = table.withColumns({"_slot": F.hash(*values), "rows": F.lit(1)})
+    return counted(spread_by(slotted, "_slot", counted).rows).drop("_slot")
 
 
 def _mark_catalogued(rows: DataFrame, movies: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tasteloom import session
-from tasteloom.operators import matrix, ranking_quality
+from tasteloom.operators import matrix, quality, ranking_quality
 from tasteloom.operators.skew import condense_hot_users, hot_keys
 from tasteloom.plans import (
     estimates,
@@ -19,6 +19,7 @@ from tasteloom.plans import (
     recommendations,
 )
 from tasteloom.sources.models import load_model
+from tasteloom.sources.tables import read_table
 from tests.support import assert_plan_scales, assert_same_rows, plan_of, rows_of, started_together
 
 FEATURES = "features:array<double>"
@@ -121,6 +122,16 @@ def test_per_user_jobs_take_more_tasks_for_more_ratings(spark, odd_dir, even, mo
     assert_same_rows(rows_of(result), expected)
 
 
+def test_validation_takes_more_tasks_for_more_ratings(spark, odd_dir, lopsided, monkeypatch):
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 20_000)
+    others = (read_table(spark, odd_dir, name) for name in ("movies", "movie_links", "movie_tags"))
+    report = quality.validate_tables(lopsided, *others)
+    assert shuffle_widths(report).count(16) == 2
+    found = {name: counts for name, *counts in rows_of(report)}
+    for check, rows in (("row", lopsided), ("pair", lopsided.drop("rating"))):
+        assert found[f"ratings_repeated_{check}"] == [200_000, 200_000 - rows.distinct().count()]
+
+
 def test_only_a_hot_user_is_condensed_and_no_rating_is_lost(even, lopsided):
     assert hot_keys(even, "user_id") is None
     assert [row.user_id for row in hot_keys(lopsided, "user_id").collect()] == [0]
