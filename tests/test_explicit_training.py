@@ -65,6 +65,26 @@ def test_fit_does_not_depend_on_how_tasks_cut_their_rows(spark, odd_dir, monkeyp
     assert_same_vectors(vectors_of(model.movies, "movie_id"), movies)
 
 
+def test_cells_of_weight_one_are_not_scaled_and_their_padding_stays_empty():
+    users = np.array([(1, 8, 0), (2, 9, 0)], blocks.USER)
+    cells = np.array([(n % 9, 1.0, n / 4) for n in range(17)], blocks.CELL)
+    block = blocks.UserBlock({"users": users.tobytes(), "cells": cells.tobytes()})
+    assert all(stack.roots is None for stack in block.by_movie(np.full(9, True))[1])
+
+    movies = np.random.default_rng(0).random((9, 3))
+    rows = [(1 + (n >= 8), n % 9, n / 4) for n in range(17)]
+    solved = dict(zip((1, 2), block.solve_users(movies, Objective(3, 0.1))))
+    assert_same_vectors(solved, dense.explicit_side(rows, dict(enumerate(movies)), reg=0.1))
+
+
+def test_a_sweep_leaves_no_task_to_run_alone(spark, odd_dir, monkeypatch):
+    cells = explicit.rating_cells(read_triples(spark, odd_dir))
+    cores = spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(by_broadcast, "CELLS_PER_TASK", cells.count() / (cores + 0.5))
+    with open_trainer(cells, rank=2) as trainer:
+        assert trainer._input.rdd.getNumPartitions() == cores
+
+
 def test_training_goes_on_when_its_cached_blocks_are_lost(spark, odd_dir):
     triples = read_triples(spark, odd_dir)
     with open_trainer(explicit.rating_cells(triples), rank=3) as trainer:
