@@ -5,18 +5,24 @@ ratings is drawn towards the taste of the users who share their traits; a user w
 left to their own history.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tasteloom.model import FactorModel
 from tasteloom.operators.catalogue import movie_genres
 from tasteloom.operators.joins import lookup
-from tasteloom.operators.matrix import PAIR
+from tasteloom.operators.matrix import PAIR, by_user
+from tasteloom.operators.skew import spread_by
 from tasteloom.sources.storage import materialize, spool
 
 # The taste of a user's peers counts as much as this many of the user's own ratings.
 PEER_WEIGHT = 8.0
 
+# About how many traits a user has. It only decides how many tasks share the work.
+TRAITS_PER_USER = 10
+
 PARTS_OF_DAY = ["night", "morning", "afternoon", "evening"]
 
 
@@ -26,21 +32,34 @@ def viewing_traits(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     They are the user's favourite genre, their usual number of stars, the year of their first
     rating and the part of the day (UTC) in which they rate most.
     """
-    rows = ratings.dropna(subset=[*PAIR, "rating"])
-    part = F.floor(F.hour("rated_at") / 6)
-    by_part = F.array(*(F.count_if(part == number) for number in range(len(PARTS_OF_DAY))))
+    stars, part = F.sum("stars").alias("stars"), F.col("part")
+
+    def condense(hot: DataFrame) -> DataFrame:
+        return hot.groupBy(*PAIR, "year", "part").agg(F.sum("rows").alias("rows"), stars)
+
+    rows = ratings.dropna(subset=[*PAIR, "rating"]).select(
+        *PAIR,
+        F.year("rated_at").alias("year"),
+        F.floor(F.hour("rated_at") / 6).alias("part"),
+        F.lit(1).alias("rows"),
+        F.col("rating").alias("stars"),
+    )
+    # Shuffled before they are repeated for each genre, the rows are grouped without moving again.
+    tallies = spread_by(rows, "user_id", condense).rows
+    in_part = (F.when(part == n, F.col("rows")).otherwise(0) for n in range(len(PARTS_OF_DAY)))
+    by_part = F.array(*map(F.sum, in_part))
     busiest = F.lit(PARTS_OF_DAY)[F.array_position(by_part, F.array_max(by_part)) - 1]
-    habits = rows.groupBy("user_id").agg(
+    habits = tallies.groupBy("user_id").agg(
         F.array(
-            _trait("stars", F.floor(F.avg("rating") + 0.5)),
-            _trait("since", F.year(F.min("rated_at"))),
-            _trait("time", F.when(F.count("rated_at") > 0, busiest)),
+            _trait("stars", F.floor(F.sum("stars") / F.sum("rows") + 0.5)),
+            _trait("since", F.min("year")),
+            _trait("time", F.when(F.count(part) > 0, busiest)),
         ).alias("traits")
     )
     genres = (
-        lookup(rows.select(*PAIR, "rating"), movie_genres(movies), "movie_id")
+        lookup(tallies.select(*PAIR, "stars"), movie_genres(movies), "movie_id")
         .groupBy("user_id", "genre")
-        .agg(F.sum("rating").alias("stars"))
+        .agg(stars)
         .groupBy("user_id")
         .agg(_trait("genre", F.min_by("genre", F.struct(-F.col("stars"), "genre"))).alias("trait"))
     )
@@ -73,17 +92,30 @@ def blend_with_peers(
         entries = (f"sum(features[{i}] * {weight}) / sum({weight})" for i in range(model.rank))
         return F.expr(f"array({', '.join(entries)})").alias("features")
 
+    spread = partial(by_user, row_count=TRAITS_PER_USER * model.users.count())
+
     # A user's traits are few, while one trait may be held by most users.
-    per_user = traits.dropna().groupBy("user_id").agg(F.collect_set("trait").alias("traits"))
-    own = model.users.select("user_id", "features").join(activity, "user_id")
+    sets = F.collect_set("trait").alias("traits")
+    per_user = spread(traits.dropna()).groupBy("user_id").agg(sets)
+    own = spread(model.users.select("user_id", "features")).join(spread(activity), "user_id")
     users = spool(own.join(per_user, "user_id", "full"))
     held = users.withColumn("trait", F.explode("traits"))
     peers = materialize(held.dropna(subset="features").groupBy("trait").agg(weighted_mean("1")))
 
-    shares = held.select("user_id", "trait", (peer_weight / F.size("traits")).alias("weight"))
-    borrowed = lookup(shares, peers, "trait").drop("trait")
-    earned = users.selectExpr("user_id", "double(rating_rows) AS weight", "features")
-    blended = earned.dropna().unionByName(borrowed).groupBy("user_id").agg(weighted_mean("weight"))
+    # A null trait stands for the user's own vector, so that all their shares stay in one task.
+    is_own, share = F.isnull("trait"), peer_weight / F.size("traits")
+    sources = F.array_append(F.coalesce("traits", F.array()), F.lit(None).cast("string"))
+    exploded = spread(users).withColumn("trait", F.explode(sources))
+    shares = exploded.select(
+        "user_id",
+        "trait",
+        F.when(is_own, F.col("rating_rows")).otherwise(share).alias("weight"),
+        F.when(is_own, F.col("features")).alias("own"),
+    )
+    parts = lookup(shares, peers, "trait", "left").select(
+        "user_id", "weight", F.coalesce("own", "features").alias("features")
+    )
+    blended = parts.dropna().groupBy("user_id").agg(weighted_mean("weight"))
     return FactorModel(blended, model.movies, model.rank)
 
 

@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tasteloom import session
 from tasteloom.model import FactorModel
 from tasteloom.operators import explicit, implicit, splits, traits
 from tasteloom.operators.exploration import rows_per_id
@@ -19,7 +20,14 @@ from tasteloom.sources.stored import StoredTable
 from tasteloom.sources.tables import SCHEMAS, read_table
 from tests import dense
 from tests.sample_data import HOT_USER, write_tables
-from tests.support import assert_same_rows, assert_same_vectors, rows_of, run_sql, vectors_of
+from tests.support import (
+    assert_same_rows,
+    assert_same_vectors,
+    plan_of,
+    rows_of,
+    run_sql,
+    vectors_of,
+)
 
 
 @pytest.fixture(scope="module")
@@ -177,6 +185,22 @@ def test_traits_are_read_off_the_viewing_history(spark):
     assert_same_rows(rows_of(traits.viewing_traits(ratings, movies)), expected)
 
 
+def test_traits_are_grouped_by_user_in_tasks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 10_000)
+    ratings = spark.range(100_000).selectExpr(
+        "IF(id < 50000, 0, id % 1000) AS user_id",
+        "IF(id % 7 = 0, 10L, 20L) AS movie_id",
+        "IF(id % 7 = 0, 5D, 2D) AS rating",
+        "make_timestamp_ntz(2021 + id % 3, 5, 1, IF(id % 7 = 0, 3, 21), 0, 0) AS rated_at",
+    )
+    movies = small_frame(spark, [(10, "A", "War"), (20, "B", "Noir|Drama")], SCHEMAS["movies"])
+    found = traits.viewing_traits(ratings, movies)
+    shuffles = [line for line in plan_of(found).splitlines() if "hashpartitioning" in line]
+    assert any(", 16)" in line for line in shuffles) and not any("genre" in s for s in shuffles)
+    shared = ("genre:Drama", "stars:2", "since:2021", "time:evening")
+    assert_same_rows(rows_of(found), [(user, trait) for user in range(1000) for trait in shared])
+
+
 def test_peers_count_for_more_the_fewer_ratings_a_user_has(spark):
     vectors = [(1, [4.0, 0.0]), (2, [0.0, 4.0]), (3, [1.0, 1.0])]
     users = small_frame(spark, vectors, SCHEMAS["user_factors"])
