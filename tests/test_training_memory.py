@@ -9,12 +9,13 @@ import pytest
 
 from tasteloom.operators.als import blocks, stages
 from tasteloom.operators.als.trainer import Objective
-from tasteloom.plans import explicit_training, recommendations
+from tasteloom.plans import explicit_training, implicit_training, recommendations
 from tests.support import STORING, plan_of, watching
 
 TRAINING_JOBS = [
     recommendations.recommend_new_users,
     explicit_training.explicit_test_evaluation,
+    implicit_training.implicit_resume_training,
 ]
 
 
