@@ -16,6 +16,7 @@ TRAINING_JOBS = [
     recommendations.recommend_new_users,
     explicit_training.explicit_test_evaluation,
     implicit_training.implicit_resume_training,
+    recommendations.implicit_train_and_recommend,
 ]
 
 
