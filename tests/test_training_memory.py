@@ -17,6 +17,7 @@ TRAINING_JOBS = [
     explicit_training.explicit_test_evaluation,
     implicit_training.implicit_resume_training,
     recommendations.implicit_train_and_recommend,
+    explicit_training.explicit_warm_refit,
 ]
 
 
