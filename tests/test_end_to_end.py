@@ -1,7 +1,7 @@
 import pytest
 
 from tasteloom import cli
-from tasteloom.operators import splits
+from tasteloom.operators import explicit, splits
 from tasteloom.plans.end_to_end import run_recommender
 from tasteloom.plans.inputs import read_triples
 from tasteloom.plans.shared_sql import FAVOURITES
@@ -11,7 +11,7 @@ from tasteloom.sources.stored import StoredTable
 from tasteloom.sources.tables import table_path
 from tests import dense
 from tests.sample_data import HOT_USER, write_csv_files
-from tests.support import rows_of, run_sql, vectors_of
+from tests.support import assert_same_rows, rows_of, run_sql, vectors_of, watching
 
 
 @pytest.fixture(scope="module")
@@ -58,6 +58,18 @@ def test_the_summary_agrees_with_what_the_run_stored(spark, odd, odd_dir, csv_di
         assert not named & {(row.request_id, row.movie_id) for row in lists}
 
 
+def test_the_grid_and_the_curve_group_their_ratings_once(spark, odd_dir, csv_dir, tmp_path):
+    cached = []
+    with watching((type(spark.range(0)), "persist"), observe=cached.append):
+        run_recommender(spark, csv_dir, multiline=True, sweeps=2, output_dir=str(tmp_path))
+    # The second table of blocks is that of the refit on all ratings.
+    assert sum("cells" in table.columns for table in cached) == 2
+
+    train, validation, _ = splits.three_sets(read_triples(spark, odd_dir))
+    curve = StoredTable(spark, f"{tmp_path}/learning_curve").read()
+    assert_same_rows(rows_of(curve), rows_of(explicit.learning_curve(train, validation, sweeps=2)))
+
+
 def test_a_run_over_empty_files_reports_no_model(spark, tmp_path):
     csv_dir = write_csv_files(tmp_path, {layout.table: [] for layout in LAYOUTS}, *LAYOUTS)
     assert rows_of(run_recommender(spark, csv_dir)) == [(0,) * 6 + (None,) * 4 + (0, 0)]
