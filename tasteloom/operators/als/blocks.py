@@ -41,7 +41,8 @@ def user_blocks(
 ) -> DataFrame:
     """Shuffle cells by user into blocks, with each user's held-out ratings beside them.
 
-    A hot user comes with one cell per movie, so no block much exceeds its intended size.
+    The repeats of a user who outgrows a block are added up, so a block's size depends on the
+    catalogue at most, and never on the number of ratings.
     """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -189,8 +190,26 @@ def _whole_users(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         is_last = sum(map(len, bundle)) < CELLS_PER_BLOCK
         cut = len(rows) if is_last else user_ids.searchsorted(user_ids[-1])
         yield rows[:cut]
-        unfinished = [rows[cut:]]
-    yield from unfinished
+        last_user = rows[cut:]
+        unfinished = list(_added_up(last_user)) if len(last_user) > CELLS_PER_BLOCK else [last_user]
+    if unfinished:
+        yield pa.concat_batches(unfinished)
+
+
+def _added_up(rows: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """One user's cells and then their held-out tallies, each with a single row per movie."""
+    kinds = {("weight", "target"): rows["weight"].is_valid(), TALLY: rows["weight"].is_null()}
+    for names, is_kind in kinds.items():
+        if not len(part := rows.filter(is_kind)):
+            continue
+        _, firsts, movies = np.unique(part["movie_id"], return_index=True, return_inverse=True)
+        sums = {name: np.bincount(movies, part[name]) for name in names}
+        if names == TALLY:
+            means = sums["rating_sum"] / sums["rating_rows"]
+            gaps = np.divide(part["rating_sum"], part["rating_rows"]) - means[movies]
+            sums["scatter"] += np.bincount(movies, np.multiply(part["rating_rows"], gaps**2))
+        columns = dict(zip(part.column_names, part.take(firsts).columns)) | sums
+        yield pa.record_batch(columns).cast(rows.schema)
 
 
 def _packed(rows: pa.RecordBatch, movie_ids: np.ndarray) -> pa.RecordBatch:

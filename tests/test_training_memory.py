@@ -41,6 +41,50 @@ def test_a_task_with_more_ratings_needs_no_more_memory():
     assert peak_bytes(1_200_000) < 1.25 * peak_bytes(300_000)
 
 
+def repeated_pairs(row_count: int) -> dict[str, np.ndarray]:
+    """Three users, of whom the middle one rates the same 50 movies over and over."""
+    numbers = np.arange(row_count)
+    return {"user_id": np.digitize(numbers, [7, row_count - 7]), "movie_id": numbers % 50}
+
+
+def blocks_of(rows: pa.Table) -> list[blocks.UserBlock]:
+    cut = filter(len, blocks._whole_users(rows.to_batches(10_000)))
+    packed = (blocks._packed(part, np.arange(50)) for part in cut)
+    return list(blocks.read_blocks(one.select(["users", "cells", "held_out"]) for one in packed))
+
+
+@pytest.mark.parametrize("row_count", [520_000, 2_000_000])
+def test_a_user_with_many_repeats_does_not_enlarge_a_block(row_count):
+    ids, ratings = repeated_pairs(row_count), np.arange(row_count) % 11 / 2
+    found = blocks_of(pa.table({**ids, "weight": np.ones(row_count), "target": ratings}))
+    assert max(block.users["cells"].sum() for block in found) <= 2 * blocks.CELLS_PER_BLOCK
+    assert [weight for block in found for weight in block.user_weights] == [7, row_count - 14, 7]
+
+    movies = np.random.default_rng(0).random((50, 4))
+    solved = np.concatenate([block.solve_users(movies, Objective(4, 0.1)) for block in found])
+    for user, vector in enumerate(solved):
+        is_own = ids["user_id"] == user
+        design = movies[ids["movie_id"][is_own]]
+        gram = design.T @ design + 0.1 * len(design) * np.eye(4)
+        assert vector == pytest.approx(np.linalg.solve(gram, design.T @ ratings[is_own]), rel=1e-9)
+
+
+def test_held_out_repeats_do_not_enlarge_a_block_and_keep_their_error():
+    ids, ratings = repeated_pairs(1_000_000), np.arange(1_000_000) % 11 / 2
+    is_test, ones = np.arange(len(ratings)) % 3 == 0, np.ones(len(ratings))
+    cells = {"weight": ones, "target": ratings}
+    tallies = {"rating_rows": ones.astype(int), "rating_sum": ratings, "scatter": 0 * ones}
+    columns = {name: pa.array(values, mask=is_test) for name, values in cells.items()}
+    columns |= {name: pa.array(values, mask=~is_test) for name, values in tallies.items()}
+    (block,) = blocks_of(pa.table(ids | columns))
+    tests, counts = block.held_out, block.held_out["rating_rows"]
+    assert len(tests) <= blocks.CELLS_PER_BLOCK and counts.sum() == is_test.sum()
+
+    gaps = tests["rating_sum"] / counts - tests["movie"] / 10
+    expected = np.sum((ratings - ids["movie_id"] / 10)[is_test] ** 2)
+    assert tests["scatter"].sum() + counts @ gaps**2 == pytest.approx(expected, rel=1e-9)
+
+
 @pytest.mark.parametrize("job", TRAINING_JOBS)
 def test_user_vectors_are_stored_from_small_batches_of_blocks(spark, odd_dir, job):
     setting, limits = "spark.sql.execution.arrow.maxBytesPerBatch", set()
